@@ -1,0 +1,312 @@
+"""The jobs as commands, for a scheduler or for spark-submit. Start with: python -m meterlake --help"""
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.columns import LOAD_DATE, TRIP_SCHEMA
+from meterlake.days import SCHEDULED_YEAR_OFFSET, DayRange, parse_day
+from meterlake.models import queries as model_queries
+from meterlake.operators.preview import smoke_rows
+from meterlake.plans import compaction, csv_loads, database_jobs, dimensions, facts, ingest
+from meterlake.plans import queries as plan_queries
+from meterlake.plans.lakehouse import Lakehouse
+from meterlake.quality import deliveries, integrity, records
+from meterlake.quality import queries as quality_queries
+from meterlake.reports import demand, estimates, network, revenue, routes, star
+from meterlake.reports import queries as report_queries
+from meterlake.session import build_session
+from meterlake.sources.bronze import Bronze
+from meterlake.sources.catalog import Warehouse
+from meterlake.sources.database import Database
+from meterlake.sources.objects import Downloads, open_store
+from meterlake.streaming import loads, trips
+from meterlake.streaming.job import StreamJob
+
+# Database credentials are read from the environment, where a process list does not show them.
+JDBC_VARIABLES = {"user": "METERLAKE_JDBC_USER", "password": "METERLAKE_JDBC_PASSWORD"}
+
+FOLDER_QUERIES = {
+    name: query
+    for module in (plan_queries, quality_queries, report_queries, model_queries)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+STAR_REPORTS = {
+    report.__name__: report
+    for report in (
+        *(star.slice_star, star.hourly_revenue, star.zone_activity),
+        *(revenue.calendar_rollup, revenue.payment_cube, revenue.payment_mix, revenue.tips_by_distance),
+        *(revenue.dearest_trips, revenue.rolling_revenue),
+        *(demand.weekly_growth, demand.trips_under_way, demand.weekly_heatmap, demand.hourly_net_flow),
+        *(demand.peak_hours, demand.waits_for_next_fare),
+        *(routes.busiest_routes, routes.travel_times, routes.fare_outliers),
+        *(network.flow_rank, network.fastest_paths, network.flow_districts),
+        *(estimates.total_quantiles, estimates.frequent_routes, estimates.zone_sample),
+        *(deliveries.lateness_by_day, deliveries.daily_volumes, integrity.orphan_keys, integrity.loaded_days),
+        *(records.profile_numbers, records.billing_gaps, records.match_refunds),
+    )
+}
+
+STREAMS = {
+    "facts": loads.load_arriving_trips,
+    "daily-summary": trips.keep_daily_summary,
+    "zone-windows": trips.keep_zone_windows,
+    "unique-trips": trips.keep_unique_trips,
+    "busy-periods": trips.keep_busy_periods,
+}
+
+
+def land(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the Parquet files of upstream days into bronze."""
+    bronze = Bronze(spark, args.bronze)
+    statuses = ingest.land_range(args.upstream, bronze, args.days, args.year_offset, args.tasks)
+    return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
+
+
+def download(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the files of a listing from their URLs into bronze."""
+    listing, bronze = spark.read.parquet(args.listing), Bronze(spark, args.bronze)
+    statuses = ingest.mirror_files(listing, Downloads(), bronze, args.days, args.year_offset, args.tasks)
+    ingest.require_all_copied(statuses)
+    return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
+
+
+def resume(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Finish an interrupted landing, copying only what is missing or differs."""
+    upstream = open_store(spark, args.upstream)
+    listing = ingest.list_upstream(spark, upstream, args.days.shift_in_step(args.year_offset))
+    return ingest.resume_mirror(listing, upstream, Bronze(spark, args.bronze), args.days, args.year_offset)
+
+
+def load_dimensions(spark: SparkSession, args: Namespace) -> None:
+    """Write the location, payment, rate code and calendar dimensions."""
+    dimensions.load_dimensions(_warehouse(spark, args), args.zones, args.days, args.year_offset, args.mode)
+
+
+def load_facts(spark: SparkSession, args: Namespace) -> None:
+    """Load bronze days into the fact table."""
+    facts.load_range(
+        Bronze(spark, args.bronze),
+        _fact(spark, args),
+        args.days,
+        args.year_offset,
+        args.mode,
+        skip_absent=args.skip_absent,
+        mixed_layouts=args.mixed_layouts,
+    )
+
+
+def initial_load(spark: SparkSession, args: Namespace) -> None:
+    """Land a range of days and load the dimensions and the fact from it."""
+    _lakehouse(spark, args).load(args.days.shift_ends(args.year_offset))
+
+
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """The scheduled run: land and load the one day that a run date stands for."""
+    _lakehouse(spark, args).run_daily(args.run_date, args.year_offset)
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Load the bronze days that the fact lacks."""
+    facts.load_missing_days(Bronze(spark, args.bronze), _fact(spark, args), mixed_layouts=args.mixed_layouts)
+
+
+def extend_calendar(spark: SparkSession, args: Namespace) -> None:
+    """Add calendar rows for every day on which a loaded trip begins or ends."""
+    fact = _fact(spark, args)
+    dimensions.extend_calendar(fact.warehouse, fact.read())
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite fragmented days of the fact into few large files."""
+    return compaction.compact(_fact(spark, args))
+
+
+def csv_to_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a table by the content of headered CSV files, as text."""
+    return csv_loads.replace_table_from_csv(_warehouse(spark, args), args.table, args.csv)
+
+
+def export_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Snapshot a database table as CSV in the raw zone."""
+    database = _database(spark, args)
+    return database_jobs.export_table(database, args.table, args.raw, args.database, args.key, args.single_file)
+
+
+def insert_names(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the name column of Parquet files to a database table, under ids that the database assigns."""
+    return database_jobs.insert_names(_database(spark, args), args.table, spark.read.parquet(args.names))
+
+
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a query over the star's tables and any database tables."""
+    fact = _fact(spark, args)
+    tables = {fact.name: fact.read(), **dimensions.read_dimensions(fact.warehouse)}
+    for table in args.database_table:
+        tables[table.rpartition(".")[2]] = _database(spark, args).read(table)
+    return star.run_sql(spark, args.text, tables)
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report or quality check over some loaded days of the star."""
+    fact, days = _fact(spark, args), args.days.shift_ends(args.year_offset)
+    tables = dimensions.read_dimensions(fact.warehouse)
+    inputs = {
+        "trips": fact.read(days),
+        "facts": fact.read(days),
+        "zones": tables[dimensions.DIM_LOCATION],
+        "calendar": tables[dimensions.DIM_TIME],
+        "dimensions": tables,
+        "days": days,
+    }
+    chosen = STAR_REPORTS[args.name]
+    return chosen(**{name: inputs[name] for name in inspect.signature(chosen).parameters if name in inputs})
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a job, check, report or model straight over a data folder."""
+    return FOLDER_QUERIES[args.name](spark, args.data)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date from the files that arrive in bronze."""
+    job = StreamJob(_warehouse(spark, args), args.checkpoint, args.interval)
+    arriving = Bronze(spark, args.bronze).stream(TRIP_SCHEMA, args.files_per_batch)
+    lookups = [job.warehouse.read(dimensions.DIM_LOCATION)] if args.name == "daily-summary" else []
+    STREAMS[args.name](job, arriving, *lookups)
+
+
+def smoke(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show generated rows, to see that a cluster works."""
+    return smoke_rows(spark)
+
+
+def build_parser() -> ArgumentParser:
+    days = ArgumentParser(add_help=False)
+    days.add_argument("--start", type=parse_day, required=True, help="the first day, as yyyy-MM-dd")
+    days.add_argument("--end", type=parse_day, help="the last day (default: the first)")
+    days.add_argument("--year-offset", type=int, default=0, help="use the data of so many years earlier")
+
+    upstream = ArgumentParser(add_help=False)
+    upstream.add_argument("--upstream", required=True, help="the root of the year=/month=/day= folders")
+    bronze = ArgumentParser(add_help=False)
+    bronze.add_argument("--bronze", required=True, help="the root of the bronze zone")
+    zones = ArgumentParser(add_help=False)
+    zones.add_argument("--zones", required=True, help="the zone lookup, a headered CSV file")
+    layouts = ArgumentParser(add_help=False)
+    layouts.add_argument("--mixed-layouts", action="store_true", help="the files may differ in columns or types")
+
+    silver = ArgumentParser(add_help=False)
+    silver.add_argument("--namespace", default="silver", help="NAME or CATALOG.NAME (default: %(default)s)")
+    silver.add_argument("--location", help="the folder of the namespace, if it has to be created")
+    silver.add_argument("--provider", default="parquet", help="the table format (default: %(default)s)")
+    fact = ArgumentParser(add_help=False, parents=[silver])
+    fact.add_argument("--fact-table", default=facts.FACT_TRIP, help="default: %(default)s")
+
+    database = ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", required=True, help=f"credentials: {', '.join(JDBC_VARIABLES.values())}")
+    database.add_argument("--table", required=True, help="SCHEMA.TABLE, spelled as in the database")
+
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="write the whole result to this new Parquet folder")
+    result.add_argument("--rows", type=int, default=100, help="otherwise show so many rows (default: %(default)s)")
+
+    parser = ArgumentParser(prog="meterlake", description="A taxi-trip lakehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run: Callable, *options: ArgumentParser) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
+    tasks = ArgumentParser(add_help=False)
+    tasks.add_argument("--tasks", type=int, help="how many files to copy at once (default: one per core)")
+    add(land, upstream, bronze, days, tasks, result)
+    command = add(download, bronze, days, tasks, result)
+    command.add_argument("--listing", required=True, help="Parquet files with file_path and download_url")
+    add(resume, upstream, bronze, days, result)
+
+    command = add(load_dimensions, zones, silver, days)
+    command.add_argument("--mode", choices=["append", "overwrite"], default="append")
+    command = add(load_facts, bronze, fact, days, layouts)
+    command.add_argument("--mode", choices=[mode.value for mode in facts.LoadMode], default="replace_days")
+    command.add_argument("--skip-absent", action="store_true", help="pass over days that bronze lacks")
+    add(initial_load, upstream, bronze, zones, fact, days, layouts)
+    command = add(daily, upstream, bronze, zones, fact, layouts)
+    command.add_argument("--run-date", type=parse_day, required=True)
+    command.add_argument("--year-offset", type=int, default=SCHEDULED_YEAR_OFFSET, help="default: %(default)s")
+    add(catch_up, bronze, fact, layouts)
+    add(extend_calendar, fact)
+    add(compact, fact, result)
+
+    command = add(csv_to_table, silver, result)
+    command.add_argument("--csv", required=True, help="a file, or a folder of files")
+    command.add_argument("--table", required=True)
+    command = add(export_table, database, result)
+    command.add_argument("--raw", required=True, help="the root of the raw zone")
+    command.add_argument("--database", required=True, help="the database's folder in the raw zone")
+    command.add_argument("--key", help="a whole-number column by which to read in parallel")
+    command.add_argument("--single-file", action="store_true", help="write just TABLE.csv")
+    command = add(insert_names, database, result)
+    command.add_argument("--names", required=True, help="Parquet files with a column called name")
+
+    command = add(sql, fact, result)
+    command.add_argument("text", help="a SELECT statement")
+    command.add_argument("--jdbc-url")
+    command.add_argument("--database-table", action="append", default=[], help="SCHEMA.TABLE; may be repeated")
+    command = add(report, fact, days, result)
+    command.add_argument("name", choices=STAR_REPORTS, metavar="NAME", help="%(choices)s")
+    command = add(query, result)
+    command.add_argument("name", choices=FOLDER_QUERIES, metavar="NAME", help="%(choices)s")
+    command.add_argument("--data", required=True, help="a folder with trips.parquet, zone_lookup.parquet and so on")
+    command = add(stream, bronze, silver)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--checkpoint", required=True, help="the shared folder for the stream's progress")
+    command.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
+    command.add_argument("--files-per-batch", type=int)
+    add(smoke, result)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if "start" in args:
+        try:
+            args.days = DayRange(args.start, args.end or args.start)
+        except ValueError as error:
+            parser.error(str(error))
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    rows = args.run(build_session(f"meterlake {args.run.__name__}"), args)
+    if rows is None:
+        return
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.printSchema()
+        rows.show(args.rows, truncate=False)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.namespace, args.location, args.provider)
+
+
+def _fact(spark: SparkSession, args: Namespace) -> facts.FactTable:
+    return facts.FactTable(_warehouse(spark, args), args.fact_table)
+
+
+def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
+    bronze = Bronze(spark, args.bronze)
+    return Lakehouse(args.upstream, args.zones, bronze, _fact(spark, args), mixed_layouts=args.mixed_layouts)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    credentials = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
+    return Database(spark, args.jdbc_url, credentials)

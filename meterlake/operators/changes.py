@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is last in the order. Each task reduces its rows before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
+    others = rows.drop(*keys).columns
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
@@ -19,7 +19,7 @@ def compare_states(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     Gives the key, the change (inserted, deleted, updated or unchanged), the new values, and the old
     ones as previous_NAME. Values compare exactly, and null equals null.
     """
-    values = [name for name in after.columns if name != key]
+    values = after.drop(key).columns
     old, new = F.col("old"), F.col("new")
     both = before.select(key, F.struct(*values).alias("old")).join(
         after.select(key, F.struct(*values).alias("new")), key, "full"

@@ -115,6 +115,8 @@ def load_dimensions(
     if mode not in ("append", "overwrite"):
         raise ValueError(f"the mode must be append or overwrite, not {mode!r}")
     zones = read_csv_inferred(warehouse.spark, zone_file, line_breaks=True)
+    # The key is as wide as the fact's, however small the ids in this edition of the file are.
+    zones = zones.withColumn(ZONE_ID, F.col(ZONE_ID).cast("long"))
     for name, rows in build_dimensions(zones, days.shift_ends(year_offset), whole_last_day).items():
         if mode == "overwrite":
             warehouse.overwrite(name, rows)

@@ -10,7 +10,7 @@ from datetime import date
 from enum import StrEnum
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,10 @@ class LoadMode(StrEnum):
     """Add all rows. Loading a day again holds it twice, under new ids."""
 
     OVERWRITE = "overwrite"
-    """Replace every row of the table, also of other days, and keep its schema."""
+    """Replace every row of the table, also of other days, and keep its schema.
+
+    A plain file table is emptied first, so a load that fails in this mode has to be run again.
+    """
 
     REPLACE_DAYS = "replace_days"
     """Replace the loaded days only. Safe to repeat."""
@@ -43,13 +46,15 @@ class LoadMode(StrEnum):
     """Drop the table and create it with every column that any delivery has."""
 
 
-def star_keys() -> dict[str, Column]:
-    """The keys that tie a trip to the rate and calendar dimensions, by column name."""
-    return {
-        "ratecodeid": whole_code("ratecodeid"),
-        PICKUP_MINUTE: minute_key(PICKUP),
-        DROPOFF_MINUTE: minute_key(DROPOFF),
-    }
+def with_whole_rate_code(trips: DataFrame) -> DataFrame:
+    """Cast the rate code in place, keeping whatever capitals the publisher spells it with."""
+    name = next((name for name in trips.columns if name.lower() == "ratecodeid"), None)
+    return trips.withColumn(name, whole_code(name)) if name else trips
+
+
+def with_star_keys(trips: DataFrame) -> DataFrame:
+    """Give trips the keys that tie them to the rate and calendar dimensions."""
+    return with_whole_rate_code(trips).withColumns({PICKUP_MINUTE: minute_key(PICKUP), DROPOFF_MINUTE: minute_key(DROPOFF)})
 
 
 def as_delivery(trips: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def as_delivery(trips: DataFrame) -> DataFrame:
 
 def to_facts(trips: DataFrame, id_blocks: DataFrame) -> DataFrame:
     """Turn trips with a load_date and an origin into fact rows. All other columns pass through."""
-    return assign_ids(trips, id_blocks, LOAD_DATE, TRIP_ID).withColumns(star_keys())
+    return with_star_keys(assign_ids(trips, id_blocks, LOAD_DATE, TRIP_ID))
 
 
 class FactTable:
@@ -80,6 +85,11 @@ class FactTable:
         """The days that have been loaded."""
         return self.warehouse.days(self.name, LOAD_DATE) if self.exists() else set()
 
+    def ensure(self, trips: DataFrame) -> None:
+        """Create the table for trips of this layout, unless there is one."""
+        facts = with_star_keys(trips.withColumn(TRIP_ID, F.lit(0).cast("long")))
+        self.warehouse.ensure_table(self.name, facts.schema, [LOAD_DATE])
+
     def load(
         self,
         deliveries: Sequence[DataFrame],
@@ -116,7 +126,7 @@ class FactTable:
         A delivery that does not record its origin is written once, which gives it one.
         """
         located = (rows if has_origin(rows) else with_origin(materialize(rows)) for rows in deliveries)
-        parts = [rows.withColumn("ratecodeid", whole_code("ratecodeid")) for rows in located]
+        parts = [with_whole_rate_code(rows) for rows in located]
         if widen or not self.exists():
             return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), []
         stored = self.read().drop(TRIP_ID, PICKUP_MINUTE, DROPOFF_MINUTE).schema
@@ -144,11 +154,13 @@ def load_days(
     """Load bronze day folders into the fact, and report layouts that differ from the table's.
 
     An absent day fails the load before anything is written, unless it may be skipped; if all are
-    absent, the table stays as it is. Set `mixed_layouts` if the files may differ from each other.
+    absent, no row is touched. Set `mixed_layouts` if the files may differ from each other.
     """
     mode = LoadMode(mode)
     present = bronze.present(days, skip_absent)
     if not present:
+        if schema:
+            fact.ensure(bronze.read([], schema=schema))
         return []
     scans = bronze.read_layouts(present) if mixed_layouts else [bronze.read(present, schema=schema)]
     return fact.load([with_origin(scan) for scan in scans], mode, present)

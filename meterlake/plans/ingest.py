@@ -16,6 +16,7 @@ from meterlake.functions.paths import bronze_key, upstream_day, upstream_folder
 from meterlake.operators.spines import day_spine
 from meterlake.scratch import materialize
 from meterlake.sources.bronze import Bronze
+from meterlake.sources.folders import Folder
 from meterlake.sources.objects import (
     FileSource,
     InlineBodies,
@@ -83,6 +84,8 @@ def mirror_files(
 
 def list_upstream(spark: SparkSession, upstream: ObjectStore, source_days: DayRange) -> DataFrame:
     """The files that lie directly in the upstream folders of some days. Absent days have none."""
+    if not Folder(spark, upstream.location).exists():
+        raise FileNotFoundError(f"there is no upstream at {upstream.location}")
     folders = day_spine(spark, source_days).select(upstream_folder("day").alias("folder"))
     return list_files(folders, upstream)
 
@@ -98,11 +101,16 @@ def land_range(
     upstream = open_store(bronze.spark, upstream_root)
     listing = list_upstream(bronze.spark, upstream, days.shift_in_step(year_offset))
     statuses = mirror_files(listing, upstream, bronze, days, year_offset, tasks)
-    failures = statuses.where(F.col("status") == "failed").agg(F.count("*"), F.min(F.struct("file_path", "error")))
-    count, example = failures.first()
+    require_all_copied(statuses)
+    return statuses
+
+
+def require_all_copied(statuses: DataFrame) -> None:
+    """Raise LandingError if any file failed."""
+    failures = statuses.where(F.col("status") == "failed")
+    count, example = failures.agg(F.count("*"), F.min(F.struct("file_path", "error"))).first()
     if count:
         raise LandingError(f"{count} files were not copied, such as {example.file_path}: {example.error}")
-    return statuses
 
 
 def land_day(upstream_root: str, bronze: Bronze, day: date | str) -> DataFrame:

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql.types import StructType
+
 from meterlake.days import SCHEDULED_YEAR_OFFSET, DayRange, scheduled_day
 from meterlake.plans.dimensions import load_dimensions
 from meterlake.plans.facts import FactTable, LoadMode, load_days
@@ -21,6 +23,9 @@ class Lakehouse:
     zone_file: str
     bronze: Bronze
     fact: FactTable
+    schema: StructType | str | None = None
+    """The layout of the trip files, if it is not to be taken from one of them."""
+
     mixed_layouts: bool = False
     """Whether the files of one run may differ in layout, which costs a look at each footer."""
 
@@ -34,6 +39,7 @@ class Lakehouse:
             days,
             LoadMode.REPLACE_DAYS,
             skip_absent=True,
+            schema=self.schema,
             mixed_layouts=self.mixed_layouts,
         )
 

@@ -78,15 +78,15 @@ def backfill_days(runs: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def successful_fact_loads(runs: DataFrame) -> DataFrame:
-    """The resolved fact loads that were valid and ran to their end."""
-    loads = runs.where((F.col("job_name") == "facts") & (F.col("run_state") == "success"))
-    return resolve_runs(loads).where(F.col("status") == "ok")
+    """The fact loads that ran to their end."""
+    return runs.where((F.col("job_name") == "facts") & (F.col("run_state") == "success"))
 
 
 def days_loaded_on_schedule(runs: DataFrame) -> DataFrame:
     """Each source_date that a successful fact load covered without being given dates or an offset."""
     by_default = F.coalesce(*map(_given, ("start_date", "end_date", "year_offset"))).isNull()
-    return successful_fact_loads(runs.where(by_default)).select(F.col("first_day").alias("source_date")).distinct()
+    covered = shift_years(F.date_sub("run_date", 1), SCHEDULED_YEAR_OFFSET)
+    return successful_fact_loads(runs).where(by_default).select(covered.alias("source_date")).distinct()
 
 
 def _given(parameter: str) -> Column:

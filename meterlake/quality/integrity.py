@@ -10,7 +10,7 @@ from meterlake.columns import TRIP_ID
 from meterlake.functions.dates import each_day
 from meterlake.functions.measures import TRIP_COUNT, revenue, tally
 from meterlake.plans.dimensions import DIMENSION_KEYS, ROLES
-from meterlake.plans.runs import successful_fact_loads
+from meterlake.plans.runs import resolve_runs, successful_fact_loads
 
 
 def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,7 +55,7 @@ def audit_load_history(runs: DataFrame, trips: DataFrame) -> DataFrame:
 
     An overwrite erases everything before it, so only the last one and the loads after it count.
     """
-    loads = successful_fact_loads(runs)
+    loads = resolve_runs(successful_fact_loads(runs)).where(F.col("status") == "ok")
     last_overwrite = loads.where(F.col("write_mode") == "overwrite").agg(F.max("run_id")).scalar()
     held = (
         loads.where(F.col("run_id") >= F.coalesce(last_overwrite, "run_id"))

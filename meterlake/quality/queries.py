@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.days import REPORTING_PERIOD, DayRange
 from meterlake.operators.editions import Resends
 from meterlake.plans.dimensions import build_dimensions
-from meterlake.plans.facts import star_keys
+from meterlake.plans.facts import with_star_keys
 from meterlake.quality import deliveries, integrity, records
 from meterlake.sources.datasets import read_dataset, read_datasets
 
@@ -18,7 +18,7 @@ def fact_load_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orphan_keys(spark: SparkSession, data_dir: str, calendar: DayRange = REPORTING_PERIOD) -> DataFrame:
     """The fact key values that find no dimension row."""
     trips, zones = read_datasets(spark, data_dir, "trips", "zone_lookup")
-    return integrity.orphan_keys(trips.withColumns(star_keys()), build_dimensions(zones, calendar))
+    return integrity.orphan_keys(with_star_keys(trips), build_dimensions(zones, calendar))
 
 
 def late_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.days import REPORTING_PERIOD, DayRange
 from meterlake.plans.dimensions import build_dimensions, payment_dimension, rate_dimension
-from meterlake.plans.facts import star_keys
+from meterlake.plans.facts import with_star_keys
 from meterlake.plans.zones import zone_history
 from meterlake.reports import demand, estimates, network, revenue, routes, star
 from meterlake.sources.catalog import Warehouse
@@ -14,7 +14,7 @@ from meterlake.sources.datasets import read_dataset, read_datasets
 def star_query(spark: SparkSession, data_dir: str, calendar: DayRange = REPORTING_PERIOD) -> DataFrame:
     """Trips and revenue by both boroughs, payment type, rate and both hours."""
     trips, zones = read_datasets(spark, data_dir, "trips", "zone_lookup")
-    return star.slice_star(trips.withColumns(star_keys()), build_dimensions(zones, calendar))
+    return star.slice_star(with_star_keys(trips), build_dimensions(zones, calendar))
 
 
 def trips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def trips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate dimension, with the trips and revenue of each of its rows."""
-    facts = read_dataset(spark, data_dir, "trips").withColumns(star_keys())
+    facts = with_star_keys(read_dataset(spark, data_dir, "trips"))
     return star.dimension_usage(facts, rate_dimension(spark), "rate")
 
 

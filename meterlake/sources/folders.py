@@ -30,6 +30,9 @@ class Folder:
         uri = self._path.toUri()
         return ((uri.getRawAuthority() or "") + uri.getRawPath()).rstrip("/")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._new_path(self._path, name))

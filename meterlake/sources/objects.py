@@ -165,9 +165,8 @@ def walk_files(spark: SparkSession, store: ObjectStore, fan_out_levels: int) ->
     """List a whole store. The folders of its top levels are shared out among tasks one by one."""
     entries = _as_entries(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")))
     for _ in range(fan_out_levels):
-        entries = _expand(entries, store, recursive=False)
-    published = entries.where(F.col("file_path") != INCOMING_FOLDER)
-    return _files_only(_expand(published, store, recursive=True))
+        entries = _expand(entries, store, recursive=False).where(F.col("file_path") != INCOMING_FOLDER)
+    return _files_only(_expand(entries, store, recursive=True))
 
 
 def copy_files(files: DataFrame, source: FileSource, target: ObjectStore) -> DataFrame:

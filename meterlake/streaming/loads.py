@@ -29,16 +29,16 @@ def load_arriving_trips(job: StreamJob, bronze_stream: DataFrame, table: str = F
     same ids, and only the rows that the fact does not hold yet are added.
     """
     fact = FactTable(job.warehouse, table)
+    fact.ensure(bronze_stream)
     journal = Journal(job.warehouse.spark, job.journal(table))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         trips, _ = fact.fit([batch])
 
         def plan_ids() -> DataFrame:
-            taken = fact.highest_ids(distinct_days(trips, LOAD_DATE)) if fact.exists() else None
-            return plan_id_blocks(trips, LOAD_DATE, taken)
+            return plan_id_blocks(trips, LOAD_DATE, fact.highest_ids(distinct_days(trips, LOAD_DATE)))
 
-        is_replay = journal.has(batch_id) and fact.exists()
+        is_replay = journal.has(batch_id)
         id_blocks = journal.entry(batch_id, plan_ids)
         facts = to_facts(trips, id_blocks)
         if is_replay:

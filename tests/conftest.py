@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,8 @@ from meterlake.scratch import SHARED_FOLDER_SETTING
 from meterlake.session import build_session
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import Warehouse
+from meterlake.sources.database import Database
+from tests.awkward_data import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +41,23 @@ def warehouse(spark) -> Warehouse:
 @pytest.fixture
 def bronze(spark, tmp_path) -> Bronze:
     return Bronze(spark, str(tmp_path / "bronze"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty in-memory database with the schema `public`."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    database = Database(spark, f"jdbc:derby:memory:db_{uuid.uuid4().hex};create=true")
+    database.execute('CREATE SCHEMA "public"')
+    return database
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return str(write_awkward_data(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "awkward"])
+def data_dir(request, data_root, awkward_dir) -> str:
+    """A data folder of typical rows, and one of awkward rows."""
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
