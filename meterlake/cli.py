@@ -23,11 +23,12 @@ from meterlake.session import build_session
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import Warehouse
 from meterlake.sources.database import Database
-from meterlake.sources.objects import Downloads, open_store
+from meterlake.sources.stores import Downloads, Upstream, open_upstream
 from meterlake.streaming import loads, trips
 from meterlake.streaming.job import StreamJob
 
-# Database credentials are read from the environment, where a process list does not show them.
+# Credentials are read from the environment, where a process list does not show them.
+TOKEN_VARIABLE = "METERLAKE_UPSTREAM_TOKEN"
 JDBC_VARIABLES = {"user": "METERLAKE_JDBC_USER", "password": "METERLAKE_JDBC_PASSWORD"}
 
 FOLDER_QUERIES = {
@@ -40,16 +41,37 @@ FOLDER_QUERIES = {
 STAR_REPORTS = {
     report.__name__: report
     for report in (
-        *(star.slice_star, star.hourly_revenue, star.zone_activity),
-        *(revenue.calendar_rollup, revenue.payment_cube, revenue.payment_mix, revenue.tips_by_distance),
-        *(revenue.dearest_trips, revenue.rolling_revenue),
-        *(demand.weekly_growth, demand.trips_under_way, demand.weekly_heatmap, demand.hourly_net_flow),
-        *(demand.peak_hours, demand.waits_for_next_fare),
-        *(routes.busiest_routes, routes.travel_times, routes.fare_outliers),
-        *(network.flow_rank, network.fastest_paths, network.flow_districts),
-        *(estimates.total_quantiles, estimates.frequent_routes, estimates.zone_sample),
-        *(deliveries.lateness_by_day, deliveries.daily_volumes, integrity.orphan_keys, integrity.loaded_days),
-        *(records.profile_numbers, records.billing_gaps, records.match_refunds),
+        star.slice_star,
+        star.hourly_revenue,
+        star.zone_activity,
+        revenue.calendar_rollup,
+        revenue.payment_cube,
+        revenue.payment_mix,
+        revenue.tips_by_distance,
+        revenue.dearest_trips,
+        revenue.rolling_revenue,
+        demand.weekly_growth,
+        demand.trips_under_way,
+        demand.weekly_heatmap,
+        demand.hourly_net_flow,
+        demand.peak_hours,
+        demand.waits_for_next_fare,
+        routes.busiest_routes,
+        routes.travel_times,
+        routes.fare_outliers,
+        network.flow_rank,
+        network.fastest_paths,
+        network.flow_districts,
+        estimates.total_quantiles,
+        estimates.frequent_routes,
+        estimates.zone_sample,
+        deliveries.lateness_by_day,
+        deliveries.daily_volumes,
+        integrity.orphan_keys,
+        integrity.loaded_days,
+        records.profile_numbers,
+        records.billing_gaps,
+        records.match_refunds,
     )
 }
 
@@ -65,7 +87,7 @@ STREAMS = {
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the Parquet files of upstream days into bronze."""
     bronze = Bronze(spark, args.bronze)
-    statuses = ingest.land_range(args.upstream, bronze, args.days, args.year_offset, args.tasks)
+    statuses = ingest.land_range(_upstream(spark, args), bronze, args.days, args.year_offset, args.tasks)
     return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
 
 
@@ -79,7 +101,7 @@ def download(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Finish an interrupted landing, copying only what is missing or differs."""
-    upstream = open_store(spark, args.upstream)
+    upstream = _upstream(spark, args)
     listing = ingest.list_upstream(spark, upstream, args.days.shift_in_step(args.year_offset))
     return ingest.resume_mirror(listing, upstream, Bronze(spark, args.bronze), args.days, args.year_offset)
 
@@ -194,7 +216,7 @@ def build_parser() -> ArgumentParser:
     days.add_argument("--year-offset", type=int, default=0, help="use the data of so many years earlier")
 
     upstream = ArgumentParser(add_help=False)
-    upstream.add_argument("--upstream", required=True, help="the root of the year=/month=/day= folders")
+    upstream.add_argument("--upstream", required=True, help="the path or URL of the year=/month=/day= folders")
     bronze = ArgumentParser(add_help=False)
     bronze.add_argument("--bronze", required=True, help="the root of the bronze zone")
     zones = ArgumentParser(add_help=False)
@@ -302,9 +324,13 @@ def _fact(spark: SparkSession, args: Namespace) -> facts.FactTable:
     return facts.FactTable(_warehouse(spark, args), args.fact_table)
 
 
+def _upstream(spark: SparkSession, args: Namespace) -> Upstream:
+    return open_upstream(spark, args.upstream, os.environ.get(TOKEN_VARIABLE))
+
+
 def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
-    bronze = Bronze(spark, args.bronze)
-    return Lakehouse(args.upstream, args.zones, bronze, _fact(spark, args), mixed_layouts=args.mixed_layouts)
+    upstream, bronze, fact = _upstream(spark, args), Bronze(spark, args.bronze), _fact(spark, args)
+    return Lakehouse(upstream, args.zones, bronze, fact, mixed_layouts=args.mixed_layouts)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:

@@ -6,6 +6,7 @@ tariff. An aspect's surprise is the logarithm of how much rarer its value is tha
 Null and NaN are values too, so they are suspect exactly where they are unusual.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,42 +16,47 @@ from pyspark.sql import functions as F
 from meterlake.columns import CHARGES, DROPOFF, PICKUP, PICKUP_ZONE, ROUTE
 from meterlake.functions import ColumnOrName
 from meterlake.functions.clock import seconds_between
-from meterlake.functions.numbers import is_finite, whole_code
-from meterlake.reports.labels import with_label
+from meterlake.functions.numbers import whole_code
+from meterlake.operators.joins import with_label
 from meterlake.scratch import materialize
 
-# Bins run from -_LAST_BIN to _LAST_BIN, plus two for values that are no numbers.
-_LAST_BIN = 60
-_NULL_BIN, _NOT_FINITE_BIN = 100, 101
+# Bins are whole numbers, NaN or infinite, so this one is free for null.
+_NULL_BIN = 0.5
 
 
 class Aspect(NamedTuple):
     """One thing that can be odd about a trip: a binned value, and the trips to compare it with."""
 
     bin: Column
-    context: Column
+    context: Sequence[ColumnOrName]
 
 
 def _aspects() -> dict[str, Aspect]:
-    miles, fare = F.col("trip_distance"), F.col("fare_amount")
     unbilled = F.col("total_amount") - sum(map(F.zeroifnull, CHARGES))
+    days_late = F.datediff("source_date", F.to_date(PICKUP))
     return {
-        "distance_for_route": Aspect(_log_bin(miles), F.xxhash64(*ROUTE)),
-        "duration_for_distance": Aspect(_log_bin(seconds_between(PICKUP, DROPOFF) / 60), _log_bin(miles)),
-        "fare_for_distance": Aspect(_log_bin(fare), F.xxhash64(_log_bin(miles), whole_code("ratecodeid"))),
-        "tip_for_payment": Aspect(_log_bin(F.try_divide("tip_amount", fare) * 2), F.xxhash64("payment_type")),
-        "total_against_charges": Aspect(_log_bin(unbilled * 10), F.xxhash64("vendorid")),
-        "filing_delay": Aspect(_log_bin(F.datediff("source_date", F.to_date(PICKUP))), F.xxhash64("vendorid")),
-        "passengers": Aspect(_log_bin("passenger_count"), F.xxhash64("payment_type")),
-        "hour_for_zone": Aspect(F.coalesce(F.floor(F.hour(PICKUP) / 4), F.lit(_NULL_BIN)), F.xxhash64(PICKUP_ZONE)),
+        "distance_for_route": Aspect(F.col("miles_bin"), ROUTE),
+        "duration_for_distance": Aspect(_log_bin(seconds_between(PICKUP, DROPOFF) / 60), ["miles_bin"]),
+        "fare_for_distance": Aspect(_log_bin("fare_amount"), ["miles_bin", whole_code("ratecodeid")]),
+        "tip_for_payment": Aspect(_log_bin(F.try_divide("tip_amount", "fare_amount") * 2), ["payment_type"]),
+        "total_against_charges": Aspect(_log_bin(unbilled * 10), ["vendorid"]),
+        "filing_delay": Aspect(_log_bin(days_late), ["vendorid"]),
+        "passengers": Aspect(_log_bin("passenger_count"), ["payment_type"]),
+        "hour_for_zone": Aspect(F.floor(F.hour(PICKUP) / 4), [PICKUP_ZONE]),
     }
 
 
 def _log_bin(value: ColumnOrName) -> Column:
-    """Two bins for each doubling of the magnitude, on either side of a bin around zero."""
-    size = F.least(F.rint(F.log2(F.abs(value) + 1) * 2), F.lit(_LAST_BIN))
-    unusable = F.when(F.isnull(value), _NULL_BIN).otherwise(_NOT_FINITE_BIN)
-    return F.when(is_finite(value), F.signum(value) * size).otherwise(unusable).cast("long")
+    """Three bins for each factor of e in the magnitude, on either side of a bin around zero."""
+    return F.rint(F.asinh(value) * 3)
+
+
+def _with_bins(trips: DataFrame) -> DataFrame:
+    """Add the `bins` of all aspects, in their order, and NAME_context for each."""
+    aspects = _aspects()
+    contexts = {f"{name}_context": F.xxhash64(*aspect.context) for name, aspect in aspects.items()}
+    bins = F.array(*(F.coalesce(aspect.bin, F.lit(_NULL_BIN)) for aspect in aspects.values()))
+    return trips.withColumn("miles_bin", _log_bin("trip_distance")).withColumns({"bins": bins, **contexts})
 
 
 @dataclass(frozen=True)
@@ -61,25 +67,38 @@ class AnomalyModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "AnomalyModel":
-        aspects = _aspects()
-        cells = (cell for number, aspect in enumerate(aspects.values()) for cell in (F.lit(number), *aspect))
-        counts = trips.select(F.stack(F.lit(len(aspects)), *cells).alias("aspect", "bin", "context"))
-        # The bins are fixed, so a histogram has at most 123 entries.
+        cells = (
+            F.struct(
+                F.lit(number).alias("aspect"),
+                F.col(f"{name}_context").alias("context"),
+                F.get("bins", number).alias("bin"),
+            )
+            for number, name in enumerate(_aspects())
+        )
+        counts = _with_bins(trips).select(F.inline(F.array(*cells))).groupBy("aspect", "context", "bin").count()
+        # The range of a double allows about 4,300 bins, so a histogram is small whatever the data.
         histogram = F.struct(
-            F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.max("count").alias("commonest")
+            F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),
+            F.max("count").alias("commonest"),
         )
-        per_context = counts.groupBy(counts.columns).count().groupBy("aspect", "context")
-        return cls(materialize(per_context.agg(histogram.alias("histogram"))))
+        return cls(materialize(counts.groupBy("aspect", "context").agg(histogram.alias("histogram"))))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add anomaly_score, the summed surprise, and main_reason, the aspect that adds most to it."""
-        columns, aspects = trips.columns, _aspects()
-        for number, (name, aspect) in enumerate(aspects.items()):
+        rows, names = _with_bins(trips), list(_aspects())
+        for number, name in enumerate(names):
             learned = self.histograms.where(F.col("aspect") == number).select("context", "histogram")
-            keyed = trips.withColumns({"_bin": aspect.bin, "_context": aspect.context})
-            alike = F.zeroifnull(F.try_element_at("_histogram.counts", "_bin"))
-            surprise = F.zeroifnull(F.log((F.col("_histogram.commonest") + 1) / (alike + 1)))
-            trips = with_label(keyed, "_context", learned, "_histogram").withColumn(name, surprise).drop("_histogram")
-        worst = F.greatest(*aspects)
-        reason = F.coalesce(*(F.when((F.col(name) == worst) & (worst > 0), name) for name in aspects))
-        return trips.select(*columns, sum(map(F.col, aspects)).alias("anomaly_score"), reason.alias("main_reason"))
+            rows = with_label(rows, f"{name}_context", learned, name)
+        surprises = F.zip_with(F.array(*names), "bins", _surprise)
+        worst = F.array_position("surprises", F.array_max("surprises"))
+        return rows.withColumn("surprises", surprises).select(
+            *trips.columns,
+            F.reduce("surprises", F.lit(0.0), lambda total, one: total + one).alias("anomaly_score"),
+            F.when(F.array_max("surprises") > 0, F.lit(names)[worst - 1]).alias("main_reason"),
+        )
+
+
+def _surprise(histogram: Column, own_bin: Column) -> Column:
+    """0 for the commonest bin, and in a context that was never seen."""
+    alike = F.coalesce(F.try_element_at(histogram["counts"], own_bin), F.lit(0))
+    return F.coalesce(F.log((histogram["commonest"] + 1) / (alike + 1)), F.lit(0.0))

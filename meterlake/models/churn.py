@@ -10,6 +10,7 @@ from meterlake.columns import CUSTOMER_SCHEMA
 from meterlake.models.additive import AdditiveModel, logistic
 from meterlake.models.features import clipped, flag, hinges
 from meterlake.plans.csv_loads import parse_lines
+from meterlake.sources.delimited import field_count
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,9 @@ class ChurnModel:
     @staticmethod
     def examples(lines: DataFrame) -> DataFrame:
         """The complete CSV lines whose outcome is 0 or 1, typed. Unreadable values are null."""
-        customers = parse_lines(lines, StructType.fromDDL(CUSTOMER_SCHEMA))
-        is_complete = ~F.col("problem").eqNullSafe("field_count")
+        schema = StructType.fromDDL(CUSTOMER_SCHEMA)
+        customers = parse_lines(lines, schema)
+        is_complete = field_count("line_text") == len(schema)
         return customers.where(is_complete & F.col("fields.exited").isin("0", "1")).drop("line_text", "fields", "problem")
 
     @classmethod

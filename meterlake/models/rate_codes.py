@@ -6,16 +6,18 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.columns import DROPOFF, PICKUP, ROUTE
-from meterlake.functions.clock import seconds_between
-from meterlake.functions.numbers import whole_code
-from meterlake.models.features import clipped, to_vector
+from meterlake.columns import ROUTE
+from meterlake.functions.numbers import finite, sum_where, whole_code
+from meterlake.models.features import to_vector
+from meterlake.operators.joins import with_label
 from meterlake.plans.dimensions import RATE_CODES
-from meterlake.reports.labels import with_label
 from meterlake.scratch import materialize
 
 _STANDARD_RATE = 1
-_TELLING_AMOUNTS = ("fare_amount", "trip_distance", "mta_tax", "tolls_amount", "airport_fee")
+
+# The amounts that tell the tariffs apart, and the step to which each is taken.
+_AMOUNT_STEPS = {"fare_amount": 0.05, "trip_distance": 1.0, "mta_tax": 0.05, "tolls_amount": 1.0, "airport_fee": 1.0}
+_STEPPED = [f"{name}_steps" for name in _AMOUNT_STEPS]
 
 
 def with_known_code(trips: DataFrame) -> DataFrame:
@@ -36,43 +38,48 @@ class RateCodeModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "RateCodeModel":
-        """Learn from trips that have a known_code."""
-        shares = F.array(*(F.count_if(F.col("known_code") == code) / (F.count("*") + 1) for code in RATE_CODES))
-        ends = examples.unpivot("known_code", list(ROUTE), "end", "zone")
-        zone_shares = materialize(ends.groupBy("end", "zone").agg(shares.alias("shares")))
-        # One empty trip at the standard rate makes that the answer when there is nothing to learn from.
-        default = examples.sparkSession.range(1, numPartitions=1).select(F.lit(_STANDARD_RATE).alias("known_code"))
-        rows = _with_features(examples.unionByName(default, allowMissingColumns=True), zone_shares)
+        """Learn from trips that have a known_code.
+
+        They are read once. Trips with equal inputs become one weighted case, and the passes that the
+        tree needs go over those cases.
+        """
+        cases = materialize(_with_steps(examples).groupBy(*ROUTE, *_STEPPED, "known_code").count())
+        shares = (sum_where(F.col("known_code") == code, "count") / (F.sum("count") + 1) for code in RATE_CODES)
+        ends = cases.unpivot(["known_code", "count"], list(ROUTE), "end", "zone")
+        zone_shares = materialize(ends.groupBy("end", "zone").agg(F.array(*shares).alias("shares")))
+        # One empty case at the standard rate makes that the answer when there is nothing to learn from.
+        default = cases.sparkSession.range(1, numPartitions=1).select(
+            F.lit(_STANDARD_RATE).alias("known_code"), F.lit(1).alias("count")
+        )
+        rows = _with_features(cases.unionByName(default, allowMissingColumns=True), zone_shares)
         estimator = DecisionTreeClassifier(
             labelCol="known_code",
+            weightCol="count",
             predictionCol="predicted_code",
             probabilityCol="",
             rawPredictionCol="",
             maxDepth=7,
             maxBins=64,
-            minInstancesPerNode=3,
             seed=0,
         )
         return cls(zone_shares, estimator.fit(rows))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add predicted_code."""
-        predicted = self.tree.transform(_with_features(trips, self.zone_shares)).drop("features")
-        return predicted.withColumn("predicted_code", F.col("predicted_code").cast("int"))
-
-
-def _with_features(trips: DataFrame, zone_shares: DataFrame) -> DataFrame:
-    # A refund is charged like its trip, with the signs reversed.
-    amounts = {name: F.abs(name) for name in _TELLING_AMOUNTS}
-    seconds = seconds_between(PICKUP, DROPOFF)
-    inputs = [
-        *amounts.values(),
-        amounts["fare_amount"] / (amounts["trip_distance"] + 1),
-        amounts["fare_amount"] / (F.abs(seconds) + 60),
-    ]
+        predicted = self.tree.transform(_with_features(_with_steps(trips), self.zone_shares))
+        return predicted.select(*trips.columns, F.col("predicted_code").cast("int"))
+
+
+def _with_steps(trips: DataFrame) -> DataFrame:
+    """Add the amounts in whole steps. A refund is charged like its trip, so signs are dropped."""
+    steps = (finite(F.rint(F.abs(name) / step)) for name, step in _AMOUNT_STEPS.items())
+    return trips.withColumns(dict(zip(_STEPPED, steps)))
+
+
+def _with_features(rows: DataFrame, zone_shares: DataFrame) -> DataFrame:
+    inputs = [*_STEPPED, F.col("fare_amount_steps") / (F.col("trip_distance_steps") + 1)]
     for end in ROUTE:
         shares = zone_shares.where(F.col("end") == end).select("zone", "shares")
-        trips = with_label(trips, end, shares, f"{end}_shares")
-        inputs += [F.col(f"{end}_shares")[index] for index in range(len(RATE_CODES))]
-    features = to_vector([clipped(value, -1, 1e6, missing=-1) for value in inputs])
-    return trips.withColumn("features", features).drop(*(f"{end}_shares" for end in ROUTE))
+        rows = with_label(rows, end, shares, f"{end}_shares")
+        inputs += [F.get(f"{end}_shares", index) for index in range(len(RATE_CODES))]
+    return rows.withColumn("features", to_vector([F.coalesce(value, F.lit(-1.0)) for value in inputs]))

@@ -10,8 +10,8 @@ from meterlake.functions.clock import seconds_between
 from meterlake.functions.numbers import finite
 from meterlake.models.additive import AdditiveModel, logistic
 from meterlake.models.features import clipped, daily_rhythm, flag, hinges
+from meterlake.operators.joins import with_label
 from meterlake.plans.dimensions import CREDIT_CARD
-from meterlake.reports.labels import with_label
 
 # Trips outside these bounds are taken for meter faults and are not learned from.
 SHORTEST_SECONDS, LONGEST_SECONDS = 60, 10_800

@@ -25,7 +25,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The problem is field_count, or the name of the leftmost field that does not fit its type, or
     null. `fields` holds the same columns as text.
     """
-    split = data_lines(lines).withColumn("fields", split_fields("line_text", schema.names))
+    # Without the generator, Spark would split the line anew for each field that a later filter names.
+    split = data_lines(lines).withColumn("fields", F.explode(F.array(split_fields("line_text", schema.names))))
     text = {name: F.col("fields")[name] for name in schema.names}
     typed = split.withColumns({column.name: parse_as(text[column.name], column.dataType) for column in schema})
     misfits = (F.when(text[name].isNotNull() & F.isnull(quoted(name)), name) for name in schema.names)

@@ -16,18 +16,8 @@ from meterlake.functions.paths import bronze_key, upstream_day, upstream_folder
 from meterlake.operators.spines import day_spine
 from meterlake.scratch import materialize
 from meterlake.sources.bronze import Bronze
-from meterlake.sources.folders import Folder
-from meterlake.sources.objects import (
-    FileSource,
-    InlineBodies,
-    ObjectStore,
-    copy_files,
-    list_files,
-    open_store,
-    spread,
-    with_source_digest,
-    with_stored_digest,
-)
+from meterlake.sources.objects import copy_files, list_files, spread, with_source_digest, with_stored_digest
+from meterlake.sources.stores import FileSource, InlineBodies, Upstream
 
 
 class LandingError(RuntimeError):
@@ -82,24 +72,19 @@ def mirror_files(
     return materialize(copy_planned(plan_copies(listing, days, year_offset), source, bronze, tasks))
 
 
-def list_upstream(spark: SparkSession, upstream: ObjectStore, source_days: DayRange) -> DataFrame:
+def list_upstream(spark: SparkSession, upstream: Upstream, source_days: DayRange, tasks: int | None = None) -> DataFrame:
     """The files that lie directly in the upstream folders of some days. Absent days have none."""
-    if not Folder(spark, upstream.location).exists():
-        raise FileNotFoundError(f"there is no upstream at {upstream.location}")
     folders = day_spine(spark, source_days).select(upstream_folder("day").alias("folder"))
-    return list_files(folders, upstream)
+    return list_files(folders, upstream, tasks)
 
 
-def land_range(
-    upstream_root: str, bronze: Bronze, days: DayRange, year_offset: int = 0, tasks: int | None = None
-) -> DataFrame:
+def land_range(upstream: Upstream, bronze: Bronze, days: DayRange, year_offset: int = 0, tasks: int | None = None) -> DataFrame:
     """Land the Parquet files of a range of upstream days, skipping absent days.
 
     Returns one status per file, or raises LandingError if any failed, so that no load starts on an
     incomplete day.
     """
-    upstream = open_store(bronze.spark, upstream_root)
-    listing = list_upstream(bronze.spark, upstream, days.shift_in_step(year_offset))
+    listing = list_upstream(bronze.spark, upstream, days.shift_in_step(year_offset), tasks)
     statuses = mirror_files(listing, upstream, bronze, days, year_offset, tasks)
     require_all_copied(statuses)
     return statuses
@@ -113,9 +98,9 @@ def require_all_copied(statuses: DataFrame) -> None:
         raise LandingError(f"{count} files were not copied, such as {example.file_path}: {example.error}")
 
 
-def land_day(upstream_root: str, bronze: Bronze, day: date | str) -> DataFrame:
+def land_day(upstream: Upstream, bronze: Bronze, day: date | str) -> DataFrame:
     """Land one upstream day under the same date."""
-    return land_range(upstream_root, bronze, DayRange.of(day, day))
+    return land_range(upstream, bronze, DayRange.of(day, day))
 
 
 def copy_report(statuses: DataFrame, days: DayRange, year_offset: int = 0) -> DataFrame:

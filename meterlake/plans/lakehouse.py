@@ -10,6 +10,7 @@ from meterlake.plans.dimensions import load_dimensions
 from meterlake.plans.facts import FactTable, LoadMode, load_days
 from meterlake.plans.ingest import land_range
 from meterlake.sources.bronze import Bronze
+from meterlake.sources.stores import Upstream
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class Lakehouse:
     Every step can be repeated, so a run that stopped anywhere is finished by running it again.
     """
 
-    upstream_root: str
+    upstream: Upstream
     zone_file: str
     bronze: Bronze
     fact: FactTable
@@ -31,7 +32,7 @@ class Lakehouse:
 
     def load(self, days: DayRange) -> None:
         """Land the days, add them to the dimensions, and then to the fact. Absent days add no facts."""
-        land_range(self.upstream_root, self.bronze, days)
+        land_range(self.upstream, self.bronze, days)
         load_dimensions(self.fact.warehouse, self.zone_file, days)
         load_days(
             self.bronze,

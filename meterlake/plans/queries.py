@@ -19,7 +19,7 @@ from meterlake.scratch import scratch_path
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import Warehouse
 from meterlake.sources.datasets import read_dataset, read_datasets
-from meterlake.sources.objects import InlineBodies
+from meterlake.sources.stores import InlineBodies
 
 # The reporting period as a scheduled job asks for it, before the year offset is applied.
 REQUESTED_PERIOD = REPORTING_PERIOD.shift_ends(-SCHEDULED_YEAR_OFFSET)

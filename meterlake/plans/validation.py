@@ -17,7 +17,7 @@ REJECT_REASON = "reject_reason"
 def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the first rule that each trip breaks, null if none. Refunds and zero durations are fine."""
     for end in ROUTE:
-        known = zones.select(F.col(ZONE_ID).alias(f"known_{end}"))
+        known = zones.select(F.col(ZONE_ID).alias(f"known_{end}")).distinct()
         trips = trips.join(known, F.col(end) == F.col(f"known_{end}"), "left")
     pickup_zone, dropoff_zone = lookups = [f"known_{end}" for end in ROUTE]
     requirements: dict[str, Column] = {

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.columns import TRIP_ID
 from meterlake.functions.dates import each_day
 from meterlake.functions.measures import TRIP_COUNT, revenue, tally
+from meterlake.operators.joins import with_label
 from meterlake.plans.dimensions import DIMENSION_KEYS, ROLES
 from meterlake.plans.runs import resolve_runs, successful_fact_loads
 
@@ -16,13 +18,16 @@ from meterlake.plans.runs import resolve_runs, successful_fact_loads
 def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """For each role of a dimension, the fact key values (null among them) that find no row in it.
 
-    All roles are counted in one pass, and only the distinct keys are looked up.
+    All roles are looked up in one pass, and only the facts that fail somewhere are counted.
     """
-    keys = facts.select(
-        "source_date", *(F.col(role.fact_key).cast("long").alias(name) for name, role in ROLES.items())
-    )
-    used = (
-        keys.unpivot("source_date", list(ROLES), "role", "key_value")
+    lookups = []
+    for name, (fact_key, dimension) in ROLES.items():
+        facts = with_label(facts, fact_key, dimensions[dimension].select(DIMENSION_KEYS[dimension], F.lit(True)), name)
+        lookups += [F.lit(name), F.col(fact_key).cast("long"), F.isnull(name)]
+    return (
+        facts.where(reduce(or_, map(F.isnull, ROLES)))
+        .select("source_date", F.stack(F.lit(len(ROLES)), *lookups).alias("role", "key_value", "is_orphan"))
+        .where("is_orphan")
         .groupBy("role", "key_value")
         .agg(
             F.count("*").alias("row_count"),
@@ -30,13 +35,6 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
             F.max("source_date").alias("last_seen"),
         )
     )
-    known = (
-        dimensions[role.dimension].select(
-            F.lit(name).alias("role"), F.col(DIMENSION_KEYS[role.dimension]).cast("long").alias("key_value")
-        )
-        for name, role in ROLES.items()
-    )
-    return used.join(reduce(DataFrame.union, known), ["role", "key_value"], "left_anti")
 
 
 def loaded_days(facts: DataFrame) -> DataFrame:

@@ -1,14 +1,9 @@
-"""Attaching dimension attributes to rows. A key without a dimension row keeps its row, with null."""
+"""Attaching zone attributes to rows. An unknown zone keeps its rows, with null attributes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.columns import DROPOFF_ZONE, PICKUP_ZONE, ZONE_ID
-
-
-def with_label(rows: DataFrame, key: str, labels: DataFrame, name: str) -> DataFrame:
-    """Look up the key in a table of two columns, key and label, and add the label as `name`."""
-    return rows.join(labels.toDF("_label_key", name), F.col(key) == F.col("_label_key"), "left").drop("_label_key")
+from meterlake.operators.joins import with_label
 
 
 def with_borough(rows: DataFrame, zones: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from meterlake.functions.measures import REVENUE_CENTS, TRIP_COUNT, retally, rev
 from meterlake.functions.money import from_cents
 from meterlake.functions.numbers import finite, is_finite, whole_code
 from meterlake.operators.asof import with_latest_moment
-from meterlake.operators.joins import join_groups
+from meterlake.operators.joins import join_groups, with_label
 from meterlake.plans.dimensions import CREDIT_CARD
-from meterlake.reports.labels import with_borough, with_label, with_zone_names
+from meterlake.reports.labels import with_borough, with_zone_names
 from meterlake.reports.star import DASHBOARD_ROWS
 from meterlake.scratch import materialize
 

@@ -8,13 +8,12 @@ first shuffling the other side, and otherwise falls back to a shuffle join that
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.sources.folders import Folder
+from meterlake.sources.folders import WorkingFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,12 +34,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/meterlake/{label}-{uuid.uuid4().hex}"
+    return _working_folder(spark, label).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and read them back. The files stay, as a checkpoint's do."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
+    return write_and_read(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
 
 
 @contextmanager
@@ -50,13 +49,18 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
     `reader` is the session that reads the copy, by default the one that the rows belong to.
     """
     spark = reader or rows.sparkSession
-    own_path = scratch_path(spark, "rows")
+    folder = _working_folder(spark, "rows")
     try:
-        yield _write_and_read(rows, own_path, spark)
+        yield write_and_read(rows, folder.location, spark)
     finally:
-        Folder(spark, own_path).remove()
+        folder.remove()
 
 
-def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return reader.read.schema(rows.schema).parquet(path)
+def write_and_read(rows: DataFrame, new_path: str, reader: SparkSession) -> DataFrame:
+    """Write the rows to a path that must not exist yet, and return a scan of it."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(new_path)
+    return reader.read.schema(rows.schema).parquet(escape_glob(new_path))
+
+
+def _working_folder(spark: SparkSession, label: str) -> WorkingFolder:
+    return WorkingFolder(spark, f"{shared_root(spark)}/meterlake", label)

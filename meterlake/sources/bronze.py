@@ -15,7 +15,8 @@ from meterlake.functions.paths import bronze_day, bronze_folder
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import grouped_by, sql_literal
 from meterlake.sources.folders import Folder, escape_glob
-from meterlake.sources.objects import list_files, open_store, spread, walk_files, with_parquet_layout
+from meterlake.sources.objects import named_folders, spread, walk_files, with_parquet_layout
+from meterlake.sources.stores import open_store
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[01][0-9]/[0-3][0-9]"
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
@@ -66,8 +67,8 @@ class Bronze:
         The footers are compared on the cluster. Only the paths to scan come back, which is one per
         day unless a day mixes layouts.
         """
-        folders = [(day_folder(day),) for day in self.present(days, skip_absent)]
-        listed = list_files(self.spark.createDataFrame(folders, "folder STRING"), self.store, True)
+        folders = named_folders(self.spark, map(day_folder, self.present(days, skip_absent)))
+        listed = walk_files(folders, self.store)
         path = F.col("file_path")
         visible = listed.where(path.endswith(".parquet") & ~path.rlike("/[._]"))
         footers = with_parquet_layout(spread(visible, "file_path"), self.store)
@@ -91,7 +92,7 @@ class Bronze:
 
     def objects(self) -> DataFrame:
         """The object_key of every stored file. Years, months and days are listed in parallel."""
-        files = walk_files(self.spark, self.store, fan_out_levels=3)
+        files = walk_files(named_folders(self.spark, [""]), self.store, fan_out_levels=3)
         return files.select(F.col("file_path").alias("object_key"))
 
     def put_files(self, rows: DataFrame) -> None:
@@ -137,7 +138,8 @@ class Bronze:
 
     def _with_load_date(self, scan: DataFrame) -> DataFrame:
         root, path = f"{self._folder.encoded_location}/", F.col("_metadata.file_path")
-        key = F.substr(path, F.instr(path, root) + len(root))
+        # This runs for every row, and cutting bytes is much faster than counting characters.
+        key = F.substr(path.cast("binary"), F.instr(path, root) + len(root.encode())).cast("string")
         return scan.withColumn(LOAD_DATE, bronze_day(key))
 
 

@@ -2,8 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,12 +127,14 @@ class Warehouse:
 
     def clear_days(self, name: str, column: str, days: Iterable[date | None]) -> None:
         """Empty some partitions of a table that is partitioned by one date column."""
-        days = set(days)
-        for day in days and days & self.days(name, column):
-            nothing = self.spark.createDataFrame([], self.read(name).drop(column).schema)
-            target = f"{self.qualified(name)} PARTITION ({quoted(column)} = {sql_literal(day)})"
-            with _overwriting(self.spark, "static"):
-                self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
+        table, days = self.qualified(name), set(days)
+        if not days:
+            return
+        for day in map(sql_literal, days & self.days(name, column)):
+            if self.keeps_plain_files:
+                self.spark.sql(f"TRUNCATE TABLE {table} PARTITION ({quoted(column)} = {day})")
+            else:
+                self.spark.sql(f"DELETE FROM {table} WHERE {quoted(column)} <=> CAST({day} AS DATE)")
 
     def register_days(self, name: str, column: str, days: Iterable[date]) -> None:
         """Make partitions visible whose files a write committed before it was stopped."""
@@ -157,12 +158,6 @@ class Warehouse:
         return rows.select(*map(quoted, columns))
 
     def _insert_overwrite(self, name: str, rows: DataFrame, scope: str) -> None:
-        with _overwriting(rows.sparkSession, scope):
+        # An insert ignores the writer option and obeys only the session, so threads must take turns.
+        with _OVERWRITE_LOCK, session_setting(rows.sparkSession, OVERWRITE_MODE_SETTING, scope):
             rows.write.insertInto(self.qualified(name), overwrite=True)
-
-
-@contextmanager
-def _overwriting(spark: SparkSession, scope: str) -> Iterator[None]:
-    """Choose what an insert overwrites. It obeys only the session, so threads must take turns."""
-    with _OVERWRITE_LOCK, session_setting(spark, OVERWRITE_MODE_SETTING, scope):
-        yield

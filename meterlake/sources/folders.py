@@ -1,6 +1,7 @@
 """Folder metadata through the Hadoop file system that Spark itself reads and writes with."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,12 @@ class Folder:
         if self.holds(new_name) or not self._files.rename(source, target):
             raise OSError(f"cannot rename {name} to {new_name} in {self.location}")
 
+
+class WorkingFolder(Folder):
+    """A folder under a name that nothing has used before, so whoever made it may remove it again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
     def remove(self) -> None:
-        """Remove the folder. Reserved for working folders that the running job made itself."""
         self._files.delete(self._path, True)

@@ -1,154 +1,28 @@
-"""Whole files as rows: listing, copying and checking them inside Spark tasks.
-
-Spark's own file source hides names that start with an underscore and loads a binary file into
-memory whole, so it cannot mirror a folder faithfully. Here Spark spreads the file names over the
-cluster, and each task streams its files through Arrow's file systems in chunks.
-"""
+"""Whole files as rows: Spark spreads their names over the cluster, and tasks list, copy or check them."""
 
 import hashlib
-import http.client
-import io
-import posixpath
 import sys
-import urllib.request
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property, partial
-from typing import Any, ClassVar, Protocol
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from http.client import HTTPException
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
-import pyarrow.parquet
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.sources.folders import Folder
+from meterlake.operators.layouts import conform
+from meterlake.sources.stores import INCOMING_FOLDER, Entry, FileSource, InlineBodies, ObjectStore, Upstream
 
-# The task code of this module travels with the job, so executors need not have it installed.
+# The code of this module travels with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_BYTES = 1024 * 1024
-
-# Files are written here first, so that a lost executor never leaves half a file under a real key.
-INCOMING_FOLDER = "_incoming"
-
-# Arrow's S3 options, and the Spark settings that they are taken from.
-_S3_SETTINGS = {
-    "access_key": "spark.hadoop.fs.s3a.access.key",
-    "secret_key": "spark.hadoop.fs.s3a.secret.key",
-    "session_token": "spark.hadoop.fs.s3a.session.token",
-    "endpoint_override": "spark.hadoop.fs.s3a.endpoint",
-    "region": "spark.hadoop.fs.s3a.endpoint.region",
-}
-
-_TRANSFER_ERRORS = (OSError, ValueError, http.client.HTTPException)
-
-
-class FileSource(Protocol):
-    """Where the bytes of listed files come from."""
-
-    column: str
-    """The column of the listing that `chunks` is given."""
-
-    def chunks(self, value: Any) -> Iterator[bytes]:
-        """The content of one file. Raises OSError if it cannot be fetched."""
-
-
-class InlineBodies:
-    """Files whose content is in the listing itself. A null body stands for a failed download."""
-
-    column = "body"
-
-    def chunks(self, body: bytes | None) -> Iterator[bytes]:
-        if body is None:
-            raise FileNotFoundError("the download returned no body")
-        yield body
-
-
-@dataclass(frozen=True)
-class Downloads:
-    """Files fetched from their URL. The headers, such as a token, are not sent on to redirects."""
-
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    timeout_seconds: float = 300
-    column: ClassVar[str] = "download_url"
-
-    def chunks(self, url: str) -> Iterator[bytes]:
-        request = urllib.request.Request(url)
-        for name, value in self.headers.items():
-            request.add_unredirected_header(name, value)
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            outstanding = int(response.headers.get("Content-Length", 0))
-            for chunk in _read_chunks(response):
-                outstanding -= len(chunk)
-                yield chunk
-        if outstanding > 0:
-            raise OSError(f"the download ended {outstanding} bytes early")
-
-
-@dataclass(frozen=True)
-class ObjectStore:
-    """The files under one root folder, addressed by their relative paths. See open_store."""
-
-    location: str
-    s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    column: ClassVar[str] = "file_path"
-
-    @cached_property
-    def _files(self) -> pyarrow.fs.FileSystem:
-        scheme, _, rest = self.location.partition(":")
-        if scheme == "file":
-            return pyarrow.fs.SubTreeFileSystem(rest, pyarrow.fs.LocalFileSystem())
-        if scheme in ("s3", "s3a"):
-            bucket = pyarrow.fs.S3FileSystem(**self.s3_options)
-            return pyarrow.fs.SubTreeFileSystem(rest.lstrip("/"), bucket)
-        files, root = pyarrow.fs.FileSystem.from_uri(self.location)
-        return pyarrow.fs.SubTreeFileSystem(root, files)
-
-    def entries(self, folder: str, recursive: bool) -> list[pyarrow.fs.FileInfo]:
-        """What a folder holds; nothing if it is absent."""
-        selector = pyarrow.fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-        return self._files.get_file_info(selector)
-
-    def chunks(self, key: str) -> Iterator[bytes]:
-        with self._files.open_input_stream(key, compression=None) as stream:
-            yield from _read_chunks(stream)
-
-    def put(self, key: str, chunks: Iterable[bytes]) -> int:
-        """Store a file and return its size. A namesake is replaced only by a complete file."""
-        if key.startswith("/") or ".." in key.split("/"):
-            raise ValueError(f"the key {key!r} leads out of the store")
-        own_file = f"{INCOMING_FOLDER}/{uuid.uuid4().hex}"
-        self._files.create_dir(INCOMING_FOLDER)
-        stream = self._files.open_output_stream(own_file, compression=None)
-        try:
-            with stream:
-                size = sum(stream.write(chunk) for chunk in chunks)
-            if folder := posixpath.dirname(key):
-                self._files.create_dir(folder)
-            self._files.move(own_file, key)
-        except BaseException:
-            self._files.delete_file(own_file)
-            raise
-        return size
-
-    def parquet_layout(self, key: str) -> str:
-        """A fingerprint of the column names and types in a Parquet file's footer."""
-        schema = pyarrow.parquet.read_schema(key, filesystem=self._files)
-        columns = sorted((column.name, str(column.type)) for column in schema)
-        return hashlib.sha256(repr(columns).encode()).hexdigest()
-
-
-def open_store(spark: SparkSession, root: str) -> ObjectStore:
-    """The store at a path, resolved and authenticated as the session would do it."""
-    settings = {option: spark.conf.get(key, None) for option, key in _S3_SETTINGS.items()}
-    given = {option: value for option, value in settings.items() if value}
-    return ObjectStore(Folder(spark, root).location, given)
+_ENTRY_SCHEMA = "file_path STRING, is_file BOOLEAN, size_bytes BIGINT, download_url STRING"
+_TRANSFER_ERRORS = (OSError, ValueError, HTTPException)
 
 
 def spread(files: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
@@ -156,17 +30,22 @@ def spread(files: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     return files.repartition(tasks or files.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def list_files(folders: DataFrame, store: ObjectStore, recursive: bool = False) -> DataFrame:
-    """List each `folder` in parallel, giving the file_path and size_bytes of its files."""
-    return _files_only(_expand(_as_entries(folders), store, recursive))
+def list_files(folders: DataFrame, upstream: Upstream, tasks: int | None = None) -> DataFrame:
+    """The file_path, size_bytes and any download_url of the files directly in each `folder`."""
+    return _files_only(_expand(_as_entries(folders), upstream.entries, tasks))
 
 
-def walk_files(spark: SparkSession, store: ObjectStore, fan_out_levels: int) -> DataFrame:
-    """List a whole store. The folders of its top levels are shared out among tasks one by one."""
-    entries = _as_entries(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")))
+def walk_files(folders: DataFrame, store: ObjectStore, fan_out_levels: int = 0) -> DataFrame:
+    """Like list_files, with subfolders. Those of the top levels are shared out among tasks too."""
+    entries = _as_entries(folders)
     for _ in range(fan_out_levels):
-        entries = _expand(entries, store, recursive=False).where(F.col("file_path") != INCOMING_FOLDER)
-    return _files_only(_expand(entries, store, recursive=True))
+        entries = _expand(entries, store.entries).where(F.col("file_path") != INCOMING_FOLDER)
+    return _files_only(_expand(entries, partial(store.entries, recursive=True)))
+
+
+def named_folders(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """A few folders as the input of a listing."""
+    return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
 
 
 def copy_files(files: DataFrame, source: FileSource, target: ObjectStore) -> DataFrame:
@@ -186,7 +65,7 @@ def copy_files(files: DataFrame, source: FileSource, target: ObjectStore) -> Dat
 
 
 def with_stored_digest(objects: DataFrame, store: ObjectStore) -> DataFrame:
-    """Read back each `object_key`, adding stored_bytes and sha256; both are null if it is absent."""
+    """Read back each `object_key`, adding stored_bytes and sha256, or nulls if it is absent."""
 
     def describe(key: str) -> tuple[int | None, str | None]:
         try:
@@ -217,31 +96,28 @@ def with_parquet_layout(files: DataFrame, store: ObjectStore) -> DataFrame:
 
 
 def _as_entries(folders: DataFrame) -> DataFrame:
-    return folders.selectExpr("folder AS file_path", "0L AS size_bytes", "false AS is_file")
+    entries = folders.select(F.col("folder").alias("file_path"), F.lit(False).alias("is_file"))
+    return conform(entries, StructType.fromDDL(_ENTRY_SCHEMA))
 
 
 def _files_only(entries: DataFrame) -> DataFrame:
     return entries.where("is_file").drop("is_file")
 
 
-def _expand(entries: DataFrame, store: ObjectStore, recursive: bool) -> DataFrame:
+def _expand(entries: DataFrame, list_folder: Callable[[str], list[Entry]], tasks: int | None = None) -> DataFrame:
     """Replace each folder among the entries by what it holds, and pass the files on."""
-    schema = entries.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    schema = to_arrow_schema(entries.schema.toNullable())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(batch["is_file"]).cast(arrow_schema)
+            yield batch.filter(batch["is_file"]).cast(schema)
             for folder in batch["file_path"].filter(pc.invert(batch["is_file"])).to_pylist():
-                found = [(e.path, e.size, e.is_file) for e in store.entries(folder, recursive)]
-                yield pa.record_batch(_to_arrays(found, arrow_schema), schema=arrow_schema)
+                yield pa.record_batch(_to_arrays(list_folder(folder), schema), schema=schema)
 
-    return spread(entries, "file_path").mapInArrow(run, schema)
+    return spread(entries, "file_path", tasks).mapInArrow(run, _ENTRY_SCHEMA)
 
 
-def _per_file(
-    files: DataFrame, action: Callable[..., tuple], inputs: Sequence[str], outputs: str
-) -> DataFrame:
+def _per_file(files: DataFrame, action: Callable[..., tuple], inputs: Sequence[str], outputs: str) -> DataFrame:
     """Call the action once per row and append its results. Inline bodies are not passed on."""
     kept = [column for column in files.schema if column.name != InlineBodies.column]
     added = StructType.fromDDL(outputs)
@@ -261,10 +137,6 @@ def _to_arrays(rows: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array([row[i] for row in rows], column.type) for i, column in enumerate(schema)]
 
 
-def _read_chunks(stream: io.RawIOBase) -> Iterator[bytes]:
-    return iter(partial(stream.read, CHUNK_BYTES), b"")
-
-
 def _digest(chunks: Iterable[bytes]) -> tuple[int, str]:
     size, digest = 0, hashlib.sha256()
     for chunk in chunks:

@@ -13,7 +13,7 @@ from meterlake.plans.facts import FACT_TRIP, FactTable, to_facts
 from meterlake.plans.ingest import copy_planned, plan_copies
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import distinct_days, grouped_by
-from meterlake.sources.objects import FileSource
+from meterlake.sources.stores import FileSource
 from meterlake.streaming.job import StreamJob
 from meterlake.streaming.sinks import Journal, upsert_by_day
 
@@ -34,17 +34,13 @@ def load_arriving_trips(job: StreamJob, bronze_stream: DataFrame, table: str = F
 
     def write(batch: DataFrame, batch_id: int) -> None:
         trips, _ = fact.fit([batch])
-
-        def plan_ids() -> DataFrame:
-            return plan_id_blocks(trips, LOAD_DATE, fact.highest_ids(distinct_days(trips, LOAD_DATE)))
-
-        is_replay = journal.has(batch_id)
-        id_blocks = journal.entry(batch_id, plan_ids)
-        facts = to_facts(trips, id_blocks)
-        if is_replay:
+        if id_blocks := journal.find(batch_id):
             days = distinct_days(id_blocks, LOAD_DATE)
             job.warehouse.register_days(table, LOAD_DATE, days)
-            facts = facts.join(fact.read(days), TRIP_ID, "left_anti")
+            facts = to_facts(trips, id_blocks).join(fact.read(days), TRIP_ID, "left_anti")
+        else:
+            taken = fact.highest_ids(distinct_days(trips, LOAD_DATE))
+            facts = to_facts(trips, journal.note(batch_id, plan_id_blocks(trips, LOAD_DATE, taken)))
         job.warehouse.append(table, facts, [LOAD_DATE])
         job.warehouse.refresh(table)
 

@@ -5,14 +5,15 @@ what it is about to write, and only then touches the table. A batch that comes a
 that note, whatever state the first attempt left the table in.
 """
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.joins import upsert
-from meterlake.scratch import materialized
+from meterlake.scratch import materialized, write_and_read
 from meterlake.sources.catalog import distinct_days, grouped_by, on_days
-from meterlake.sources.folders import Folder
+from meterlake.sources.folders import Folder, WorkingFolder, escape_glob
 from meterlake.streaming.job import StreamJob
 
 
@@ -21,25 +22,21 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
-        self._own_entry: Folder | None = None
+        self._folder = Folder(spark, folder)
+        self._last_written: WorkingFolder | None = None
 
-    def has(self, batch_id: int) -> bool:
-        """Whether an earlier attempt got as far as noting this batch."""
-        return Folder(self._spark, self._folder).holds(f"{batch_id}/_SUCCESS")
+    def find(self, batch_id: int) -> DataFrame | None:
+        """The rows noted for a batch, if an earlier attempt got that far."""
+        for marker in self._folder.glob(f"{batch_id}-*/_SUCCESS"):
+            return self._spark.read.parquet(escape_glob(f"{self._folder.location}/{posixpath.dirname(marker)}"))
+        return None
 
-    def entry(self, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The rows noted for a batch, which are computed only the first time."""
-        path = f"{self._folder}/{batch_id}"
-        if self.has(batch_id):
-            return self._spark.read.parquet(path)
-        rows = compute()
-        rows.write.parquet(path, mode="overwrite")
-        # The batch before is committed by now. Its note goes, if this run wrote it.
-        if self._own_entry:
-            self._own_entry.remove()
-        self._own_entry = Folder(self._spark, path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def note(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write the rows of a batch. The batch before is committed, so this run's note of it goes."""
+        if self._last_written:
+            self._last_written.remove()
+        self._last_written = WorkingFolder(self._spark, self._folder.location, str(batch_id))
+        return write_and_read(rows, self._last_written.location, self._spark)
 
 
 def upsert_by_day(
@@ -65,7 +62,7 @@ def upsert_by_day(
             if not days:
                 return
             stored = warehouse.read(table).where(on_days(day, days))
-            merged = journal.entry(batch_id, lambda: upsert(stored, changed, keys))
+            merged = journal.find(batch_id) or journal.note(batch_id, upsert(stored, changed, keys))
         warehouse.replace_partitions(table, grouped_by(merged, day), [day])
         if then:
             then(merged)

@@ -5,9 +5,8 @@ those picked up on their delivery day or in the week before it. A meter clock th
 would otherwise push the watermark past every real trip. The other rows go to a side table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from meterlake.columns import FILE_KEY, LOAD_DATE, PICKUP, PICKUP_ZONE
 from meterlake.functions.clock import MICROS_PER_MINUTE, add_minutes, from_micros, to_micros
@@ -66,14 +65,29 @@ def keep_zone_windows(job: StreamJob, trips: DataFrame, length: str = "60 minute
 def keep_unique_trips(job: StreamJob, trips: DataFrame) -> None:
     """Append each record the first time that it is delivered, and drop its later copies.
 
-    The state holds eight days of records; on a cluster, configure the RocksDB state store for it.
+    Spark's streaming dropDuplicates would send every copy of a record to one task. An aggregation
+    combines them where they are read; a record is new if all of its copies came in the same batch.
+    The state holds eight days of records, so configure the RocksDB state store on a cluster.
     """
+    warehouse, batch_time = job.warehouse, F.current_timestamp()
+
+    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partitions(UNIQUE_TRIPS, numbered(batch, batch_id), ["batch_id"])
+        warehouse.refresh(UNIQUE_TRIPS)
+
     with job:
-        records = _timely(job, UNIQUE_TRIPS, trips).drop(*FILE_KEY, LOAD_DATE)
-        comparable = records.withColumns(
-            {column.name: _one_spelling(column.name) for column in records.schema if column.dataType == DoubleType()}
+        records = _watermarked(_timely(job, UNIQUE_TRIPS, trips).drop(*FILE_KEY, LOAD_DATE))
+        sightings = (
+            records.withColumn("seen_at", batch_time)
+            .groupBy(records.columns)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         )
-        job.append_to(UNIQUE_TRIPS, _watermarked(comparable).dropDuplicates().drop("event_time"))
+        new_records = sightings.where("is_new").drop("is_new", "event_time")
+        warehouse.ensure_table(UNIQUE_TRIPS, numbered(new_records, 0).schema, ["batch_id"])
+        job.for_each_batch(UNIQUE_TRIPS, new_records, write)
 
 
 def keep_busy_periods(job: StreamJob, trips: DataFrame, max_gap_minutes: int = 10) -> None:
@@ -101,7 +115,7 @@ def keep_busy_periods(job: StreamJob, trips: DataFrame, max_gap_minutes: int = 1
             if since is None:
                 return
             recent = warehouse.read(BUSY_PERIODS).where(F.col(day) >= since).select(slots.columns)
-            periods = journal.entry(batch_id, lambda: periods_of(recent.union(slots)))
+            periods = journal.find(batch_id) or journal.note(batch_id, periods_of(recent.union(slots)))
         warehouse.replace_partitions(BUSY_PERIODS, grouped_by(periods, day), [day])
         affected = {stored for stored in warehouse.days(BUSY_PERIODS, day) if stored >= since}
         warehouse.clear_days(BUSY_PERIODS, day, affected - distinct_days(periods, day))
@@ -123,8 +137,3 @@ def _watermarked(timely: DataFrame) -> DataFrame:
     """Add event_time. A watermark needs an instant, so the wall-clock pickup is read as if in UTC."""
     event_time = F.timestamp_micros(to_micros(PICKUP))
     return timely.withColumn("event_time", event_time).withWatermark("event_time", f"{MAX_DAYS_LATE + 1} days")
-
-
-def _one_spelling(name: str) -> Column:
-    """The same number with a single bit pattern for zero and for NaN, since state compares bytes."""
-    return F.nanvl(F.col(name) + 0.0, F.lit(float("nan")))

@@ -60,6 +60,13 @@ def test_other_programs_can_read_what_is_written(spark, tmp_path):
     assert {int(key): name for key, name in rows} == {key: text or "" for key, text in enumerate(TEXTS)}
 
 
+def test_only_an_earlier_export_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_lines_that_do_not_fit_are_quarantined_with_their_text(spark, warehouse):
     lines = as_lines(spark, "age,name", '"41","a,b"', "+41,a", "", "41", ",")
     load_typed_csv(warehouse, "people", "rejects", lines, StructType.fromDDL("age INT, name STRING"))

@@ -1,11 +1,15 @@
+import json
 from hashlib import sha256
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
 from meterlake.days import DayRange
 from meterlake.plans import ingest
-from meterlake.sources.objects import CHUNK_BYTES, Downloads, InlineBodies, open_store
+from meterlake.session import session_setting
+from meterlake.sources import stores
+from meterlake.sources.stores import CHUNK_BYTES, Downloads, InlineBodies, WebFolders, open_store, open_upstream
 from tests.rows import day, files_under, frame, tuples
 
 MARCH = DayRange.of("2024-03-01", "2024-03-31")
@@ -19,11 +23,17 @@ def put(root: Path, files: dict[str, bytes]) -> str:
     return str(root)
 
 
-def test_a_day_lands_only_its_own_parquet_files_and_twice_equals_once(bronze, tmp_path):
+@pytest.fixture
+def publish(spark, tmp_path):
+    """Make an upstream of the given files."""
+    return lambda files: open_upstream(spark, put(tmp_path / "upstream", files))
+
+
+def test_a_day_lands_only_its_own_parquet_files_and_twice_equals_once(publish, bronze, tmp_path):
     wanted = {"a.parquet": b"a" * (2 * CHUNK_BYTES + 1), "_b 50%+.parquet": b""}
     unwanted = dict.fromkeys(["c.PARQUET", "d.parquet.tmp", "deeper/e.parquet", "f.parquet/part"], b"x")
     others = dict.fromkeys(["year=2024/month=3/day=8/g.parquet", "year=2024/month=03/day=07/h.parquet"], b"x")
-    upstream = put(tmp_path / "upstream", {f"{SEVENTH}/{name}": body for name, body in (wanted | unwanted).items()} | others)
+    upstream = publish({f"{SEVENTH}/{name}": body for name, body in (wanted | unwanted).items()} | others)
     earlier = {"2024/03/06/old.parquet": b"old", "2024/03/07/old.parquet": b"old"}
     put(tmp_path / "bronze", earlier | {"2024/03/07/a.parquet": b"cut short"})
     for _ in range(2):
@@ -31,26 +41,26 @@ def test_a_day_lands_only_its_own_parquet_files_and_twice_equals_once(bronze, tm
         assert files_under(tmp_path / "bronze") == earlier | {f"2024/03/07/{name}": body for name, body in wanted.items()}
 
 
-def test_an_absent_day_lands_nothing(bronze, tmp_path):
-    upstream = put(tmp_path / "upstream", {f"{SEVENTH}/a.parquet": b"a"})
+def test_an_absent_day_lands_nothing(publish, bronze):
+    upstream = publish({f"{SEVENTH}/a.parquet": b"a"})
     assert ingest.land_day(upstream, bronze, "2024-03-09").isEmpty()
     assert bronze.days() == []
 
 
-def test_a_mistyped_upstream_is_not_taken_for_absent_days(bronze, tmp_path):
+def test_a_mistyped_upstream_is_not_taken_for_absent_days(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        ingest.land_day(str(tmp_path / "nowhere"), bronze, "2024-03-07")
+        open_upstream(spark, str(tmp_path / "nowhere"))
 
 
 @pytest.mark.parametrize("text", [None, "7 March"])
-def test_a_day_must_be_given(bronze, tmp_path, text):
+def test_a_day_must_be_given(publish, bronze, text):
     with pytest.raises(ValueError):
-        ingest.land_day(str(tmp_path), bronze, text)
+        ingest.land_day(publish({"a": b""}), bronze, text)
 
 
-def test_a_shifted_backfill_advances_in_step_and_reports_absent_days(bronze, tmp_path):
+def test_a_shifted_backfill_advances_in_step_and_reports_absent_days(publish, bronze, tmp_path):
     folders = {"month=2/day=28": b"28", "month=2/day=29": b"29", "month=3/day=2": b"2", "month=3/day=3": b"3"}
-    upstream = put(tmp_path / "upstream", {f"year=2024/{folder}/a.parquet": body for folder, body in folders.items()})
+    upstream = publish({f"year=2024/{folder}/a.parquet": body for folder, body in folders.items()})
     days = DayRange.of("2026-02-28", "2026-03-03")
     statuses = ingest.land_range(upstream, bronze, days, year_offset=2, tasks=2)
     landed = {"2026/02/28/a.parquet": b"28", "2026/03/01/a.parquet": b"29", "2026/03/03/a.parquet": b"2"}
@@ -64,8 +74,8 @@ def test_a_shifted_backfill_advances_in_step_and_reports_absent_days(bronze, tmp
     ]
 
 
-def test_a_file_that_vanished_after_listing_fails_alone(spark, bronze, tmp_path):
-    upstream = open_store(spark, put(tmp_path / "upstream", {f"{SEVENTH}/a.parquet": b"new"}))
+def test_a_file_that_vanished_after_listing_fails_alone(spark, publish, bronze, tmp_path):
+    upstream = publish({f"{SEVENTH}/a.parquet": b"new"})
     put(tmp_path / "bronze", {"2024/03/07/gone.parquet": b"old"})
     listing = frame(spark, "file_path STRING", [(f"{SEVENTH}/{name}.parquet",) for name in ("a", "gone", "never")])
     statuses = ingest.mirror_files(listing, upstream, bronze, MARCH)
@@ -105,12 +115,12 @@ def test_files_are_fetched_from_their_urls(spark, bronze, tmp_path):
 
 
 @pytest.mark.parametrize("inline", [True, False])
-def test_a_resumed_copy_writes_only_what_is_missing_or_differs(spark, bronze, tmp_path, inline):
+def test_a_resumed_copy_writes_only_what_is_missing_or_differs(spark, publish, bronze, tmp_path, inline):
     offered = {"copied": b"new", "failed": None, "kept": b"same", "replaced": b"new"}
     paths = {f"{SEVENTH}/{name}.parquet": body for name, body in offered.items()}
     listing = frame(spark, "file_path STRING, body BINARY", paths.items())
-    upstream = put(tmp_path / "upstream", {path: body for path, body in paths.items() if body})
-    source = InlineBodies() if inline else open_store(spark, upstream)
+    upstream = publish({path: body for path, body in paths.items() if body})
+    source = InlineBodies() if inline else upstream
     held = {"extra": b"x", "failed": b"old", "kept": b"same", "replaced": b"old"}
     folder = tmp_path / "bronze/2024/03/07"
     put(folder, {f"{name}.parquet": body for name, body in held.items()})
@@ -125,3 +135,31 @@ def test_a_resumed_copy_writes_only_what_is_missing_or_differs(spark, bronze, tm
     assert (folder / "kept.parquet").stat().st_ino == untouched
     again = ingest.resume_mirror(listing, source, bronze, MARCH)
     assert {row.action for row in again.collect()} == {"extra", "failed", "kept"}
+
+
+def test_a_day_lands_from_a_site_that_lists_its_folders_as_json(bronze, tmp_path):
+    site = tmp_path / "site"
+    listed = [{"name": name, "download_url": (site / "raw").as_uri()} for name in ("a b.parquet", "notes.txt")]
+    listed.append({"name": "folder.parquet", "download_url": None})
+    put(site, {"raw": b"body", SEVENTH: json.dumps(listed).encode()})
+    ingest.land_day(WebFolders(site.as_uri()), bronze, "2024-03-07")
+    assert files_under(tmp_path / "bronze") == {"2024/03/07/a b.parquet": b"body"}
+
+
+def test_only_a_missing_page_means_an_absent_day(spark, monkeypatch):
+    def refuse(request, timeout):
+        assert request.unredirected_hdrs == {"Authorization": "Bearer secret"}
+        raise HTTPError(request.full_url, int(request.full_url[-3:]), "refused", {}, None)
+
+    monkeypatch.setattr(stores, "urlopen", refuse)
+    # The address and the token are made up for the test.
+    upstream = open_upstream(spark, "https://files.invalid/trips/", token="secret")
+    assert upstream.entries("404") == []
+    with pytest.raises(HTTPError):
+        upstream.entries("429")
+    assert "secret" not in repr(upstream)
+
+
+def test_a_store_takes_its_object_storage_settings_from_the_session(spark, tmp_path):
+    with session_setting(spark, "spark.hadoop.fs.s3a.endpoint", "http://storage.invalid"):
+        assert open_store(spark, str(tmp_path)).s3_options == {"endpoint_override": "http://storage.invalid"}

@@ -9,18 +9,20 @@ from meterlake.plans.ingest import LandingError
 from meterlake.plans.lakehouse import Lakehouse
 from meterlake.reports.star import hourly_revenue, slice_star
 from meterlake.sources.catalog import Warehouse
+from meterlake.sources.stores import open_upstream
 from tests.rows import at, day, trip, tuples, write_parquet
 
 DAYS = DayRange.of("2024-01-10", "2024-01-12")
 
 
 @pytest.fixture
-def lakehouse(bronze, warehouse, tmp_path) -> Lakehouse:
+def lakehouse(spark, bronze, warehouse, tmp_path) -> Lakehouse:
     """Upstream has trips for 10 and 12 January, and none for the 11th."""
     write_parquet(tmp_path / "upstream/year=2024/month=1/day=10/a.parquet", [trip(), trip()])
     write_parquet(tmp_path / "upstream/year=2024/month=1/day=12/a.parquet", [trip(tpep_pickup_datetime=at("2002-12-31"))])
     (tmp_path / "zones.csv").write_text("locationid,borough,zone_name,service_zone\n1,North,Quay,Core\n")
-    return Lakehouse(str(tmp_path / "upstream"), str(tmp_path / "zones.csv"), bronze, FactTable(warehouse))
+    upstream = open_upstream(spark, str(tmp_path / "upstream"))
+    return Lakehouse(upstream, str(tmp_path / "zones.csv"), bronze, FactTable(warehouse))
 
 
 def test_a_first_load_gives_a_star_that_answers_questions(lakehouse):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from meterlake.columns import LOAD_DATE, TRIP_ID, TRIP_SCHEMA
 from meterlake.sources.datasets import SCHEMAS
-from meterlake.sources.objects import InlineBodies
+from meterlake.sources.stores import InlineBodies
 from meterlake.streaming import loads, trips
 from meterlake.streaming.job import LateRowsError, StreamJob
 from tests.rows import at, day, files_under, frame, trip, tuples, values, write_parquet
@@ -166,4 +166,4 @@ def test_a_run_of_many_batches_keeps_only_its_last_journal_entry(job, bronze, tm
         write_parquet(tmp_path / f"bronze/2024/01/10/{minute}.parquet", [pickup(f"2024-01-10 08:0{minute}")])
     trips.keep_busy_periods(job, bronze.stream(TRIP_SCHEMA, files_per_batch=1))
     assert values(job.warehouse.read(trips.BUSY_PERIODS), "trip_count") == [3]
-    assert [entry.name for entry in Path(job.journal(trips.BUSY_PERIODS)).iterdir()] == ["2"]
+    assert [entry.name.partition("-")[0] for entry in Path(job.journal(trips.BUSY_PERIODS)).iterdir()] == ["2"]
