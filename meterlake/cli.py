@@ -245,6 +245,7 @@ def build_parser() -> ArgumentParser:
     def add(run: Callable, *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
         command.set_defaults(run=run)
         return command
 
@@ -306,7 +307,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    rows = args.run(build_session(f"meterlake {args.run.__name__}"), args)
+    rows = args.run(build_session(f"meterlake {args.run.__name__}", dict(args.conf)), args)
     if rows is None:
         return
     if args.output:
@@ -316,6 +317,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location, args.provider)
 

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.scratch import materialize
+from meterlake.scratch import RollingCopy, materialize
 
 # The chance that a random jump takes one step longer. It changes no score, but keeps the walk from
 # swinging back and forth when most nodes have no outgoing edge.
@@ -128,18 +128,19 @@ def pointer_components(pointers: DataFrame, steps_per_write: int = 2) -> DataFra
             "component",
         )
 
-    state = start
+    state, saved = start, RollingCopy(start.sparkSession)
     for step in range(1, pointers.count().bit_length() + 2):
         state = look_further(state)
         if step % steps_per_write == 0:
-            state = materialize(state)
+            state = saved.write(state)
     return state.select("node", "component")
 
 
 def _iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame], unsettled: Column) -> DataFrame:
     """Advance and write the state until the aggregate `unsettled` is no longer true of it."""
+    saved = RollingCopy(state.sparkSession)
     while True:
-        state = materialize(advance(state))
+        state = saved.write(advance(state))
         if not state.agg(unsettled).first()[0]:
             return state
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.sources.folders import WorkingFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,12 +35,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return _working_folder(spark, label).location
+    return WorkingFolder(spark, _scratch_root(spark), label).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and read them back. The files stay, as a checkpoint's do."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
+    return RollingCopy(rows.sparkSession).write(rows)
 
 
 @contextmanager
@@ -48,19 +49,33 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
 
     `reader` is the session that reads the copy, by default the one that the rows belong to.
     """
-    spark = reader or rows.sparkSession
-    folder = _working_folder(spark, "rows")
+    copy = RollingCopy(reader or rows.sparkSession)
     try:
-        yield write_and_read(rows, folder.location, spark)
+        yield copy.write(rows)
     finally:
-        folder.remove()
+        copy.discard()
 
 
-def write_and_read(rows: DataFrame, new_path: str, reader: SparkSession) -> DataFrame:
-    """Write the rows to a path that must not exist yet, and return a scan of it."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(new_path)
-    return reader.read.schema(rows.schema).parquet(escape_glob(new_path))
+class RollingCopy:
+    """The latest of successive states, such as those of an iteration, as written files."""
 
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self._spark = spark
+        self._parent = parent or _scratch_root(spark)
+        self._folder: WorkingFolder | None = None
 
-def _working_folder(spark: SparkSession, label: str) -> WorkingFolder:
-    return WorkingFolder(spark, f"{shared_root(spark)}/meterlake", label)
+    def write(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Write the rows to a new folder, remove this object's previous one, and read them back."""
+        previous, self._folder = self._folder, WorkingFolder(self._spark, self._parent, label)
+        rows.write.option(_SUCCESS_MARKER_OPTION, True).parquet(self._folder.location)
+        if previous:
+            previous.remove()
+        return self._spark.read.schema(rows.schema).parquet(escape_glob(self._folder.location))
+
+    def discard(self) -> None:
+        if self._folder:
+            self._folder.remove()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/meterlake"

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterlake.session import session_setting
 from meterlake.sources.catalog import Warehouse
 
 _POLL_SECONDS = 1
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class LateRowsError(RuntimeError):
@@ -58,7 +60,10 @@ class StreamJob:
 
     def for_each_batch(self, table: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Start handing the new or changed rows of each batch to a writer, which may see one twice."""
-        self._queries.append(self._writer(table, rows).outputMode("update").foreachBatch(write).start())
+        writer = self._writer(table, rows).outputMode("update").foreachBatch(write)
+        # A batch without input would change no row, and the next real one evicts old state anyway.
+        with session_setting(rows.sparkSession, _EMPTY_BATCHES_SETTING, "false"):
+            self._queries.append(writer.start())
 
     def _writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

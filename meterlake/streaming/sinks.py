@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.joins import upsert
-from meterlake.scratch import materialized, write_and_read
+from meterlake.scratch import RollingCopy, materialized
 from meterlake.sources.catalog import distinct_days, grouped_by, on_days
-from meterlake.sources.folders import Folder, WorkingFolder, escape_glob
+from meterlake.sources.folders import Folder, escape_glob
 from meterlake.streaming.job import StreamJob
 
 
@@ -23,7 +23,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._last_written: WorkingFolder | None = None
+        self._entries = RollingCopy(spark, folder)
 
     def find(self, batch_id: int) -> DataFrame | None:
         """The rows noted for a batch, if an earlier attempt got that far."""
@@ -33,10 +33,7 @@ class Journal:
 
     def note(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write the rows of a batch. The batch before is committed, so this run's note of it goes."""
-        if self._last_written:
-            self._last_written.remove()
-        self._last_written = WorkingFolder(self._spark, self._folder.location, str(batch_id))
-        return write_and_read(rows, self._last_written.location, self._spark)
+        return self._entries.write(rows, label=str(batch_id))
 
 
 def upsert_by_day(
