@@ -1,4 +1,4 @@
-"""The jobs as commands, for a scheduler or for spark-submit. Start with: python -m meterlake --help"""
+"""The jobs as commands, for a scheduler or spark-submit. Try: python -m meterlake --help"""
 
 import inspect
 import logging
@@ -20,7 +20,7 @@ from meterlake.quality import queries as quality_queries
 from meterlake.reports import demand, estimates, network, revenue, routes, star
 from meterlake.reports import queries as report_queries
 from meterlake.session import build_session
-from meterlake.sources.bronze import Bronze
+from meterlake.sources.bronze import Bronze, with_file_key
 from meterlake.sources.catalog import Warehouse
 from meterlake.sources.database import Database
 from meterlake.sources.stores import Downloads, Upstream, open_upstream
@@ -87,14 +87,18 @@ STREAMS = {
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the Parquet files of upstream days into bronze."""
     bronze = Bronze(spark, args.bronze)
-    statuses = ingest.land_range(_upstream(spark, args), bronze, args.days, args.year_offset, args.tasks)
+    statuses = ingest.land_range(
+        _upstream(spark, args), bronze, args.days, args.year_offset, args.tasks
+    )
     return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
 
 
 def download(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the files of a listing from their URLs into bronze."""
     listing, bronze = spark.read.parquet(args.listing), Bronze(spark, args.bronze)
-    statuses = ingest.mirror_files(listing, Downloads(), bronze, args.days, args.year_offset, args.tasks)
+    statuses = ingest.mirror_files(
+        listing, Downloads(), bronze, args.days, args.year_offset, args.tasks
+    )
     ingest.require_all_copied(statuses)
     return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
 
@@ -103,12 +107,16 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Finish an interrupted landing, copying only what is missing or differs."""
     upstream = _upstream(spark, args)
     listing = ingest.list_upstream(spark, upstream, args.days.shift_in_step(args.year_offset))
-    return ingest.resume_mirror(listing, upstream, Bronze(spark, args.bronze), args.days, args.year_offset)
+    return ingest.resume_mirror(
+        listing, upstream, Bronze(spark, args.bronze), args.days, args.year_offset
+    )
 
 
 def load_dimensions(spark: SparkSession, args: Namespace) -> None:
     """Write the location, payment, rate code and calendar dimensions."""
-    dimensions.load_dimensions(_warehouse(spark, args), args.zones, args.days, args.year_offset, args.mode)
+    dimensions.load_dimensions(
+        _warehouse(spark, args), args.zones, args.days, args.year_offset, args.mode
+    )
 
 
 def load_facts(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +144,9 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the bronze days that the fact lacks."""
-    facts.load_missing_days(Bronze(spark, args.bronze), _fact(spark, args), mixed_layouts=args.mixed_layouts)
+    facts.load_missing_days(
+        Bronze(spark, args.bronze), _fact(spark, args), mixed_layouts=args.mixed_layouts
+    )
 
 
 def extend_calendar(spark: SparkSession, args: Namespace) -> None:
@@ -158,12 +168,16 @@ def csv_to_table(spark: SparkSession, args: Namespace) -> DataFrame:
 def export_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Snapshot a database table as CSV in the raw zone."""
     database = _database(spark, args)
-    return database_jobs.export_table(database, args.table, args.raw, args.database, args.key, args.single_file)
+    return database_jobs.export_table(
+        database, args.table, args.raw, args.database, args.key, args.single_file
+    )
 
 
 def insert_names(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the name column of Parquet files to a database table, under ids that the database assigns."""
-    return database_jobs.insert_names(_database(spark, args), args.table, spark.read.parquet(args.names))
+    """Add names from Parquet files to a database table, under ids that the database assigns."""
+    return database_jobs.insert_names(
+        _database(spark, args), args.table, spark.read.parquet(args.names)
+    )
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,16 +193,19 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report or quality check over some loaded days of the star."""
     fact, days = _fact(spark, args), args.days.shift_ends(args.year_offset)
     tables = dimensions.read_dimensions(fact.warehouse)
+    rows = with_file_key(fact.read(days))
     inputs = {
-        "trips": fact.read(days),
-        "facts": fact.read(days),
+        "trips": rows,
+        "facts": rows,
         "zones": tables[dimensions.DIM_LOCATION],
         "calendar": tables[dimensions.DIM_TIME],
         "dimensions": tables,
         "days": days,
     }
     chosen = STAR_REPORTS[args.name]
-    return chosen(**{name: inputs[name] for name in inspect.signature(chosen).parameters if name in inputs})
+    return chosen(
+        **{name: inputs[name] for name in inspect.signature(chosen).parameters if name in inputs}
+    )
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -199,7 +216,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that arrive in bronze."""
     job = StreamJob(_warehouse(spark, args), args.checkpoint, args.interval)
-    arriving = Bronze(spark, args.bronze).stream(TRIP_SCHEMA, args.files_per_batch)
+    arriving = with_file_key(Bronze(spark, args.bronze).stream(TRIP_SCHEMA, args.files_per_batch))
     lookups = [job.warehouse.read(dimensions.DIM_LOCATION)] if args.name == "daily-summary" else []
     STREAMS[args.name](job, arriving, *lookups)
 
@@ -213,58 +230,86 @@ def build_parser() -> ArgumentParser:
     days = ArgumentParser(add_help=False)
     days.add_argument("--start", type=parse_day, required=True, help="the first day, as yyyy-MM-dd")
     days.add_argument("--end", type=parse_day, help="the last day (default: the first)")
-    days.add_argument("--year-offset", type=int, default=0, help="use the data of so many years earlier")
+    days.add_argument(
+        "--year-offset", type=int, default=0, help="use the data of so many years earlier"
+    )
 
     upstream = ArgumentParser(add_help=False)
-    upstream.add_argument("--upstream", required=True, help="the path or URL of the year=/month=/day= folders")
+    upstream.add_argument(
+        "--upstream", required=True, help="the path or URL of the year=/month=/day= folders"
+    )
     bronze = ArgumentParser(add_help=False)
     bronze.add_argument("--bronze", required=True, help="the root of the bronze zone")
     zones = ArgumentParser(add_help=False)
     zones.add_argument("--zones", required=True, help="the zone lookup, a headered CSV file")
     layouts = ArgumentParser(add_help=False)
-    layouts.add_argument("--mixed-layouts", action="store_true", help="the files may differ in columns or types")
+    layouts.add_argument(
+        "--mixed-layouts", action="store_true", help="the files may differ in columns or types"
+    )
 
     silver = ArgumentParser(add_help=False)
-    silver.add_argument("--namespace", default="silver", help="NAME or CATALOG.NAME (default: %(default)s)")
+    silver.add_argument(
+        "--namespace", default="silver", help="NAME or CATALOG.NAME (default: %(default)s)"
+    )
     silver.add_argument("--location", help="the folder of the namespace, if it has to be created")
-    silver.add_argument("--provider", default="parquet", help="the table format (default: %(default)s)")
+    silver.add_argument(
+        "--provider", default="parquet", help="the table format (default: %(default)s)"
+    )
     fact = ArgumentParser(add_help=False, parents=[silver])
     fact.add_argument("--fact-table", default=facts.FACT_TRIP, help="default: %(default)s")
 
     database = ArgumentParser(add_help=False)
-    database.add_argument("--jdbc-url", required=True, help=f"credentials: {', '.join(JDBC_VARIABLES.values())}")
+    database.add_argument(
+        "--jdbc-url", required=True, help=f"credentials: {', '.join(JDBC_VARIABLES.values())}"
+    )
     database.add_argument("--table", required=True, help="SCHEMA.TABLE, spelled as in the database")
 
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--rows", type=int, default=100, help="otherwise show so many rows (default: %(default)s)")
+    result.add_argument(
+        "--rows", type=int, default=100, help="otherwise show so many rows (default: %(default)s)"
+    )
 
     parser = ArgumentParser(prog="meterlake", description="A taxi-trip lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable, *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
+        command = commands.add_parser(
+            name, parents=options, help=run.__doc__, description=run.__doc__
+        )
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+        )
         command.set_defaults(run=run)
         return command
 
     tasks = ArgumentParser(add_help=False)
-    tasks.add_argument("--tasks", type=int, help="how many files to copy at once (default: one per core)")
+    tasks.add_argument(
+        "--tasks", type=int, help="how many files to copy at once (default: one per core)"
+    )
     add(land, upstream, bronze, days, tasks, result)
     command = add(download, bronze, days, tasks, result)
-    command.add_argument("--listing", required=True, help="Parquet files with file_path and download_url")
+    command.add_argument(
+        "--listing", required=True, help="Parquet files with file_path and download_url"
+    )
     add(resume, upstream, bronze, days, result)
 
     command = add(load_dimensions, zones, silver, days)
     command.add_argument("--mode", choices=["append", "overwrite"], default="append")
     command = add(load_facts, bronze, fact, days, layouts)
-    command.add_argument("--mode", choices=[mode.value for mode in facts.LoadMode], default="replace_days")
-    command.add_argument("--skip-absent", action="store_true", help="pass over days that bronze lacks")
+    command.add_argument(
+        "--mode", choices=[mode.value for mode in facts.LoadMode], default="replace_days"
+    )
+    command.add_argument(
+        "--skip-absent", action="store_true", help="pass over days that bronze lacks"
+    )
     add(initial_load, upstream, bronze, zones, fact, days, layouts)
     command = add(daily, upstream, bronze, zones, fact, layouts)
     command.add_argument("--run-date", type=parse_day, required=True)
-    command.add_argument("--year-offset", type=int, default=SCHEDULED_YEAR_OFFSET, help="default: %(default)s")
+    command.add_argument(
+        "--year-offset", type=int, default=SCHEDULED_YEAR_OFFSET, help="default: %(default)s"
+    )
     add(catch_up, bronze, fact, layouts)
     add(extend_calendar, fact)
     add(compact, fact, result)
@@ -283,15 +328,21 @@ def build_parser() -> ArgumentParser:
     command = add(sql, fact, result)
     command.add_argument("text", help="a SELECT statement")
     command.add_argument("--jdbc-url")
-    command.add_argument("--database-table", action="append", default=[], help="SCHEMA.TABLE; may be repeated")
+    command.add_argument(
+        "--database-table", action="append", default=[], help="SCHEMA.TABLE; may be repeated"
+    )
     command = add(report, fact, days, result)
     command.add_argument("name", choices=STAR_REPORTS, metavar="NAME", help="%(choices)s")
     command = add(query, result)
     command.add_argument("name", choices=FOLDER_QUERIES, metavar="NAME", help="%(choices)s")
-    command.add_argument("--data", required=True, help="a folder with trips.parquet, zone_lookup.parquet and so on")
+    command.add_argument(
+        "--data", required=True, help="a folder with trips.parquet, zone_lookup.parquet and so on"
+    )
     command = add(stream, bronze, silver)
     command.add_argument("name", choices=STREAMS)
-    command.add_argument("--checkpoint", required=True, help="the shared folder for the stream's progress")
+    command.add_argument(
+        "--checkpoint", required=True, help="the shared folder for the stream's progress"
+    )
     command.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
     command.add_argument("--files-per-batch", type=int)
     add(smoke, result)
@@ -340,5 +391,9 @@ def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
-    credentials = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
+    credentials = {
+        name: os.environ[variable]
+        for name, variable in JDBC_VARIABLES.items()
+        if variable in os.environ
+    }
     return Database(spark, args.jdbc_url, credentials)

@@ -28,5 +28,5 @@ def floor_div(value: ColumnOrName, divisor: int) -> Column:
 
 
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
-    """Aggregate: the sum of the value over the rows that meet the condition, 0 if there are none."""
+    """Aggregate: the sum of the value over the rows that meet the condition, 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

@@ -1 +1 @@
-"""Models learned from the lake. Each is fitted on one DataFrame and can then be applied to any other."""
+"""Models learned from the lake. Each is fitted on one DataFrame and can be applied to others."""

@@ -40,7 +40,10 @@ class GroupEffects:
         An effect is a group's summed residual over its summed weight plus `prior_weight`.
         """
         keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
-        sums = F.sum(residual).alias("_residual"), F.sum(F.lit(1.0) if weight is None else weight).alias("_weight")
+        sums = (
+            F.sum(residual).alias("_residual"),
+            F.sum(F.lit(1.0) if weight is None else weight).alias("_weight"),
+        )
         cells = rows.groupBy(*keys).agg(*sums).withColumn("_explained", F.lit(0.0))
         if len(groupings) > 1:
             cells = materialize(cells)
@@ -48,14 +51,18 @@ class GroupEffects:
         effect = (unexplained / (F.sum("_weight") + prior_weight)).alias("effect")
         tables = []
         for grouping in groupings:
-            tables.append(materialize(cls(tables).add_to(cells, "_explained").groupBy(*grouping).agg(effect)))
+            tables.append(
+                materialize(cls(tables).add_to(cells, "_explained").groupBy(*grouping).agg(effect))
+            )
         return cls(tables)
 
     def add_to(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the effects of each row's groups to a column."""
         for table in self.tables:
             matched = join_groups(rows, table, table.drop("effect").columns, "left")
-            rows = matched.withColumn(column, F.col(column) + F.coalesce("effect", F.lit(0.0))).drop("effect")
+            rows = matched.withColumn(
+                column, F.col(column) + F.coalesce("effect", F.lit(0.0))
+            ).drop("effect")
         return rows
 
 
@@ -68,7 +75,12 @@ class AdditiveModel:
 
     @classmethod
     def fit_mean(
-        cls, rows: DataFrame, label: Column, features: Sequence[Column], groupings: Sequence[Grouping], prior_rows: float
+        cls,
+        rows: DataFrame,
+        label: Column,
+        features: Sequence[Column],
+        groupings: Sequence[Grouping],
+        prior_rows: float,
     ) -> "AdditiveModel":
         """Least squares: the score estimates the label."""
         estimator = GeneralizedLinearRegression(regParam=1e-4, weightCol="weight")
@@ -77,7 +89,12 @@ class AdditiveModel:
 
     @classmethod
     def fit_odds(
-        cls, rows: DataFrame, label: Column, features: Sequence[Column], groupings: Sequence[Grouping], prior_rows: float
+        cls,
+        rows: DataFrame,
+        label: Column,
+        features: Sequence[Column],
+        groupings: Sequence[Grouping],
+        prior_rows: float,
     ) -> "AdditiveModel":
         """Logistic regression: the score is the log odds that the label is true."""
         estimator = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight")
@@ -103,11 +120,17 @@ def logistic(log_odds: Column) -> Column:
 
 def _fit_linear(estimator, rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
     """Fit the estimator and return its formula as a plain expression, which Spark can compile."""
-    examples = rows.select(label.cast("double").alias("label"), to_vector(features).alias("features"), F.lit(1.0).alias("weight"))
-    # Two all but weightless rows, labelled 0 and 1, keep the fit defined on empty or one-sided data.
+    examples = rows.select(
+        label.cast("double").alias("label"),
+        to_vector(features).alias("features"),
+        F.lit(1.0).alias("weight"),
+    )
+    # Two nearly weightless rows, labelled 0 and 1, keep empty or one-sided data fittable.
     anchors = rows.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double"), to_vector([F.col("id")] * len(features)), F.lit(1e-6)
     )
     fitted = estimator.fit(examples.union(anchors))
-    terms = [feature * float(coefficient) for feature, coefficient in zip(features, fitted.coefficients)]
+    terms = [
+        feature * float(coefficient) for feature, coefficient in zip(features, fitted.coefficients)
+    ]
     return sum(terms, F.lit(fitted.intercept))

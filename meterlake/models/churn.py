@@ -15,7 +15,7 @@ from meterlake.sources.delimited import field_count
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Logistic regression on a customer's situation. Neither name nor customer number is an input."""
+    """Logistic regression on a customer's situation, without their name or number."""
 
     log_odds: AdditiveModel
 
@@ -25,7 +25,9 @@ class ChurnModel:
         schema = StructType.fromDDL(CUSTOMER_SCHEMA)
         customers = parse_lines(lines, schema)
         is_complete = field_count("line_text") == len(schema)
-        return customers.where(is_complete & F.col("fields.exited").isin("0", "1")).drop("line_text", "fields", "problem")
+        return customers.where(is_complete & F.col("fields.exited").isin("0", "1")).drop(
+            "line_text", "fields", "problem"
+        )
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "ChurnModel":
@@ -36,9 +38,22 @@ class ChurnModel:
             clipped("tenure_years", 0, 50, missing=5),
             F.log1p(clipped("balance", 0, 1e9, missing=0)),
             F.log1p(clipped("salary", 0, 1e9, missing=100_000)),
-            *map(flag, [products == 1, products == 2, products >= 3, F.col("is_active"), ~F.col("is_active")]),
+            *map(
+                flag,
+                [
+                    products == 1,
+                    products == 2,
+                    products >= 3,
+                    F.col("is_active"),
+                    ~F.col("is_active"),
+                ],
+            ),
         ]
-        return cls(AdditiveModel.fit_odds(_with_region(examples), F.col("exited"), features, [["region"]], prior_rows=50))
+        return cls(
+            AdditiveModel.fit_odds(
+                _with_region(examples), F.col("exited"), features, [["region"]], prior_rows=50
+            )
+        )
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add the `probability` of leaving."""

@@ -33,7 +33,11 @@ def is_weekend(time: ColumnOrName) -> Column:
 def daily_rhythm(time: ColumnOrName, harmonics: int) -> list[Column]:
     """Smooth waves over the time of day, one set for weekdays and one more for weekends."""
     angle = (F.hour(time) + F.minute(time) / 60) * (2 * math.pi / 24)
-    waves = [F.coalesce(wave(angle * n), F.lit(0.0)) for n in range(1, harmonics + 1) for wave in (F.sin, F.cos)]
+    waves = [
+        F.coalesce(wave(angle * n), F.lit(0.0))
+        for n in range(1, harmonics + 1)
+        for wave in (F.sin, F.cos)
+    ]
     weekend = flag(is_weekend(time))
     return [weekend, *waves, *(wave * weekend for wave in waves)]
 

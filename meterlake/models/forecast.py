@@ -18,19 +18,25 @@ _PRIOR_TRIPS = 5
 def hourly_pickups(trips: DataFrame, days: DayRange) -> DataFrame:
     """The actual_trips of each zone and hour_start within the days that has any."""
     within = trips.where(days.covers_time(F.col(PICKUP)))
-    hours = within.groupBy(F.col(PICKUP_ZONE).alias(ZONE_ID), hour_start(PICKUP).alias("hour_start"))
+    hours = within.groupBy(
+        F.col(PICKUP_ZONE).alias(ZONE_ID), hour_start(PICKUP).alias("hour_start")
+    )
     return hours.agg(F.count("*").alias("actual_trips"))
 
 
 def zone_hours(zones: DataFrame, days: DayRange) -> DataFrame:
     """Every zone with every hour_start of the days."""
-    hours = zones.select(ZONE_ID, F.explode(F.sequence(F.lit(0), F.lit(len(days) * 24 - 1))).alias("hour"))
-    return hours.select(ZONE_ID, add_minutes(midnight(F.lit(days.first)), F.col("hour") * 60).alias("hour_start"))
+    hours = zones.select(
+        ZONE_ID, F.explode(F.sequence(F.lit(0), F.lit(len(days) * 24 - 1))).alias("hour")
+    )
+    return hours.select(
+        ZONE_ID, add_minutes(midnight(F.lit(days.first)), F.col("hour") * 60).alias("hour_start")
+    )
 
 
 @dataclass(frozen=True)
 class DemandForecast:
-    """The city's usual trips at an hour of the week, times the zone's share at that hour of the day.
+    """The city's usual trips at an hour of the week, times the zone's share at that time of day.
 
     The usual number is a median over the weeks, so an absent or exceptional day does not move it.
     """
@@ -51,21 +57,38 @@ class DemandForecast:
             .groupBy(hour_of_week("hour_start").alias("week_hour"))
             .agg(F.median("trips").alias("usual_trips"), F.sum("trips").alias("trips"))
         )
-        city = city_rhythm.groupBy((F.col("week_hour") % 24).alias("hour")).agg(F.sum("trips").alias("city_trips"))
-        own = observed.groupBy(ZONE_ID, F.hour("hour_start").alias("hour")).agg(F.sum("actual_trips").alias("trips"))
-        grid = own.select(ZONE_ID).distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        city = city_rhythm.groupBy((F.col("week_hour") % 24).alias("hour")).agg(
+            F.sum("trips").alias("city_trips")
+        )
+        own = observed.groupBy(ZONE_ID, F.hour("hour_start").alias("hour")).agg(
+            F.sum("actual_trips").alias("trips")
+        )
+        grid = (
+            own.select(ZONE_ID)
+            .distinct()
+            .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        )
         zone = Window.partitionBy(ZONE_ID)
         overall = F.sum("trips").over(zone) / F.sum("city_trips").over(zone)
         lift = (F.col("trips") + _PRIOR_TRIPS) / (overall * F.col("city_trips") + _PRIOR_TRIPS)
-        counts = grid.dropna().join(own, [ZONE_ID, "hour"], "left").fillna(0, "trips").join(city, "hour")
+        counts = (
+            grid.dropna().join(own, [ZONE_ID, "hour"], "left").fillna(0, "trips").join(city, "hour")
+        )
         zone_shares = materialize(counts.select(ZONE_ID, "hour", (overall * lift).alias("share")))
         return cls(city_rhythm.drop("trips"), zone_shares)
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add forecast_trips to rows of a zone and an hour_start. A zone without history gets 0."""
         return (
-            hours.withColumns({"week_hour": hour_of_week("hour_start"), "hour": F.hour("hour_start")})
+            hours.withColumns(
+                {"week_hour": hour_of_week("hour_start"), "hour": F.hour("hour_start")}
+            )
             .join(self.city_rhythm, "week_hour", "left")
             .join(self.zone_shares, [ZONE_ID, "hour"], "left")
-            .select(*hours.columns, F.coalesce(F.col("usual_trips") * F.col("share"), F.lit(0.0)).alias("forecast_trips"))
+            .select(
+                *hours.columns,
+                F.coalesce(
+                    F.col("usual_trips") * F.col("share"), F.lit(0.0)
+                ).alias("forecast_trips"),
+            )
         )

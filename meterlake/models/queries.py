@@ -20,41 +20,63 @@ from meterlake.sources.datasets import read_dataset, read_datasets
 HELD_OUT_FROM = date(2024, 3, 1)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """The actual and the predicted duration of each held-out trip."""
-    training, held_out = _split(DurationModel.examples(read_dataset(spark, data_dir, "trips")), held_out_from)
-    return DurationModel.fit(training).predict(held_out.select(PICKUP, *ROUTE, "trip_distance", "actual_seconds"))
+    training, held_out = _split(
+        DurationModel.examples(read_dataset(spark, data_dir, "trips")), held_out_from
+    )
+    return DurationModel.fit(training).predict(
+        held_out.select(PICKUP, *ROUTE, "trip_distance", "actual_seconds")
+    )
 
 
-def fare_quote_model(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def fare_quote_model(
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """The billed and the quoted fare of each held-out trip."""
     trips, zones = read_datasets(spark, data_dir, "trips", "zone_lookup")
     training, held_out = _split(FareModel.examples(trips), held_out_from)
     return FareModel.fit(training, zones).predict(held_out.select(PICKUP, *ROUTE, "fare_amount"))
 
 
-def generous_tip_model(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def generous_tip_model(
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Whether each held-out card trip was tipped generously, and the predicted chance of it."""
-    training, held_out = _split(TipModel.examples(read_dataset(spark, data_dir, "trips")), held_out_from)
+    training, held_out = _split(
+        TipModel.examples(read_dataset(spark, data_dir, "trips")), held_out_from
+    )
     predicted = TipModel.fit(training).predict(held_out)
-    return predicted.select("vendorid", PICKUP, PICKUP_ZONE, "trip_distance", "generous", "probability")
+    return predicted.select(
+        "vendorid", PICKUP, PICKUP_ZONE, "trip_distance", "generous", "probability"
+    )
 
 
-def ratecode_imputation(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def ratecode_imputation(
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """A predicted rate code for each trip that has no known one or is held out."""
     trips = with_known_code(read_dataset(spark, data_dir, "trips"))
     trains = F.isnotnull("known_code") & (F.col("source_date") < held_out_from)
     predicted = RateCodeModel.fit(trips.where(trains)).predict(trips.where(~trains))
-    return predicted.select("source_date", PICKUP, *ROUTE, "fare_amount", "known_code", "predicted_code")
+    return predicted.select(
+        "source_date", PICKUP, *ROUTE, "fare_amount", "known_code", "predicted_code"
+    )
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
-    """Actual and forecast pickups per zone and hour in the last week of the days, from those before it."""
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
+    """Actual and forecast pickups per zone and hour of the last week, from the days before it."""
     trips, zones = read_datasets(spark, data_dir, "trips", "zone_lookup")
     history = DayRange(days.first, days.last - timedelta(days=7))
     week = DayRange(history.last + timedelta(days=1), days.last)
     model = DemandForecast.fit(trips.where(F.col("source_date") < week.first), history)
-    actual = zone_hours(zones, week).join(hourly_pickups(trips, week), [ZONE_ID, "hour_start"], "left")
+    actual = zone_hours(zones, week).join(
+        hourly_pickups(trips, week), [ZONE_ID, "hour_start"], "left"
+    )
     return model.predict(actual.fillna(0, "actual_trips"))
 
 
@@ -74,7 +96,16 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with a score for how unusual it is among all trips, and the main reason."""
     trips = read_dataset(spark, data_dir, "trips")
-    details = (*FILE_KEY, "vendorid", PICKUP, DROPOFF, *ROUTE, "trip_distance", "fare_amount", "total_amount")
+    details = (
+        *FILE_KEY,
+        "vendorid",
+        PICKUP,
+        DROPOFF,
+        *ROUTE,
+        "trip_distance",
+        "fare_amount",
+        "total_amount",
+    )
     return AnomalyModel.fit(trips).score(trips).select(*details, "anomaly_score", "main_reason")
 
 

@@ -16,7 +16,13 @@ from meterlake.scratch import materialize
 _STANDARD_RATE = 1
 
 # The amounts that tell the tariffs apart, and the step to which each is taken.
-_AMOUNT_STEPS = {"fare_amount": 0.05, "trip_distance": 1.0, "mta_tax": 0.05, "tolls_amount": 1.0, "airport_fee": 1.0}
+_AMOUNT_STEPS = {
+    "fare_amount": 0.05,
+    "trip_distance": 1.0,
+    "mta_tax": 0.05,
+    "tolls_amount": 1.0,
+    "airport_fee": 1.0,
+}
 _STEPPED = [f"{name}_steps" for name in _AMOUNT_STEPS]
 
 
@@ -40,14 +46,17 @@ class RateCodeModel:
     def fit(cls, examples: DataFrame) -> "RateCodeModel":
         """Learn from trips that have a known_code.
 
-        They are read once. Trips with equal inputs become one weighted case, and the passes that the
-        tree needs go over those cases.
+        They are read once. Trips with equal inputs become one weighted case, and the passes that
+        the tree needs go over those cases.
         """
         cases = materialize(_with_steps(examples).groupBy(*ROUTE, *_STEPPED, "known_code").count())
-        shares = (sum_where(F.col("known_code") == code, "count") / (F.sum("count") + 1) for code in RATE_CODES)
+        shares = (
+            sum_where(F.col("known_code") == code, "count") / (F.sum("count") + 1)
+            for code in RATE_CODES
+        )
         ends = cases.unpivot(["known_code", "count"], list(ROUTE), "end", "zone")
         zone_shares = materialize(ends.groupBy("end", "zone").agg(F.array(*shares).alias("shares")))
-        # One empty case at the standard rate makes that the answer when there is nothing to learn from.
+        # One empty case makes the standard rate the answer when there is nothing to learn from.
         default = cases.sparkSession.range(1, numPartitions=1).select(
             F.lit(_STANDARD_RATE).alias("known_code"), F.lit(1).alias("count")
         )
@@ -82,4 +91,6 @@ def _with_features(rows: DataFrame, zone_shares: DataFrame) -> DataFrame:
         shares = zone_shares.where(F.col("end") == end).select("zone", "shares")
         rows = with_label(rows, end, shares, f"{end}_shares")
         inputs += [F.get(f"{end}_shares", index) for index in range(len(RATE_CODES))]
-    return rows.withColumn("features", to_vector([F.coalesce(value, F.lit(-1.0)) for value in inputs]))
+    return rows.withColumn(
+        "features", to_vector([F.coalesce(value, F.lit(-1.0)) for value in inputs])
+    )

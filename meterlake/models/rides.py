@@ -40,12 +40,20 @@ class DurationModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "DurationModel":
         features = [*hinges(_log_miles(), range(-2, 3)), *daily_rhythm(PICKUP, 3)]
-        return cls(AdditiveModel.fit_mean(examples, F.log("actual_seconds"), features, [ROUTE], prior_rows=50))
+        return cls(
+            AdditiveModel.fit_mean(
+                examples, F.log("actual_seconds"), features, [ROUTE], prior_rows=50
+            )
+        )
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add predicted_seconds."""
-        seconds = clipped(F.exp("predicted_seconds"), SHORTEST_SECONDS, LONGEST_SECONDS, missing=LONGEST_SECONDS)
-        return self.log_seconds.with_score(trips, "predicted_seconds").withColumn("predicted_seconds", seconds)
+        seconds = clipped(
+            F.exp("predicted_seconds"), SHORTEST_SECONDS, LONGEST_SECONDS, missing=LONGEST_SECONDS
+        )
+        return self.log_seconds.with_score(trips, "predicted_seconds").withColumn(
+            "predicted_seconds", seconds
+        )
 
 
 @dataclass(frozen=True)
@@ -66,20 +74,32 @@ class FareModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, zones: DataFrame) -> "FareModel":
-        groupings = [("pickup_area", "dropoff_area"), (PICKUP_ZONE, "dropoff_area"), ("pickup_area", DROPOFF_ZONE), ROUTE]
+        groupings = [
+            ("pickup_area", "dropoff_area"),
+            (PICKUP_ZONE, "dropoff_area"),
+            ("pickup_area", DROPOFF_ZONE),
+            ROUTE,
+        ]
         rows, features = _with_areas(examples, zones), daily_rhythm(PICKUP, 2)
-        return cls(zones, AdditiveModel.fit_mean(rows, F.log("fare_amount"), features, groupings, prior_rows=0.5))
+        return cls(
+            zones,
+            AdditiveModel.fit_mean(rows, F.log("fare_amount"), features, groupings, prior_rows=0.5),
+        )
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add quoted_fare, in whole cents."""
         scored = self.log_fare.with_score(_with_areas(trips, self.zones), "quoted_fare")
         fare = clipped(F.exp("quoted_fare"), 0.01, MAX_FARE, missing=MAX_FARE)
-        return scored.withColumn("quoted_fare", F.rint(fare * 100) / 100).drop("pickup_area", "dropoff_area")
+        return scored.withColumn("quoted_fare", F.rint(fare * 100) / 100).drop(
+            "pickup_area", "dropoff_area"
+        )
 
 
 def _with_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     areas = zones.select(ZONE_ID, F.xxhash64("borough", "service_zone"))
-    return with_label(with_label(trips, PICKUP_ZONE, areas, "pickup_area"), DROPOFF_ZONE, areas, "dropoff_area")
+    return with_label(
+        with_label(trips, PICKUP_ZONE, areas, "pickup_area"), DROPOFF_ZONE, areas, "dropoff_area"
+    )
 
 
 @dataclass(frozen=True)
@@ -90,10 +110,12 @@ class TipModel:
 
     @staticmethod
     def examples(trips: DataFrame) -> DataFrame:
-        """The plausible card trips, with whether they were `generous`. Cash tips are not recorded."""
+        """The plausible card trips, and whether each was `generous`. Cash tips go unrecorded."""
         fare, tip = finite("fare_amount"), finite("tip_amount")
         by_card = trips.where((F.col("payment_type") == CREDIT_CARD) & (fare > 0) & (tip >= 0))
-        return by_card.where(F.col("trip_distance").between(0, MAX_MILES)).withColumn("generous", tip * 5 >= fare)
+        return by_card.where(F.col("trip_distance").between(0, MAX_MILES)).withColumn(
+            "generous", tip * 5 >= fare
+        )
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TipModel":
@@ -104,8 +126,12 @@ class TipModel:
             *daily_rhythm(PICKUP, 2),
         ]
         groupings = [["vendorid"], [PICKUP_ZONE]]
-        return cls(AdditiveModel.fit_odds(examples, F.col("generous"), features, groupings, prior_rows=15))
+        return cls(
+            AdditiveModel.fit_odds(examples, F.col("generous"), features, groupings, prior_rows=15)
+        )
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add the `probability` of a generous tip."""
-        return self.log_odds.with_score(trips, "probability").withColumn("probability", logistic(F.col("probability")))
+        return self.log_odds.with_score(trips, "probability").withColumn(
+            "probability", logistic(F.col("probability"))
+        )

@@ -72,7 +72,9 @@ def _match_in_slots(
     """Give each row the latest moment or seed of its slot that is at or before row_time."""
     offers = moments.withColumn("_slot", floor_div(time, slot)).unionByName(seeds)
     offers = offers.select(key, "_slot", F.col(time).alias("_at"), F.lit(False).alias("_is_row"))
-    asks = rows.withColumns({"_slot": floor_div(row_time, slot), "_at": row_time, "_is_row": F.lit(True)})
+    asks = rows.withColumns(
+        {"_slot": floor_div(row_time, slot), "_at": row_time, "_is_row": F.lit(True)}
+    )
     so_far = (
         Window.partitionBy(key, "_slot")
         .orderBy("_at", "_is_row")

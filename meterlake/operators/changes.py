@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is last in the order. Each task reduces its rows before the shuffle."""
+    """The row of each key that is last in the order. Tasks reduce their rows before shuffling."""
     others = rows.drop(*keys).columns
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")

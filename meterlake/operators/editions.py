@@ -18,11 +18,15 @@ class Resends:
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
-        self.files = materialize(rows.groupBy(*FILE_KEY).agg(F.max(PUBLISHED_AT).alias(PUBLISHED_AT)))
+        self.files = materialize(
+            rows.groupBy(*FILE_KEY).agg(F.max(PUBLISHED_AT).alias(PUBLISHED_AT))
+        )
 
     def latest(self) -> DataFrame:
         """The rows of each file's latest edition."""
-        return self.rows.join(self.files, [*FILE_KEY, PUBLISHED_AT], "left_semi").select(self.rows.columns)
+        return self.rows.join(
+            self.files, [*FILE_KEY, PUBLISHED_AT], "left_semi"
+        ).select(self.rows.columns)
 
     def superseded(self, first_delivery: DataFrame) -> DataFrame:
         """The rows of the first delivery whose file was sent again."""

@@ -6,11 +6,11 @@ Spark broadcasts them while they are small and shuffles them when they are not.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.layouts import unite
 from meterlake.scratch import RollingCopy, materialize
 
 # The chance that a random jump takes one step longer. It changes no score, but keeps the walk from
@@ -46,7 +46,9 @@ def page_rank(
             )
         before = state.select("node", F.col("score").alias("before"))
         both = scores.unionByName(before, allowMissingColumns=True).fillna(0.0, ["score", "before"])
-        return both.groupBy("node").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
+        return both.groupBy("node").agg(
+            F.sum("score").alias("score"), F.sum("before").alias("before")
+        )
 
     settled = _iterate(start, walk, F.sum(F.abs(F.col("score") - F.col("before"))) > tolerance)
     real = settled.where(F.col("node").isNotNull())
@@ -57,19 +59,19 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     """The chance of each move of the random walk, with null as the node that jumps pass through."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = nodes_of(edges)
-    follow = edges.join(outflow, "source").select(
-        "source", "target", (F.col("weight") / F.col("outflow") * damping).alias("chance")
-    )
-    leave = nodes.toDF("source").join(outflow, "source", "left").select(
-        "source", F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("chance")
-    )
-    land = nodes.toDF("target").withColumn("chance", (1 - _LINGER) / nodes.groupBy().count().scalar())
-    linger = edges.sparkSession.range(1).select(F.lit(_LINGER).alias("chance"))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [follow, leave, land, linger])
+    follow = edges.join(outflow, "source")
+    leave = nodes.toDF("source").join(outflow, "source", "left")
+    moves = [
+        follow.withColumn("chance", damping * F.col("weight") / F.col("outflow")),
+        leave.withColumn("chance", F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)),
+        nodes.toDF("target").withColumn("chance", (1 - _LINGER) / nodes.groupBy().count().scalar()),
+        edges.sparkSession.range(1, numPartitions=1).withColumn("chance", F.lit(_LINGER)),
+    ]
+    return unite(moves).select("source", "target", "chance")
 
 
 def shortest_paths(edges: DataFrame, steps_per_write: int = 5) -> DataFrame:
-    """From each `origin` to each other `node` that it reaches: the least `cost`, and its fewest `hops`.
+    """From each `origin` to each other `node` in reach: the least `cost` and its fewest `hops`.
 
     Edges have a whole, non-negative `cost`. Each step extends only the paths that the step before
     improved, and the search ends when there are none.
@@ -77,6 +79,7 @@ def shortest_paths(edges: DataFrame, steps_per_write: int = 5) -> DataFrame:
     nodes = nodes_of(edges)
     # Cost and hops share one number that sorts by both, which keeps the minimum a hash aggregate.
     scale = nodes.count() + 1
+    # Every path may stay as it is, but only one that has just improved matches the real edges.
     extend = edges.select("source", F.lit(True), "target", F.col("cost").cast("long") * scale + 1)
     stay = nodes.select("node", F.explode(F.array(F.lit(True), F.lit(False))), "node", F.lit(0))
     moves = materialize(extend.union(stay).toDF("node", "improved", "target", "step"))
@@ -121,7 +124,8 @@ def pointer_components(pointers: DataFrame, steps_per_write: int = 2) -> DataFra
 
     def look_further(state: DataFrame) -> DataFrame:
         ahead = state.select("node", "reached", "smallest").toDF("reached", "beyond", "component")
-        return state.drop("component").join(ahead, "reached").select(
+        joined = state.drop("component").join(ahead, "reached")
+        return joined.select(
             "node",
             F.col("beyond").alias("reached"),
             F.least("smallest", "component").alias("smallest"),
@@ -136,7 +140,9 @@ def pointer_components(pointers: DataFrame, steps_per_write: int = 2) -> DataFra
     return state.select("node", "component")
 
 
-def _iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame], unsettled: Column) -> DataFrame:
+def _iterate(
+    state: DataFrame, advance: Callable[[DataFrame], DataFrame], unsettled: Column
+) -> DataFrame:
     """Advance and write the state until the aggregate `unsettled` is no longer true of it."""
     saved = RollingCopy(state.sparkSession)
     while True:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 
 def with_label(rows: DataFrame, key: str, labels: DataFrame, name: str) -> DataFrame:
-    """Look up the key in a table of two columns, key and label, and add the label or null as `name`."""
+    """Look up the key in a table of two columns, key and label, adding the label or null."""
     matched = rows.join(labels.toDF("_label_key", name), F.col(key) == F.col("_label_key"), "left")
     return matched.drop("_label_key")
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join on named keys where null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -1,6 +1,8 @@
 """Fitting rows to a fixed schema when the publisher's layout has drifted. Case does not matter."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +50,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             for column in schema
         )
     )
+
+
+def unite(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows, with every column that any of the frames has. Numeric types widen as needed."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

@@ -30,7 +30,9 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("frequency"))
 
 
-def values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]) -> DataFrame:
+def values_at(
+    counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]
+) -> DataFrame:
     """Per group its group_size and, under each name, the value at that position.
 
     Values must be finite numbers and not null.

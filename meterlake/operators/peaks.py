@@ -12,7 +12,9 @@ from meterlake.functions.numbers import floor_div
 from meterlake.scratch import materialize
 
 
-def busiest_spans(events: DataFrame, key: str, time: str, slot: int, slots_per_span: int) -> DataFrame:
+def busiest_spans(
+    events: DataFrame, key: str, time: str, slot: int, slots_per_span: int
+) -> DataFrame:
     """Per key: the peak_start and peak_count of its fullest span, and its event_count.
 
     Times are whole numbers; events without a key or time are ignored. A span begins at an event,
@@ -27,9 +29,15 @@ def busiest_spans(events: DataFrame, key: str, time: str, slot: int, slots_per_s
     steps = (
         events.join(edges, [key, "slot"])
         .groupBy(key, "start_slot", "whole_slots", "event_count", "offset")
-        .agg(F.count_if("is_head").alias("leaving"), F.count_if(~F.col("is_head")).alias("entering"))
+        .agg(
+            F.count_if("is_head").alias("leaving"), F.count_if(~F.col("is_head")).alias("entering")
+        )
+    )
+    passed = (
+        Window.partitionBy(key, "start_slot")
+        .orderBy("offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    passed = Window.partitionBy(key, "start_slot").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     gained = F.coalesce(F.sum(F.col("entering") - F.col("leaving")).over(passed), F.lit(0))
     spans = steps.withColumns(
         {
@@ -65,4 +73,6 @@ def _span_edges(events: DataFrame, key: str, slots_per_span: int) -> DataFrame:
     )
     ends = candidates.withColumn("is_head", F.explode(F.array(F.lit(True), F.lit(False))))
     slot = F.col("start_slot") + F.when(F.col("is_head"), 0).otherwise(slots_per_span)
-    return ends.select(key, slot.alias("slot"), "is_head", "start_slot", "whole_slots", "event_count")
+    return ends.select(
+        key, slot.alias("slot"), "is_head", "start_slot", "whole_slots", "event_count"
+    )

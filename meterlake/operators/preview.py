@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def preview(rows: DataFrame, count: int = 100, order_by: Iterable[str] = ()) -> DataFrame:
-    """Some rows of a table. With an order they are the same each time, at the price of a full scan."""
+    """Some rows of a table. An order makes them the same each time, but takes a full scan."""
     order = [F.asc_nulls_last(name) for name in order_by]
     return (rows.orderBy(*order) if order else rows).limit(count)
 

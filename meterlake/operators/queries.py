@@ -17,22 +17,32 @@ from meterlake.sources.datasets import read_dataset
 def trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that a first load gives each trip."""
     trips = with_origin(read_dataset(spark, data_dir, "trips").select(*FILE_KEY, PICKUP))
-    return assign_ids(trips, materialize(plan_id_blocks(trips, "source_date")), "source_date", TRIP_ID)
+    return assign_ids(
+        trips, materialize(plan_id_blocks(trips, "source_date")), "source_date", TRIP_ID
+    )
 
 
 def trip_minute_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's two times with their calendar keys."""
     times = read_dataset(spark, data_dir, "trips").select(PICKUP, DROPOFF)
-    return times.withColumns({PICKUP_MINUTE: minute_key(PICKUP), DROPOFF_MINUTE: minute_key(DROPOFF)})
+    return times.withColumns(
+        {PICKUP_MINUTE: minute_key(PICKUP), DROPOFF_MINUTE: minute_key(DROPOFF)}
+    )
 
 
 def rate_code_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rate code as delivered, the whole code that it becomes, and how many trips have it."""
-    delivered = read_dataset(spark, data_dir, "trips").groupBy("ratecodeid").agg(F.count("*").alias("row_count"))
+    delivered = (
+        read_dataset(spark, data_dir, "trips")
+        .groupBy("ratecodeid")
+        .agg(F.count("*").alias("row_count"))
+    )
     return delivered.withColumn("whole_code", whole_code("ratecodeid"))
 
 
-def shifted_pickup_days(spark: SparkSession, data_dir: str, years: int = SCHEDULED_YEAR_OFFSET) -> DataFrame:
+def shifted_pickup_days(
+    spark: SparkSession, data_dir: str, years: int = SCHEDULED_YEAR_OFFSET
+) -> DataFrame:
     """Each pickup day with its number of trips and the same day some years earlier."""
     trips = read_dataset(spark, data_dir, "trips")
     days = trips.groupBy(F.to_date(PICKUP).alias("pickup_day")).agg(F.count("*").alias("row_count"))

@@ -9,7 +9,7 @@ from meterlake.functions import quoted
 
 
 def first_deliveries(rows: DataFrame, delivery: Sequence[str]) -> DataFrame:
-    """One row per record, with the smallest values of the delivery columns and its number of copies.
+    """One row per record, with the smallest values of the delivery columns and its `copies`.
 
     All other columns make up the record; null equals null and NaN equals NaN. Copies are counted
     within each task first, so a record that is repeated very often is shuffled once per task.

@@ -17,6 +17,10 @@ ORIGIN_ROW = "origin_row"
 # An id reads as the days since 1970 followed by thirteen digits, which lasts until the year 4495.
 IDS_PER_DAY = 10**13
 
+# Blocks up to this size, those of about a million files, are sent to every executor, so that the
+# rows stay where they are. Beyond it the rows are shuffled to their blocks.
+MAX_BROADCAST_BYTES = 192 * 1024 * 1024
+
 
 def with_origin(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
     """Record each row's file and position. Apply it to a Parquet scan, ahead of any join."""
@@ -48,7 +52,10 @@ def plan_id_blocks(rows: DataFrame, day: str, highest_ids: DataFrame | None = No
 
 
 def assign_ids(rows: DataFrame, blocks: DataFrame, day: str, name: str) -> DataFrame:
-    """Replace the origin of each row by its id. Pass written blocks, so that their size is known."""
+    """Replace the origin of each row by its id. The blocks are read twice, so pass written ones."""
+    block_bytes = blocks.agg(F.sum(F.octet_length(ORIGIN_FILE) + 32)).first()[0] or 0
+    if block_bytes <= MAX_BROADCAST_BYTES:
+        blocks = F.broadcast(blocks)
     kept = map(quoted, rows.drop(ORIGIN_FILE, ORIGIN_ROW).columns)
     row_id = F.col("id_offset") + F.col(ORIGIN_ROW)
     return rows.join(blocks, [day, ORIGIN_FILE], "left").select(*kept, row_id.alias(name))

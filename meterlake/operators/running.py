@@ -19,7 +19,9 @@ def with_running_total(
     """
     rows = rows.withColumn("_segment", segment)
     piece = [*keys, "_segment"]
-    earlier = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         rows.groupBy(*piece)
         .agg(F.sum(value).alias("_total"))

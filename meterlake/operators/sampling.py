@@ -1,4 +1,4 @@
-"""Random samples that depend on a seed and the values only, never on how rows are split or ordered."""
+"""Random samples that depend on a seed and the values, never on how rows are split or ordered."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int) -> D
     records = rows.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_id", identity)
 
     # Only a record's fastest copies can be drawn. The wait for the next of n to finish is Exp(n).
-    entrants = records.withColumn("_place", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
+    entrants = records.withColumn(
+        "_place", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
+    )
     finish = F.aggregate(
         F.sequence(F.lit(1), "_place"),
         F.lit(0.0),

@@ -17,7 +17,7 @@ from meterlake.plans.facts import FactTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Ids that differ only in these low bits go to the same file, which keeps neighbouring rows together.
+# Ids that differ only in these low bits go to the same file, which keeps neighbours together.
 _RUN_BITS = 10
 
 
@@ -60,7 +60,7 @@ def compact(fact: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 
 
 def _rewrite(fact: FactTable, days: list[Row], folder: str, target_bytes: int) -> dict:
-    """Write the days to a new folder, one task per new file, and return each day's number of files."""
+    """Write the days to a new folder, one task per file, and return each day's file count."""
     spark, provider = fact.warehouse.spark, fact.warehouse.provider
     wanted = {day[LOAD_DATE]: math.ceil(day.bytes / target_bytes) for day in days}
     layout = spark.createDataFrame(
@@ -71,12 +71,16 @@ def _rewrite(fact: FactTable, days: list[Row], folder: str, target_bytes: int) -
     run = F.xxhash64(F.shiftright(TRIP_ID, _RUN_BITS))
     new_file = (F.col("_first_file") + F.pmod(run, F.col("_files"))).cast("int")
     # The layout has one row per calendar day, whatever the size of the table.
-    routed = facts.join(F.broadcast(layout), LOAD_DATE).repartitionById(sum(wanted.values()), new_file)
+    routed = facts.join(F.broadcast(layout), LOAD_DATE).repartitionById(
+        sum(wanted.values()), new_file
+    )
     routed.drop("_files", "_first_file").write.format(provider).partitionBy(LOAD_DATE).save(folder)
 
     after = storage_by_day(spark.read.format(provider).schema(facts.schema).load(folder)).collect()
     if _contents(after) != _contents(days):
-        raise RuntimeError(f"the compacted copy in {folder} differs from {fact.name}, which is unchanged")
+        raise RuntimeError(
+            f"the compacted copy in {folder} differs from {fact.name}, which is unchanged"
+        )
     return {day[LOAD_DATE]: day.files for day in after}
 
 

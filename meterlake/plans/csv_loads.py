@@ -1,4 +1,4 @@
-"""Loading CSV files into catalog tables: as text, or typed with a quarantine for what does not fit."""
+"""Loading CSV files into catalog tables: as text, or typed with a quarantine for misfits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,13 @@ from meterlake.functions import quoted
 from meterlake.operators.text_types import parse_as
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import Warehouse
-from meterlake.sources.delimited import check_headers, data_lines, field_count, read_csv, split_fields
+from meterlake.sources.delimited import (
+    check_headers,
+    data_lines,
+    field_count,
+    read_csv,
+    split_fields,
+)
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -25,16 +31,24 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The problem is field_count, or the name of the leftmost field that does not fit its type, or
     null. `fields` holds the same columns as text.
     """
-    # Without the generator, Spark would split the line anew for each field that a later filter names.
-    split = data_lines(lines).withColumn("fields", F.explode(F.array(split_fields("line_text", schema.names))))
+    # Without the generator, Spark would split the line anew for each field that a filter names.
+    split = data_lines(lines).withColumn(
+        "fields", F.explode(F.array(split_fields("line_text", schema.names)))
+    )
     text = {name: F.col("fields")[name] for name in schema.names}
-    typed = split.withColumns({column.name: parse_as(text[column.name], column.dataType) for column in schema})
-    misfits = (F.when(text[name].isNotNull() & F.isnull(quoted(name)), name) for name in schema.names)
+    typed = split.withColumns(
+        {column.name: parse_as(text[column.name], column.dataType) for column in schema}
+    )
+    misfits = (
+        F.when(text[name].isNotNull() & F.isnull(quoted(name)), name) for name in schema.names
+    )
     miscounted = F.when(field_count("line_text") != len(schema), "field_count")
     return typed.withColumn("problem", F.coalesce(miscounted, *misfits))
 
 
-def load_typed_csv(warehouse: Warehouse, table: str, quarantine: str, lines: DataFrame, schema: StructType) -> None:
+def load_typed_csv(
+    warehouse: Warehouse, table: str, quarantine: str, lines: DataFrame, schema: StructType
+) -> None:
     """Replace the rows of a typed table by the CSV lines that fit, and of a quarantine by the rest.
 
     The files are given as rows of file_name, line_no and line_text. A file with another header is
@@ -42,7 +56,13 @@ def load_typed_csv(warehouse: Warehouse, table: str, quarantine: str, lines: Dat
     """
     check_headers(lines, schema.names)
     fits = F.isnull("problem")
-    parsed = parse_lines(lines, schema).drop("fields").withColumn("line_text", F.when(~fits, F.col("line_text")))
+    parsed = (
+        parse_lines(lines, schema)
+        .drop("fields")
+        .withColumn("line_text", F.when(~fits, F.col("line_text")))
+    )
     with materialized(parsed) as judged:
         warehouse.overwrite(table, judged.where(fits).drop("line_text", "problem"))
-        warehouse.overwrite(quarantine, judged.where(~fits).select(*LINE_KEY, "line_text", "problem"))
+        warehouse.overwrite(
+            quarantine, judged.where(~fits).select(*LINE_KEY, "line_text", "problem")
+        )

@@ -6,7 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.columns import DROPOFF, DROPOFF_MINUTE, DROPOFF_ZONE, PICKUP, PICKUP_MINUTE, PICKUP_ZONE, ZONE_ID
+from meterlake.columns import (
+    DROPOFF,
+    DROPOFF_MINUTE,
+    DROPOFF_ZONE,
+    PICKUP,
+    PICKUP_MINUTE,
+    PICKUP_ZONE,
+    ZONE_ID,
+)
 from meterlake.days import DayRange
 from meterlake.functions.clock import minute_key
 from meterlake.operators.spines import minute_spine, minutes_of_days
@@ -82,7 +90,9 @@ def calendar_rows(minutes: DataFrame) -> DataFrame:
     return minutes.select(minute_key("date").alias("timeid"), "date", *fields)
 
 
-def build_dimensions(zones: DataFrame, days: DayRange, whole_last_day: bool = True) -> dict[str, DataFrame]:
+def build_dimensions(
+    zones: DataFrame, days: DayRange, whole_last_day: bool = True
+) -> dict[str, DataFrame]:
     """The rows of the four dimensions, by table name."""
     spark = zones.sparkSession
     return {

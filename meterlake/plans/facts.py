@@ -8,7 +8,6 @@ import logging
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from enum import StrEnum
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,15 @@ from meterlake.columns import DROPOFF, DROPOFF_MINUTE, LOAD_DATE, PICKUP, PICKUP
 from meterlake.days import DayRange
 from meterlake.functions.clock import minute_key
 from meterlake.functions.numbers import whole_code
-from meterlake.operators.layouts import LayoutDrift, compare_layouts, conform
-from meterlake.operators.row_ids import ORIGIN_FILE, ORIGIN_ROW, assign_ids, has_origin, plan_id_blocks, with_origin
+from meterlake.operators.layouts import LayoutDrift, compare_layouts, conform, unite
+from meterlake.operators.row_ids import (
+    ORIGIN_FILE,
+    ORIGIN_ROW,
+    assign_ids,
+    has_origin,
+    plan_id_blocks,
+    with_origin,
+)
 from meterlake.scratch import materialize, materialized
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import Warehouse, distinct_days, grouped_by, on_days
@@ -54,11 +60,13 @@ def with_whole_rate_code(trips: DataFrame) -> DataFrame:
 
 def with_star_keys(trips: DataFrame) -> DataFrame:
     """Give trips the keys that tie them to the rate and calendar dimensions."""
-    return with_whole_rate_code(trips).withColumns({PICKUP_MINUTE: minute_key(PICKUP), DROPOFF_MINUTE: minute_key(DROPOFF)})
+    return with_whole_rate_code(trips).withColumns(
+        {PICKUP_MINUTE: minute_key(PICKUP), DROPOFF_MINUTE: minute_key(DROPOFF)}
+    )
 
 
 def as_delivery(trips: DataFrame) -> DataFrame:
-    """Prepare a Parquet scan of trips that is not in day folders, filing rows by their source_date."""
+    """Prepare a Parquet scan of trips from outside bronze, filing each row by its source_date."""
     return with_origin(trips).withColumn(LOAD_DATE, F.col("source_date"))
 
 
@@ -105,7 +113,8 @@ class FactTable:
         trips, drift = self.fit(deliveries, widen=mode is LoadMode.REBUILD)
         highest_ids = None
         if mode is LoadMode.APPEND and self.exists():
-            highest_ids = self.highest_ids(distinct_days(trips, LOAD_DATE) if days is None else days)
+            touched = distinct_days(trips, LOAD_DATE) if days is None else days
+            highest_ids = self.highest_ids(touched)
         write = {
             LoadMode.APPEND: self.warehouse.append,
             LoadMode.OVERWRITE: self.warehouse.overwrite,
@@ -120,21 +129,25 @@ class FactTable:
                 self.warehouse.clear_days(self.name, LOAD_DATE, emptied)
         return drift
 
-    def fit(self, deliveries: Sequence[DataFrame], widen: bool = False) -> tuple[DataFrame, list[LayoutDrift]]:
-        """Unite deliveries in the table's layout, or in one with all their columns if it has none yet.
+    def fit(
+        self, deliveries: Sequence[DataFrame], widen: bool = False
+    ) -> tuple[DataFrame, list[LayoutDrift]]:
+        """Unite deliveries in the table's layout or, for a new table, with all their columns.
 
         A delivery that does not record its origin is written once, which gives it one.
         """
-        located = (rows if has_origin(rows) else with_origin(materialize(rows)) for rows in deliveries)
+        located = (
+            rows if has_origin(rows) else with_origin(materialize(rows)) for rows in deliveries
+        )
         parts = [with_whole_rate_code(rows) for rows in located]
         if widen or not self.exists():
-            return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), []
+            return unite(parts), []
         stored = self.read().drop(TRIP_ID, PICKUP_MINUTE, DROPOFF_MINUTE).schema
         layout = StructType([*stored, *parts[0].select(ORIGIN_FILE, ORIGIN_ROW).schema])
         drift = [found for rows in parts if (found := compare_layouts(rows.schema, layout))]
         for found in drift:
             log.warning("a delivery differs from the layout of %s: %s", self.name, found)
-        return reduce(DataFrame.unionByName, (conform(rows, layout) for rows in parts)), drift
+        return unite(conform(rows, layout) for rows in parts), drift
 
     def highest_ids(self, days: Iterable[date]) -> DataFrame:
         """The highest_id in use on each of those days that has rows."""
@@ -178,7 +191,9 @@ def load_range(
     return load_days(bronze, fact, days.shift_ends(year_offset), mode, **options)
 
 
-def reload_resent_days(bronze: Bronze, fact: FactTable, resends: DataFrame, **options) -> list[date]:
+def reload_resent_days(
+    bronze: Bronze, fact: FactTable, resends: DataFrame, **options
+) -> list[date]:
     """Replace the days for which files were sent again by what bronze holds now, and list them."""
     days = sorted(distinct_days(resends, "source_date"))
     load_days(bronze, fact, days, LoadMode.REPLACE_DAYS, **options)

@@ -16,7 +16,13 @@ from meterlake.functions.paths import bronze_key, upstream_day, upstream_folder
 from meterlake.operators.spines import day_spine
 from meterlake.scratch import materialize
 from meterlake.sources.bronze import Bronze
-from meterlake.sources.objects import copy_files, list_files, spread, with_source_digest, with_stored_digest
+from meterlake.sources.objects import (
+    copy_files,
+    list_files,
+    spread,
+    with_source_digest,
+    with_stored_digest,
+)
 from meterlake.sources.stores import FileSource, InlineBodies, Upstream
 
 
@@ -24,7 +30,9 @@ class LandingError(RuntimeError):
     """Some files could not be copied. All the others were."""
 
 
-def plan_copies(listing: DataFrame, days: DayRange | None = None, year_offset: int = 0) -> DataFrame:
+def plan_copies(
+    listing: DataFrame, days: DayRange | None = None, year_offset: int = 0
+) -> DataFrame:
     """Classify each listed file_path, adding source_date, status, load_date and object_key.
 
     The status is bad_folder, out_of_range, not_parquet or wanted, and only wanted files get a key.
@@ -35,7 +43,9 @@ def plan_copies(listing: DataFrame, days: DayRange | None = None, year_offset: i
     in_range, days_later = F.lit(True), 0
     if days is not None:
         source_days = days.shift_in_step(year_offset)
-        in_range, days_later = source_days.covers(source_date), (days.first - source_days.first).days
+        in_range, days_later = (
+            source_days.covers(source_date), (days.first - source_days.first).days
+        )
     status = (
         F.when(source_date.isNull(), "bad_folder")
         .when(~in_range, "out_of_range")
@@ -45,15 +55,21 @@ def plan_copies(listing: DataFrame, days: DayRange | None = None, year_offset: i
     return (
         listing.withColumn("source_date", upstream_day(path))
         .withColumn("status", status)
-        .withColumn(LOAD_DATE, F.when(F.col("status") == "wanted", F.date_add(source_date, days_later)))
+        .withColumn(
+            LOAD_DATE, F.when(F.col("status") == "wanted", F.date_add(source_date, days_later))
+        )
         .withColumn("object_key", bronze_key(LOAD_DATE, path))
     )
 
 
-def copy_planned(plan: DataFrame, source: FileSource, bronze: Bronze, tasks: int | None = None) -> DataFrame:
-    """The wanted files of a plan with their new status, copied or failed. Computing it copies them."""
+def copy_planned(
+    plan: DataFrame, source: FileSource, bronze: Bronze, tasks: int | None = None
+) -> DataFrame:
+    """The wanted files of a plan with the status copied or failed. Computing it copies them."""
     outcomes = copy_files(_shared_out(_wanted(plan), source, tasks), source, bronze.store)
-    return outcomes.withColumn("status", F.when(F.col("error").isNull(), "copied").otherwise("failed"))
+    return outcomes.withColumn(
+        "status", F.when(F.col("error").isNull(), "copied").otherwise("failed")
+    )
 
 
 def mirror_files(
@@ -72,13 +88,21 @@ def mirror_files(
     return materialize(copy_planned(plan_copies(listing, days, year_offset), source, bronze, tasks))
 
 
-def list_upstream(spark: SparkSession, upstream: Upstream, source_days: DayRange, tasks: int | None = None) -> DataFrame:
+def list_upstream(
+    spark: SparkSession, upstream: Upstream, source_days: DayRange, tasks: int | None = None
+) -> DataFrame:
     """The files that lie directly in the upstream folders of some days. Absent days have none."""
     folders = day_spine(spark, source_days).select(upstream_folder("day").alias("folder"))
     return list_files(folders, upstream, tasks)
 
 
-def land_range(upstream: Upstream, bronze: Bronze, days: DayRange, year_offset: int = 0, tasks: int | None = None) -> DataFrame:
+def land_range(
+    upstream: Upstream,
+    bronze: Bronze,
+    days: DayRange,
+    year_offset: int = 0,
+    tasks: int | None = None,
+) -> DataFrame:
     """Land the Parquet files of a range of upstream days, skipping absent days.
 
     Returns one status per file, or raises LandingError if any failed, so that no load starts on an
@@ -95,7 +119,9 @@ def require_all_copied(statuses: DataFrame) -> None:
     failures = statuses.where(F.col("status") == "failed")
     count, example = failures.agg(F.count("*"), F.min(F.struct("file_path", "error"))).first()
     if count:
-        raise LandingError(f"{count} files were not copied, such as {example.file_path}: {example.error}")
+        raise LandingError(
+            f"{count} files were not copied, such as {example.file_path}: {example.error}"
+        )
 
 
 def land_day(upstream: Upstream, bronze: Bronze, day: date | str) -> DataFrame:
@@ -104,7 +130,7 @@ def land_day(upstream: Upstream, bronze: Bronze, day: date | str) -> DataFrame:
 
 
 def copy_report(statuses: DataFrame, days: DayRange, year_offset: int = 0) -> DataFrame:
-    """Count the outcomes per requested day, absent days included, and in a total row without dates."""
+    """Count the outcomes per requested day, absent ones too, and in a total row without dates."""
     days_earlier = (days.first - days.shift_in_step(year_offset).first).days
     requested = day_spine(statuses.sparkSession, days).select(
         F.col("day").alias(LOAD_DATE), F.lit("requested").alias("status")
@@ -134,7 +160,9 @@ def resume_mirror(
     actions are settled before the first copy, so a retried task cannot change them.
     """
     planned = _wanted(plan_copies(listing, days, year_offset)).select("object_key", source.column)
-    offered = with_source_digest(_shared_out(planned, source), source).withColumn("planned", F.lit(True))
+    offered = with_source_digest(
+        _shared_out(planned, source), source
+    ).withColumn("planned", F.lit(True))
     stored = read_back(bronze.objects(), bronze)
     action = (
         F.when(F.col("planned").isNull(), "extra")
@@ -150,7 +178,8 @@ def resume_mirror(
     pending = planned.join(actions.where(needs_copy).select("object_key", "action"), "object_key")
     outcomes = materialize(copy_files(_shared_out(pending, source), source, bronze.store))
     done = outcomes.select(
-        "object_key", F.when(F.col("error").isNull(), F.col("action")).otherwise("failed").alias("action")
+        "object_key",
+        F.when(F.col("error").isNull(), F.col("action")).otherwise("failed").alias("action"),
     )
     return actions.where(~needs_copy).unionByName(read_back(done, bronze))
 
@@ -165,5 +194,5 @@ def _wanted(plan: DataFrame) -> DataFrame:
 
 
 def _shared_out(files: DataFrame, source: FileSource, tasks: int | None = None) -> DataFrame:
-    """Spread names over tasks. Inline bodies are spread by their scan and are not worth a shuffle."""
+    """Spread names over tasks. Inline bodies are spread by their scan and need no shuffle."""
     return files if isinstance(source, InlineBodies) else spread(files, "object_key", tasks)

@@ -31,7 +31,7 @@ class Lakehouse:
     """Whether the files of one run may differ in layout, which costs a look at each footer."""
 
     def load(self, days: DayRange) -> None:
-        """Land the days, add them to the dimensions, and then to the fact. Absent days add no facts."""
+        """Land the days, then load the dimensions, then the fact. Absent days add no facts."""
         land_range(self.upstream, self.bronze, days)
         load_dimensions(self.fact.warehouse, self.zone_file, days)
         load_days(

@@ -25,10 +25,14 @@ from meterlake.sources.stores import InlineBodies
 REQUESTED_PERIOD = REPORTING_PERIOD.shift_ends(-SCHEDULED_YEAR_OFFSET)
 
 
-def ingest_manifest(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
+def ingest_manifest(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """What a copy would do with each listed upstream file, without fetching any."""
     plan = ingest.plan_copies(read_dataset(spark, data_dir, "upstream_files"), days)
-    return plan.select("file_path", "download_url", "size_bytes", "source_date", "status", "object_key")
+    return plan.select(
+        "file_path", "download_url", "size_bytes", "source_date", "status", "object_key"
+    )
 
 
 def ingest_path_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +118,9 @@ def load_facts_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed customer table and its quarantine together, one row per data line."""
-    lines, schema = read_dataset(spark, data_dir, "churn_lines"), StructType.fromDDL(CUSTOMER_SCHEMA)
+    lines, schema = (
+        read_dataset(spark, data_dir, "churn_lines"), StructType.fromDDL(CUSTOMER_SCHEMA)
+    )
     warehouse, tables = Warehouse.scratch(spark), ("customers", "customer_quarantine")
     csv_loads.load_typed_csv(warehouse, *tables, lines, schema)
     typed, quarantined = map(warehouse.read, tables)
@@ -123,9 +129,11 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary by pickup day and zone, built from the first delivery and refreshed for resends."""
+    """The summary by pickup day and zone, built from the first delivery and then refreshed."""
     trips, resends = read_datasets(spark, data_dir, "trips", "trip_resends")
     warehouse = Warehouse.scratch(spark)
     summaries.build_summary(warehouse, trips)
     summaries.refresh_summary(warehouse, trips, Resends(resends))
-    return warehouse.read(summaries.ZONE_DAY_SUMMARY).select(summaries.summarize_zone_days(trips).columns)
+    return warehouse.read(summaries.ZONE_DAY_SUMMARY).select(
+        summaries.summarize_zone_days(trips).columns
+    )

@@ -64,7 +64,7 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
 
 
 def backfill_days(runs: DataFrame, trips: DataFrame) -> DataFrame:
-    """For each valid backfill, each requested day with its source day and the rows waiting there."""
+    """Each requested day of each valid backfill, with its source day and the rows there."""
     backfills = resolve_runs(runs).where(
         (F.col("job_name") == "ingest") & (F.col("run_mode") == "batch") & (F.col("status") == "ok")
     )
@@ -83,10 +83,15 @@ def successful_fact_loads(runs: DataFrame) -> DataFrame:
 
 
 def days_loaded_on_schedule(runs: DataFrame) -> DataFrame:
-    """Each source_date that a successful fact load covered without being given dates or an offset."""
+    """Each source_date that a successful fact load covered by its default dates and offset."""
     by_default = F.coalesce(*map(_given, ("start_date", "end_date", "year_offset"))).isNull()
     covered = shift_years(F.date_sub("run_date", 1), SCHEDULED_YEAR_OFFSET)
-    return successful_fact_loads(runs).where(by_default).select(covered.alias("source_date")).distinct()
+    return (
+        successful_fact_loads(runs)
+        .where(by_default)
+        .select(covered.alias("source_date"))
+        .distinct()
+    )
 
 
 def _given(parameter: str) -> Column:

@@ -38,7 +38,9 @@ def refresh_summary(
     Those days are summed anew from all current rows instead of being adjusted by differences:
     a maximum cannot be taken back, and a refresh that is repeated must change nothing.
     """
-    old_and_new = resends.superseded(first_delivery).select(PICKUP).union(resends.rows.select(PICKUP))
+    old_and_new = (
+        resends.superseded(first_delivery).select(PICKUP).union(resends.rows.select(PICKUP))
+    )
     touched = distinct_days(old_and_new, PICKUP)
     current = summarize_zone_days(resends.applied_to(first_delivery))
     with materialized(current.where(on_days(_DAY, touched))) as fresh:

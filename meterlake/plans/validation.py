@@ -15,7 +15,7 @@ REJECT_REASON = "reject_reason"
 
 
 def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the first rule that each trip breaks, null if none. Refunds and zero durations are fine."""
+    """Add the first rule that each trip breaks, if any. Refunds and zero durations are fine."""
     for end in ROUTE:
         known = zones.select(F.col(ZONE_ID).alias(f"known_{end}")).distinct()
         trips = trips.join(known, F.col(end) == F.col(f"known_{end}"), "left")
@@ -32,7 +32,9 @@ def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trips.withColumn(REJECT_REASON, F.coalesce(*broken)).drop(*lookups)
 
 
-def load_validated(trips: DataFrame, zones: DataFrame, fact: FactTable, quarantine: str = QUARANTINE) -> None:
+def load_validated(
+    trips: DataFrame, zones: DataFrame, fact: FactTable, quarantine: str = QUARANTINE
+) -> None:
     """Put every trip in either the fact or the quarantine table, and check that none is lost.
 
     The trips need a load_date. Their days are replaced in both tables, so a load can be repeated,
@@ -53,6 +55,8 @@ def load_validated(trips: DataFrame, zones: DataFrame, fact: FactTable, quaranti
 
     days = [day for day, _, _ in per_day]
     delivered = sum(good + bad for _, good, bad in per_day)
-    written = fact.read(days).count() + warehouse.read(quarantine).where(on_days(LOAD_DATE, days)).count()
+    written = (
+        fact.read(days).count() + warehouse.read(quarantine).where(on_days(LOAD_DATE, days)).count()
+    )
     if written != delivered:
         raise RuntimeError(f"{delivered} trips were delivered, but {written} were written")

@@ -22,18 +22,24 @@ def merge_zone_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFram
     Returns every zone with its current values and its change: inserted, updated or unchanged.
     """
     newest = latest_per_key(revisions, [ZONE_ID], ["revised_at", "revision_id"])
-    merged = upsert(warehouse.read(DIM_LOCATION), newest.select(ZONE_ID, *ZONE_ATTRIBUTES), [ZONE_ID])
-    return sync_table(warehouse, DIM_LOCATION, merged, ZONE_ID).select(ZONE_ID, *ZONE_ATTRIBUTES, "change")
+    merged = upsert(
+        warehouse.read(DIM_LOCATION), newest.select(ZONE_ID, *ZONE_ATTRIBUTES), [ZONE_ID]
+    )
+    return sync_table(warehouse, DIM_LOCATION, merged, ZONE_ID).select(
+        ZONE_ID, *ZONE_ATTRIBUTES, "change"
+    )
 
 
 def zone_history(zones: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every version of each zone with its period of validity. The lookup is valid since always."""
     decided = latest_per_key(revisions, [ZONE_ID, "revised_at"], ["revision_id"])
-    states = zones.unionByName(decided.withColumnRenamed("revised_at", "valid_from"), allowMissingColumns=True)
+    states = zones.unionByName(
+        decided.withColumnRenamed("revised_at", "valid_from"), allowMissingColumns=True
+    )
     return version_history(states, ZONE_ID, ZONE_ATTRIBUTES)
 
 
 def load_zone_history(warehouse: Warehouse, zones: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Rebuild the history table, since a late revision may fall anywhere in it, and read it back."""
+    """Rebuild the history table, as a late revision may fall anywhere in it, and read it back."""
     warehouse.overwrite(DIM_LOCATION_HISTORY, zone_history(zones, revisions))
     return warehouse.read(DIM_LOCATION_HISTORY)

@@ -14,7 +14,9 @@ from meterlake.scratch import materialize
 def lateness_by_day(trips: DataFrame) -> DataFrame:
     """Per day folder, how many of its rows were picked up on that day, before it or after it."""
     lag = F.col("lag")
-    by_lag = trips.groupBy("source_date", F.datediff("source_date", F.to_date(PICKUP)).alias("lag")).count()
+    by_lag = trips.groupBy(
+        "source_date", F.datediff("source_date", F.to_date(PICKUP)).alias("lag")
+    ).count()
     return by_lag.groupBy("source_date").agg(
         F.sum("count").alias("row_count"),
         sum_where(lag == 0, "count").alias("on_time"),
@@ -33,7 +35,9 @@ def daily_volumes(trips: DataFrame, baseline_days: int = 14) -> DataFrame:
     """
     per_file = trips.groupBy(*FILE_KEY).count()
     delivered = materialize(
-        per_file.groupBy("source_date").agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
+        per_file.groupBy("source_date").agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("file_count")
+        )
     )
     span = delivered.agg(F.min("source_date").alias("first"), F.max("source_date").alias("last"))
     following = each_day(F.date_add("source_date", 1), F.date_add("source_date", baseline_days))

@@ -22,11 +22,19 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     """
     lookups = []
     for name, (fact_key, dimension) in ROLES.items():
-        facts = with_label(facts, fact_key, dimensions[dimension].select(DIMENSION_KEYS[dimension], F.lit(True)), name)
+        facts = with_label(
+            facts,
+            fact_key,
+            dimensions[dimension].select(DIMENSION_KEYS[dimension], F.lit(True)),
+            name,
+        )
         lookups += [F.lit(name), F.col(fact_key).cast("long"), F.isnull(name)]
     return (
         facts.where(reduce(or_, map(F.isnull, ROLES)))
-        .select("source_date", F.stack(F.lit(len(ROLES)), *lookups).alias("role", "key_value", "is_orphan"))
+        .select(
+            "source_date",
+            F.stack(F.lit(len(ROLES)), *lookups).alias("role", "key_value", "is_orphan"),
+        )
         .where("is_orphan")
         .groupBy("role", "key_value")
         .agg(
@@ -42,14 +50,27 @@ def loaded_days(facts: DataFrame) -> DataFrame:
 
     In a sound table distinct_tripids equals row_count.
     """
-    ids = facts.dropna(subset=TRIP_ID).groupBy(TRIP_ID).agg(F.count("*").alias("uses"), F.min("source_date").alias("source_date"))
-    unique = ids.groupBy("source_date").agg(F.count_if(F.col("uses") == 1).alias("distinct_tripids"))
-    days = facts.groupBy("source_date").agg(*tally()).join(unique, "source_date", "left").fillna(0, "distinct_tripids")
-    return days.select("source_date", F.col(TRIP_COUNT).alias("row_count"), "distinct_tripids", revenue())
+    ids = (
+        facts.dropna(subset=TRIP_ID)
+        .groupBy(TRIP_ID)
+        .agg(F.count("*").alias("uses"), F.min("source_date").alias("source_date"))
+    )
+    unique = ids.groupBy("source_date").agg(
+        F.count_if(F.col("uses") == 1).alias("distinct_tripids")
+    )
+    days = (
+        facts.groupBy("source_date")
+        .agg(*tally())
+        .join(unique, "source_date", "left")
+        .fillna(0, "distinct_tripids")
+    )
+    return days.select(
+        "source_date", F.col(TRIP_COUNT).alias("row_count"), "distinct_tripids", revenue()
+    )
 
 
 def audit_load_history(runs: DataFrame, trips: DataFrame) -> DataFrame:
-    """For each delivered day, how many copies the logged fact loads have left: missing, ok or duplicated.
+    """How many copies of each delivered day the logged loads left: missing, ok or duplicated.
 
     An overwrite erases everything before it, so only the last one and the loads after it count.
     """
@@ -69,5 +90,8 @@ def audit_load_history(runs: DataFrame, trips: DataFrame) -> DataFrame:
         "source_rows",
         (copies * F.col("source_rows")).alias("expected_rows"),
         "last_run_id",
-        F.when(copies == 0, "missing").when(copies == 1, "ok").otherwise("duplicated").alias("state"),
+        F.when(copies == 0, "missing")
+        .when(copies == 1, "ok")
+        .otherwise("duplicated")
+        .alias("state"),
     )

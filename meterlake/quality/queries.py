@@ -15,7 +15,9 @@ def fact_load_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.audit_load_history(*read_datasets(spark, data_dir, "load_runs", "trips"))
 
 
-def fact_orphan_keys(spark: SparkSession, data_dir: str, calendar: DayRange = REPORTING_PERIOD) -> DataFrame:
+def fact_orphan_keys(
+    spark: SparkSession, data_dir: str, calendar: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """The fact key values that find no dimension row."""
     trips, zones = read_datasets(spark, data_dir, "trips", "zone_lookup")
     return integrity.orphan_keys(with_star_keys(trips), build_dimensions(zones, calendar))

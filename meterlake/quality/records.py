@@ -11,7 +11,7 @@ from meterlake.functions.numbers import finite, is_finite, sum_where
 
 
 def profile_numbers(trips: DataFrame) -> DataFrame:
-    """Nulls, bad numbers, distinct values, range and mean of each numeric column per delivery month.
+    """Nulls, bad numbers, distinct values, range and mean per numeric column and delivery month.
 
     One pass counts each distinct value, and all figures follow from those counts.
     """
@@ -45,11 +45,13 @@ def profile_numbers(trips: DataFrame) -> DataFrame:
 
 
 def billing_gaps(trips: DataFrame) -> DataFrame:
-    """Per day folder and meter provider, how many totals equal, exceed or fall short of their charges."""
+    """Per day folder and provider, how many totals equal, exceed or undercut their charges."""
     charges = [F.coalesce(name, F.lit(0.0)) for name in CHARGES]
     # NaN sorts above every number, so it fails this test too.
     is_sane = F.greatest(*map(F.abs, ["total_amount", *charges])) < ABSURD_AMOUNT
-    gaps = trips.withColumn("gap", F.when(is_sane, whole_cents("total_amount") - sum(map(whole_cents, charges))))
+    gaps = trips.withColumn(
+        "gap", F.when(is_sane, whole_cents("total_amount") - sum(map(whole_cents, charges)))
+    )
     gap = F.col("gap")
     return gaps.groupBy("source_date", "vendorid").agg(
         F.count("*").alias("row_count"),
@@ -76,7 +78,9 @@ def match_refunds(trips: DataFrame) -> DataFrame:
             refunds.alias("refund_count"),
             charges.alias("charge_count"),
             F.greatest(refunds - charges, F.lit(0)).alias("unmatched_refunds"),
-            F.datediff(F.min(F.when(total < 0, day)), F.min(F.when(total > 0, day))).alias("days_to_refund"),
+            F.datediff(
+                F.min(F.when(total < 0, day)), F.min(F.when(total > 0, day))
+            ).alias("days_to_refund"),
         )
         .where(F.col("refund_count") > 0)
     )

@@ -23,7 +23,9 @@ def weekly_growth(trips: DataFrame) -> DataFrame:
         .groupBy(PICKUP_ZONE, week_start(PICKUP).alias("week_start"))
         .agg(F.count("*").alias(TRIP_COUNT))
     )
-    week_before = Window.partitionBy(PICKUP_ZONE).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    week_before = (
+        Window.partitionBy(PICKUP_ZONE).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    )
     previous = F.sum(TRIP_COUNT).over(week_before)
     return weekly.select(
         PICKUP_ZONE,
@@ -33,12 +35,14 @@ def weekly_growth(trips: DataFrame) -> DataFrame:
         TRIP_COUNT,
         F.coalesce(previous, F.lit(0)).alias("previous_count"),
         ((F.col(TRIP_COUNT) - previous) / previous).alias("growth"),
-        F.rank().over(Window.partitionBy("week_start").orderBy(F.desc(TRIP_COUNT))).alias("week_rank"),
+        F.rank()
+        .over(Window.partitionBy("week_start").orderBy(F.desc(TRIP_COUNT)))
+        .alias("week_rank"),
     )
 
 
 def trips_under_way(trips: DataFrame, days: DayRange) -> DataFrame:
-    """For every minute of the days, the trips in progress as it begins, and those that start or end in it.
+    """For every minute: the trips in progress as it begins, and those that start or end in it.
 
     A trip is two events, +1 and -1, however long it lasts; the running total of the events is the
     number under way. All events before the first day are gathered in minute -1.
@@ -51,7 +55,9 @@ def trips_under_way(trips: DataFrame, days: DayRange) -> DataFrame:
         .select(F.stack(F.lit(2), F.lit(1), PICKUP, F.lit(-1), DROPOFF).alias("step", "time"))
         .select(step, clock.micros_between(opening, "time").alias("elapsed"))
     )
-    quiet = trips.sparkSession.range(minutes).select(F.lit(0), F.col("id") * clock.MICROS_PER_MINUTE)
+    quiet = trips.sparkSession.range(minutes).select(
+        F.lit(0), F.col("id") * clock.MICROS_PER_MINUTE
+    )
     per_minute = materialize(
         events.union(quiet)
         .groupBy(F.greatest(floor_div(elapsed, clock.MICROS_PER_MINUTE), F.lit(-1)).alias("minute"))
@@ -63,7 +69,9 @@ def trips_under_way(trips: DataFrame, days: DayRange) -> DataFrame:
         .where(F.col("minute") < minutes)
     )
     net = F.col("started") - F.col("ended")
-    running = with_running_total(per_minute, "at_end", net, "minute", floor_div("minute", clock.MINUTES_PER_DAY))
+    running = with_running_total(
+        per_minute, "at_end", net, "minute", floor_div("minute", clock.MINUTES_PER_DAY)
+    )
     return running.where(F.col("minute") >= 0).select(
         clock.minute_key(clock.add_minutes(opening, "minute")).alias("timeid"),
         (F.col("at_end") - net + F.col("on_the_minute")).alias("in_progress"),
@@ -73,7 +81,7 @@ def trips_under_way(trips: DataFrame, days: DayRange) -> DataFrame:
 
 
 def weekly_heatmap(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
-    """Pickups per borough, weekday and hour over whole weeks. An hour without trips counts as zero."""
+    """Pickups per borough, weekday and hour over whole weeks. Quiet hours count as zero."""
     weeks, spare_days = divmod(len(days), 7)
     if spare_days:
         raise ValueError(f"a heatmap needs whole weeks, not {len(days)} days")
@@ -82,10 +90,16 @@ def weekly_heatmap(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFr
         .groupBy(PICKUP_ZONE, F.to_date(PICKUP).alias("day"), F.hour(PICKUP).alias("hour"))
         .count()
     )
-    hours = with_borough(per_zone, zones).groupBy("borough", "day", "hour").agg(F.sum("count").alias("trips"))
+    hours = (
+        with_borough(per_zone, zones)
+        .groupBy("borough", "day", "hour")
+        .agg(F.sum("count").alias("trips"))
+    )
     fewest = F.when(F.count("*") == weeks, F.min("trips")).otherwise(0)
     cells = hours.groupBy("borough", (F.weekday("day") * 24 + F.col("hour")).alias("cell")).agg(
-        F.struct(F.sum("trips").alias("total"), F.max("trips").alias("most"), fewest.alias("fewest")).alias("trips")
+        F.struct(
+            F.sum("trips").alias("total"), F.max("trips").alias("most"), fewest.alias("fewest")
+        ).alias("trips")
     )
     # A borough has at most 168 cells, so they fit one map, in which every hour is then looked up.
     grid = (
@@ -109,14 +123,17 @@ def weekly_heatmap(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFr
 
 
 def hourly_net_flow(trips: DataFrame) -> DataFrame:
-    """Arrivals minus departures per zone and hour, with a balance that starts anew each midnight."""
+    """Arrivals minus departures per zone and hour, with a balance that restarts at midnight."""
     ends = F.stack(F.lit(2), F.lit(False), PICKUP_ZONE, PICKUP, F.lit(True), DROPOFF_ZONE, DROPOFF)
     since_midnight = Window.partitionBy(ZONE_ID, F.to_date("hour_start")).orderBy("hour_start")
     return (
         trips.select(ends.alias("is_arrival", ZONE_ID, "time"))
         .dropna()
         .groupBy(ZONE_ID, clock.hour_start("time").alias("hour_start"))
-        .agg(F.count_if(~F.col("is_arrival")).alias("departures"), F.count_if("is_arrival").alias("arrivals"))
+        .agg(
+            F.count_if(~F.col("is_arrival")).alias("departures"),
+            F.count_if("is_arrival").alias("arrivals"),
+        )
         .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
         .withColumn("day_balance", F.sum("net_flow").over(since_midnight))
     )
@@ -125,7 +142,9 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
 def peak_hours(trips: DataFrame) -> DataFrame:
     """Each zone's busiest sixty minutes, beginning at any one of its pickups."""
     pickups = trips.select(PICKUP_ZONE, clock.to_micros(PICKUP).alias("at"))
-    peaks = busiest_spans(pickups, PICKUP_ZONE, "at", slot=clock.MICROS_PER_MINUTE, slots_per_span=60)
+    peaks = busiest_spans(
+        pickups, PICKUP_ZONE, "at", slot=clock.MICROS_PER_MINUTE, slots_per_span=60
+    )
     return peaks.select(
         PICKUP_ZONE,
         clock.from_micros("peak_start").alias("peak_start"),
@@ -135,7 +154,7 @@ def peak_hours(trips: DataFrame) -> DataFrame:
 
 
 def waits_for_next_fare(trips: DataFrame, patience_seconds: int = 3600) -> DataFrame:
-    """Per dropoff zone and hour of day, how many arrivals see a pickup there in time, and how soon."""
+    """Per dropoff zone and hour of day, how many arrivals see a pickup in time, and how soon."""
 
     def instants(zone: str, time: str) -> DataFrame:
         counted = trips.dropna(subset=[zone, time]).groupBy(zone, time).count()

@@ -1,4 +1,4 @@
-"""Quick answers for dashboards, from sketches and samples whose size does not grow with the trips."""
+"""Quick answers for dashboards, from sketches and samples that do not grow with the trips."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,12 @@ _SKETCHED = ("routes", "zone_minutes")
 
 
 def sketch_days(trips: DataFrame) -> DataFrame:
-    """One small row per delivery day, with sketches of its distinct routes and active zone-minutes."""
+    """One small row per delivery day, sketching its distinct routes and active zone-minutes."""
 
     def sketch(second: Column) -> Column:
-        pair = F.when(F.isnotnull(PICKUP_ZONE) & second.isNotNull(), F.xxhash64(PICKUP_ZONE, second))
+        pair = F.when(
+            F.isnotnull(PICKUP_ZONE) & second.isNotNull(), F.xxhash64(PICKUP_ZONE, second)
+        )
         return F.hll_sketch_agg(pair, _SKETCH_BITS)
 
     return trips.groupBy("source_date").agg(
@@ -42,13 +44,22 @@ def distinct_counts(daily_sketches: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED),
         )
-        .select("grain", F.coalesce("source_date", "month").alias("period_start"), "row_count", *_SKETCHED)
+        .select(
+            "grain",
+            F.coalesce("source_date", "month").alias("period_start"),
+            "row_count",
+            *_SKETCHED,
+        )
     )
 
 
-def total_quantiles(trips: DataFrame, percents: tuple[int, ...] = (50, 75, 90, 99), accuracy: int = 2000) -> DataFrame:
+def total_quantiles(
+    trips: DataFrame, percents: tuple[int, ...] = (50, 75, 90, 99), accuracy: int = 2000
+) -> DataFrame:
     """Percentiles of the billed total per pickup zone, each off by at most 1/accuracy in rank."""
-    estimates = F.percentile_approx("total_amount", [percent / 100 for percent in percents], accuracy)
+    estimates = F.percentile_approx(
+        "total_amount", [percent / 100 for percent in percents], accuracy
+    )
     pairs = F.arrays_zip(F.lit(list(percents)), "estimates")
     return (
         trips.where(is_finite("total_amount"))
@@ -65,7 +76,9 @@ def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     The counts are exact. Routes are few enough for each task to count its own before the shuffle,
     which is cheaper than a frequent-items sketch, whose parts would all be merged in a single task.
     """
-    routes = materialize(trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
+    routes = materialize(
+        trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))
+    )
     counted = routes.withColumn("total_trips", routes.agg(F.sum("estimated_trips")).scalar())
     return counted.where(F.col("estimated_trips") * one_in >= F.col("total_trips"))
 

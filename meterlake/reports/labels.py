@@ -14,4 +14,6 @@ def with_borough(rows: DataFrame, zones: DataFrame) -> DataFrame:
 def with_zone_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the names of both ends of the route, as pickup_zone and dropoff_zone."""
     names = zones.select(ZONE_ID, "zone_name")
-    return with_label(with_label(rows, PICKUP_ZONE, names, "pickup_zone"), DROPOFF_ZONE, names, "dropoff_zone")
+    return with_label(
+        with_label(rows, PICKUP_ZONE, names, "pickup_zone"), DROPOFF_ZONE, names, "dropoff_zone"
+    )

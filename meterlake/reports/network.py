@@ -14,13 +14,16 @@ LONGEST_LEG_SECONDS = 3 * 3600
 
 
 def flow_rank(trips: DataFrame) -> DataFrame:
-    """Each zone's PageRank: the share of time that a cab which keeps following fares spends there."""
+    """Each zone's PageRank: how often a cab that keeps following fares ends up there."""
     flows = materialize(_flows(trips))
     end = F.col("end")
     volumes = (
         flows.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
-        .agg(sum_where(end == "source", "weight").alias("trips_out"), sum_where(end == "target", "weight").alias("trips_in"))
+        .agg(
+            sum_where(end == "source", "weight").alias("trips_out"),
+            sum_where(end == "target", "weight").alias("trips_in"),
+        )
     )
     return page_rank(flows).join(volumes, "node").withColumnRenamed("node", ZONE_ID)
 
@@ -32,7 +35,9 @@ def fastest_paths(trips: DataFrame) -> DataFrame:
     medians = values_at(count_values(plausible, ROUTE, seconds), ROUTE, {"cost": fraction_up(1, 2)})
     legs = materialize(medians.select(*ROUTE, "cost").toDF("source", "target", "cost"))
     paths = shortest_paths(legs).toDF("from_zone", "to_zone", "best_seconds", "legs")
-    return paths.join(legs.toDF("from_zone", "to_zone", "direct_seconds"), ["from_zone", "to_zone"], "left")
+    return paths.join(
+        legs.toDF("from_zone", "to_zone", "direct_seconds"), ["from_zone", "to_zone"], "left"
+    )
 
 
 def flow_districts(trips: DataFrame) -> DataFrame:
@@ -42,9 +47,14 @@ def flow_districts(trips: DataFrame) -> DataFrame:
     preference = F.when(F.col("node") == F.col("source"), F.struct(-F.col("weight"), "target"))
     links = materialize(ends.groupBy("node").agg(F.min_by("target", preference).alias("target")))
     members = materialize(links.join(pointer_components(links), "node"))
-    districts = members.groupBy("component").agg(F.min("node").alias("district_id"), F.count("*").alias("district_zones"))
+    districts = members.groupBy("component").agg(
+        F.min("node").alias("district_id"), F.count("*").alias("district_zones")
+    )
     return members.join(districts, "component").select(
-        F.col("node").alias(ZONE_ID), F.col("target").alias("main_destination"), "district_id", "district_zones"
+        F.col("node").alias(ZONE_ID),
+        F.col("target").alias("main_destination"),
+        "district_id",
+        "district_zones",
     )
 
 
@@ -53,4 +63,6 @@ def _between_zones(trips: DataFrame) -> DataFrame:
 
 
 def _flows(trips: DataFrame) -> DataFrame:
-    return trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).count().toDF("source", "target", "weight")
+    return (
+        trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).count().toDF("source", "target", "weight")
+    )

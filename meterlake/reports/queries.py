@@ -11,7 +11,9 @@ from meterlake.sources.catalog import Warehouse
 from meterlake.sources.datasets import read_dataset, read_datasets
 
 
-def star_query(spark: SparkSession, data_dir: str, calendar: DayRange = REPORTING_PERIOD) -> DataFrame:
+def star_query(
+    spark: SparkSession, data_dir: str, calendar: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """Trips and revenue by both boroughs, payment type, rate and both hours."""
     trips, zones = read_datasets(spark, data_dir, "trips", "zone_lookup")
     return star.slice_star(with_star_keys(trips), build_dimensions(zones, calendar))
@@ -19,7 +21,9 @@ def star_query(spark: SparkSession, data_dir: str, calendar: DayRange = REPORTIN
 
 def trips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment dimension, with the trips and revenue of each of its rows."""
-    return star.dimension_usage(read_dataset(spark, data_dir, "trips"), payment_dimension(spark), "payment")
+    return star.dimension_usage(
+        read_dataset(spark, data_dir, "trips"), payment_dimension(spark), "payment"
+    )
 
 
 def trips_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +57,18 @@ def dashboard_top_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.dearest_trips(*read_datasets(spark, data_dir, "trips", "zone_lookup"))
 
 
-def zone_rolling_revenue(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
+def zone_rolling_revenue(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """Each zone's daily, seven-day and month-to-date revenue, without gaps."""
     return revenue.rolling_revenue(*read_datasets(spark, data_dir, "trips", "zone_lookup"), days)
 
 
 def revenue_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue under the zone attributes in force at each pickup."""
-    trips, zones, revisions = read_datasets(spark, data_dir, "trips", "zone_lookup", "zone_revisions")
+    trips, zones, revisions = read_datasets(
+        spark, data_dir, "trips", "zone_lookup", "zone_revisions"
+    )
     return revenue.revenue_as_of(trips, zone_history(zones, revisions))
 
 
@@ -69,12 +77,16 @@ def weekly_zone_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.weekly_growth(read_dataset(spark, data_dir, "trips"))
 
 
-def trips_in_progress_per_minute(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
+def trips_in_progress_per_minute(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """The trips under way at every minute."""
     return demand.trips_under_way(read_dataset(spark, data_dir, "trips"), days)
 
 
-def demand_heatmap(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
+def demand_heatmap(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """Average pickups by borough, weekday and hour."""
     return demand.weekly_heatmap(*read_datasets(spark, data_dir, "trips", "zone_lookup"), days)
 
@@ -125,9 +137,11 @@ def zone_flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct routes and zone-minutes per day, month and overall, from a table of daily sketches."""
+    """Distinct routes and zone-minutes per day, month and overall, from stored daily sketches."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.overwrite(estimates.DAILY_SKETCHES, estimates.sketch_days(read_dataset(spark, data_dir, "trips")))
+    warehouse.overwrite(
+        estimates.DAILY_SKETCHES, estimates.sketch_days(read_dataset(spark, data_dir, "trips"))
+    )
     return estimates.distinct_counts(warehouse.read(estimates.DAILY_SKETCHES))
 
 

@@ -17,12 +17,23 @@ from meterlake.reports.labels import with_borough, with_zone_names
 from meterlake.reports.star import DASHBOARD_ROWS
 from meterlake.scratch import materialize
 
-_PAYMENT_COLUMNS = {1: "credit_card", 2: "cash", 3: "no_charge", 4: "dispute", 5: "unknown_payment", 6: "voided_trip"}
+_PAYMENT_COLUMNS = {
+    1: "credit_card",
+    2: "cash",
+    3: "no_charge",
+    4: "dispute",
+    5: "unknown_payment",
+    6: "voided_trip",
+}
 
 
 def calendar_rollup(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup day, month and year and in total, told apart by `grain`."""
-    parts = {"pickup_year": F.year("day"), "pickup_month": F.month("day"), "pickup_day": F.dayofmonth("day")}
+    parts = {
+        "pickup_year": F.year("day"),
+        "pickup_month": F.month("day"),
+        "pickup_day": F.dayofmonth("day"),
+    }
     grains = F.lit(["day", "month", "year", "total"])
     return (
         trips.groupBy(F.to_date(PICKUP).alias("day"))
@@ -41,11 +52,17 @@ def payment_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     a real null.
     """
     attributes = ("borough", "payment_type", "ratecodeid")
-    finest = trips.groupBy(*ROUTE, "payment_type", whole_code("ratecodeid").alias("ratecodeid")).agg(*tally())
+    finest = trips.groupBy(
+        *ROUTE, "payment_type", whole_code("ratecodeid").alias("ratecodeid")
+    ).agg(*tally())
     return (
         with_borough(finest, zones)
         .cube(*attributes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct(*ROUTE).alias("route_count"), *retally())
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.count_distinct(*ROUTE).alias("route_count"),
+            *retally(),
+        )
         .select("rolled_up", *attributes, TRIP_COUNT, "route_count", revenue())
     )
 
@@ -92,12 +109,19 @@ def dearest_trips(trips: DataFrame, zones: DataFrame, limit: int = DASHBOARD_ROW
     """The trips with the highest totals, numbered from 1. Each task keeps only its own top rows."""
     details = (PICKUP, DROPOFF, *ROUTE)
     order = [F.desc("total_amount"), *map(F.asc_nulls_last, details)]
-    top = trips.where(is_finite("total_amount")).select("total_amount", *details).orderBy(*order).limit(limit)
-    return with_zone_names(top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*"), zones)
+    top = (
+        trips.where(is_finite("total_amount"))
+        .select("total_amount", *details)
+        .orderBy(*order)
+        .limit(limit)
+    )
+    return with_zone_names(
+        top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*"), zones
+    )
 
 
 def rolling_revenue(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
-    """Each zone's revenue on every one of the days, over the last seven, and in the month so far."""
+    """Each zone's revenue on each of the days, over the last seven, and in the month so far."""
     daily = (
         trips.where(days.covers_time(F.col(PICKUP)))
         .groupBy(F.col(PICKUP_ZONE).alias(ZONE_ID), F.to_date(PICKUP).alias("pickup_day"))
@@ -122,9 +146,13 @@ def revenue_as_of(trips: DataFrame, zone_history: DataFrame) -> DataFrame:
     The time of a pickup matters only on a day when its zone changed. All other trips are first
     summed per zone and day, which leaves few rows to match with their version.
     """
-    versions = zone_history.withColumnRenamed(ZONE_ID, PICKUP_ZONE).withColumn("since", to_micros("valid_from"))
+    versions = zone_history.withColumnRenamed(ZONE_ID, PICKUP_ZONE).withColumn(
+        "since", to_micros("valid_from")
+    )
     change_days = materialize(
-        versions.select(PICKUP_ZONE, F.to_date("valid_from").alias("day"), F.lit(True).alias("changed")).distinct()
+        versions.select(
+            PICKUP_ZONE, F.to_date("valid_from").alias("day"), F.lit(True).alias("changed")
+        ).distinct()
     )
     moment = F.when(F.col("changed"), F.col(PICKUP)).otherwise(midnight("day"))
     sums = materialize(

@@ -14,8 +14,12 @@ from meterlake.scratch import materialize
 
 def busiest_routes(trips: DataFrame, zones: DataFrame, per_borough: int = 10) -> DataFrame:
     """The busiest routes between known zones out of each borough, with their share of its trips."""
-    starts = zones.select(F.col(ZONE_ID).alias(PICKUP_ZONE), F.col("zone_name").alias("pickup_zone"), "borough")
-    ends = zones.select(F.col(ZONE_ID).alias(DROPOFF_ZONE), F.col("zone_name").alias("dropoff_zone"))
+    starts = zones.select(
+        F.col(ZONE_ID).alias(PICKUP_ZONE), F.col("zone_name").alias("pickup_zone"), "borough"
+    )
+    ends = zones.select(
+        F.col(ZONE_ID).alias(DROPOFF_ZONE), F.col("zone_name").alias("dropoff_zone")
+    )
     routes = trips.groupBy(*ROUTE).agg(*tally()).join(starts, PICKUP_ZONE).join(ends, DROPOFF_ZONE)
     borough = Window.partitionBy("borough")
     ranked = routes.select(
@@ -47,8 +51,10 @@ def travel_times(trips: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) ->
     )
 
 
-def fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3, min_spread_cents: int = 100) -> DataFrame:
-    """The trips whose fare lies more than a few interquartile ranges outside their route's quartiles.
+def fare_outliers(
+    trips: DataFrame, min_trips: int = 10, spreads: int = 3, min_spread_cents: int = 100
+) -> DataFrame:
+    """The trips whose fare lies several interquartile ranges outside their route's quartiles.
 
     The range has a floor, or every deviation from a flat fare would count. Routes with few trips
     have no usual fare and are passed over.

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session without the web UI. Master, catalogs and credentials come from the launcher."""
+    """Start a session without the web UI. The launcher supplies master and credentials."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     return builder.config(map=dict(settings or {})).getOrCreate()
 

@@ -27,6 +27,17 @@ def day_folder(day: date) -> str:
     return day.isoformat().replace("-", "/")
 
 
+def with_file_key(scan: DataFrame) -> DataFrame:
+    """Take the source_date and source_file of records that state none from where they lie."""
+    stored = dict(zip(FILE_KEY, (LOAD_DATE, "_metadata.file_name")))
+    return scan.withColumns(
+        {
+            name: F.coalesce(name, fallback) if name in scan.columns else F.col(fallback)
+            for name, fallback in stored.items()
+        }
+    )
+
+
 class Bronze:
     """Reads select day folders, never rows: a trip belongs to the day that it was filed under."""
 
@@ -40,7 +51,7 @@ class Bronze:
         return [day for day in map(_folder_day, self._folder.glob(_DAY_FOLDERS)) if day]
 
     def present(self, days: Iterable[date], skip_absent: bool = False) -> list[date]:
-        """Those of the days that have a folder. An absent one is an error unless it may be skipped."""
+        """Those of the days that have a folder. An absent one is an error unless skipped."""
         wanted = set(days)
         absent = {day for day in wanted if not self._folder.holds(day_folder(day))}
         if absent and not skip_absent:

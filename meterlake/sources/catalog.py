@@ -68,7 +68,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "silver") -> "Warehouse":
-        """A new, empty namespace in the shared folder, for a run that must not touch live tables."""
+        """A new, empty namespace in the shared folder, for a run apart from the live tables."""
         return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_path(spark, label))
 
     @property
@@ -121,7 +121,7 @@ class Warehouse:
         self._insert_overwrite(name, self._aligned(name, rows, partition_by), "dynamic")
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Drop the table and create it anew with the schema of the rows, which come from elsewhere."""
+        """Drop the table and create it anew from rows, which must come from somewhere else."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.append(name, rows, partition_by)
 
@@ -134,7 +134,9 @@ class Warehouse:
             if self.keeps_plain_files:
                 self.spark.sql(f"TRUNCATE TABLE {table} PARTITION ({quoted(column)} = {day})")
             else:
-                self.spark.sql(f"DELETE FROM {table} WHERE {quoted(column)} <=> CAST({day} AS DATE)")
+                self.spark.sql(
+                    f"DELETE FROM {table} WHERE {quoted(column)} <=> CAST({day} AS DATE)"
+                )
 
     def register_days(self, name: str, column: str, days: Iterable[date]) -> None:
         """Make partitions visible whose files a write committed before it was stopped."""
@@ -150,14 +152,16 @@ class Warehouse:
         )
 
     def _aligned(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Create the table if needed and order the columns like it, since inserts go by position."""
+        """Create the table if needed and order the columns like it: inserts go by position."""
         self.ensure_table(name, rows.schema, partition_by)
         columns = self.read(name).columns
         if mismatched := set(map(str.lower, columns)) ^ set(map(str.lower, rows.columns)):
-            raise ValueError(f"the rows and table {name} do not share the columns {sorted(mismatched)}")
+            raise ValueError(
+                f"the rows and table {name} do not share the columns {sorted(mismatched)}"
+            )
         return rows.select(*map(quoted, columns))
 
     def _insert_overwrite(self, name: str, rows: DataFrame, scope: str) -> None:
-        # An insert ignores the writer option and obeys only the session, so threads must take turns.
+        # An insert obeys only the session, not the writer option, so threads must take turns.
         with _OVERWRITE_LOCK, session_setting(rows.sparkSession, OVERWRITE_MODE_SETTING, scope):
             rows.write.insertInto(self.qualified(name), overwrite=True)

@@ -53,7 +53,7 @@ class Folder:
 
 
 class WorkingFolder(Folder):
-    """A folder under a name that nothing has used before, so whoever made it may remove it again."""
+    """A folder under a name that nothing has used before, so its maker may remove it again."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")

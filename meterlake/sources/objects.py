@@ -1,4 +1,4 @@
-"""Whole files as rows: Spark spreads their names over the cluster, and tasks list, copy or check them."""
+"""Whole files as rows: Spark spreads their names, and tasks list, copy or check them."""
 
 import hashlib
 import sys
@@ -16,7 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlake.operators.layouts import conform
-from meterlake.sources.stores import INCOMING_FOLDER, Entry, FileSource, InlineBodies, ObjectStore, Upstream
+from meterlake.sources.stores import (
+    INCOMING_FOLDER,
+    Entry,
+    FileSource,
+    InlineBodies,
+    ObjectStore,
+    Upstream,
+)
 
 # The code of this module travels with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,7 +99,9 @@ def with_source_digest(files: DataFrame, source: FileSource) -> DataFrame:
 
 def with_parquet_layout(files: DataFrame, store: ObjectStore) -> DataFrame:
     """Read the footer of each `file_path`, adding a layout that is equal for equal schemas."""
-    return _per_file(files, lambda key: (store.parquet_layout(key),), ["file_path"], "layout STRING")
+    return _per_file(
+        files, lambda key: (store.parquet_layout(key),), ["file_path"], "layout STRING"
+    )
 
 
 def _as_entries(folders: DataFrame) -> DataFrame:
@@ -104,7 +113,9 @@ def _files_only(entries: DataFrame) -> DataFrame:
     return entries.where("is_file").drop("is_file")
 
 
-def _expand(entries: DataFrame, list_folder: Callable[[str], list[Entry]], tasks: int | None = None) -> DataFrame:
+def _expand(
+    entries: DataFrame, list_folder: Callable[[str], list[Entry]], tasks: int | None = None
+) -> DataFrame:
     """Replace each folder among the entries by what it holds, and pass the files on."""
     schema = to_arrow_schema(entries.schema.toNullable())
 
@@ -117,7 +128,9 @@ def _expand(entries: DataFrame, list_folder: Callable[[str], list[Entry]], tasks
     return spread(entries, "file_path", tasks).mapInArrow(run, _ENTRY_SCHEMA)
 
 
-def _per_file(files: DataFrame, action: Callable[..., tuple], inputs: Sequence[str], outputs: str) -> DataFrame:
+def _per_file(
+    files: DataFrame, action: Callable[..., tuple], inputs: Sequence[str], outputs: str
+) -> DataFrame:
     """Call the action once per row and append its results. Inline bodies are not passed on."""
     kept = [column for column in files.schema if column.name != InlineBodies.column]
     added = StructType.fromDDL(outputs)

@@ -103,7 +103,7 @@ class Downloads:
 
 @dataclass(frozen=True)
 class WebFolders(Downloads):
-    """A site that answers BASE/FOLDER with a JSON list of files, each with name and download_url."""
+    """A site that answers BASE/FOLDER with a JSON list of each file's name and download_url."""
 
     base_url: str
 

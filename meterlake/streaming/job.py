@@ -1,10 +1,11 @@
 """Running the streaming queries of one job together."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import session_setting
 from meterlake.sources.catalog import Warehouse
@@ -14,64 +15,65 @@ _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class LateRowsError(RuntimeError):
-    """Rows arrived behind the watermark, so the stream was not in the order that the job relies on."""
+    """Rows arrived behind the watermark: the stream was not in the order that the job needs."""
 
 
-@dataclass
+@dataclass(frozen=True)
+class Sink:
+    """A stream, and the table that it feeds."""
+
+    table: str
+    rows: DataFrame
+    write: Callable[[DataFrame, int], None] | None = None
+    """Takes each batch's new or changed rows and its number, and may be given a batch twice.
+
+    Without it the rows are appended by Spark's own exactly-once sink.
+    """
+
+
+@dataclass(frozen=True)
 class StreamJob:
     """Where a job writes, where it saves its progress, and when it looks for new input.
 
     Without an interval, such as "1 minute", a run takes what has arrived so far and then ends.
-    Streams that are started inside a `with` block run side by side; the block ends when all have
-    ended, or as soon as one fails.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
 
-    def __enter__(self) -> "StreamJob":
-        self._queries: list[StreamingQuery] = []
-        self._sink_tables: list[str] = []
-        return self
-
-    def __exit__(self, failure, *details) -> None:
-        try:
-            running = [] if failure else self._queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-                self._refuse_late_rows()
-        finally:
-            for query in self._queries:
-                query.stop()
-            for table in self._sink_tables:
-                self.warehouse.refresh(table)
-
-    def journal(self, table: str) -> str:
-        """The folder in which a table's sink notes what it is about to write."""
+    def journal_folder(self, table: str) -> str:
+        """Where a table's sink notes what it is about to write."""
         return f"{self.checkpoint}/{table}/journal"
 
-    def append_to(self, table: str, rows: DataFrame) -> None:
-        """Start appending a stream to a table, with Spark's own exactly-once sink."""
-        self.warehouse.ensure_table(table, rows.schema)
-        writer = self._writer(table, rows).format(self.warehouse.provider)
-        self._queries.append(writer.toTable(self.warehouse.qualified(table)))
-        self._sink_tables.append(table)
+    def run(self, *sinks: Sink) -> None:
+        """Run the streams side by side until all have ended, or one has failed."""
+        with ExitStack() as cleanup:
+            running = []
+            for sink in sinks:
+                running.append(self._start(sink))
+                cleanup.callback(self.warehouse.refresh, sink.table)
+                cleanup.callback(running[-1].stop)
+            while running:
+                query = running.pop(0)
+                if not query.awaitTermination(_POLL_SECONDS):
+                    running.append(query)
+                _refuse_late_rows(query)
 
-    def for_each_batch(self, table: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
-        """Start handing the new or changed rows of each batch to a writer, which may see one twice."""
-        writer = self._writer(table, rows).outputMode("update").foreachBatch(write)
+    def _start(self, sink: Sink) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        progress = f"{self.checkpoint}/{sink.table}/progress"
+        writer = sink.rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+        if sink.write is None:
+            self.warehouse.ensure_table(sink.table, sink.rows.schema)
+            return writer.toTable(self.warehouse.qualified(sink.table), self.warehouse.provider)
         # A batch without input would change no row, and the next real one evicts old state anyway.
-        with session_setting(rows.sparkSession, _EMPTY_BATCHES_SETTING, "false"):
-            self._queries.append(writer.start())
+        with session_setting(sink.rows.sparkSession, _EMPTY_BATCHES_SETTING, "false"):
+            return writer.outputMode("update").foreachBatch(sink.write).start()
 
-    def _writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", f"{self.checkpoint}/{table}/progress").trigger(**trigger)
-
-    def _refuse_late_rows(self) -> None:
-        """Spark drops rows behind a watermark silently. An incomplete table must not pass unnoticed."""
-        for query in self._queries:
-            for progress in query.recentProgress:
-                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    raise LateRowsError(f"batch {progress.batchId} held deliveries that came out of order")
+
+def _refuse_late_rows(query: StreamingQuery) -> None:
+    """Spark drops rows behind a watermark silently, which would hide an incomplete table."""
+    for progress in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise LateRowsError(f"batch {progress.batchId} held deliveries that came out of order")

@@ -14,7 +14,7 @@ from meterlake.plans.ingest import copy_planned, plan_copies
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import distinct_days, grouped_by
 from meterlake.sources.stores import FileSource
-from meterlake.streaming.job import StreamJob
+from meterlake.streaming.job import Sink, StreamJob
 from meterlake.streaming.sinks import Journal, upsert_by_day
 
 COPY_STATUSES = "copy_statuses"
@@ -30,29 +30,30 @@ def load_arriving_trips(job: StreamJob, bronze_stream: DataFrame, table: str = F
     """
     fact = FactTable(job.warehouse, table)
     fact.ensure(bronze_stream)
-    journal = Journal(job.warehouse.spark, job.journal(table))
+    journal = Journal(job, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         trips, _ = fact.fit([batch])
-        if id_blocks := journal.find(batch_id):
+        id_blocks = journal.find(batch_id)
+        if id_blocks is None:
+            taken = fact.highest_ids(distinct_days(trips, LOAD_DATE))
+            id_blocks = journal.settle(batch_id, plan_id_blocks(trips, LOAD_DATE, taken))
+            facts = to_facts(trips, id_blocks)
+        else:
             days = distinct_days(id_blocks, LOAD_DATE)
             job.warehouse.register_days(table, LOAD_DATE, days)
             facts = to_facts(trips, id_blocks).join(fact.read(days), TRIP_ID, "left_anti")
-        else:
-            taken = fact.highest_ids(distinct_days(trips, LOAD_DATE))
-            facts = to_facts(trips, journal.note(batch_id, plan_id_blocks(trips, LOAD_DATE, taken)))
         job.warehouse.append(table, facts, [LOAD_DATE])
         job.warehouse.refresh(table)
 
-    with job:
-        job.for_each_batch(table, with_origin(bronze_stream), write)
+    job.run(Sink(table, with_origin(bronze_stream), write))
 
 
-def mirror_arriving_files(job: StreamJob, listing: DataFrame, source: FileSource, bronze: Bronze) -> None:
-    """Copy each wanted file to bronze as it is listed, however late, and record one status for it."""
-    statuses = copy_planned(plan_copies(listing), source, bronze)
-    with job:
-        job.append_to(COPY_STATUSES, statuses)
+def mirror_arriving_files(
+    job: StreamJob, listing: DataFrame, source: FileSource, bronze: Bronze
+) -> None:
+    """Copy each wanted file to bronze as it is listed, however late, and record its status."""
+    job.run(Sink(COPY_STATUSES, copy_planned(plan_copies(listing), source, bronze)))
 
 
 def copy_totals(statuses: DataFrame) -> DataFrame:
@@ -76,10 +77,11 @@ def track_editions(job: StreamJob, resends: DataFrame) -> None:
     job.warehouse.ensure_table(CURRENT_FILES, _current_files(totals).schema, [day])
 
     def choose_current(editions: DataFrame) -> None:
-        job.warehouse.replace_partitions(CURRENT_FILES, grouped_by(_current_files(editions), day), [day])
+        job.warehouse.replace_partitions(
+            CURRENT_FILES, grouped_by(_current_files(editions), day), [day]
+        )
 
-    with job:
-        upsert_by_day(job, FILE_EDITIONS, totals, day, edition, then=choose_current)
+    job.run(upsert_by_day(job, FILE_EDITIONS, totals, day, edition, then=choose_current))
 
 
 def _current_files(editions: DataFrame) -> DataFrame:

@@ -8,32 +8,52 @@ that note, whatever state the first attempt left the table in.
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.operators.joins import upsert
 from meterlake.scratch import RollingCopy, materialized
 from meterlake.sources.catalog import distinct_days, grouped_by, on_days
 from meterlake.sources.folders import Folder, escape_glob
-from meterlake.streaming.job import StreamJob
+from meterlake.streaming.job import Sink, StreamJob
+
+BATCH_ID = "batch_id"
 
 
 class Journal:
     """One written DataFrame per batch, in a folder that lives as long as the stream's progress."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = Folder(spark, folder)
-        self._entries = RollingCopy(spark, folder)
+    def __init__(self, job: StreamJob, table: str):
+        self._spark = job.warehouse.spark
+        self._folder = Folder(self._spark, job.journal_folder(table))
+        self._notes = RollingCopy(self._spark, self._folder.location)
 
     def find(self, batch_id: int) -> DataFrame | None:
         """The rows noted for a batch, if an earlier attempt got that far."""
-        for marker in self._folder.glob(f"{batch_id}-*/_SUCCESS"):
-            return self._spark.read.parquet(escape_glob(f"{self._folder.location}/{posixpath.dirname(marker)}"))
-        return None
+        markers = self._folder.glob(f"{batch_id}-*/_SUCCESS")
+        if not markers:
+            return None
+        note = f"{self._folder.location}/{posixpath.dirname(markers[0])}"
+        return self._spark.read.parquet(escape_glob(note))
+
+    def settle(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """What to write for a batch: an earlier attempt's note, or else these rows, now noted."""
+        noted = self.find(batch_id)
+        return self._notes.write(rows, label=str(batch_id)) if noted is None else noted
+
 
-    def note(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write the rows of a batch. The batch before is committed, so this run's note of it goes."""
-        return self._entries.write(rows, label=str(batch_id))
+def append_by_batch(job: StreamJob, table: str, rows: DataFrame) -> Sink:
+    """Add the rows of each batch as a partition of their own, which a second attempt replaces."""
+    warehouse = job.warehouse
+
+    def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partitions(table, numbered(batch, batch_id), [BATCH_ID])
+
+    warehouse.ensure_table(table, numbered(rows, 0).schema, [BATCH_ID])
+    return Sink(table, rows, write)
 
 
 def upsert_by_day(
@@ -43,15 +63,13 @@ def upsert_by_day(
     day: str,
     keys: Sequence[str],
     then: Callable[[DataFrame], None] | None = None,
-) -> None:
-    """Start keeping a table equal to the running result of an aggregation.
+) -> Sink:
+    """Keep a table equal to the running result of an aggregation.
 
     The table is partitioned by `day`, and a batch rewrites only the days that it changes. `then` is
     given all rows of those days, for a table that is derived from this one.
     """
-    warehouse = job.warehouse
-    warehouse.ensure_table(table, changes.schema, [day])
-    journal = Journal(warehouse.spark, job.journal(table))
+    warehouse, journal = job.warehouse, Journal(job, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch, reader=warehouse.spark) as changed:
@@ -59,9 +77,10 @@ def upsert_by_day(
             if not days:
                 return
             stored = warehouse.read(table).where(on_days(day, days))
-            merged = journal.find(batch_id) or journal.note(batch_id, upsert(stored, changed, keys))
+            merged = journal.settle(batch_id, upsert(stored, changed, keys))
         warehouse.replace_partitions(table, grouped_by(merged, day), [day])
         if then:
             then(merged)
 
-    job.for_each_batch(table, changes, write)
+    warehouse.ensure_table(table, changes.schema, [day])
+    return Sink(table, changes, write)

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.columns import FILE_KEY, LOAD_DATE, PICKUP, PICKUP_ZONE
-from meterlake.functions.clock import MICROS_PER_MINUTE, add_minutes, from_micros, to_micros
+from meterlake.functions.clock import MICROS_PER_MINUTE, from_micros, to_micros
 from meterlake.functions.measures import TRIP_COUNT, retally, revenue, tally
 from meterlake.functions.numbers import floor_div
 from meterlake.operators.periods import unite_spans
 from meterlake.reports.labels import with_borough
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import distinct_days, grouped_by
-from meterlake.streaming.job import StreamJob
-from meterlake.streaming.sinks import Journal, upsert_by_day
+from meterlake.streaming.job import Sink, StreamJob
+from meterlake.streaming.sinks import Journal, append_by_batch, upsert_by_day
 
 DAILY_SUMMARY = "daily_summary"
 ZONE_WINDOWS = "zone_windows"
@@ -44,22 +44,27 @@ def keep_daily_summary(job: StreamJob, trips: DataFrame, zones: DataFrame) -> No
         .agg(*tally(), F.max("source_date").alias("last_source_date"))
         .select(*keys, TRIP_COUNT, revenue(), "last_source_date")
     )
-    with job:
-        upsert_by_day(job, DAILY_SUMMARY, summary, "pickup_day", keys)
+    job.run(upsert_by_day(job, DAILY_SUMMARY, summary, "pickup_day", keys))
 
 
-def keep_zone_windows(job: StreamJob, trips: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> None:
+def keep_zone_windows(
+    job: StreamJob, trips: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
+) -> None:
     """Keep pickups and revenue per zone and sliding window. Open windows are in the table too."""
-    start, end = (from_micros(F.unix_micros(f"window.{edge}")) for edge in ("start", "end"))
-    with job:
-        windows = (
-            _watermarked(_timely(job, ZONE_WINDOWS, trips))
-            .groupBy(F.window("event_time", length, slide), PICKUP_ZONE)
-            .agg(*tally())
-            .select(start.alias("window_start"), end.alias("window_end"), PICKUP_ZONE, TRIP_COUNT, revenue())
-            .withColumn("window_day", F.to_date("window_start"))
-        )
-        upsert_by_day(job, ZONE_WINDOWS, windows, "window_day", ["window_start", PICKUP_ZONE])
+    timely, set_aside = _split_timely(trips, ZONE_WINDOWS)
+    edges = (
+        from_micros(F.unix_micros(f"window.{edge}")).alias(f"window_{edge}")
+        for edge in ("start", "end")
+    )
+    windows = (
+        _watermarked(timely)
+        .groupBy(F.window("event_time", length, slide), PICKUP_ZONE)
+        .agg(*tally())
+        .select(*edges, PICKUP_ZONE, TRIP_COUNT, revenue())
+        .withColumn("window_day", F.to_date("window_start"))
+    )
+    keys = ("window_start", PICKUP_ZONE)
+    job.run(set_aside, upsert_by_day(job, ZONE_WINDOWS, windows, "window_day", keys))
 
 
 def keep_unique_trips(job: StreamJob, trips: DataFrame) -> None:
@@ -69,25 +74,16 @@ def keep_unique_trips(job: StreamJob, trips: DataFrame) -> None:
     combines them where they are read; a record is new if all of its copies came in the same batch.
     The state holds eight days of records, so configure the RocksDB state store on a cluster.
     """
-    warehouse, batch_time = job.warehouse, F.current_timestamp()
-
-    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(UNIQUE_TRIPS, numbered(batch, batch_id), ["batch_id"])
-        warehouse.refresh(UNIQUE_TRIPS)
-
-    with job:
-        records = _watermarked(_timely(job, UNIQUE_TRIPS, trips).drop(*FILE_KEY, LOAD_DATE))
-        sightings = (
-            records.withColumn("seen_at", batch_time)
-            .groupBy(records.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        )
-        new_records = sightings.where("is_new").drop("is_new", "event_time")
-        warehouse.ensure_table(UNIQUE_TRIPS, numbered(new_records, 0).schema, ["batch_id"])
-        job.for_each_batch(UNIQUE_TRIPS, new_records, write)
+    timely, set_aside = _split_timely(trips, UNIQUE_TRIPS)
+    records = _watermarked(timely.drop(*FILE_KEY, LOAD_DATE))
+    new_records = (
+        records.withColumn("batch_time", F.current_timestamp())
+        .groupBy(records.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new", "event_time")
+    )
+    job.run(set_aside, append_by_batch(job, UNIQUE_TRIPS, new_records))
 
 
 def keep_busy_periods(job: StreamJob, trips: DataFrame, max_gap_minutes: int = 10) -> None:
@@ -97,43 +93,51 @@ def keep_busy_periods(job: StreamJob, trips: DataFrame, max_gap_minutes: int = 1
     periods. Instead each batch is reduced to slots shorter than the gap, which cannot contain a
     break, and these are united with the stored periods that end recently enough to be affected.
     """
-    warehouse, day = job.warehouse, "last_day"
-    journal = Journal(warehouse.spark, job.journal(BUSY_PERIODS))
+    warehouse, journal = job.warehouse, Journal(job, BUSY_PERIODS)
     gap = max_gap_minutes * MICROS_PER_MINUTE
-
-    def slots_of(pickups: DataFrame) -> DataFrame:
-        slots = pickups.groupBy(PICKUP_ZONE, floor_div(to_micros(PICKUP), gap).alias("slot"))
-        return slots.agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), *tally()).drop("slot")
-
-    def periods_of(spans: DataFrame) -> DataFrame:
-        periods = unite_spans(spans, PICKUP_ZONE, "first_pickup", "last_pickup", gap, retally())
-        return periods.select("*", revenue(), F.to_date("last_pickup").alias(day))
+    earliest_affected = F.to_date(from_micros(to_micros(F.min("first_pickup")) - gap))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with materialized(slots_of(batch), reader=warehouse.spark) as slots:
-            since = slots.agg(F.to_date(add_minutes(F.min("first_pickup"), F.lit(-max_gap_minutes)))).first()[0]
+        with materialized(_slots(batch, gap), reader=warehouse.spark) as slots:
+            since = slots.agg(earliest_affected).first()[0]
             if since is None:
                 return
-            recent = warehouse.read(BUSY_PERIODS).where(F.col(day) >= since).select(slots.columns)
-            periods = journal.find(batch_id) or journal.note(batch_id, periods_of(recent.union(slots)))
-        warehouse.replace_partitions(BUSY_PERIODS, grouped_by(periods, day), [day])
-        affected = {stored for stored in warehouse.days(BUSY_PERIODS, day) if stored >= since}
-        warehouse.clear_days(BUSY_PERIODS, day, affected - distinct_days(periods, day))
+            recent = warehouse.read(BUSY_PERIODS).where(F.col("last_day") >= since)
+            spans = recent.select(slots.columns).union(slots)
+            periods = journal.settle(batch_id, _periods(spans, gap))
+        warehouse.replace_partitions(BUSY_PERIODS, grouped_by(periods, "last_day"), ["last_day"])
+        # Periods that now end on a later day may have left their former day empty.
+        affected = {day for day in warehouse.days(BUSY_PERIODS, "last_day") if day >= since}
+        emptied = affected - distinct_days(periods, "last_day")
+        warehouse.clear_days(BUSY_PERIODS, "last_day", emptied)
+
+    timely, set_aside = _split_timely(trips, BUSY_PERIODS)
+    pickups = timely.dropna(subset=PICKUP_ZONE).select(PICKUP_ZONE, PICKUP, "total_amount")
+    warehouse.ensure_table(BUSY_PERIODS, _periods(_slots(pickups, gap), gap).schema, ["last_day"])
+    job.run(set_aside, Sink(BUSY_PERIODS, pickups, write))
+
+
+def _slots(pickups: DataFrame, gap: int) -> DataFrame:
+    return (
+        pickups.groupBy(PICKUP_ZONE, floor_div(to_micros(PICKUP), gap).alias("slot"))
+        .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), *tally())
+        .drop("slot")
+    )
+
 
-    with job:
-        pickups = _timely(job, BUSY_PERIODS, trips).dropna(subset=PICKUP_ZONE).select(PICKUP_ZONE, PICKUP, "total_amount")
-        warehouse.ensure_table(BUSY_PERIODS, periods_of(slots_of(pickups)).schema, [day])
-        job.for_each_batch(BUSY_PERIODS, pickups, write)
+def _periods(spans: DataFrame, gap: int) -> DataFrame:
+    periods = unite_spans(spans, PICKUP_ZONE, "first_pickup", "last_pickup", gap, retally())
+    return periods.select("*", revenue(), F.to_date("last_pickup").alias("last_day"))
 
 
-def _timely(job: StreamJob, table: str, trips: DataFrame) -> DataFrame:
-    """Start setting the untimely rows aside, and return the stream of the others."""
-    is_timely = F.isnotnull(PICKUP) & F.datediff("source_date", F.to_date(PICKUP)).between(0, MAX_DAYS_LATE)
-    job.append_to(untimely_table(table), trips.where(~is_timely))
-    return trips.where(is_timely)
+def _split_timely(trips: DataFrame, table: str) -> tuple[DataFrame, Sink]:
+    """The timely rows, and a sink that puts all others in the table's side table."""
+    days_late = F.datediff("source_date", F.to_date(PICKUP))
+    is_timely = days_late.isNotNull() & days_late.between(0, MAX_DAYS_LATE)
+    return trips.where(is_timely), Sink(untimely_table(table), trips.where(~is_timely))
 
 
 def _watermarked(timely: DataFrame) -> DataFrame:
-    """Add event_time. A watermark needs an instant, so the wall-clock pickup is read as if in UTC."""
-    event_time = F.timestamp_micros(to_micros(PICKUP))
-    return timely.withColumn("event_time", event_time).withWatermark("event_time", f"{MAX_DAYS_LATE + 1} days")
+    """Add event_time. A watermark needs an instant, so the wall-clock pickup is read as UTC."""
+    timed = timely.withColumn("event_time", F.timestamp_micros(to_micros(PICKUP)))
+    return timed.withWatermark("event_time", f"{MAX_DAYS_LATE + 1} days")

@@ -20,17 +20,65 @@ NEWER_TRIP_SCHEMA = (
     TRIP_SCHEMA.replace("passenger_count DOUBLE", "passenger_count BIGINT")
     .replace("ratecodeid DOUBLE", "ratecodeid BIGINT")
     .replace("airport_fee DOUBLE,", "")
-    + ", zone_fee DECIMAL(9,2), toll_gates ARRAY<STRING>, meter STRUCT<model STRING, firmware STRING, gps_fixes INT>"
+    + ", zone_fee DECIMAL(9,2), toll_gates ARRAY<STRING>"
+    + ", meter STRUCT<model STRING, firmware STRING, gps_fixes INT>"
 )
 
-DAYS = "2023-12-31 2024-01-01 2024-01-02 2024-02-14 2024-02-15 2024-02-29 2024-03-07 2024-03-10 2024-03-29 2024-03-31"
+DAYS = """
+    2023-12-31 2024-01-01 2024-01-02 2024-02-14 2024-02-15
+    2024-02-29 2024-03-07 2024-03-10 2024-03-29 2024-03-31
+"""
 FILE_NAMES = ["a.parquet", "A.parquet", "_b.parquet", "", "x/y:z", "50% 'ü' ${n} [1]*.parquet"]
 ZONES = [None, -1, 0, 1, 1, 1, 1, 2, 2, 3, 4, 5, 99, 2**40]
-AMOUNTS = [None, nan, inf, -inf, 0.0, -0.0, 0.005, -0.005, 1.005, 2.675, 0.001, 7.5, -7.5, 12.3, 999_999_999.99, 1e9]
-CLOCK_TIMES = [timedelta(seconds=s) for s in (0, 1e-6, 59.999999, 600, 600.000001, 1200, 3600, 9000, 86399.999999)]
-DURATIONS = [timedelta(seconds=s) for s in (-5, 0, 1e-6, 0.999999, 60, 61.5, 600, 3600, 10_800.5, 10_801, 4e7)]
-WRONG_CLOCKS = ["1500-02-28 23:59:59", "1969-12-31 23:59:59.5", "2008-12-29", "2023-11-05 01:30", "2087-06-14"]
-TEXTS = [None, "", " ", "a", "A", " a ", "n/a", 'x,"y"', "line\r\nbreak\r", "back\\slash\\", "NULL", "é", "é", "😀" * 255]
+AMOUNTS = [
+    None,
+    nan,
+    inf,
+    -inf,
+    0.0,
+    -0.0,
+    0.005,
+    -0.005,
+    1.005,
+    2.675,
+    0.001,
+    7.5,
+    -7.5,
+    12.3,
+    999_999_999.99,
+    1e9,
+]
+CLOCK_TIMES = [
+    timedelta(seconds=s)
+    for s in (0, 1e-6, 59.999999, 600, 600.000001, 1200, 3600, 9000, 86399.999999)
+]
+DURATIONS = [
+    timedelta(seconds=s)
+    for s in (-5, 0, 1e-6, 0.999999, 60, 61.5, 600, 3600, 10_800.5, 10_801, 4e7)
+]
+WRONG_CLOCKS = [
+    "1500-02-28 23:59:59",
+    "1969-12-31 23:59:59.5",
+    "2008-12-29",
+    "2023-11-05 01:30",
+    "2087-06-14",
+]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "a",
+    "A",
+    " a ",
+    "n/a",
+    'x,"y"',
+    "line\r\nbreak\r",
+    "back\\slash\\",
+    "NULL",
+    "é",
+    "é",
+    "😀" * 255,
+]
 
 
 def write_awkward_data(folder: Path) -> Path:
@@ -38,7 +86,9 @@ def write_awkward_data(folder: Path) -> Path:
     dice = random.Random(7)
     trips = [_trip(dice) for _ in range(900)]
     trips += [row | {"source_date": row["source_date"] + timedelta(days=1)} for row in trips[:60]]
-    trips += [row | {"total_amount": -row["total_amount"]} for row in trips[:120] if row["total_amount"]]
+    trips += [
+        row | {"total_amount": -row["total_amount"]} for row in trips[:120] if row["total_amount"]
+    ]
     trips += [trip(source_date=day("2024-01-10"))] * (len(trips) // 2)
     upstream = _upstream_files(dice)
     books = [(key, dice.choice(TEXTS)) for key in [-5, *range(60), 2**40]]
@@ -47,7 +97,12 @@ def write_awkward_data(folder: Path) -> Path:
         "trip_resends": _resends(dice, trips),
         "upstream_files": upstream,
         "bronze_objects": _bronze_objects(dice),
-        "zone_lookup": [(1, "North", 'x,"y"', "Core"), (2, None, " a ", ""), (3, "north", None, None), (4, "", "a\nb", "n/a")],
+        "zone_lookup": [
+            (1, "North", 'x,"y"', "Core"),
+            (2, None, " a ", ""),
+            (3, "north", None, None),
+            (4, "", "a\nb", "n/a"),
+        ],
         "zone_revisions": [_revision(dice, number) for number in range(60)],
         "load_runs": [_run(dice, number) for number in range(600)],
         "churn_lines": _customer_lines(dice),
@@ -56,7 +111,9 @@ def write_awkward_data(folder: Path) -> Path:
     }
     for name, rows in datasets.items():
         write_parquet(folder / f"{name}.parquet", rows, SCHEMAS[name])
-    write_parquet(folder / "trips_newer.parquet", [_newer_trip(dice) for _ in range(80)], NEWER_TRIP_SCHEMA)
+    write_parquet(
+        folder / "trips_newer.parquet", [_newer_trip(dice) for _ in range(80)], NEWER_TRIP_SCHEMA
+    )
     return folder
 
 
@@ -69,7 +126,10 @@ def _trip(dice: random.Random) -> dict:
     pickup = _moment(dice, delivered) - timedelta(days=dice.choice([0, 0, 0, 0, 1, 7, 8, -1]))
     if dice.random() < 0.05:
         pickup = at(dice.choice(WRONG_CLOCKS))
-    charges = {name: dice.choice(AMOUNTS if dice.random() < 0.1 else [0.0, 0.0, 0.0, 2.5]) for name in CHARGES}
+    charges = {
+        name: dice.choice(AMOUNTS if dice.random() < 0.1 else [0.0, 0.0, 0.0, 2.5])
+        for name in CHARGES
+    }
     return trip(
         source_date=day(delivered),
         source_file=dice.choice(FILE_NAMES),
@@ -78,7 +138,9 @@ def _trip(dice: random.Random) -> dict:
         tpep_dropoff_datetime=pickup + dice.choice(DURATIONS) if dice.random() < 0.95 else None,
         passenger_count=dice.choice([None, nan, 1.0]),
         trip_distance=dice.choice([None, nan, inf, -1.0, 0.0, 0.99, 1.0, 19.99, 20.0, 1e12]),
-        ratecodeid=dice.choice([None, nan, -inf, 1e20, 2.0**31, 2.0**31 - 0.5, -1.9, -0.5, 0.9, 1.0, 1.9, 6.9, 7.0]),
+        ratecodeid=dice.choice(
+            [None, nan, -inf, 1e20, 2.0**31, 2.0**31 - 0.5, -1.9, -0.5, 0.9, 1.0, 1.9, 6.9, 7.0]
+        ),
         store_and_fwd_flag=dice.choice([None, "", "N", " N", "n"]),
         pulocationid=dice.choice(ZONES),
         dolocationid=dice.choice(ZONES),
@@ -99,17 +161,49 @@ def _newer_trip(dice: random.Random) -> dict:
 
 
 def _resends(dice: random.Random, trips: list[dict]) -> list[dict]:
-    again = [row for row in trips if row["source_file"] in ("", "A.parquet") and dice.random() < 0.8]
-    again += [_trip(dice) | {"source_file": "new.parquet", "source_date": day("2024-01-20")} for _ in range(10)]
+    again = [
+        row for row in trips if row["source_file"] in ("", "A.parquet") and dice.random() < 0.8
+    ]
+    again += [
+        _trip(dice) | {"source_file": "new.parquet", "source_date": day("2024-01-20")}
+        for _ in range(10)
+    ]
     return [row | {"published_at": _moment(dice, "2024-03-10")} for row in again * 4]
 
 
 def _upstream_files(dice: random.Random) -> list[tuple]:
-    dates = ["2024 1 1", "2024 2 29", "2024 3 30", "2024 3 31", "2024 2 30", "2024 03 7", "2023 12 31", "9999 1 1", "24 1 1"]
-    folders = ["year={}/month={}/day={}/".format(*each.split()) for each in dates] + ["", "x/year=2024/month=1/day=1/"]
-    names = ["a.parquet", "_b.parquet", ".parquet", "c +%20[*]:ü.parquet", "d.PARQUET", "e.parquet\n", "deep/f.parquet"]
+    dates = [
+        "2024 1 1",
+        "2024 2 29",
+        "2024 3 30",
+        "2024 3 31",
+        "2024 2 30",
+        "2024 03 7",
+        "2023 12 31",
+        "9999 1 1",
+        "24 1 1",
+    ]
+    folders = ["year={}/month={}/day={}/".format(*each.split()) for each in dates] + [
+        "",
+        "x/year=2024/month=1/day=1/",
+    ]
+    names = [
+        "a.parquet",
+        "_b.parquet",
+        ".parquet",
+        "c +%20[*]:ü.parquet",
+        "d.PARQUET",
+        "e.parquet\n",
+        "deep/f.parquet",
+    ]
     return [
-        (folder + name, "https://files.invalid/", 1, _moment(dice, dice.choice(DAYS.split())), _body(dice, None))
+        (
+            folder + name,
+            "https://files.invalid/",
+            1,
+            _moment(dice, dice.choice(DAYS.split())),
+            _body(dice, None),
+        )
         for folder, name in product(folders, names)
     ]
 
@@ -117,7 +211,10 @@ def _upstream_files(dice: random.Random) -> list[tuple]:
 def _bronze_objects(dice: random.Random) -> list[tuple]:
     folders = ["2024/01/01/", "2024/02/29/", "2026/01/01/", "2024/01/01/deep/er/", "2024/", ""]
     names = ["a.parquet", "_b.parquet", "c +%20[*]:ü.parquet", ".hidden", "log.gz"]
-    return [(folder + name, _moment(dice, "2024-03-10"), _body(dice, b"")) for folder, name in product(folders, names)]
+    return [
+        (folder + name, _moment(dice, "2024-03-10"), _body(dice, b""))
+        for folder, name in product(folders, names)
+    ]
 
 
 def _body(dice: random.Random, other: bytes | None) -> bytes | None:
@@ -126,11 +223,30 @@ def _body(dice: random.Random, other: bytes | None) -> bytes | None:
 
 def _revision(dice: random.Random, number: int) -> tuple:
     revised_at = _moment(dice, dice.choice(["2024-01-02", "2024-02-20", "2024-03-10"]))
-    return number, dice.choice([1, 1, 2, 5, 77]), revised_at, dice.choice([None, "North", "north "]), None, dice.choice([None, ""])
+    return (
+        number,
+        dice.choice([1, 1, 2, 5, 77]),
+        revised_at,
+        dice.choice([None, "North", "north "]),
+        None,
+        dice.choice([None, ""]),
+    )
 
 
 def _run(dice: random.Random, number: int) -> tuple:
-    dates = [None, None, None, "", "2026-01-01", "2026-03-10", "2024-02-29", "2028-02-29", "2026-02-29", "2026-1-1", " 2026-01-01"]
+    dates = [
+        None,
+        None,
+        None,
+        "",
+        "2026-01-01",
+        "2026-03-10",
+        "2024-02-29",
+        "2028-02-29",
+        "2026-02-29",
+        "2026-1-1",
+        " 2026-01-01",
+    ]
     return (
         number,
         dice.choice(["ingest", "facts", "facts", "dimensions", "Facts"]),
@@ -163,4 +279,8 @@ def _customer_lines(dice: random.Random) -> list[tuple]:
     texts = [",".join(map(dice.choice, fields)) for _ in range(300)]
     texts += ["", "   ", "1,short", texts[0] + ",surplus", texts[0] + ",", "," * 11, texts[1]]
     files = {"one.csv": texts[:100], "_two ü.csv": texts[100:], "empty.csv": []}
-    return [(name, number, text) for name, body in files.items() for number, text in enumerate([header, *body], start=1)]
+    return [
+        (name, number, text)
+        for name, body in files.items()
+        for number, text in enumerate([header, *body], start=1)
+    ]

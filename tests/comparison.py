@@ -23,7 +23,10 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: Path |
     connection = connect(data_dir)
     connection.execute(f"CREATE TABLE expected AS {sql}")
     connection.register("actual", actual)
-    layouts = [[row[:2] for row in connection.sql(f"DESCRIBE {side}").fetchall()] for side in ("actual", "expected")]
+    layouts = [
+        [row[:2] for row in connection.sql(f"DESCRIBE {side}").fetchall()]
+        for side in ("actual", "expected")
+    ]
     assert layouts[0] == layouts[1]
     surplus, missing = (
         sorted(connection.sql(f"FROM {one} EXCEPT ALL FROM {other}").fetchall(), key=_sort_key)
@@ -41,5 +44,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10) or (
+            math.isnan(got) and math.isnan(wanted)
+        )
     return got == wanted

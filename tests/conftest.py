@@ -46,7 +46,9 @@ def bronze(spark, tmp_path) -> Bronze:
 @pytest.fixture
 def database(spark) -> Database:
     """An empty in-memory database with the schema `public`."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     database = Database(spark, f"jdbc:derby:memory:db_{uuid.uuid4().hex};create=true")
     database.execute('CREATE SCHEMA "public"')
     return database

@@ -39,7 +39,9 @@ def trip(**values) -> dict:
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    records = [row if isinstance(row, dict) else dict(zip(layout.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(layout.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(records, layout)
 
 
@@ -68,4 +70,6 @@ def values(rows: DataFrame, column: str) -> list:
 
 
 def files_under(root: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()
+    }

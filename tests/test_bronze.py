@@ -2,21 +2,27 @@ import pytest
 
 from meterlake.columns import TRIP_SCHEMA
 from meterlake.days import DayRange
-from meterlake.sources.bronze import Bronze
+from meterlake.sources.bronze import Bronze, with_file_key
 from tests.awkward_data import FILE_NAMES
 from tests.rows import day, trip, trips_frame, tuples, values, write_parquet
 
 
 def test_the_folder_decides_the_day_also_below_an_awkward_root(spark, tmp_path):
     root = tmp_path / "2020/01/01/a b%20[ü]"
-    for number, key in enumerate(["2024/03/06/a", "2024/03/07/a", "2024/03/07/2019/05/05/a", "2024/03/08/a"]):
+    for number, key in enumerate(
+        ["2024/03/06/a", "2024/03/07/a", "2024/03/07/2019/05/05/a", "2024/03/08/a"]
+    ):
         write_parquet(root / f"{key}.parquet", [trip(vendorid=number)])
     (root / "2024/03/07/notes.txt").write_text("not a trip")
     (root / "2024/02/30").mkdir(parents=True)
     bronze = Bronze(spark, str(root))
     assert bronze.days() == list(DayRange.of("2024-03-06", "2024-03-08"))
     rows = bronze.read(DayRange.of("2024-03-07", "2024-03-08"))
-    assert tuples(rows, "vendorid", "load_date") == [(1, day("2024-03-07")), (2, day("2024-03-07")), (3, day("2024-03-08"))]
+    assert tuples(rows, "vendorid", "load_date") == [
+        (1, day("2024-03-07")),
+        (2, day("2024-03-07")),
+        (3, day("2024-03-08")),
+    ]
     assert len(rows.inputFiles()) == 3
 
 
@@ -31,19 +37,37 @@ def test_an_absent_day_fails_the_read_unless_it_may_be_skipped(bronze, tmp_path)
 
 def test_a_stored_file_replaces_its_namesake_only(spark, bronze, tmp_path):
     write_parquet(tmp_path / "bronze/2024/01/10/a.parquet", [trip(vendorid=0)])
-    bronze.put_files(trips_frame(spark, [trip(source_file=name, vendorid=1) for name in FILE_NAMES * 2]))
+    bronze.put_files(
+        trips_frame(spark, [trip(source_file=name, vendorid=1) for name in FILE_NAMES * 2])
+    )
     for _ in range(2):
-        bronze.put_files(trips_frame(spark, [trip(source_file=name, vendorid=2) for name in ("", "new.parquet")]))
+        bronze.put_files(
+            trips_frame(spark, [trip(source_file=name, vendorid=2) for name in ("", "new.parquet")])
+        )
     kept = [(name, 1) for name in FILE_NAMES * 2 if name]
-    assert tuples(bronze.read(), "source_file", "vendorid") == sorted([*kept, ("", 2), ("new.parquet", 2)])
+    assert tuples(bronze.read(), "source_file", "vendorid") == sorted(
+        [*kept, ("", 2), ("new.parquet", 2)]
+    )
     assert not spark.catalog.listTables("default")
 
 
 def test_each_layout_is_read_with_its_own_schema(bronze, tmp_path):
-    files = {"06/a": "code DOUBLE", "07/a": "code DOUBLE", "07/b [1]": "code BIGINT", "08/deeper/b": "code BIGINT"}
+    files = {
+        "06/a": "code DOUBLE",
+        "07/a": "code DOUBLE",
+        "07/b [1]": "code BIGINT",
+        "08/deeper/b": "code BIGINT",
+    }
     for name, schema in files.items():
         write_parquet(tmp_path / f"bronze/2024/03/{name}.parquet", [(1,)], schema)
     older, newer = bronze.read_layouts(bronze.days())
     assert (older.dtypes[0], newer.dtypes[0]) == (("code", "double"), ("code", "bigint"))
     assert values(older, "load_date") == [day("2024-03-06"), day("2024-03-07")]
     assert values(newer, "load_date") == [day("2024-03-07"), day("2024-03-08")]
+
+
+@pytest.mark.parametrize("schema", [None, TRIP_SCHEMA])
+def test_records_without_a_file_key_get_that_of_their_file(bronze, tmp_path, schema):
+    write_parquet(tmp_path / "bronze/2024/03/07/a.parquet", [(1,)], "vendorid BIGINT")
+    rows = with_file_key(bronze.read(schema=schema))
+    assert tuples(rows, "source_date", "source_file") == [(day("2024-03-07"), "a.parquet")]

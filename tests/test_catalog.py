@@ -12,13 +12,17 @@ SCHEMA = "day DATE, note STRING"
 
 @pytest.fixture
 def notes(spark, warehouse) -> Warehouse:
-    warehouse.append("notes", frame(spark, SCHEMA, [(MONDAY, "a"), (TUESDAY, "b"), (None, "c")]), ["day"])
+    warehouse.append(
+        "notes", frame(spark, SCHEMA, [(MONDAY, "a"), (TUESDAY, "b"), (None, "c")]), ["day"]
+    )
     return warehouse
 
 
 def test_a_namespace_may_be_named_with_or_without_its_catalog(spark, tmp_path):
     name = f"silver_{uuid.uuid4().hex}"
-    Warehouse(spark, f"spark_catalog.{name}", str(tmp_path / "it's here")).append("numbers", spark.range(3))
+    Warehouse(spark, f"spark_catalog.{name}", str(tmp_path / "it's here")).append(
+        "numbers", spark.range(3)
+    )
     assert Warehouse(spark, name).read("numbers").count() == 3
     assert (tmp_path / "it's here/numbers").is_dir()
 
@@ -32,14 +36,24 @@ def test_a_table_is_created_once_and_keeps_its_schema(spark, warehouse):
 
 def test_appends_match_columns_by_name_and_keep_repeats(spark, notes):
     notes.append("notes", frame(spark, "NOTE STRING, day DATE", [("a", MONDAY)]))
-    assert tuples(notes.read("notes"), "note", "day") == [("a", MONDAY), ("a", MONDAY), ("b", TUESDAY), ("c", None)]
+    assert tuples(notes.read("notes"), "note", "day") == [
+        ("a", MONDAY),
+        ("a", MONDAY),
+        ("b", TUESDAY),
+        ("c", None),
+    ]
     with pytest.raises(ValueError, match="remark"):
         notes.append("notes", frame(spark, "day DATE, remark STRING", []))
 
 
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-@pytest.mark.parametrize(("write", "left"), [(Warehouse.overwrite, ["new"]), (Warehouse.replace_partitions, ["b", "c", "new"])])
-def test_what_is_overwritten_does_not_depend_on_the_session(spark, notes, session_mode, write, left):
+@pytest.mark.parametrize(
+    ("write", "left"),
+    [(Warehouse.overwrite, ["new"]), (Warehouse.replace_partitions, ["b", "c", "new"])],
+)
+def test_what_is_overwritten_does_not_depend_on_the_session(
+    spark, notes, session_mode, write, left
+):
     with session_setting(spark, OVERWRITE_MODE_SETTING, session_mode):
         write(notes, "notes", frame(spark, SCHEMA, [(MONDAY, "new")]), ["day"])
         assert spark.conf.get(OVERWRITE_MODE_SETTING) == session_mode

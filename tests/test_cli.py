@@ -12,8 +12,13 @@ def root(spark, tmp_path_factory):
     """A folder with a zone file and an upstream of one trip on each of 8 to 11 January."""
     root = tmp_path_factory.mktemp("lake")
     for number in range(8, 12):
-        write_parquet(root / f"upstream/year=2024/month=1/day={number}/a.parquet", [trip(vendorid=number, tip_amount=1.0)])
-    (root / "zones.csv").write_text("locationid,borough,zone_name,service_zone\n1,North,Quay,Core\n2,South,Field,Outer\n")
+        write_parquet(
+            root / f"upstream/year=2024/month=1/day={number}/a.parquet",
+            [trip(vendorid=number, tip_amount=1.0)],
+        )
+    (root / "zones.csv").write_text(
+        "locationid,borough,zone_name,service_zone\n1,North,Quay,Core\n2,South,Field,Outer\n"
+    )
     return root
 
 
@@ -21,7 +26,10 @@ def root(spark, tmp_path_factory):
 def star(root) -> str:
     """The option that names a namespace loaded from that upstream."""
     namespace = f"--namespace silver_{uuid.uuid4().hex}"
-    run(f"initial-load --upstream {root}/upstream --bronze {root}/bronze --zones {root}/zones.csv {namespace} {WEEK}")
+    run(
+        f"initial-load --upstream {root}/upstream --bronze {root}/bronze "
+        f"--zones {root}/zones.csv {namespace} {WEEK}"
+    )
     return namespace
 
 
@@ -35,12 +43,17 @@ def run(command: str, *more: str) -> None:
 def test_the_lakehouse_can_be_built_step_by_step(spark, root, tmp_path):
     namespace = f"silver_{uuid.uuid4().hex}"
     upstream, zones = f"--upstream {root}/upstream", f"--zones {root}/zones.csv"
-    bronze, silver = f"--bronze {tmp_path}/bronze", f"--namespace {namespace} --location {tmp_path}/silver"
+    bronze, silver = (
+        f"--bronze {tmp_path}/bronze", f"--namespace {namespace} --location {tmp_path}/silver"
+    )
     run(f"land {upstream} {bronze} --start 2024-01-08")
     run(f"resume {upstream} {bronze} --start 2024-01-08 --end 2024-01-10")
     run(f"load-dimensions {zones} {silver} --start 2026-01-08 --year-offset 2")
     for _ in range(2):
-        run(f"load-facts {bronze} {silver} --start 2026-01-07 --end 2026-01-08 --year-offset 2 --mode append --skip-absent")
+        run(
+            f"load-facts {bronze} {silver} --start 2026-01-07 --end 2026-01-08 --year-offset 2 "
+            "--mode append --skip-absent"
+        )
     run(f"catch-up {bronze} {silver}")
     run(f"daily {upstream} {bronze} {zones} {silver} --run-date 2026-01-12")
     run(f"extend-calendar {silver}")
@@ -48,7 +61,10 @@ def test_the_lakehouse_can_be_built_step_by_step(spark, root, tmp_path):
 
     warehouse = Warehouse(spark, namespace)
     assert values(warehouse.read("facttrip"), "vendorid") == [8, 8, 9, 10, 11]
-    assert values(warehouse.read("dimtime").select("dayofmonth").distinct(), "dayofmonth") == [8, 10, 11]
+    assert (
+        values(warehouse.read("dimtime").select("dayofmonth").distinct(), "dayofmonth")
+        == [8, 10, 11]
+    )
     assert values(spark.read.parquet(f"{tmp_path}/compacted"), "files_before") == [1, 1, 1, 2]
 
 
@@ -58,7 +74,9 @@ def test_every_report_runs_over_the_stored_star(star, capsys, name):
     assert capsys.readouterr().out.startswith("root")
 
 
-@pytest.mark.parametrize(("name", "table"), [("daily-summary", "daily_summary"), ("busy-periods", "busy_periods")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("daily-summary", "daily_summary"), ("busy-periods", "busy_periods")]
+)
 def test_a_stream_takes_what_lies_in_bronze(spark, root, star, tmp_path, name, table):
     run(f"stream {name} --bronze {root}/bronze {star} --checkpoint {tmp_path}")
     assert values(Warehouse(spark, star.split()[1]).read(table), "trip_count") == [4]
@@ -68,7 +86,10 @@ def test_database_tables_are_filled_exported_and_queried(spark, star, database,
     names = write_parquet(tmp_path / "names.parquet", [("Atlas",)], "name STRING")
     url = f"--jdbc-url {database.url}"
     run(f"insert-names {url} --table public.books --names {names}")
-    run(f"export-table {url} --table public.books --raw {tmp_path}/raw --database library --single-file")
+    run(
+        f"export-table {url} --table public.books --raw {tmp_path}/raw "
+        "--database library --single-file"
+    )
     run(f"csv-to-table {star} --table exported --csv {tmp_path}/raw/library/public/books/books.csv")
     assert tuples(Warehouse(spark, star.split()[1]).read("exported")) == [("1", "Atlas")]
     text = "SELECT name, count(*) AS n FROM facttrip JOIN books ON id = pulocationid GROUP BY name;"
@@ -78,7 +99,9 @@ def test_database_tables_are_filled_exported_and_queried(spark, star, database,
 
 def test_listed_files_are_downloaded(spark, root, tmp_path):
     listed = [("year=2024/month=1/day=8/a.parquet", (root / "zones.csv").as_uri())]
-    listing = write_parquet(tmp_path / "listing.parquet", listed, "file_path STRING, download_url STRING")
+    listing = write_parquet(
+        tmp_path / "listing.parquet", listed, "file_path STRING, download_url STRING"
+    )
     run(f"download --listing {listing} --bronze {tmp_path}/bronze {WEEK}")
     assert list(files_under(tmp_path / "bronze")) == ["2024/01/08/a.parquet"]
 

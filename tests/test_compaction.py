@@ -26,7 +26,11 @@ def fact(bronze, warehouse, tmp_path) -> FactTable:
 def test_only_fragmented_days_are_rewritten_and_no_row_changes(fact):
     before = tuples(fact.read())
     report = compact(fact)
-    assert tuples(report, LOAD_DATE, "files_before", "files_after") == [(FIRST, 2, 1), (SECOND, 2, 1), (THIRD, 1, 1)]
+    assert tuples(report, LOAD_DATE, "files_before", "files_after") == [
+        (FIRST, 2, 1),
+        (SECOND, 2, 1),
+        (THIRD, 1, 1),
+    ]
     assert values(report.dropna(), LOAD_DATE) == [FIRST, SECOND]
     assert tuples(fact.read()) == before
     assert values(storage_by_day(fact.read()), "files") == [1, 1, 1]

@@ -16,13 +16,21 @@ def as_lines(spark, *texts: str):
 
 
 def test_a_table_is_replaced_by_untouched_text(spark, warehouse, tmp_path):
-    (tmp_path / "a.csv").write_text('code,name\n007," x, ""y"" "\n\n   \nshort\n1,"",surplus\n#2, é\\\n', encoding="utf-8")
+    (tmp_path / "a.csv").write_text(
+        'code,name\n007," x, ""y"" "\n\n   \nshort\n1,"",surplus\n#2, é\\\n', encoding="utf-8"
+    )
     (tmp_path / "b.csv").write_text("code,name\r\nshort\r\n", encoding="utf-8-sig")
     warehouse.append("codes", spark.range(1))
     for _ in range(2):
         table = replace_table_from_csv(warehouse, "codes", str(tmp_path))
         assert table.dtypes == [("code", "string"), ("name", "string")]
-        assert tuples(table) == [("#2", " é\\"), ("007", ' x, "y" '), ("1", None), ("short", None), ("short", None)]
+        assert tuples(table) == [
+            ("#2", " é\\"),
+            ("007", ' x, "y" '),
+            ("1", None),
+            ("short", None),
+            ("short", None),
+        ]
 
 
 def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
@@ -40,7 +48,17 @@ def test_one_misfit_widens_a_column(spark):
         (".5", "-1e3"): "double",
         ("2024-02-29", None): "date",
         ("TRUE", "false"): "boolean",
-        **dict.fromkeys([("1", " 1"), ("1", "7d"), ("1.5", "NaN"), ("1", "true"), ("2023-02-29", None), (None, None)], "string"),
+        **dict.fromkeys(
+            [
+                ("1", " 1"),
+                ("1", "7d"),
+                ("1.5", "NaN"),
+                ("1", "true"),
+                ("2023-02-29", None),
+                (None, None),
+            ],
+            "string",
+        ),
     }
     rows = frame(spark, ", ".join(f"c{n} STRING" for n in range(len(columns))), zip(*columns))
     assert list(infer_types(rows).values()) == list(columns.values())
@@ -49,15 +67,24 @@ def test_one_misfit_widens_a_column(spark):
 def test_types_are_inferred_from_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("amount,paid.on\n1,2024-02-29\n")
     (tmp_path / "b.csv").write_text("amount,paid.on\n2.5,\n")
-    assert tuples(read_csv_inferred(spark, str(tmp_path))) == [(1.0, day("2024-02-29")), (2.5, None)]
+    assert tuples(read_csv_inferred(spark, str(tmp_path))) == [
+        (1.0, day("2024-02-29")),
+        (2.5, None),
+    ]
 
 
 def test_other_programs_can_read_what_is_written(spark, tmp_path):
-    write_csv(frame(spark, "id BIGINT, name STRING", enumerate(TEXTS)), str(tmp_path / "out"), single_file="books.csv")
+    write_csv(
+        frame(spark, "id BIGINT, name STRING", enumerate(TEXTS)),
+        str(tmp_path / "out"),
+        single_file="books.csv",
+    )
     with open(tmp_path / "out/books.csv", newline="", encoding="utf-8") as file:
         header, *rows = csv.reader(file)
     assert header == ["id", "name"]
-    assert {int(key): name for key, name in rows} == {key: text or "" for key, text in enumerate(TEXTS)}
+    assert {int(key): name for key, name in rows} == {
+        key: text or "" for key, text in enumerate(TEXTS)
+    }
 
 
 def test_only_an_earlier_export_is_replaced(spark, tmp_path):
@@ -69,13 +96,24 @@ def test_only_an_earlier_export_is_replaced(spark, tmp_path):
 
 def test_lines_that_do_not_fit_are_quarantined_with_their_text(spark, warehouse):
     lines = as_lines(spark, "age,name", '"41","a,b"', "+41,a", "", "41", ",")
-    load_typed_csv(warehouse, "people", "rejects", lines, StructType.fromDDL("age INT, name STRING"))
+    load_typed_csv(
+        warehouse, "people", "rejects", lines, StructType.fromDDL("age INT, name STRING")
+    )
     assert tuples(warehouse.read("people")) == [("a.csv", 2, 41, "a,b"), ("a.csv", 6, None, None)]
-    assert tuples(warehouse.read("rejects")) == [("a.csv", 3, "+41,a", "age"), ("a.csv", 5, "41", "field_count")]
+    assert tuples(warehouse.read("rejects")) == [
+        ("a.csv", 3, "+41,a", "age"),
+        ("a.csv", 5, "41", "field_count"),
+    ]
 
 
 @pytest.mark.parametrize("header", ["name,age", "age", "age,name,more", ""])
 def test_a_wrong_header_is_refused_before_anything_is_written(spark, warehouse, header):
     with pytest.raises(ValueError, match="a.csv"):
-        load_typed_csv(warehouse, "people", "rejects", as_lines(spark, header), StructType.fromDDL("age INT, name STRING"))
+        load_typed_csv(
+            warehouse,
+            "people",
+            "rejects",
+            as_lines(spark, header),
+            StructType.fromDDL("age INT, name STRING"),
+        )
     assert not warehouse.exists("people")

@@ -6,7 +6,17 @@ from meterlake.functions.dates import shift_years, strict_date
 from meterlake.operators.spines import day_spine
 from tests.rows import day, frame, tuples, values
 
-MALFORMED = [None, "", "2024-3-7", "20240307", "2024-02-30", "0000-01-01", " 2024-03-07", "2024-03-07\n", "2024-03-07T00"]
+MALFORMED = [
+    None,
+    "",
+    "2024-3-7",
+    "20240307",
+    "2024-02-30",
+    "0000-01-01",
+    " 2024-03-07",
+    "2024-03-07\n",
+    "2024-03-07T00",
+]
 
 
 @pytest.mark.parametrize("text", MALFORMED)
@@ -17,7 +27,10 @@ def test_a_missing_or_malformed_date_is_refused(text):
 
 def test_a_malformed_date_in_a_column_is_null(spark):
     texts = frame(spark, "text STRING", [(text,) for text in [*MALFORMED, "2024-02-29"]])
-    assert values(texts.select(strict_date("text").alias("day")).dropna(), "day") == [day("2024-02-29")]
+    assert (
+        values(texts.select(strict_date("text").alias("day")).dropna(), "day")
+        == [day("2024-02-29")]
+    )
 
 
 def test_a_start_after_the_end_is_refused():
@@ -27,13 +40,20 @@ def test_a_start_after_the_end_is_refused():
 
 def test_loads_gain_the_leap_day_and_backfills_keep_their_length():
     requested = DayRange.of("2026-02-28", "2026-03-01")
-    assert list(requested.shift_ends(2)) == [day("2024-02-28"), day("2024-02-29"), day("2024-03-01")]
+    assert list(requested.shift_ends(2)) == [
+        day("2024-02-28"),
+        day("2024-02-29"),
+        day("2024-03-01"),
+    ]
     assert list(requested.shift_in_step(2)) == [day("2024-02-28"), day("2024-02-29")]
     assert requested.shift_ends(0) == requested.shift_in_step(0) == requested
 
 
 def test_the_schedule_steps_over_the_leap_day():
-    assert [scheduled_day("2026-03-01"), scheduled_day("2026-03-02")] == [day("2024-02-28"), day("2024-03-01")]
+    assert [scheduled_day("2026-03-01"), scheduled_day("2026-03-02")] == [
+        day("2024-02-28"),
+        day("2024-03-01"),
+    ]
 
 
 @pytest.mark.parametrize("years", [0, 1, 2, 4])

@@ -13,7 +13,9 @@ CLOCKS_GO_BACK = DayRange.of("2024-11-03", "2024-11-03")
 @pytest.fixture
 def zone_file(tmp_path) -> str:
     file = tmp_path / "zones.txt"
-    file.write_text('"LocationID",borough,zone_name,service_zone\n1,North," Quay, ""old""",\n2,,Field,n/a\n')
+    file.write_text(
+        '"LocationID",borough,zone_name,service_zone\n1,North," Quay, ""old""",\n2,,Field,n/a\n'
+    )
     return str(file)
 
 
@@ -22,22 +24,45 @@ def sizes(warehouse) -> list[int]:
 
 
 def test_the_four_dimensions_are_written(warehouse, zone_file):
-    dimensions.load_dimensions(warehouse, zone_file, DayRange.of("2026-12-30", "2026-12-30"), year_offset=2)
-    assert tuples(warehouse.read(DIM_LOCATION)) == [(1, "North", ' Quay, "old"', None), (2, None, "Field", "n/a")]
-    assert tuples(warehouse.read(DIM_PAYMENT), "paymenttypeid", "paymenttype")[0] == (1, "Credit card")
-    assert tuples(warehouse.read(DIM_RATECODE), "ratecodeid", "ratedescription")[-1] == (6, "Group ride")
-    assert tuples(warehouse.read(DIM_TIME))[-1] == (202412302359, at("2024-12-30 23:59"), 30, 1, 12, 2024, 23, 59)
+    dimensions.load_dimensions(
+        warehouse, zone_file, DayRange.of("2026-12-30", "2026-12-30"), year_offset=2
+    )
+    assert tuples(warehouse.read(DIM_LOCATION)) == [
+        (1, "North", ' Quay, "old"', None),
+        (2, None, "Field", "n/a"),
+    ]
+    assert (
+        tuples(warehouse.read(DIM_PAYMENT), "paymenttypeid", "paymenttype")[0] == (1, "Credit card")
+    )
+    assert (
+        tuples(warehouse.read(DIM_RATECODE), "ratecodeid", "ratedescription")[-1]
+        == (6, "Group ride")
+    )
+    assert tuples(warehouse.read(DIM_TIME))[-1] == (
+        202412302359,
+        at("2024-12-30 23:59"),
+        30,
+        1,
+        12,
+        2024,
+        23,
+        59,
+    )
 
 
 def test_the_calendar_may_end_at_midnight_of_its_last_day(warehouse, zone_file):
-    dimensions.load_dimensions(warehouse, zone_file, DayRange.of("2024-03-10", "2024-03-11"), whole_last_day=False)
+    dimensions.load_dimensions(
+        warehouse, zone_file, DayRange.of("2024-03-10", "2024-03-11"), whole_last_day=False
+    )
     assert sizes(warehouse) == [2, 6, 6, 1441]
 
 
 @pytest.mark.parametrize(("mode", "calendar_days"), [("append", 3), ("overwrite", 2)])
 def test_a_second_load_doubles_no_key(warehouse, zone_file, mode, calendar_days):
     dimensions.load_dimensions(warehouse, zone_file, DayRange.of("2024-11-02", "2024-11-03"))
-    dimensions.load_dimensions(warehouse, zone_file, DayRange.of("2024-11-03", "2024-11-04"), mode=mode)
+    dimensions.load_dimensions(
+        warehouse, zone_file, DayRange.of("2024-11-03", "2024-11-04"), mode=mode
+    )
     assert sizes(warehouse) == [2, 6, 6, calendar_days * 1440]
     assert warehouse.read(DIM_TIME).select("timeid").distinct().count() == calendar_days * 1440
 
@@ -47,13 +72,22 @@ def test_an_unknown_mode_is_refused(warehouse, zone_file):
         dimensions.load_dimensions(warehouse, zone_file, CLOCKS_GO_BACK, mode="upsert")
 
 
-def test_the_calendar_is_extended_to_distant_days_but_not_to_those_between(spark, warehouse, zone_file):
+def test_the_calendar_is_extended_to_distant_days_but_not_to_those_between(
+    spark, warehouse, zone_file
+):
     dimensions.load_dimensions(warehouse, zone_file, CLOCKS_GO_BACK, whole_last_day=False)
-    ends = trip(tpep_pickup_datetime=at("2024-11-03 01:30"), tpep_dropoff_datetime=at("2087-06-14 10:00"))
+    ends = trip(
+        tpep_pickup_datetime=at("2024-11-03 01:30"), tpep_dropoff_datetime=at("2087-06-14 10:00")
+    )
     dimensions.extend_calendar(warehouse, trips_frame(spark, [ends, {}]))
     files = warehouse.read(DIM_TIME).inputFiles()
     dimensions.extend_calendar(warehouse, trips_frame(spark, [ends, {}]))
-    minutes = [day * 10_000 + hour * 100 + minute for day in (20241103, 20870614) for hour in range(24) for minute in range(60)]
+    minutes = [
+        day * 10_000 + hour * 100 + minute
+        for day in (20241103, 20870614)
+        for hour in range(24)
+        for minute in range(60)
+    ]
     assert values(warehouse.read(DIM_TIME), "timeid") == minutes
     assert sorted(warehouse.read(DIM_TIME).inputFiles()) == sorted(files)
 
@@ -61,8 +95,21 @@ def test_the_calendar_is_extended_to_distant_days_but_not_to_those_between(spark
 def test_revisions_are_merged_into_the_stored_zones_once(spark, warehouse, zone_file):
     dimensions.load_dimensions(warehouse, zone_file, CLOCKS_GO_BACK)
     early, late = at("2024-01-01"), at("2024-02-01")
-    received = [(1, 1, late, "tied"), (2, 1, late, None), (3, 1, early, "stale"), (4, 2**40, early, "new")]
+    received = [
+        (1, 1, late, "tied"),
+        (2, 1, late, None),
+        (3, 1, early, "stale"),
+        (4, 2**40, early, "new"),
+    ]
     revisions = frame(spark, SCHEMAS["zone_revisions"], [(*row, None, None) for row in received])
-    assert values(merge_zone_revisions(warehouse, revisions), "change") == ["inserted", "unchanged", "updated"]
+    assert values(merge_zone_revisions(warehouse, revisions), "change") == [
+        "inserted",
+        "unchanged",
+        "updated",
+    ]
     assert values(merge_zone_revisions(warehouse, revisions), "change") == ["unchanged"] * 3
-    assert tuples(warehouse.read(DIM_LOCATION)) == [(1, None, None, None), (2, None, "Field", "n/a"), (2**40, "new", None, None)]
+    assert tuples(warehouse.read(DIM_LOCATION)) == [
+        (1, None, None, None),
+        (2, None, "Field", "n/a"),
+        (2**40, "new", None, None),
+    ]

@@ -11,7 +11,8 @@ from tests.rows import tuples
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = connect(data_dir).sql("""
-        SELECT ['day', 'month', '', 'total'][grouping(month, source_date) + 1], coalesce(source_date, month), count(*),
+        SELECT ['day', 'month', '', 'total'][grouping(month, source_date) + 1],
+               coalesce(source_date, month), count(*),
                count(DISTINCT pulocationid || '>' || dolocationid),
                count(DISTINCT pulocationid || '@' || date_trunc('minute', tpep_pickup_datetime))
         FROM (SELECT *, date_trunc('month', source_date)::DATE AS month FROM trips)
@@ -39,14 +40,19 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_root, aw
     assert set(Counter(zone for zone, *_ in ranks).values()) == {4}
     for _, percentile, stated, count, below, at_or_below in ranks:
         assert stated == count and below < at_or_below
-        assert below <= (percentile / 100 + 0.002) * count and at_or_below >= (percentile / 100 - 0.002) * count
+        assert (
+            below <= (percentile / 100 + 0.002) * count
+            and at_or_below >= (percentile / 100 - 0.002) * count
+        )
 
 
 def test_the_zone_sample_holds_real_trips_whose_weights_add_up(spark, data_dir):
     database = connect(data_dir)
     database.register("drawn", queries.stratified_trip_sample(spark, data_dir).toArrow())
     columns = "pulocationid, source_date, tpep_pickup_datetime, dolocationid, total_amount"
-    assert not database.sql(f"SELECT {columns} FROM drawn EXCEPT ALL SELECT {columns} FROM trips").fetchall()
-    strata = "SELECT pulocationid, count(*), least(count(*), 20), count(*) FROM trips GROUP BY ALL ORDER BY 1"
-    drawn = "SELECT pulocationid, stratum_rows, count(*), sum(weight)::BIGINT FROM drawn GROUP BY ALL ORDER BY 1"
-    assert database.sql(drawn).fetchall() == database.sql(strata).fetchall()
+    assert not database.sql(
+        f"SELECT {columns} FROM drawn EXCEPT ALL SELECT {columns} FROM trips"
+    ).fetchall()
+    strata = "SELECT pulocationid, count(*), least(count(*), 20), count(*) FROM trips GROUP BY ALL"
+    drawn = "SELECT pulocationid, stratum_rows, count(*), sum(weight)::INT FROM drawn GROUP BY ALL"
+    assert Counter(database.sql(drawn).fetchall()) == Counter(database.sql(strata).fetchall())

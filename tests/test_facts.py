@@ -21,10 +21,13 @@ FEBRUARY_28, LEAP_DAY, MARCH_1 = DAYS = DayRange.of("2024-02-28", "2024-03-01")
 
 @pytest.fixture
 def fact(warehouse, tmp_path) -> FactTable:
-    """An empty fact, over a bronze zone in which each of three days has two files of two equal trips."""
+    """An empty fact, over a bronze zone of three days, each with two files of two equal trips."""
     for each in DAYS:
         for name in ("a.parquet", "deeper/b.parquet"):
-            write_parquet(tmp_path / f"bronze/{each:%Y/%m/%d}/{name}", [trip(source_date=each, source_file=name)] * 2)
+            write_parquet(
+                tmp_path / f"bronze/{each:%Y/%m/%d}/{name}",
+                [trip(source_date=each, source_file=name)] * 2,
+            )
     return FactTable(warehouse)
 
 
@@ -36,13 +39,30 @@ def rows_per_day(fact: FactTable) -> dict:
 
 def test_a_fact_row_keeps_its_columns_and_gains_keys(bronze, warehouse, tmp_path):
     schema = TRIP_SCHEMA.replace("ratecodeid", "RatecodeID") + ", `odd.name` MAP<STRING, INT>"
-    skipped_hour = {"tpep_pickup_datetime": at("2024-03-10 02:30:59"), "RatecodeID": 1.9, "odd.name": [("a", 1)]}
-    write_parquet(tmp_path / "bronze/2024/03/07/a.parquet", [skipped_hour, {"RatecodeID": nan}], schema)
+    skipped_hour = {
+        "tpep_pickup_datetime": at("2024-03-10 02:30:59"),
+        "RatecodeID": 1.9,
+        "odd.name": [("a", 1)],
+    }
+    write_parquet(
+        tmp_path / "bronze/2024/03/07/a.parquet", [skipped_hour, {"RatecodeID": nan}], schema
+    )
     fact = FactTable(warehouse, "rides")
     facts.load_days(bronze, fact, [day("2024-03-07")])
-    rows = fact.read().orderBy(TRIP_ID).select("RatecodeID", PICKUP_MINUTE, DROPOFF_MINUTE, "`odd.name`").collect()
+    rows = (
+        fact.read()
+        .orderBy(TRIP_ID)
+        .select("RatecodeID", PICKUP_MINUTE, DROPOFF_MINUTE, "`odd.name`")
+        .collect()
+    )
     assert rows == [(1, 202403100230, None, {"a": 1}), (None, None, None, None)]
-    assert fact.read().columns == [*bronze.read().columns[:-1], TRIP_ID, PICKUP_MINUTE, DROPOFF_MINUTE, LOAD_DATE]
+    assert fact.read().columns == [
+        *bronze.read().columns[:-1],
+        TRIP_ID,
+        PICKUP_MINUTE,
+        DROPOFF_MINUTE,
+        LOAD_DATE,
+    ]
 
 
 def test_a_shifted_range_includes_the_leap_day(bronze, fact):
@@ -81,13 +101,19 @@ def test_ids_do_not_depend_on_how_the_files_are_split(spark, data_root):
     for split in ("128m", "1m"):
         with session_setting(spark, "spark.sql.files.maxPartitionBytes", split):
             ids = trip_ids(spark, str(data_root / "sf0.1"))
-            checksums.append(ids.agg(F.count("*"), F.count_distinct(TRIP_ID), F.bit_xor(F.xxhash64(*ids.columns))).first())
+            checksums.append(
+                ids.agg(
+                    F.count("*"), F.count_distinct(TRIP_ID), F.bit_xor(F.xxhash64(*ids.columns))
+                ).first()
+            )
     assert checksums[0] == checksums[1] and checksums[0][0] == checksums[0][1]
 
 
 def test_a_failed_overwrite_is_repaired_by_running_it_again(bronze, fact, tmp_path):
     facts.load_days(bronze, fact, DAYS)
-    unreadable = write_parquet(tmp_path / "bronze/2024/03/01/c.parquet", [("ten",)], "fare_amount STRING")
+    unreadable = write_parquet(
+        tmp_path / "bronze/2024/03/01/c.parquet", [("ten",)], "fare_amount STRING"
+    )
     with pytest.raises(Exception, match="c.parquet"):
         facts.load_days(bronze, fact, [MARCH_1], LoadMode.OVERWRITE, schema=TRIP_SCHEMA)
     write_parquet(unreadable, [trip()])
@@ -125,33 +151,58 @@ def test_catching_up_loads_the_missing_days_once(bronze, fact):
     assert rows_per_day(fact) == dict.fromkeys(DAYS, 4)
 
 
-def test_a_drifted_layout_is_fitted_and_reported_until_a_rebuild_widens_the_table(bronze, fact, tmp_path):
+def test_a_drifted_layout_is_fitted_and_reported_until_a_rebuild_widens_the_table(
+    bronze, fact, tmp_path
+):
     facts.load_days(bronze, fact, [FEBRUARY_28])
     schema = fact.read().schema
-    newer = trip(passenger_count=3, ratecodeid=2**40, zone_fee=Decimal("0.75"), toll_gates=["b", None], meter={})
+    newer = trip(
+        passenger_count=3,
+        ratecodeid=2**40,
+        zone_fee=Decimal("0.75"),
+        toll_gates=["b", None],
+        meter={},
+    )
     write_parquet(tmp_path / "bronze/2024/03/01/newer.parquet", [newer], NEWER_TRIP_SCHEMA)
 
     drift = facts.load_days(bronze, fact, [MARCH_1], mixed_layouts=True)
-    assert drift == [LayoutDrift(["airport_fee"], ["zone_fee", "toll_gates", "meter"], {"passenger_count": ("bigint", "double")})]
+    assert drift == [
+        LayoutDrift(
+            ["airport_fee"],
+            ["zone_fee", "toll_gates", "meter"],
+            {"passenger_count": ("bigint", "double")},
+        )
+    ]
     assert fact.read().schema == schema
-    assert tuples(fact.read([MARCH_1]), "passenger_count", "ratecodeid") == [(1.0, 1)] * 4 + [(3.0, None)]
+    assert (
+        tuples(fact.read([MARCH_1]), "passenger_count", "ratecodeid")
+        == [(1.0, 1)] * 4 + [(3.0, None)]
+    )
 
     facts.load_days(bronze, fact, DAYS, LoadMode.REBUILD, mixed_layouts=True)
     assert rows_per_day(fact) == {FEBRUARY_28: 4, LEAP_DAY: 4, MARCH_1: 5}
     widened = fact.read().dropna(how="all", subset=["zone_fee", "toll_gates", "meter"])
-    assert tuples(widened, "zone_fee", "toll_gates", "meter") == [(Decimal("0.75"), ["b", None], (None, None, None))]
+    assert tuples(widened, "zone_fee", "toll_gates", "meter") == [
+        (Decimal("0.75"), ["b", None], (None, None, None))
+    ]
 
 
 def test_a_validated_load_can_be_repeated_when_the_zones_change(spark, warehouse):
     rows = [trip(), trip(source_date=day("2024-01-11"), dolocationid=3)]
-    trips, fact = trips_frame(spark, rows).withColumn(LOAD_DATE, F.col("source_date")), FactTable(warehouse)
+    trips, fact = (
+        trips_frame(spark, rows).withColumn(LOAD_DATE, F.col("source_date")), FactTable(warehouse)
+    )
     for known, unknown in ((2, 3), (3, 2)):
         load_validated(trips, frame(spark, "locationid BIGINT", [(1,), (known,)]), fact)
         assert tuples(fact.read(), "dolocationid", PICKUP_MINUTE) == [(known, 202401100800)]
-        assert tuples(warehouse.read(QUARANTINE), "dolocationid", "reject_reason") == [(unknown, "unknown_zone")]
+        assert tuples(warehouse.read(QUARANTINE), "dolocationid", "reject_reason") == [
+            (unknown, "unknown_zone")
+        ]
 
 
 def test_the_day_summary_exposes_shared_and_missing_ids(spark):
     rows = [(LEAP_DAY, 1, 1.0), (LEAP_DAY, 2, nan), (MARCH_1, 2, 0.005), (MARCH_1, None, None)]
-    summary = loaded_days(frame(spark, "source_date DATE, tripid BIGINT, total_amount DOUBLE", rows))
+    summary = loaded_days(
+        frame(spark, "source_date DATE, tripid BIGINT, total_amount DOUBLE", rows)
+    )
     assert tuples(summary) == [(LEAP_DAY, 2, 1, 1.0), (MARCH_1, 2, 0, 0.01)]

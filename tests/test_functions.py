@@ -21,47 +21,90 @@ def apply(spark, expression, kind, inputs) -> list:
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_clock_functions_ignore_the_session_time_zone(spark, zone):
-    times = [at("2024-03-10 02:30:59.999999"), at("2023-11-05 01:30"), at("1969-12-31 23:59:59.5"), None]
+    times = [
+        at("2024-03-10 02:30:59.999999"),
+        at("2023-11-05 01:30"),
+        at("1969-12-31 23:59:59.5"),
+        None,
+    ]
     with session_setting(spark, "spark.sql.session.timeZone", zone):
 
         def of_times(expression):
             return apply(spark, expression, "TIMESTAMP_NTZ", times)
 
         assert of_times(clock.minute_key("x")) == [202403100230, 202311050130, 196912312359, None]
-        assert of_times(clock.hour_start("x")) == [at("2024-03-10 02"), at("2023-11-05 01"), at("1969-12-31 23"), None]
+        assert of_times(clock.hour_start("x")) == [
+            at("2024-03-10 02"),
+            at("2023-11-05 01"),
+            at("1969-12-31 23"),
+            None,
+        ]
         assert of_times(clock.from_micros(clock.to_micros("x"))) == times
-        assert of_times(clock.seconds_between(clock.midnight("x"), "x")) == [9059.999999, 5400, 86399.5, None]
+        assert of_times(clock.seconds_between(clock.midnight("x"), "x")) == [
+            9059.999999,
+            5400,
+            86399.5,
+            None,
+        ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_codes_are_truncated_and_unusable_ones_are_null(spark, ansi):
     codes = [1.9, -1.9, 2.0**31 - 0.5, -(2.0**31), 2.0**31, 1e20, nan, inf, None]
     with session_setting(spark, "spark.sql.ansi.enabled", ansi):
-        assert apply(spark, whole_code("x"), "DOUBLE", codes) == [1, -1, 2**31 - 1, -(2**31)] + [None] * 5
+        assert (
+            apply(spark, whole_code("x"), "DOUBLE", codes)
+            == [1, -1, 2**31 - 1, -(2**31)] + [None] * 5
+        )
 
 
 def test_division_goes_toward_minus_infinity(spark):
     numbers = [-61, -60, -1, 0, 59, 2**63 - 1]
-    assert apply(spark, floor_div("x", 60), "BIGINT", numbers) == [number // 60 for number in numbers]
+    assert apply(spark, floor_div("x", 60), "BIGINT", numbers) == [
+        number // 60 for number in numbers
+    ]
 
 
 def test_half_cents_go_away_from_zero_as_they_are_written(spark):
     amounts = [1.005, -1.005, 2.675, 0.004999, 0.29, 999_999_999.995, 1e300, nan, None]
-    assert apply(spark, whole_cents("x"), "DOUBLE", amounts) == [101, -101, 268, 0, 29, 10**11, None, None, None]
+    assert apply(spark, whole_cents("x"), "DOUBLE", amounts) == [
+        101,
+        -101,
+        268,
+        0,
+        29,
+        10**11,
+        None,
+        None,
+        None,
+    ]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_sums_of_money_equal_decimal_sums(spark, partitions):
     dice = Random(1)
-    amounts = [(group, Decimal(dice.randint(-(10**7), 10**7)) / 1000) for group in range(200) for _ in range(20)]
-    rows = frame(spark, "group INT, amount DOUBLE", [(group, float(amount)) for group, amount in amounts])
-    sums = dict(rows.repartition(partitions).groupBy("group").agg(from_cents(F.sum(to_cents("amount")))).collect())
+    amounts = [
+        (group, Decimal(dice.randint(-(10**7), 10**7)) / 1000)
+        for group in range(200)
+        for _ in range(20)
+    ]
+    rows = frame(
+        spark, "group INT, amount DOUBLE", [(group, float(amount)) for group, amount in amounts]
+    )
+    sums = dict(
+        rows.repartition(partitions)
+        .groupBy("group")
+        .agg(from_cents(F.sum(to_cents("amount"))))
+        .collect()
+    )
     for group, total in sums.items():
         exact = sum(amount for each, amount in amounts if each == group)
         assert total == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
-@pytest.mark.parametrize(("amounts", "total"), [([], 0), ([nan, inf, -inf, None], 0), ([1e200, nan], 1e200)])
+@pytest.mark.parametrize(
+    ("amounts", "total"), [([], 0), ([nan, inf, -inf, None], 0), ([1e200, nan], 1e200)]
+)
 def test_sums_of_money_skip_bad_numbers_but_not_absurd_ones(spark, amounts, total):
     rows = frame(spark, "amount DOUBLE", [(amount,) for amount in amounts])
     assert rows.agg(from_cents(F.sum(to_cents("amount")))).first()[0] == pytest.approx(total)
@@ -74,7 +117,13 @@ def test_a_week_can_belong_to_another_year(spark):
 
 
 def test_paths_map_between_the_two_layouts(spark):
-    paths = ["year=2024/month=3/day=7/a b%.parquet", "year=2024/month=03/day=7/a", "year=2023/month=2/day=29/a"]
+    paths = [
+        "year=2024/month=3/day=7/a b%.parquet",
+        "year=2024/month=03/day=7/a",
+        "year=2023/month=2/day=29/a",
+    ]
     key = bronze_key(upstream_day("x"), "x")
     assert apply(spark, key, "STRING", paths) == ["2024/03/07/a b%.parquet", None, None]
-    assert apply(spark, upstream_folder(bronze_day(key)), "STRING", paths[:1]) == ["year=2024/month=3/day=7"]
+    assert apply(spark, upstream_folder(bronze_day(key)), "STRING", paths[:1]) == [
+        "year=2024/month=3/day=7"
+    ]

@@ -9,7 +9,14 @@ from meterlake.days import DayRange
 from meterlake.plans import ingest
 from meterlake.session import session_setting
 from meterlake.sources import stores
-from meterlake.sources.stores import CHUNK_BYTES, Downloads, InlineBodies, WebFolders, open_store, open_upstream
+from meterlake.sources.stores import (
+    CHUNK_BYTES,
+    Downloads,
+    InlineBodies,
+    WebFolders,
+    open_store,
+    open_upstream,
+)
 from tests.rows import day, files_under, frame, tuples
 
 MARCH = DayRange.of("2024-03-01", "2024-03-31")
@@ -31,14 +38,22 @@ def publish(spark, tmp_path):
 
 def test_a_day_lands_only_its_own_parquet_files_and_twice_equals_once(publish, bronze, tmp_path):
     wanted = {"a.parquet": b"a" * (2 * CHUNK_BYTES + 1), "_b 50%+.parquet": b""}
-    unwanted = dict.fromkeys(["c.PARQUET", "d.parquet.tmp", "deeper/e.parquet", "f.parquet/part"], b"x")
-    others = dict.fromkeys(["year=2024/month=3/day=8/g.parquet", "year=2024/month=03/day=07/h.parquet"], b"x")
-    upstream = publish({f"{SEVENTH}/{name}": body for name, body in (wanted | unwanted).items()} | others)
+    unwanted = dict.fromkeys(
+        ["c.PARQUET", "d.parquet.tmp", "deeper/e.parquet", "f.parquet/part"], b"x"
+    )
+    others = dict.fromkeys(
+        ["year=2024/month=3/day=8/g.parquet", "year=2024/month=03/day=07/h.parquet"], b"x"
+    )
+    upstream = publish(
+        {f"{SEVENTH}/{name}": body for name, body in (wanted | unwanted).items()} | others
+    )
     earlier = {"2024/03/06/old.parquet": b"old", "2024/03/07/old.parquet": b"old"}
     put(tmp_path / "bronze", earlier | {"2024/03/07/a.parquet": b"cut short"})
     for _ in range(2):
         ingest.land_day(upstream, bronze, "2024-03-07")
-        assert files_under(tmp_path / "bronze") == earlier | {f"2024/03/07/{name}": body for name, body in wanted.items()}
+        assert files_under(tmp_path / "bronze") == earlier | {
+            f"2024/03/07/{name}": body for name, body in wanted.items()
+        }
 
 
 def test_an_absent_day_lands_nothing(publish, bronze):
@@ -59,11 +74,20 @@ def test_a_day_must_be_given(publish, bronze, text):
 
 
 def test_a_shifted_backfill_advances_in_step_and_reports_absent_days(publish, bronze, tmp_path):
-    folders = {"month=2/day=28": b"28", "month=2/day=29": b"29", "month=3/day=2": b"2", "month=3/day=3": b"3"}
+    folders = {
+        "month=2/day=28": b"28",
+        "month=2/day=29": b"29",
+        "month=3/day=2": b"2",
+        "month=3/day=3": b"3",
+    }
     upstream = publish({f"year=2024/{folder}/a.parquet": body for folder, body in folders.items()})
     days = DayRange.of("2026-02-28", "2026-03-03")
     statuses = ingest.land_range(upstream, bronze, days, year_offset=2, tasks=2)
-    landed = {"2026/02/28/a.parquet": b"28", "2026/03/01/a.parquet": b"29", "2026/03/03/a.parquet": b"2"}
+    landed = {
+        "2026/02/28/a.parquet": b"28",
+        "2026/03/01/a.parquet": b"29",
+        "2026/03/03/a.parquet": b"2",
+    }
     assert files_under(tmp_path / "bronze") == landed
     assert tuples(ingest.copy_report(statuses, days, 2)) == [
         (None, None, 4, 3, 0, 5),
@@ -77,9 +101,14 @@ def test_a_shifted_backfill_advances_in_step_and_reports_absent_days(publish, br
 def test_a_file_that_vanished_after_listing_fails_alone(spark, publish, bronze, tmp_path):
     upstream = publish({f"{SEVENTH}/a.parquet": b"new"})
     put(tmp_path / "bronze", {"2024/03/07/gone.parquet": b"old"})
-    listing = frame(spark, "file_path STRING", [(f"{SEVENTH}/{name}.parquet",) for name in ("a", "gone", "never")])
+    listing = frame(
+        spark,
+        "file_path STRING",
+        [(f"{SEVENTH}/{name}.parquet",) for name in ("a", "gone", "never")],
+    )
     statuses = ingest.mirror_files(listing, upstream, bronze, MARCH)
-    assert tuples(ingest.read_back(statuses, bronze), "object_key", "status", "stored_bytes", "sha256") == [
+    stored = ingest.read_back(statuses, bronze)
+    assert tuples(stored, "object_key", "status", "stored_bytes", "sha256") == [
         ("2024/03/07/a.parquet", "copied", 3, sha256(b"new").hexdigest()),
         ("2024/03/07/gone.parquet", "failed", 3, sha256(b"old").hexdigest()),
         ("2024/03/07/never.parquet", "failed", None, None),
@@ -107,15 +136,26 @@ def test_no_key_leads_out_of_the_store(bronze, key):
 
 def test_files_are_fetched_from_their_urls(spark, bronze, tmp_path):
     put(tmp_path, {"published": b"body"})
-    urls = [(f"{SEVENTH}/{name}.parquet", (tmp_path / name).as_uri()) for name in ("published", "withdrawn")]
-    listing = frame(spark, "file_path STRING, download_url STRING", [*urls, (f"{SEVENTH}/x.parquet", None)])
+    urls = [
+        (f"{SEVENTH}/{name}.parquet", (tmp_path / name).as_uri())
+        for name in ("published", "withdrawn")
+    ]
+    listing = frame(
+        spark, "file_path STRING, download_url STRING", [*urls, (f"{SEVENTH}/x.parquet", None)]
+    )
     statuses = ingest.mirror_files(listing, Downloads(), bronze, MARCH)
-    assert [status for _, status in tuples(statuses, "file_path", "status")] == ["copied", "failed", "failed"]
+    assert [status for _, status in tuples(statuses, "file_path", "status")] == [
+        "copied",
+        "failed",
+        "failed",
+    ]
     assert files_under(tmp_path / "bronze") == {"2024/03/07/published.parquet": b"body"}
 
 
 @pytest.mark.parametrize("inline", [True, False])
-def test_a_resumed_copy_writes_only_what_is_missing_or_differs(spark, publish, bronze, tmp_path, inline):
+def test_a_resumed_copy_writes_only_what_is_missing_or_differs(
+    spark, publish, bronze, tmp_path, inline
+):
     offered = {"copied": b"new", "failed": None, "kept": b"same", "replaced": b"new"}
     paths = {f"{SEVENTH}/{name}.parquet": body for name, body in offered.items()}
     listing = frame(spark, "file_path STRING, body BINARY", paths.items())
@@ -129,7 +169,8 @@ def test_a_resumed_copy_writes_only_what_is_missing_or_differs(spark, publish, b
 
     after = held | {"copied": b"new", "replaced": b"new"}
     assert tuples(ingest.resume_mirror(listing, source, bronze, MARCH)) == [
-        (f"2024/03/07/{name}.parquet", name, len(body), sha256(body).hexdigest()) for name, body in sorted(after.items())
+        (f"2024/03/07/{name}.parquet", name, len(body), sha256(body).hexdigest())
+        for name, body in sorted(after.items())
     ]
     assert files_under(folder) == {f"{name}.parquet": body for name, body in after.items()}
     assert (folder / "kept.parquet").stat().st_ino == untouched
@@ -139,7 +180,10 @@ def test_a_resumed_copy_writes_only_what_is_missing_or_differs(spark, publish, b
 
 def test_a_day_lands_from_a_site_that_lists_its_folders_as_json(bronze, tmp_path):
     site = tmp_path / "site"
-    listed = [{"name": name, "download_url": (site / "raw").as_uri()} for name in ("a b.parquet", "notes.txt")]
+    listed = [
+        {"name": name, "download_url": (site / "raw").as_uri()}
+        for name in ("a b.parquet", "notes.txt")
+    ]
     listed.append({"name": "folder.parquet", "download_url": None})
     put(site, {"raw": b"body", SEVENTH: json.dumps(listed).encode()})
     ingest.land_day(WebFolders(site.as_uri()), bronze, "2024-03-07")
@@ -162,4 +206,6 @@ def test_only_a_missing_page_means_an_absent_day(spark, monkeypatch):
 
 def test_a_store_takes_its_object_storage_settings_from_the_session(spark, tmp_path):
     with session_setting(spark, "spark.hadoop.fs.s3a.endpoint", "http://storage.invalid"):
-        assert open_store(spark, str(tmp_path)).s3_options == {"endpoint_override": "http://storage.invalid"}
+        assert open_store(spark, str(tmp_path)).s3_options == {
+            "endpoint_override": "http://storage.invalid"
+        }

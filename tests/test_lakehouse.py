@@ -19,8 +19,13 @@ DAYS = DayRange.of("2024-01-10", "2024-01-12")
 def lakehouse(spark, bronze, warehouse, tmp_path) -> Lakehouse:
     """Upstream has trips for 10 and 12 January, and none for the 11th."""
     write_parquet(tmp_path / "upstream/year=2024/month=1/day=10/a.parquet", [trip(), trip()])
-    write_parquet(tmp_path / "upstream/year=2024/month=1/day=12/a.parquet", [trip(tpep_pickup_datetime=at("2002-12-31"))])
-    (tmp_path / "zones.csv").write_text("locationid,borough,zone_name,service_zone\n1,North,Quay,Core\n")
+    write_parquet(
+        tmp_path / "upstream/year=2024/month=1/day=12/a.parquet",
+        [trip(tpep_pickup_datetime=at("2002-12-31"))],
+    )
+    (tmp_path / "zones.csv").write_text(
+        "locationid,borough,zone_name,service_zone\n1,North,Quay,Core\n"
+    )
     upstream = open_upstream(spark, str(tmp_path / "upstream"))
     return Lakehouse(upstream, str(tmp_path / "zones.csv"), bronze, FactTable(warehouse))
 
@@ -28,7 +33,10 @@ def lakehouse(spark, bronze, warehouse, tmp_path) -> Lakehouse:
 def test_a_first_load_gives_a_star_that_answers_questions(lakehouse):
     lakehouse.load(DAYS)
     facts, dimensions = lakehouse.fact.read(), read_dimensions(lakehouse.fact.warehouse)
-    assert tuples(hourly_revenue(facts, dimensions[DIM_TIME])) == [(None, None, 1, 10.0), (day("2024-01-10"), 8, 2, 20.0)]
+    assert tuples(hourly_revenue(facts, dimensions[DIM_TIME])) == [
+        (None, None, 1, 10.0),
+        (day("2024-01-10"), 8, 2, 20.0),
+    ]
     assert tuples(slice_star(facts, dimensions)) == [
         ("North", None, "Credit card", "Standard rate", None, 8, 1, 10.0),
         ("North", None, "Credit card", "Standard rate", 8, 8, 2, 20.0),

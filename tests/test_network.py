@@ -25,14 +25,27 @@ def solve_page_rank(edges) -> dict[int, float]:
     nodes, weights = as_matrix(edges, 0)
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    return dict(
+        zip(
+            nodes,
+            np.linalg.solve(
+                np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))
+            ),
+        )
+    )
 
 
 def floyd_warshall(edges) -> list[tuple]:
-    nodes, lengths = as_matrix([(source, target, cost * 1000 + 1) for source, target, cost in edges], np.inf)
+    nodes, lengths = as_matrix(
+        [(source, target, cost * 1000 + 1) for source, target, cost in edges], np.inf
+    )
     for via in range(len(nodes)):
         lengths = np.minimum(lengths, lengths[:, [via]] + lengths[via])
-    return [(nodes[i], nodes[j], *divmod(int(lengths[i, j]), 1000)) for i, j in np.argwhere(lengths < np.inf) if i != j]
+    return [
+        (nodes[i], nodes[j], *divmod(int(lengths[i, j]), 1000))
+        for i, j in np.argwhere(lengths < np.inf)
+        if i != j
+    ]
 
 
 @pytest.mark.parametrize(
@@ -52,7 +65,9 @@ def test_page_rank_reaches_the_fixed_point(spark, edges):
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark, broadcast_threshold):
     edges = [(n, n + 1, 2) for n in range(13)] + [(0, 13, 99), (2, 4, 4), (5, 0, 1), (20, 21, 0)]
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_threshold):
-        paths = tuples(shortest_paths(frame(spark, "source BIGINT, target BIGINT, cost BIGINT", edges)))
+        paths = tuples(
+            shortest_paths(frame(spark, "source BIGINT, target BIGINT, cost BIGINT", edges))
+        )
     assert paths == floyd_warshall(edges)
 
 
@@ -61,15 +76,20 @@ def test_components_span_long_chains_and_cycles(spark):
     chain, lasso, alone = nodes[:70], nodes[70:129], nodes[129]
     pointers = [*pairwise([*chain, None]), *pairwise([*lasso, lasso[20]]), (alone, None)]
     labels = dict(tuples(pointer_components(frame(spark, "node BIGINT, target BIGINT", pointers))))
-    members = {frozenset(node for node in labels if labels[node] == label) for label in labels.values()}
+    members = {
+        frozenset(node for node in labels if labels[node] == label) for label in labels.values()
+    }
     assert members == {frozenset(chain), frozenset(lasso), frozenset([alone])}
 
 
 def test_zone_flow_rank(spark, data_dir):
     flows = connect(data_dir).sql(
-        "SELECT pulocationid, dolocationid, count(*) FROM trips WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL"
+        "SELECT pulocationid, dolocationid, count(*) FROM trips "
+        "WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL"
     ).fetchall()
-    ranks = tuples(queries.zone_flow_rank(spark, data_dir), "locationid", "score", "trips_out", "trips_in")
+    ranks = tuples(
+        queries.zone_flow_rank(spark, data_dir), "locationid", "score", "trips_out", "trips_in"
+    )
     _, trips = as_matrix(flows, 0)
     assert dict(row[:2] for row in ranks) == pytest.approx(solve_page_rank(flows), rel=1e-8)
     assert [row[2:] for row in ranks] == list(zip(trips.sum(axis=1), trips.sum(axis=0)))
@@ -78,10 +98,18 @@ def test_zone_flow_rank(spark, data_dir):
 def test_zone_fastest_paths(spark, data_dir):
     legs = connect(data_dir).sql("""
         SELECT pulocationid, dolocationid, list_sort(list(duration))[(count(*) + 1) // 2]
-        FROM (SELECT *, (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) // 1000000 AS duration FROM trips)
+        FROM (SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime)
+                        // 1000000 AS duration FROM trips)
         WHERE pulocationid <> dolocationid AND duration BETWEEN 1 AND 10800
         GROUP BY ALL
     """).fetchall()
     direct = {leg[:2]: leg[2] for leg in legs}
-    paths = tuples(queries.zone_fastest_paths(spark, data_dir), "from_zone", "to_zone", "best_seconds", "legs", "direct_seconds")
+    paths = tuples(
+        queries.zone_fastest_paths(spark, data_dir),
+        "from_zone",
+        "to_zone",
+        "best_seconds",
+        "legs",
+        "direct_seconds",
+    )
     assert paths == [(*path, direct.get(path[:2])) for path in floyd_warshall(legs)]

@@ -21,7 +21,9 @@ PAIRS = "key INT, number BIGINT"
 
 def skewed_pairs(seed: int, count: int, spread: int) -> list[tuple[int, int]]:
     dice = Random(seed)
-    return [(dice.choice([0, dice.randrange(30)]), dice.randint(-spread, spread)) for _ in range(count)]
+    return [
+        (dice.choice([0, dice.randrange(30)]), dice.randint(-spread, spread)) for _ in range(count)
+    ]
 
 
 def by_key(pairs) -> dict[int, list[int]]:
@@ -33,10 +35,15 @@ def by_key(pairs) -> dict[int, list[int]]:
 
 @pytest.mark.parametrize("spread", [3, 3000, 2**62])
 def test_values_at_positions_are_exact(spark, spread):
-    pairs = skewed_pairs(1, 4000, spread) + [(None, 5), (None, 2)] + [(99, 2**60 + n) for n in range(9)]
+    pairs = (
+        skewed_pairs(1, 4000, spread) + [(None, 5), (None, 2)] + [(99, 2**60 + n) for n in range(9)]
+    )
     counts = count_values(frame(spark, PAIRS, pairs), ["key"], F.col("number"))
     found = values_at(counts, ["key"], {"third": fraction_up(1, 3), "last": fraction_up(1, 1)})
-    expected = {(key, len(each), each[-(-len(each) // 3) - 1], each[-1]) for key, each in by_key(pairs).items()}
+    expected = {
+        (key, len(each), each[-(-len(each) // 3) - 1], each[-1])
+        for key, each in by_key(pairs).items()
+    }
     assert set(tuples(found)) == expected
 
 
@@ -52,18 +59,28 @@ def test_percentiles_interpolate(spark):
 @pytest.mark.parametrize("slot", [1, 7, 10_000])
 def test_the_latest_moment_is_found_across_empty_slots(spark, slot):
     rows, moments = [*skewed_pairs(3, 600, 300), (None, 1), (0, None)], skewed_pairs(4, 80, 300)
-    matched = with_latest_moment(frame(spark, PAIRS, rows), frame(spark, PAIRS, moments), "key", "number", "found", slot)
+    matched = with_latest_moment(
+        frame(spark, PAIRS, rows), frame(spark, PAIRS, moments), "key", "number", "found", slot
+    )
     times = by_key(moments)
-    expected = [(key, at, max((t for t in times[key] if at is not None and t <= at), default=None)) for key, at in rows]
+    expected = [
+        (key, at, max((t for t in times[key] if at is not None and t <= at), default=None))
+        for key, at in rows
+    ]
     assert Counter(tuples(matched)) == Counter(expected)
 
 
 @pytest.mark.parametrize("slot", [None, 3, 50])
 def test_the_next_moment_is_strictly_later_and_within_reach(spark, slot):
     rows, moments = skewed_pairs(5, 900, 300), skewed_pairs(6, 200, 300)
-    matched = with_next_moment(frame(spark, PAIRS, rows), frame(spark, PAIRS, moments), "key", "number", "found", 10, slot)
+    matched = with_next_moment(
+        frame(spark, PAIRS, rows), frame(spark, PAIRS, moments), "key", "number", "found", 10, slot
+    )
     times = by_key(moments)
-    expected = [(key, at, min((t for t in times[key] if at < t <= at + 10), default=None)) for key, at in rows]
+    expected = [
+        (key, at, min((t for t in times[key] if at < t <= at + 10), default=None))
+        for key, at in rows
+    ]
     assert Counter(tuples(matched)) == Counter(expected)
 
 
@@ -74,19 +91,28 @@ def test_the_busiest_span_does_not_depend_on_the_slots(spark, slot, slots_per_sp
     for key, times in sorted(by_key(pairs).items()):
         counts = [sum(start <= time < start + 60 for time in times) for start in times]
         expected.append((key, times[counts.index(max(counts))], max(counts), len(times)))
-    assert tuples(busiest_spans(frame(spark, PAIRS, pairs), "key", "number", slot, slots_per_span)) == expected
+    assert (
+        tuples(busiest_spans(frame(spark, PAIRS, pairs), "key", "number", slot, slots_per_span))
+        == expected
+    )
 
 
 def test_running_totals_carry_over_between_segments(spark):
     pairs = [*skewed_pairs(8, 500, 100), (None, 3), (None, 40)]
     number = F.col("number")
-    running = with_running_total(frame(spark, PAIRS, pairs), "total", number, "number", F.floor(number / 9), ["key"])
+    running = with_running_total(
+        frame(spark, PAIRS, pairs), "total", number, "number", F.floor(number / 9), ["key"]
+    )
     groups = by_key(pairs)
-    assert Counter(tuples(running)) == Counter((key, n, sum(m for m in groups[key] if m <= n)) for key, n in pairs)
+    assert Counter(tuples(running)) == Counter(
+        (key, n, sum(m for m in groups[key] if m <= n)) for key, n in pairs
+    )
 
 
 def test_an_upsert_matches_null_keys(spark):
-    stored, changed = frame(spark, PAIRS, [(None, 1), (1, 1), (2, 1)]), frame(spark, PAIRS, [(None, 2), (2, 2), (3, 2)])
+    stored, changed = frame(spark, PAIRS, [(None, 1), (1, 1), (2, 1)]), frame(
+        spark, PAIRS, [(None, 2), (2, 2), (3, 2)]
+    )
     assert tuples(upsert(stored, changed, ["key"])) == [(None, 2), (1, 1), (2, 2), (3, 2)]
 
 
@@ -94,12 +120,16 @@ def test_a_sample_depends_on_the_seed_but_not_on_order_or_splits(spark):
     pairs = skewed_pairs(9, 400, 20) + [(None, None)] * 9 + [(40, 1)]
 
     def draw(rows, partitions, seed):
-        return tuples(sample_per_stratum(frame(spark, PAIRS, rows).repartition(partitions), "key", 5, seed))
+        return tuples(
+            sample_per_stratum(frame(spark, PAIRS, rows).repartition(partitions), "key", 5, seed)
+        )
 
     sample = draw(pairs, 1, seed=0)
     assert sample == draw(pairs[::-1], 5, seed=0) != draw(pairs, 1, seed=1)
     assert not Counter(row[:2] for row in sample) - Counter(pairs)
-    assert Counter(row[0] for row in sample) == {key: min(5, n) for key, n in Counter(key for key, _ in pairs).items()}
+    assert Counter(row[0] for row in sample) == {
+        key: min(5, n) for key, n in Counter(key for key, _ in pairs).items()
+    }
     assert sum(row[-1] for row in sample) == pytest.approx(len(pairs))
 
 
@@ -107,8 +137,12 @@ def test_each_copy_of_a_repeated_row_has_the_same_chance(spark):
     stratum = [0] * 12 + [1] * 4 + [2, 3, 4, 5]
     rows = frame(spark, PAIRS, [(key, number) for key in range(4000) for number in stratum])
     drawn = dict(sample_per_stratum(rows, "key", 5, seed=0).groupBy("number").count().collect())
-    assert drawn == pytest.approx({number: 1000 * copies for number, copies in Counter(stratum).items()}, rel=0.1)
+    assert drawn == pytest.approx(
+        {number: 1000 * copies for number, copies in Counter(stratum).items()}, rel=0.1
+    )
 
 
 def test_the_smoke_rows_count_up(spark):
-    assert tuples(preview(smoke_rows(spark), 100, ["id"])) == [(n, n + 10, n + 20) for n in range(100)]
+    assert tuples(preview(smoke_rows(spark), 100, ["id"])) == [
+        (n, n + 10, n + 20) for n in range(100)
+    ]

@@ -13,7 +13,12 @@ def test_a_synced_table_equals_its_source_and_is_then_left_alone(spark, warehous
     warehouse.append("books", frame(spark, BOOKS, [(1, None), (1, None), (2, None), (3, "gone")]))
     current = frame(spark, BOOKS, [(1, None), (2, ""), (4, None)])
     changes = sync_table(warehouse, "books", current, "id")
-    assert tuples(changes, "id", "change") == [(1, "unchanged"), (2, "updated"), (3, "deleted"), (4, "inserted")]
+    assert tuples(changes, "id", "change") == [
+        (1, "unchanged"),
+        (2, "updated"),
+        (3, "deleted"),
+        (4, "inserted"),
+    ]
     assert tuples(warehouse.read("books")) == tuples(current)
     files = warehouse.read("books").inputFiles()
     assert values(sync_table(warehouse, "books", current, "id"), "change") == ["unchanged"] * 3
@@ -28,12 +33,19 @@ def test_a_sync_removes_doubled_rows_even_if_nothing_changed(spark, warehouse):
 
 def test_a_refresh_rewrites_touched_days_only_and_lets_empty_ones_go(spark, warehouse):
     def ride(file, pickup, total):
-        return trip(source_file=file, tpep_pickup_datetime=pickup and at(pickup), total_amount=total)
+        return trip(
+            source_file=file, tpep_pickup_datetime=pickup and at(pickup), total_amount=total
+        )
 
     def summary(*columns):
         return tuples(warehouse.read(ZONE_DAY_SUMMARY), "pickup_day", *columns)
 
-    delivered = [("a", "2024-01-08", 1.0), ("a", "2024-01-09", 2.0), ("b", "2024-01-09", 9.0), ("b", None, 1.0)]
+    delivered = [
+        ("a", "2024-01-08", 1.0),
+        ("a", "2024-01-09", 2.0),
+        ("b", "2024-01-09", 9.0),
+        ("b", None, 1.0),
+    ]
     first = trips_frame(spark, [ride(*row) for row in delivered])
     build_summary(warehouse, first)
     untouched = summary("_metadata.file_path")[1]
@@ -43,5 +55,8 @@ def test_a_refresh_rewrites_touched_days_only_and_lets_empty_ones_go(spark, ware
     editions.append(ride("b", "2024-01-09", 3.0) | {"published_at": at("2024-02-02")})
     for _ in range(2):
         refresh_summary(warehouse, first, Resends(frame(spark, SCHEMAS["trip_resends"], editions)))
-        assert summary("revenue", "max_total") == [(day("2024-01-08"), 1.0, 1.0), (day("2024-01-09"), 5.0, 3.0)]
+        assert summary("revenue", "max_total") == [
+            (day("2024-01-08"), 1.0, 1.0),
+            (day("2024-01-09"), 5.0, 3.0),
+        ]
     assert untouched in summary("_metadata.file_path")

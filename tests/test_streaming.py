@@ -33,7 +33,7 @@ def deliver(spark, job, tmp_path):
 
 @pytest.fixture
 def stop_once_after(warehouse, monkeypatch):
-    """Make the next call of a warehouse method do its work and then fail, before the batch is committed."""
+    """Make the next call of a warehouse method do its work and then fail the batch."""
 
     def stop_once_after(method: str):
         original = getattr(warehouse, method)
@@ -73,7 +73,9 @@ def test_each_arriving_file_reaches_the_fact_once(job, bronze, tmp_path, stop_on
 
 def test_a_half_committed_batch_is_completed(job, bronze, tmp_path, monkeypatch):
     def commit_some_files_only(table, facts, partition_by):
-        facts.where("vendorid = 1").write.parquet(job.warehouse.location(table), "append", partition_by)
+        facts.where("vendorid = 1").write.parquet(
+            job.warehouse.location(table), "append", partition_by
+        )
         raise InterruptedError
 
     write_parquet(tmp_path / "bronze/2024/01/10/a.parquet", [trip(vendorid=1), trip(vendorid=2)])
@@ -85,11 +87,26 @@ def test_a_half_committed_batch_is_completed(job, bronze, tmp_path, monkeypatch)
 
 
 def test_listed_files_are_mirrored_however_late(job, deliver, bronze, tmp_path):
-    deliveries = {"2024-01-02": {"a.parquet": b"aa", "b.parquet": None, "c.txt": b"c"}, "2025-06-01": {"d.parquet": b"d"}}
+    deliveries = {
+        "2024-01-02": {"a.parquet": b"aa", "b.parquet": None, "c.txt": b"c"},
+        "2025-06-01": {"d.parquet": b"d"},
+    }
     for modified, files in deliveries.items():
-        rows = [(f"year=2024/month=1/day=1/{name}", "", 0, at(modified), body) for name, body in files.items()]
-        deliver(rows, loads.mirror_arriving_files, InlineBodies(), bronze, schema=SCHEMAS["upstream_files"])
-    assert files_under(tmp_path / "bronze") == {"2024/01/01/a.parquet": b"aa", "2024/01/01/d.parquet": b"d"}
+        rows = [
+            (f"year=2024/month=1/day=1/{name}", "", 0, at(modified), body)
+            for name, body in files.items()
+        ]
+        deliver(
+            rows,
+            loads.mirror_arriving_files,
+            InlineBodies(),
+            bronze,
+            schema=SCHEMAS["upstream_files"],
+        )
+    assert files_under(tmp_path / "bronze") == {
+        "2024/01/01/a.parquet": b"aa",
+        "2024/01/01/d.parquet": b"d",
+    }
     totals = loads.copy_totals(job.warehouse.read(loads.COPY_STATUSES))
     assert tuples(totals) == [(day("2024-01-01"), 2, 1, 3, at("2025-06-01"))]
 
@@ -104,17 +121,31 @@ def test_an_older_edition_that_arrives_later_displaces_nothing(job, deliver, sto
         arrive("2024-02-02", "2024-02-01")
     arrive("2024-02-01", "2024-02-01")
     current = job.warehouse.read(loads.CURRENT_FILES)
-    assert tuples(current, "editions", "published_at", "row_count", "revenue") == [(2, at("2024-02-02"), 2, 20.0)]
+    assert tuples(current, "editions", "published_at", "row_count", "revenue") == [
+        (2, at("2024-02-02"), 2, 20.0)
+    ]
 
 
-def test_late_trips_revise_the_summary_and_a_replayed_batch_counts_once(spark, job, deliver, stop_once_after):
+def test_late_trips_revise_the_summary_and_a_replayed_batch_counts_once(
+    spark, job, deliver, stop_once_after
+):
     zones = frame(spark, "locationid BIGINT, borough STRING", [(1, "North")])
-    undated = trip(tpep_pickup_datetime=None, pulocationid=None, payment_type=None, total_amount=nan)
-    deliver([pickup("2024-01-10 08:00"), pickup("2024-01-10 09:00", pulocationid=9), undated], trips.keep_daily_summary, zones)
+    undated = trip(
+        tpep_pickup_datetime=None, pulocationid=None, payment_type=None, total_amount=nan
+    )
+    deliver(
+        [pickup("2024-01-10 08:00"), pickup("2024-01-10 09:00", pulocationid=9), undated],
+        trips.keep_daily_summary,
+        zones,
+    )
     with stop_once_after("replace_partitions"):
-        deliver([pickup("2024-01-10 10:00", "2024-06-01"), undated], trips.keep_daily_summary, zones)
+        deliver(
+            [pickup("2024-01-10 10:00", "2024-06-01"), undated], trips.keep_daily_summary, zones
+        )
     deliver([], trips.keep_daily_summary, zones)
-    assert tuples(job.warehouse.read(trips.DAILY_SUMMARY), "pickup_day", "borough", "trip_count", "revenue", "last_source_date") == [
+    summary = job.warehouse.read(trips.DAILY_SUMMARY)
+    columns = ("pickup_day", "borough", "trip_count", "revenue", "last_source_date")
+    assert tuples(summary, *columns) == [
         (None, None, 2, 0.0, day("2024-01-10")),
         (day("2024-01-10"), None, 1, 10.0, day("2024-01-10")),
         (day("2024-01-10"), "North", 2, 20.0, day("2024-06-01")),
@@ -122,14 +153,25 @@ def test_late_trips_revise_the_summary_and_a_replayed_batch_counts_once(spark, j
 
 
 def test_windows_take_trips_a_week_late_and_set_wrong_clocks_aside(job, deliver):
-    deliver([pickup("2024-03-10 00:00"), pickup("2087-06-14 10:00", "2024-03-10")], trips.keep_zone_windows)
+    deliver(
+        [pickup("2024-03-10 00:00"), pickup("2087-06-14 10:00", "2024-03-10")],
+        trips.keep_zone_windows,
+    )
     deliver([pickup("2024-03-17 23:59:59.999999")], trips.keep_zone_windows)
-    deliver([pickup("2024-03-10 00:00", "2024-03-17"), pickup("2024-03-09 23:59", "2024-03-17")], trips.keep_zone_windows)
-    windows = tuples(job.warehouse.read(trips.ZONE_WINDOWS), "window_start", "window_end", "trip_count")
+    deliver(
+        [pickup("2024-03-10 00:00", "2024-03-17"), pickup("2024-03-09 23:59", "2024-03-17")],
+        trips.keep_zone_windows,
+    )
+    windows = tuples(
+        job.warehouse.read(trips.ZONE_WINDOWS), "window_start", "window_end", "trip_count"
+    )
     assert windows[0] == (at("2024-03-09 23:15"), at("2024-03-10 00:15"), 2)
     assert [count for *_, count in windows] == [2, 2, 2, 2, 1, 1, 1, 1]
     set_aside = job.warehouse.read(trips.untimely_table(trips.ZONE_WINDOWS))
-    assert values(set_aside, "tpep_pickup_datetime") == [at("2024-03-09 23:59"), at("2087-06-14 10:00")]
+    assert values(set_aside, "tpep_pickup_datetime") == [
+        at("2024-03-09 23:59"),
+        at("2087-06-14 10:00"),
+    ]
 
 
 def test_deliveries_out_of_order_are_not_dropped_in_silence(deliver):
@@ -143,17 +185,31 @@ def test_repeats_are_recognized_days_later_and_after_a_restart(job, deliver):
     record = pickup("2024-01-10 00:00", trip_distance=nan, extra=0.0, vendorid=None)
     deliver([record, record], trips.keep_unique_trips)
     deliver([pickup("2024-01-17 23:59:59.999999", total_amount=1.0)], trips.keep_unique_trips)
-    again = record | {"source_date": day("2024-01-17"), "source_file": "b", "trip_distance": -nan, "extra": -0.0}
+    again = record | {
+        "source_date": day("2024-01-17"),
+        "source_file": "b",
+        "trip_distance": -nan,
+        "extra": -0.0,
+    }
     deliver([again, again | {"total_amount": -10.0}], trips.keep_unique_trips)
     assert values(job.warehouse.read(trips.UNIQUE_TRIPS), "total_amount") == [-10.0, 1.0, 10.0]
 
 
 def test_a_late_trip_unites_two_busy_periods_across_midnight(job, deliver, stop_once_after):
     def periods():
-        return tuples(job.warehouse.read(trips.BUSY_PERIODS), "first_pickup", "last_pickup", "trip_count", "revenue")
+        return tuples(
+            job.warehouse.read(trips.BUSY_PERIODS),
+            "first_pickup",
+            "last_pickup",
+            "trip_count",
+            "revenue",
+        )
 
     before, after, apart = "2024-01-10 23:50", "2024-01-11 00:10", "2024-01-11 00:20:00.000001"
-    deliver([pickup(before), pickup(after), pickup(apart), pickup(after, pulocationid=None)], trips.keep_busy_periods)
+    deliver(
+        [pickup(before), pickup(after), pickup(apart), pickup(after, pulocationid=None)],
+        trips.keep_busy_periods,
+    )
     assert len(periods()) == 3
     with stop_once_after("replace_partitions"):
         deliver([pickup("2024-01-11 00:00", "2024-01-15")], trips.keep_busy_periods)
@@ -163,7 +219,15 @@ def test_a_late_trip_unites_two_busy_periods_across_midnight(job, deliver, stop_
 
 def test_a_run_of_many_batches_keeps_only_its_last_journal_entry(job, bronze, tmp_path):
     for minute in range(3):
-        write_parquet(tmp_path / f"bronze/2024/01/10/{minute}.parquet", [pickup(f"2024-01-10 08:0{minute}")])
+        write_parquet(
+            tmp_path / f"bronze/2024/01/10/{minute}.parquet", [pickup(f"2024-01-10 08:0{minute}")]
+        )
     trips.keep_busy_periods(job, bronze.stream(TRIP_SCHEMA, files_per_batch=1))
     assert values(job.warehouse.read(trips.BUSY_PERIODS), "trip_count") == [3]
-    assert [entry.name.partition("-")[0] for entry in Path(job.journal(trips.BUSY_PERIODS)).iterdir()] == ["2"]
+    assert (
+        [
+            entry.name.partition("-")[0]
+            for entry in Path(job.journal_folder(trips.BUSY_PERIODS)).iterdir()
+        ]
+        == ["2"]
+    )
