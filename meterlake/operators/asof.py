@@ -2,87 +2,61 @@
 
 Both sides are cut into time slots and sorted together within each key and slot, so a busy key is
 spread over as many tasks as it has slots, and no row is ever paired with more than its match. Each
-slot is seeded with the last moment before it, which answers the rows that precede all its own.
+slot is seeded with the last moment before it, which is found from one summary row per slot.
+
+Times are whole numbers, and a slot's length is in their unit. Both inputs are read twice.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import floor_div
+from meterlake.operators.layouts import unite
 
 
 def with_latest_moment(
     rows: DataFrame, moments: DataFrame, key: str, time: str, name: str, slot: int
 ) -> DataFrame:
-    """Add the latest time of `moments` that has the row's key and is at or before the row's time.
-
-    Times are whole numbers, and `slot` is a length in their unit. The result is null where there is
-    no such moment or the row has no time. The rows are read twice.
-    """
-    moments = moments.select(key, time).dropna()
-    slots = (
-        rows.select(key, time)
-        .unionByName(moments.withColumn(name, F.col(time)), allowMissingColumns=True)
-        .groupBy(key, floor_div(time, slot).alias("_slot"))
-        .agg(F.max(name).alias(time))
-    )
-    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = slots.withColumn(time, F.max(time).over(earlier)).dropna()
-    return _match_in_slots(rows, moments, seeds, key, time, F.col(time), name, slot)
+    """Add the latest time of `moments` with the row's key at or before the row's time, if any."""
+    return _match(rows, F.col(time), moments, F.col(time), key, name, slot)
 
 
 def with_next_moment(
-    rows: DataFrame,
-    moments: DataFrame,
-    key: str,
-    time: str,
-    name: str,
-    within: int,
-    slot: int | None = None,
+    rows: DataFrame, moments: DataFrame, key: str, time: str, name: str, slot: int
 ) -> DataFrame:
-    """Add the earliest time of `moments` that has the row's key and is strictly after its time.
-
-    The result is null unless that moment lies at most `within` later. Because of that bound, slots
-    (by default of the same length) are seeded from the moments alone and the rows are read once.
-    """
-    slot = slot or within
+    """Add the earliest time of `moments` with the row's key strictly after the row's, if any."""
     # With time running backward, the next moment is the latest one strictly before the row.
-    moments = moments.select(key, (-F.col(time)).alias(time)).dropna()
-    reach = F.sequence(F.col("_slot") + 1, F.col("_slot") + (within + slot - 1) // slot)
-    seeds = (
-        moments.groupBy(key, floor_div(time, slot).alias("_slot"))
-        .agg(F.max(time).alias(time))
-        .withColumn("_slot", F.explode(reach))
-    )
-    matched = _match_in_slots(rows, moments, seeds, key, time, -F.col(time) - 1, name, slot)
-    found = -F.col(name)
-    return matched.withColumn(name, F.when(found - F.col(time) <= within, found))
+    matched = _match(rows, -F.col(time) - 1, moments, -F.col(time), key, name, slot)
+    return matched.withColumn(name, -F.col(name))
 
 
-def _match_in_slots(
+def _match(
     rows: DataFrame,
+    row_time: Column,
     moments: DataFrame,
-    seeds: DataFrame,
+    moment_time: Column,
     key: str,
-    time: str,
-    row_time: Column,
     name: str,
     slot: int,
 ) -> DataFrame:
-    """Give each row the latest moment or seed of its slot that is at or before row_time."""
-    offers = moments.withColumn("_slot", floor_div(time, slot)).unionByName(seeds)
-    offers = offers.select(key, "_slot", F.col(time).alias("_at"), F.lit(False).alias("_is_row"))
-    asks = rows.withColumns(
-        {"_slot": floor_div(row_time, slot), "_at": row_time, "_is_row": F.lit(True)}
-    )
-    so_far = (
-        Window.partitionBy(key, "_slot")
-        .orderBy("_at", "_is_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        asks.unionByName(offers, allowMissingColumns=True)
-        .withColumn(name, F.max(F.when(~F.col("_is_row"), F.col("_at"))).over(so_far))
-        .where("_is_row")
-        .drop("_slot", "_at", "_is_row")
+    asks = rows.withColumns({"_at": row_time, "_slot": floor_div(row_time, slot)})
+    offers = moments.select(key, moment_time.alias("_moment")).dropna()
+    offers = offers.withColumn("_slot", floor_div("_moment", slot))
+
+    asked_slots = asks.select(key, "_slot").distinct()
+    last_offers = offers.groupBy(key, "_slot").agg(F.max("_moment").alias("_moment"))
+    seeds = _answer(
+        unite([asked_slots, last_offers]), [key], ["_slot", F.asc_nulls_first("_moment")]
     )
+    seeds = seeds.dropna().withColumnRenamed("_answer", "_moment")
+
+    in_time = [F.coalesce("_moment", "_at"), F.asc_nulls_last("_moment")]
+    answered = _answer(unite([asks, offers.distinct(), seeds]), [key, "_slot"], in_time)
+    return answered.drop("_at", "_slot").withColumnRenamed("_answer", name)
+
+
+def _answer(mixed: DataFrame, group: list[str], order: list) -> DataFrame:
+    """Keep the rows that are no moment, each with the latest moment that is sorted before it."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    answered = mixed.withColumn("_answer", F.max("_moment").over(so_far))
+    return answered.where(F.isnull("_moment")).drop("_moment")

@@ -155,15 +155,17 @@ def peak_hours(trips: DataFrame) -> DataFrame:
 
 def waits_for_next_fare(trips: DataFrame, patience_seconds: int = 3600) -> DataFrame:
     """Per dropoff zone and hour of day, how many arrivals see a pickup in time, and how soon."""
-
-    def instants(zone: str, time: str) -> DataFrame:
-        counted = trips.dropna(subset=[zone, time]).groupBy(zone, time).count()
-        return counted.withColumnRenamed(zone, DROPOFF_ZONE).withColumn("at", clock.to_micros(time))
-
-    arrivals, pickups = instants(DROPOFF_ZONE, DROPOFF), instants(PICKUP_ZONE, PICKUP)
-    within = patience_seconds * clock.MICROS_PER_SECOND
-    matched = with_next_moment(arrivals, pickups, DROPOFF_ZONE, "at", "next_pickup", within)
-    wait = (F.col("next_pickup") - F.col("at")) / clock.MICROS_PER_SECOND
+    arrivals = trips.dropna(subset=[DROPOFF_ZONE, DROPOFF]).groupBy(DROPOFF_ZONE, DROPOFF).count()
+    matched = with_next_moment(
+        arrivals.withColumn("at", clock.to_micros(DROPOFF)),
+        trips.select(F.col(PICKUP_ZONE).alias(DROPOFF_ZONE), clock.to_micros(PICKUP).alias("at")),
+        key=DROPOFF_ZONE,
+        time="at",
+        name="next_pickup",
+        slot=clock.MICROS_PER_MINUTE,
+    )
+    seconds = (F.col("next_pickup") - F.col("at")) / clock.MICROS_PER_SECOND
+    wait = F.when(seconds <= patience_seconds, seconds)
     served = sum_where(wait.isNotNull(), "count")
     return matched.groupBy(DROPOFF_ZONE, F.hour(DROPOFF).alias("dropoff_hour")).agg(
         F.sum("count").alias("arrivals"),

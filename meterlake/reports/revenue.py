@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from meterlake.columns import DROPOFF, PICKUP, PICKUP_ZONE, ROUTE, ZONE_ID
 from meterlake.days import DayRange
-from meterlake.functions.clock import MICROS_PER_HOUR, midnight, to_micros
+from meterlake.functions.clock import MICROS_PER_MINUTE, midnight, to_micros
 from meterlake.functions.dates import each_day
 from meterlake.functions.measures import REVENUE_CENTS, TRIP_COUNT, retally, revenue, tally
 from meterlake.functions.money import from_cents
 from meterlake.functions.numbers import finite, is_finite, whole_code
 from meterlake.operators.asof import with_latest_moment
 from meterlake.operators.joins import join_groups, with_label
+from meterlake.operators.top import top_rows
 from meterlake.plans.dimensions import CREDIT_CARD
 from meterlake.reports.labels import with_borough, with_zone_names
 from meterlake.reports.star import DASHBOARD_ROWS
@@ -106,18 +107,11 @@ def tips_by_distance(trips: DataFrame, zones: DataFrame, last_band: int = 20) ->
 
 
 def dearest_trips(trips: DataFrame, zones: DataFrame, limit: int = DASHBOARD_ROWS) -> DataFrame:
-    """The trips with the highest totals, numbered from 1. Each task keeps only its own top rows."""
+    """The trips with the highest totals, numbered from 1, with the names of their zones."""
     details = (PICKUP, DROPOFF, *ROUTE)
-    order = [F.desc("total_amount"), *map(F.asc_nulls_last, details)]
-    top = (
-        trips.where(is_finite("total_amount"))
-        .select("total_amount", *details)
-        .orderBy(*order)
-        .limit(limit)
-    )
-    return with_zone_names(
-        top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*"), zones
-    )
+    billed = trips.where(is_finite("total_amount")).select("total_amount", *details)
+    tie_breakers = [F.asc_nulls_last(name) for name in details]
+    return with_zone_names(top_rows(billed, "total_amount", tie_breakers, limit), zones)
 
 
 def rolling_revenue(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
@@ -163,7 +157,7 @@ def revenue_as_of(trips: DataFrame, zone_history: DataFrame) -> DataFrame:
         .withColumn("at", to_micros("moment"))
     )
     changes = versions.withColumnRenamed("since", "at")
-    dated = with_latest_moment(sums, changes, PICKUP_ZONE, "at", "since", MICROS_PER_HOUR)
+    dated = with_latest_moment(sums, changes, PICKUP_ZONE, "at", "since", MICROS_PER_MINUTE)
     return (
         join_groups(dated, versions, [PICKUP_ZONE, "since"], "left")
         .groupBy(F.trunc("moment", "month").alias("pickup_month"), "borough", "service_zone")

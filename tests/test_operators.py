@@ -14,6 +14,7 @@ from meterlake.operators.peaks import busiest_spans
 from meterlake.operators.preview import preview, smoke_rows
 from meterlake.operators.running import with_running_total
 from meterlake.operators.sampling import sample_per_stratum
+from meterlake.operators.top import top_rows
 from tests.rows import frame, tuples
 
 PAIRS = "key INT, number BIGINT"
@@ -70,20 +71,25 @@ def test_the_latest_moment_is_found_across_empty_slots(spark, slot):
     assert Counter(tuples(matched)) == Counter(expected)
 
 
-@pytest.mark.parametrize("slot", [None, 3, 50])
-def test_the_next_moment_is_strictly_later_and_within_reach(spark, slot):
+@pytest.mark.parametrize("slot", [1, 7, 10_000])
+def test_the_next_moment_is_strictly_later(spark, slot):
     rows, moments = skewed_pairs(5, 900, 300), skewed_pairs(6, 200, 300)
     matched = with_next_moment(
-        frame(spark, PAIRS, rows), frame(spark, PAIRS, moments), "key", "number", "found", 10, slot
+        frame(spark, PAIRS, rows), frame(spark, PAIRS, moments), "key", "number", "found", slot
     )
     times = by_key(moments)
-    expected = [
-        (key, at, min((t for t in times[key] if at < t <= at + 10), default=None))
-        for key, at in rows
-    ]
+    expected = [(key, at, min((t for t in times[key] if t > at), default=None)) for key, at in rows]
     assert Counter(tuples(matched)) == Counter(expected)
 
 
+@pytest.mark.parametrize("limit", [1, 50, 100, 1000])
+def test_the_top_rows_may_end_amid_equal_values(spark, limit):
+    pairs = skewed_pairs(10, 300, 3) + [(0, 9)] * 50
+    best = sorted(pairs, key=lambda pair: (-pair[1], pair[0]))[:limit]
+    top = top_rows(frame(spark, PAIRS, pairs), "number", [F.asc("key")], limit)
+    assert tuples(top) == [(position, *pair) for position, pair in enumerate(best, start=1)]
+
+
 @pytest.mark.parametrize(("slot", "slots_per_span"), [(60, 1), (10, 6), (1, 60)])
 def test_the_busiest_span_does_not_depend_on_the_slots(spark, slot, slots_per_span):
     pairs = skewed_pairs(7, 900, 500) + [(50, 30 * n) for n in range(20)]
