@@ -5,15 +5,17 @@ its new folder in one catalog update, so a stop at any moment leaves every day c
 that are under way keep their files. Removing the retired folders is left to the retention policy.
 """
 
-import math
 import uuid
+from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.columns import LOAD_DATE, TRIP_ID
 from meterlake.plans.facts import FactTable
+from meterlake.scratch import materialize
+from meterlake.sources.catalog import on_days
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -22,16 +24,15 @@ _RUN_BITS = 10
 
 
 def storage_by_day(facts: DataFrame) -> DataFrame:
-    """Per day of a scanned table: its files, bytes, folder, rows and a checksum of its ids."""
-    per_file = facts.groupBy(LOAD_DATE, "_metadata.file_path", "_metadata.file_size").agg(
-        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(TRIP_ID)).alias("checksum")
-    )
-    return per_file.groupBy(LOAD_DATE).agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.min(F.regexp_replace("file_path", r"/[^/]*\z", "")).alias("folder"),
-        F.sum("rows").alias("rows"),
-        F.bit_xor("checksum").alias("checksum"),
+    """Per day of a scanned table: its files, bytes and folder. No column of the files is read."""
+    return (
+        facts.where(F.col("_metadata.row_index") == 0)
+        .groupBy(LOAD_DATE)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("_metadata.file_size").alias("bytes"),
+            F.min(F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")).alias("folder"),
+        )
     )
 
 
@@ -43,46 +44,44 @@ def compact(fact: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     warehouse = fact.warehouse
     if not warehouse.keeps_plain_files:
         raise ValueError(f"{warehouse.provider} tables are compacted by their own maintenance")
-    before = storage_by_day(fact.read()).collect()
-    fragmented = [day for day in before if day.files > math.ceil(day.bytes / target_bytes)]
-    files_after = {}
-    if fragmented:
+    before = materialize(storage_by_day(fact.read()))
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    file_counts = dict(before.where(F.col("files") > needed).select(LOAD_DATE, needed).collect())
+    if file_counts:
         folder = f"{warehouse.location(fact.name)}/_compacted/{uuid.uuid4().hex}"
-        files_after = _rewrite(fact, fragmented, folder, target_bytes)
-        for day in files_after:
+        _write_copy(fact.read(file_counts), file_counts, folder)
+        _check_copy(fact.read(file_counts), folder)
+        for day in file_counts:
             warehouse.relocate_day(fact.name, LOAD_DATE, day, f"{folder}/{LOAD_DATE}={day}")
-    report = [
-        (day, files, files_after.get(day, files), old_folder if day in files_after else None)
-        for day, files, _, old_folder, *_ in before
-    ]
-    schema = f"{LOAD_DATE} DATE, files_before BIGINT, files_after BIGINT, retired_folder STRING"
-    return warehouse.spark.createDataFrame(report, schema)
+    after = storage_by_day(fact.read()).select(LOAD_DATE, F.col("files").alias("files_after"))
+    return before.join(after, LOAD_DATE).select(
+        LOAD_DATE,
+        F.col("files").alias("files_before"),
+        "files_after",
+        F.when(on_days(LOAD_DATE, file_counts), F.col("folder")).alias("retired_folder"),
+    )
 
 
-def _rewrite(fact: FactTable, days: list[Row], folder: str, target_bytes: int) -> dict:
-    """Write the days to a new folder, one task per file, and return each day's file count."""
-    spark, provider = fact.warehouse.spark, fact.warehouse.provider
-    wanted = {day[LOAD_DATE]: math.ceil(day.bytes / target_bytes) for day in days}
-    layout = spark.createDataFrame(
-        zip(wanted, wanted.values(), accumulate(wanted.values(), initial=0)),
+def _write_copy(facts: DataFrame, file_counts: dict[date, int], folder: str) -> None:
+    """Write each day in the given number of files, with one task per file."""
+    counts = file_counts.values()
+    layout = facts.sparkSession.createDataFrame(
+        zip(file_counts, counts, accumulate(counts, initial=0)),
         f"{LOAD_DATE} DATE, _files INT, _first_file INT",
     )
-    facts = fact.read(wanted)
     run = F.xxhash64(F.shiftright(TRIP_ID, _RUN_BITS))
     new_file = (F.col("_first_file") + F.pmod(run, F.col("_files"))).cast("int")
     # The layout has one row per calendar day, whatever the size of the table.
-    routed = facts.join(F.broadcast(layout), LOAD_DATE).repartitionById(
-        sum(wanted.values()), new_file
-    )
-    routed.drop("_files", "_first_file").write.format(provider).partitionBy(LOAD_DATE).save(folder)
-
-    after = storage_by_day(spark.read.format(provider).schema(facts.schema).load(folder)).collect()
-    if _contents(after) != _contents(days):
-        raise RuntimeError(
-            f"the compacted copy in {folder} differs from {fact.name}, which is unchanged"
-        )
-    return {day[LOAD_DATE]: day.files for day in after}
+    routed = facts.join(F.broadcast(layout), LOAD_DATE).repartitionById(sum(counts), new_file)
+    routed.drop("_files", "_first_file").write.partitionBy(LOAD_DATE).parquet(folder)
 
 
-def _contents(days: list[Row]) -> set[tuple]:
-    return {(day[LOAD_DATE], day.rows, day.checksum) for day in days}
+def _check_copy(facts: DataFrame, folder: str) -> None:
+    """Refuse a copy unless each day has the same number of rows and the same checksum of ids."""
+    copy = facts.sparkSession.read.schema(facts.schema).parquet(folder)
+    original, copied = (
+        set(rows.groupBy(LOAD_DATE).agg(F.count("*"), F.bit_xor(F.xxhash64(TRIP_ID))).collect())
+        for rows in (facts, copy)
+    )
+    if original != copied:
+        raise RuntimeError(f"the compacted copy in {folder} differs from the unchanged table")

@@ -171,6 +171,7 @@ def load_days(
     """
     mode = LoadMode(mode)
     present = bronze.present(days, skip_absent)
+    log.info("loading %d days into %s in mode %s", len(present), fact.name, mode)
     if not present:
         if schema:
             fact.ensure(bronze.read([], schema=schema))

@@ -4,6 +4,7 @@ Files are copied rather than read and written again: that costs no decoding, kee
 each file has, and makes a rerun harmless, since a file only ever replaces its namesake.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from meterlake.sources.objects import (
 )
 from meterlake.sources.stores import FileSource, InlineBodies, Upstream
 
+log = logging.getLogger(__name__)
+
 
 class LandingError(RuntimeError):
     """Some files could not be copied. All the others were."""
@@ -116,12 +119,12 @@ def land_range(
 
 def require_all_copied(statuses: DataFrame) -> None:
     """Raise LandingError if any file failed."""
-    failures = statuses.where(F.col("status") == "failed")
-    count, example = failures.agg(F.count("*"), F.min(F.struct("file_path", "error"))).first()
-    if count:
-        raise LandingError(
-            f"{count} files were not copied, such as {example.file_path}: {example.error}"
-        )
+    failed = F.col("status") == "failed"
+    first_error = F.min(F.when(failed, F.concat_ws(": ", "file_path", "error")))
+    files, failures, example = statuses.agg(F.count("*"), F.count_if(failed), first_error).first()
+    if failures:
+        raise LandingError(f"{failures} files of {files} were not copied, such as {example}")
+    log.info("copied %d files", files)
 
 
 def land_day(upstream: Upstream, bronze: Bronze, day: date | str) -> DataFrame:

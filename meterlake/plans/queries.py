@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from meterlake.columns import CUSTOMER_SCHEMA, FILE_KEY, LOAD_DATE
 from meterlake.days import REPORTING_PERIOD, SCHEDULED_YEAR_OFFSET, DayRange
 from meterlake.operators.editions import Resends
+from meterlake.operators.layouts import unite
 from meterlake.operators.repeats import first_deliveries
 from meterlake.operators.spines import minutes_of_days
 from meterlake.plans import csv_loads, ingest, runs, summaries, validation, zones
@@ -112,8 +113,13 @@ def fact_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_facts_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact and its quarantine, and list every trip as delivered with its reject_reason."""
     trips, lookup = read_datasets(spark, data_dir, "trips", "zone_lookup")
-    validation.load_validated(as_delivery(trips), lookup, FactTable(Warehouse.scratch(spark)))
-    return validation.with_reject_reason(trips, lookup)
+    fact = FactTable(Warehouse.scratch(spark))
+    # The fact truncates the rate code, so a copy passes through to be listed in its place.
+    delivery = as_delivery(trips).withColumn("delivered_ratecodeid", trips.ratecodeid)
+    validation.load_validated(delivery, lookup, fact)
+    written = unite([fact.read(), fact.warehouse.read(validation.QUARANTINE)])
+    restored = written.withColumn("ratecodeid", written.delivered_ratecodeid)
+    return restored.select(*trips.columns, validation.REJECT_REASON)
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:

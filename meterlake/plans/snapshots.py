@@ -15,6 +15,7 @@ def sync_table(warehouse: Warehouse, name: str, current: DataFrame, key: str) ->
     comparison is written before the table is touched, and a table that is already right is left
     alone. See compare_states for the columns of the result.
     """
+    warehouse.ensure_table(name, current.schema)
     stored = warehouse.read(name)
     changes = materialize(compare_states(stored.distinct(), current, key))
     change = F.col("change")

@@ -1,10 +1,15 @@
 """A fact load that admits only trips which fit the star, and quarantines the others."""
 
-from pyspark.sql import Column, DataFrame
+import logging
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.columns import DROPOFF, LOAD_DATE, PICKUP, ROUTE, ZONE_ID
+from meterlake.columns import DROPOFF, DROPOFF_ZONE, LOAD_DATE, PICKUP, PICKUP_ZONE, ZONE_ID
 from meterlake.functions.numbers import is_finite, whole_code
+from meterlake.operators.joins import with_label
 from meterlake.operators.row_ids import ORIGIN_FILE, ORIGIN_ROW
 from meterlake.plans.dimensions import PAYMENT_TYPES, RATE_CODES
 from meterlake.plans.facts import FactTable, LoadMode
@@ -13,50 +18,49 @@ from meterlake.sources.catalog import grouped_by, on_days
 QUARANTINE = "trip_quarantine"
 REJECT_REASON = "reject_reason"
 
+log = logging.getLogger(__name__)
+
 
 def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the first rule that each trip breaks, if any. Refunds and zero durations are fine."""
-    for end in ROUTE:
-        known = zones.select(F.col(ZONE_ID).alias(f"known_{end}")).distinct()
-        trips = trips.join(known, F.col(end) == F.col(f"known_{end}"), "left")
-    pickup_zone, dropoff_zone = lookups = [f"known_{end}" for end in ROUTE]
-    requirements: dict[str, Column] = {
+    known = zones.select(ZONE_ID, F.lit(True)).distinct()
+    located = with_label(with_label(trips, PICKUP_ZONE, known, "_from"), DROPOFF_ZONE, known, "_to")
+    requirements = {
         "missing_time": F.isnotnull(PICKUP) & F.isnotnull(DROPOFF),
         "negative_duration": F.col(DROPOFF) >= F.col(PICKUP),
-        "unknown_zone": F.isnotnull(pickup_zone) & F.isnotnull(dropoff_zone),
+        "unknown_zone": F.col("_from") & F.col("_to"),
         "unknown_payment": F.col("payment_type").isin(*PAYMENT_TYPES),
         "unknown_rate": whole_code("ratecodeid").isin(*RATE_CODES),
         "missing_amount": is_finite("total_amount"),
     }
     broken = (F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items())
-    return trips.withColumn(REJECT_REASON, F.coalesce(*broken)).drop(*lookups)
+    return located.withColumn(REJECT_REASON, F.coalesce(*broken)).drop("_from", "_to")
 
 
 def load_validated(
-    trips: DataFrame, zones: DataFrame, fact: FactTable, quarantine: str = QUARANTINE
+    trips: DataFrame, zones: DataFrame, fact: FactTable, days: Collection[date] | None = None
 ) -> None:
     """Put every trip in either the fact or the quarantine table, and check that none is lost.
 
-    The trips need a load_date. Their days are replaced in both tables, so a load can be repeated,
-    for instance once a missing zone has been added.
+    The trips need a load_date; `days` names the day folders that they were read from, if they were.
+    Their days are replaced in both tables, so a load can be repeated, for instance once a missing
+    zone has been added.
     """
     warehouse = fact.warehouse
-    judged = with_reject_reason(trips, zones)
-    accepted = F.isnull(REJECT_REASON)
-    per_day = judged.groupBy(LOAD_DATE).agg(F.count_if(accepted), F.count_if(~accepted)).collect()
-
-    fact.load([judged.where(accepted).drop(REJECT_REASON)], LoadMode.REPLACE_DAYS)
-    warehouse.clear_days(fact.name, LOAD_DATE, {day for day, good, _ in per_day if not good})
-
-    rejected = judged.where(~accepted).drop(ORIGIN_FILE, ORIGIN_ROW)
-    warehouse.replace_partitions(quarantine, grouped_by(rejected, LOAD_DATE), [LOAD_DATE])
-    clean_days = {day for day, _, bad in per_day if not bad}
-    warehouse.clear_days(quarantine, LOAD_DATE, clean_days)
-
-    days = [day for day, _, _ in per_day]
-    delivered = sum(good + bad for _, good, bad in per_day)
-    written = (
-        fact.read(days).count() + warehouse.read(quarantine).where(on_days(LOAD_DATE, days)).count()
-    )
-    if written != delivered:
-        raise RuntimeError(f"{delivered} trips were delivered, but {written} were written")
+    judged, fits = with_reject_reason(trips, zones), F.isnull(REJECT_REASON)
+    counts = (F.count_if(fits).alias("accepted"), F.count_if(~fits).alias("rejected"))
+    tallies = {day[LOAD_DATE]: day for day in judged.groupBy(LOAD_DATE).agg(*counts).collect()}
+
+    fact.load([judged.where(fits).drop(REJECT_REASON)], LoadMode.REPLACE_DAYS, days)
+    rejected = judged.where(~fits).drop(ORIGIN_FILE, ORIGIN_ROW)
+    warehouse.replace_partitions(QUARANTINE, grouped_by(rejected, LOAD_DATE), [LOAD_DATE])
+
+    for table, verdict in ((fact.name, "accepted"), (QUARANTINE, "rejected")):
+        warehouse.clear_days(
+            table, LOAD_DATE, [day for day in tallies if not tallies[day][verdict]]
+        )
+        expected = sum(tally[verdict] for tally in tallies.values())
+        written = warehouse.read(table).where(on_days(LOAD_DATE, tallies)).count()
+        if written != expected:
+            raise RuntimeError(f"{expected} trips were {verdict}, but {table} holds {written}")
+        log.info("%d trips were %s", written, verdict)

@@ -90,6 +90,8 @@ class Bronze:
             scans = files.join(mixed, "folder").select("layout", to_scan).distinct()
             for layout, scan in scans.toLocalIterator():
                 paths[layout].append(scan)
+        if not paths:
+            raise FileNotFoundError(f"{self._folder.location} holds no files for those days")
         return [self._scan(group, None) for group in sorted(paths.values(), key=min)]
 
     def stream(self, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:

@@ -16,9 +16,6 @@ from meterlake.session import session_setting
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 _OVERWRITE_LOCK = threading.Lock()
 
-# Plain file tables, whose partitions the catalog tracks. Other providers track their own.
-_FILE_PROVIDERS = ("parquet", "orc")
-
 
 def sql_literal(value: str | date | None) -> str:
     """A value as a literal for the DDL statements that accept no parameters."""
@@ -73,7 +70,8 @@ class Warehouse:
 
     @property
     def keeps_plain_files(self) -> bool:
-        return self.provider in _FILE_PROVIDERS
+        """Whether the catalog tracks the partitions, as opposed to a table format of its own."""
+        return self.provider == "parquet"
 
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{quoted(name)}"

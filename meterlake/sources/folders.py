@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,12 @@ class Folder:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
-    @property
+    @cached_property
     def location(self) -> str:
         """The absolute path with its scheme."""
         return self._path.toString().rstrip("/")
 
-    @property
+    @cached_property
     def encoded_location(self) -> str:
         """Host and path without the scheme, percent-encoded as in a scan's file metadata."""
         uri = self._path.toUri()

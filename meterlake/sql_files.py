@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for DuckDB over the datasets of a data folder.
 
-Each lies in the sql folder of its query's package, under the name of the query's function. They
-document the results, and the tests compare the queries with them.
+They lie in the sql folder of their query's package. One that states a whole result has the name of
+the query's function. Where a result has ids, estimates or predictions, a statement named for what
+it computes may state the rest. The tests compare the queries with them.
 """
 
 import inspect
@@ -10,6 +11,14 @@ from pathlib import Path
 
 
 def sql_for(query: Callable) -> str | None:
-    """The statement of a query, or None if SQL cannot state its result."""
-    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.exists() else None
+    """The statement of a query's whole result, or None if SQL cannot state it."""
+    return sql_beside(query, query.__name__) if _file(query, query.__name__).exists() else None
+
+
+def sql_beside(query: Callable, name: str) -> str:
+    """The statement of that name in a query's package."""
+    return _file(query, name).read_text(encoding="utf-8")
+
+
+def _file(query: Callable, name: str) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql"

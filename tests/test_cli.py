@@ -4,7 +4,10 @@ import pytest
 
 from meterlake import cli
 from meterlake.sources.catalog import Warehouse
-from tests.rows import files_under, trip, tuples, values, write_parquet
+from meterlake.sources.datasets import SCHEMAS
+from tests.rows import at, files_under, trip, tuples, values, write_parquet
+
+WEEK = "--start 2024-01-08 --end 2024-01-14"
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +36,6 @@ def star(root) -> str:
     return namespace
 
 
-WEEK = "--start 2024-01-08 --end 2024-01-14"
-
-
 def run(command: str, *more: str) -> None:
     cli.main([*command.split(), *more])
 
@@ -56,11 +56,16 @@ def test_the_lakehouse_can_be_built_step_by_step(spark, root, tmp_path):
         )
     run(f"catch-up {bronze} {silver}")
     run(f"daily {upstream} {bronze} {zones} {silver} --run-date 2026-01-12")
+    revised = [(1, 2, at("2024-01-01"), "West", "Field", "Outer")]
+    revisions = write_parquet(tmp_path / "revisions.parquet", revised, SCHEMAS["zone_revisions"])
+    run(f"merge-zones {silver} --revisions {revisions}")
+    run(f"load-validated {bronze} {silver} --start 2024-01-11")
     run(f"extend-calendar {silver}")
     run(f"compact {silver} --output {tmp_path}/compacted")
 
     warehouse = Warehouse(spark, namespace)
     assert values(warehouse.read("facttrip"), "vendorid") == [8, 8, 9, 10, 11]
+    assert values(warehouse.read("dimlocation"), "borough") == ["North", "West"]
     assert (
         values(warehouse.read("dimtime").select("dayofmonth").distinct(), "dayofmonth")
         == [8, 10, 11]
@@ -68,7 +73,7 @@ def test_the_lakehouse_can_be_built_step_by_step(spark, root, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/compacted"), "files_before") == [1, 1, 1, 2]
 
 
-@pytest.mark.parametrize("name", cli.STAR_REPORTS)
+@pytest.mark.parametrize("name", cli.commands.STAR_REPORTS)
 def test_every_report_runs_over_the_stored_star(star, capsys, name):
     run(f"report {name} {star} {WEEK}")
     assert capsys.readouterr().out.startswith("root")
@@ -92,6 +97,8 @@ def test_database_tables_are_filled_exported_and_queried(spark, star, database,
     )
     run(f"csv-to-table {star} --table exported --csv {tmp_path}/raw/library/public/books/books.csv")
     assert tuples(Warehouse(spark, star.split()[1]).read("exported")) == [("1", "Atlas")]
+    run(f"sync-table {star} {url} --table public.books --key id")
+    assert tuples(Warehouse(spark, star.split()[1]).read("books")) == [(1, "Atlas")]
     text = "SELECT name, count(*) AS n FROM facttrip JOIN books ON id = pulocationid GROUP BY name;"
     run(f"sql {star} {url} --database-table public.books --output {tmp_path}/answer", text)
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("Atlas", 4)]

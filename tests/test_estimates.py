@@ -5,20 +5,14 @@ from collections import Counter
 import pytest
 
 from meterlake.reports import queries
+from meterlake.sql_files import sql_beside
 from tests.comparison import connect
 from tests.rows import tuples
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = connect(data_dir).sql("""
-        SELECT ['day', 'month', '', 'total'][grouping(month, source_date) + 1],
-               coalesce(source_date, month), count(*),
-               count(DISTINCT pulocationid || '>' || dolocationid),
-               count(DISTINCT pulocationid || '@' || date_trunc('minute', tpep_pickup_datetime))
-        FROM (SELECT *, date_trunc('month', source_date)::DATE AS month FROM trips)
-        GROUP BY ROLLUP (month, source_date)
-        ORDER BY 1, 2
-    """).fetchall()
+    statement = sql_beside(queries.approx_distinct_routes, "exact_distinct_routes")
+    exact = connect(data_dir).sql(statement).fetchall()
     estimated = tuples(queries.approx_distinct_routes(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimate, truth in zip(estimated, exact):

@@ -9,6 +9,7 @@ import pytest
 from meterlake.operators.graph import page_rank, pointer_components, shortest_paths
 from meterlake.reports import queries
 from meterlake.session import session_setting
+from meterlake.sql_files import sql_beside
 from tests.comparison import connect
 from tests.rows import frame, tuples
 
@@ -83,10 +84,7 @@ def test_components_span_long_chains_and_cycles(spark):
 
 
 def test_zone_flow_rank(spark, data_dir):
-    flows = connect(data_dir).sql(
-        "SELECT pulocationid, dolocationid, count(*) FROM trips "
-        "WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL"
-    ).fetchall()
+    flows = connect(data_dir).sql(sql_beside(queries.zone_flow_rank, "route_flows")).fetchall()
     ranks = tuples(
         queries.zone_flow_rank(spark, data_dir), "locationid", "score", "trips_out", "trips_in"
     )
@@ -96,13 +94,7 @@ def test_zone_flow_rank(spark, data_dir):
 
 
 def test_zone_fastest_paths(spark, data_dir):
-    legs = connect(data_dir).sql("""
-        SELECT pulocationid, dolocationid, list_sort(list(duration))[(count(*) + 1) // 2]
-        FROM (SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime)
-                        // 1000000 AS duration FROM trips)
-        WHERE pulocationid <> dolocationid AND duration BETWEEN 1 AND 10800
-        GROUP BY ALL
-    """).fetchall()
+    legs = connect(data_dir).sql(sql_beside(queries.zone_fastest_paths, "median_legs")).fetchall()
     direct = {leg[:2]: leg[2] for leg in legs}
     paths = tuples(
         queries.zone_fastest_paths(spark, data_dir),

@@ -27,6 +27,8 @@ def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
 
 
-def test_every_statement_belongs_to_a_query():
-    statements = [file.stem for file in Path(meterlake.__file__).parent.rglob("*.sql")]
-    assert sorted(statements) == sorted(query.__name__ for query in QUERIES)
+def test_every_statement_is_used_by_some_test():
+    tests = "".join(file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*.py"))
+    statements = {file.stem for file in Path(meterlake.__file__).parent.rglob("*.sql")}
+    partial = statements - {query.__name__ for query in QUERIES}
+    assert [name for name in partial if f'"{name}"' not in tests] == []
