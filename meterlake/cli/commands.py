@@ -5,6 +5,7 @@ from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterlake.cli import options
 from meterlake.cli.options import (
@@ -44,6 +45,7 @@ from meterlake.quality import queries as quality_queries
 from meterlake.reports import demand, estimates, network, revenue, routes, star
 from meterlake.reports import queries as report_queries
 from meterlake.sources.bronze import Bronze, with_file_key
+from meterlake.sources.delimited import read_lines
 from meterlake.sources.stores import Downloads
 from meterlake.streaming import loads, trips
 from meterlake.streaming.job import StreamJob
@@ -242,6 +244,21 @@ def csv_to_table(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_loads.replace_table_from_csv(options.warehouse(spark, args), args.table, args.csv)
 
 
+@command(
+    Option("--csv", required=True, help="a file, or a folder of files"),
+    Option("--table", required=True, help="misfits go to TABLE_quarantine"),
+    Option("--schema", required=True, help="the columns in order, such as 'id INT, name STRING'"),
+    *WAREHOUSE,
+    *RESULT,
+)
+def load_typed_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load headered CSV files into a typed table, and list the lines that do not fit."""
+    warehouse, quarantine = options.warehouse(spark, args), f"{args.table}_quarantine"
+    lines, schema = read_lines(spark, args.csv), StructType.fromDDL(args.schema)
+    csv_loads.load_typed_csv(warehouse, args.table, quarantine, lines, schema)
+    return warehouse.read(quarantine)
+
+
 @command(
     JDBC_URL,
     DATABASE_TABLE,

@@ -30,3 +30,8 @@ def floor_div(value: ColumnOrName, divisor: int) -> Column:
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of the value over the rows that meet the condition, 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
+def each_below(count: int) -> Column:
+    """Generate one row for each whole number from 0 up to, but not including, the count."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

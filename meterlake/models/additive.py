@@ -5,9 +5,10 @@ mean of what the linear part leaves unexplained, drawn toward zero where a group
 are learned by aggregation and applied by joins, and a group never seen simply has no effect.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -51,18 +52,16 @@ class GroupEffects:
         effect = (unexplained / (F.sum("_weight") + prior_weight)).alias("effect")
         tables = []
         for grouping in groupings:
-            tables.append(
-                materialize(cls(tables).add_to(cells, "_explained").groupBy(*grouping).agg(effect))
-            )
+            explained = cls(tables).add_to(cells, "_explained")
+            tables.append(materialize(explained.groupBy(*grouping).agg(effect)))
         return cls(tables)
 
     def add_to(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the effects of each row's groups to a column."""
+        with_effect = F.col(column) + F.coalesce("effect", F.lit(0.0))
         for table in self.tables:
             matched = join_groups(rows, table, table.drop("effect").columns, "left")
-            rows = matched.withColumn(
-                column, F.col(column) + F.coalesce("effect", F.lit(0.0))
-            ).drop("effect")
+            rows = matched.withColumn(column, with_effect).drop("effect")
         return rows
 
 
@@ -110,15 +109,19 @@ class AdditiveModel:
         )
         return cls(linear, effects)
 
-    def with_score(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.effects.add_to(rows.withColumn(name, self.linear), name)
+    def predict(self, rows: DataFrame, name: str, link: Callable[[Column], Column]) -> DataFrame:
+        """Add each row's score under a name, turned into a prediction by the link."""
+        scored = self.effects.add_to(rows.withColumn(name, self.linear), name)
+        return scored.withColumn(name, link(F.col(name)))
 
 
 def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit_linear(estimator, rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+def _fit_linear(
+    estimator: Estimator, rows: DataFrame, label: Column, features: Sequence[Column]
+) -> Column:
     """Fit the estimator and return its formula as a plain expression, which Spark can compile."""
     examples = rows.select(
         label.cast("double").alias("label"),

@@ -34,17 +34,13 @@ class Aspect(NamedTuple):
 def _aspects() -> dict[str, Aspect]:
     unbilled = F.col("total_amount") - sum(map(F.zeroifnull, CHARGES))
     days_late = F.datediff("source_date", F.to_date(PICKUP))
+    minutes = seconds_between(PICKUP, DROPOFF) / 60
+    tip_share, tariff = F.try_divide("tip_amount", "fare_amount"), whole_code("ratecodeid")
     return {
         "distance_for_route": Aspect(F.col("miles_bin"), ROUTE),
-        "duration_for_distance": Aspect(
-            _log_bin(seconds_between(PICKUP, DROPOFF) / 60), ["miles_bin"]
-        ),
-        "fare_for_distance": Aspect(
-            _log_bin("fare_amount"), ["miles_bin", whole_code("ratecodeid")]
-        ),
-        "tip_for_payment": Aspect(
-            _log_bin(F.try_divide("tip_amount", "fare_amount") * 2), ["payment_type"]
-        ),
+        "duration_for_distance": Aspect(_log_bin(minutes), ["miles_bin"]),
+        "fare_for_distance": Aspect(_log_bin("fare_amount"), ["miles_bin", tariff]),
+        "tip_for_payment": Aspect(_log_bin(tip_share * 2), ["payment_type"]),
         "total_against_charges": Aspect(_log_bin(unbilled * 10), ["vendorid"]),
         "filing_delay": Aspect(_log_bin(days_late), ["vendorid"]),
         "passengers": Aspect(_log_bin("passenger_count"), ["payment_type"]),
@@ -62,9 +58,8 @@ def _with_bins(trips: DataFrame) -> DataFrame:
     aspects = _aspects()
     contexts = {f"{name}_context": F.xxhash64(*aspect.context) for name, aspect in aspects.items()}
     bins = F.array(*(F.coalesce(aspect.bin, F.lit(_NULL_BIN)) for aspect in aspects.values()))
-    return trips.withColumn("miles_bin", _log_bin("trip_distance")).withColumns(
-        {"bins": bins, **contexts}
-    )
+    measured = trips.withColumn("miles_bin", _log_bin("trip_distance"))
+    return measured.withColumns({"bins": bins, **contexts})
 
 
 @dataclass(frozen=True)
@@ -102,17 +97,13 @@ class AnomalyModel:
         """Add anomaly_score, the summed surprise, and main_reason, its largest part."""
         rows, names = _with_bins(trips), list(_aspects())
         for number, name in enumerate(names):
-            learned = self.histograms.where(
-                F.col("aspect") == number
-            ).select("context", "histogram")
+            learned = self.histograms.where(F.col("aspect") == number).drop("aspect")
             rows = with_label(rows, f"{name}_context", learned, name)
-        surprises = F.zip_with(F.array(*names), "bins", _surprise)
+        score = F.reduce("surprises", F.lit(0.0), lambda total, one: total + one)
         worst = F.array_position("surprises", F.array_max("surprises"))
-        return rows.withColumn("surprises", surprises).select(
+        return rows.withColumn("surprises", F.zip_with(F.array(*names), "bins", _surprise)).select(
             *trips.columns,
-            F.reduce(
-                "surprises", F.lit(0.0), lambda total, one: total + one
-            ).alias("anomaly_score"),
+            score.alias("anomaly_score"),
             F.when(F.array_max("surprises") > 0, F.lit(names)[worst - 1]).alias("main_reason"),
         )
 

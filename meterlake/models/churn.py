@@ -57,8 +57,8 @@ class ChurnModel:
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add the `probability` of leaving."""
-        scored = self.log_odds.with_score(_with_region(customers), "probability").drop("region")
-        return scored.withColumn("probability", logistic(F.col("probability")))
+        rows = _with_region(customers)
+        return self.log_odds.predict(rows, "probability", logistic).drop("region")
 
 
 def _with_region(customers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.columns import PICKUP, PICKUP_ZONE, ZONE_ID
 from meterlake.days import DayRange
 from meterlake.functions.clock import add_minutes, hour_of_week, hour_start, midnight
+from meterlake.functions.numbers import each_below
 from meterlake.operators.spines import minute_spine
 from meterlake.scratch import materialize
 
@@ -17,21 +18,18 @@ _PRIOR_TRIPS = 5
 
 def hourly_pickups(trips: DataFrame, days: DayRange) -> DataFrame:
     """The actual_trips of each zone and hour_start within the days that has any."""
-    within = trips.where(days.covers_time(F.col(PICKUP)))
-    hours = within.groupBy(
-        F.col(PICKUP_ZONE).alias(ZONE_ID), hour_start(PICKUP).alias("hour_start")
+    return (
+        trips.where(days.covers_time(F.col(PICKUP)))
+        .groupBy(F.col(PICKUP_ZONE).alias(ZONE_ID), hour_start(PICKUP).alias("hour_start"))
+        .agg(F.count("*").alias("actual_trips"))
     )
-    return hours.agg(F.count("*").alias("actual_trips"))
 
 
 def zone_hours(zones: DataFrame, days: DayRange) -> DataFrame:
     """Every zone with every hour_start of the days."""
-    hours = zones.select(
-        ZONE_ID, F.explode(F.sequence(F.lit(0), F.lit(len(days) * 24 - 1))).alias("hour")
-    )
-    return hours.select(
-        ZONE_ID, add_minutes(midnight(F.lit(days.first)), F.col("hour") * 60).alias("hour_start")
-    )
+    hours = zones.withColumn("hour", each_below(len(days) * 24))
+    start = add_minutes(midnight(F.lit(days.first)), F.col("hour") * 60)
+    return hours.select(ZONE_ID, start.alias("hour_start"))
 
 
 @dataclass(frozen=True)
@@ -48,47 +46,47 @@ class DemandForecast:
     def fit(cls, trips: DataFrame, history: DayRange) -> "DemandForecast":
         """Learn from the pickups within the history."""
         observed = materialize(hourly_pickups(trips, history))
-        every_hour = minute_spine(trips.sparkSession, history).where(F.minute("date") == 0)
-        city_rhythm = materialize(
-            observed.select("hour_start", "actual_trips")
-            .union(every_hour.select("date", F.lit(0)))
-            .groupBy("hour_start")
-            .agg(F.sum("actual_trips").alias("trips"))
-            .groupBy(hour_of_week("hour_start").alias("week_hour"))
-            .agg(F.median("trips").alias("usual_trips"), F.sum("trips").alias("trips"))
-        )
-        city = city_rhythm.groupBy((F.col("week_hour") % 24).alias("hour")).agg(
-            F.sum("trips").alias("city_trips")
-        )
-        own = observed.groupBy(ZONE_ID, F.hour("hour_start").alias("hour")).agg(
-            F.sum("actual_trips").alias("trips")
-        )
-        grid = (
-            own.select(ZONE_ID)
-            .distinct()
-            .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        )
-        zone = Window.partitionBy(ZONE_ID)
-        overall = F.sum("trips").over(zone) / F.sum("city_trips").over(zone)
-        lift = (F.col("trips") + _PRIOR_TRIPS) / (overall * F.col("city_trips") + _PRIOR_TRIPS)
-        counts = (
-            grid.dropna().join(own, [ZONE_ID, "hour"], "left").fillna(0, "trips").join(city, "hour")
-        )
-        zone_shares = materialize(counts.select(ZONE_ID, "hour", (overall * lift).alias("share")))
-        return cls(city_rhythm.drop("trips"), zone_shares)
+        city_rhythm = materialize(_city_rhythm(observed, history))
+        return cls(city_rhythm.drop("trips"), materialize(_zone_shares(observed, city_rhythm)))
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add forecast_trips to rows of a zone and an hour_start. A zone without history gets 0."""
+        forecast = F.coalesce(F.col("usual_trips") * F.col("share"), F.lit(0.0))
         return (
-            hours.withColumns(
-                {"week_hour": hour_of_week("hour_start"), "hour": F.hour("hour_start")}
-            )
+            hours.withColumn("week_hour", hour_of_week("hour_start"))
+            .withColumn("hour", F.hour("hour_start"))
             .join(self.city_rhythm, "week_hour", "left")
             .join(self.zone_shares, [ZONE_ID, "hour"], "left")
-            .select(
-                *hours.columns,
-                F.coalesce(
-                    F.col("usual_trips") * F.col("share"), F.lit(0.0)
-                ).alias("forecast_trips"),
-            )
+            .select(*hours.columns, forecast.alias("forecast_trips"))
         )
+
+
+def _city_rhythm(observed: DataFrame, history: DayRange) -> DataFrame:
+    """Per hour of the week, the median and the sum of the city's trips. Quiet hours count as 0."""
+    every_hour = minute_spine(observed.sparkSession, history).where(F.minute("date") == 0)
+    return (
+        observed.select("hour_start", "actual_trips")
+        .union(every_hour.select("date", F.lit(0)))
+        .groupBy("hour_start")
+        .agg(F.sum("actual_trips").alias("trips"))
+        .groupBy(hour_of_week("hour_start").alias("week_hour"))
+        .agg(F.median("trips").alias("usual_trips"), F.sum("trips").alias("trips"))
+    )
+
+
+def _zone_shares(observed: DataFrame, city_rhythm: DataFrame) -> DataFrame:
+    """Each zone's share of the city's trips per hour of the day, drawn toward its overall share."""
+    city = city_rhythm.withColumn("hour", F.col("week_hour") % 24).groupBy("hour")
+    own = observed.withColumn("hour", F.hour("hour_start")).groupBy(ZONE_ID, "hour")
+    counts = (
+        observed.select(ZONE_ID)
+        .distinct()
+        .withColumn("hour", each_below(24))
+        .join(own.agg(F.sum("actual_trips").alias("trips")), [ZONE_ID, "hour"], "left")
+        .join(city.agg(F.sum("trips").alias("city_trips")), "hour")
+        .fillna(0, "trips")
+    )
+    zone = Window.partitionBy(ZONE_ID)
+    overall = F.sum("trips").over(zone) / F.sum("city_trips").over(zone)
+    lift = (F.col("trips") + _PRIOR_TRIPS) / (overall * F.col("city_trips") + _PRIOR_TRIPS)
+    return counts.select(ZONE_ID, "hour", (overall * lift).alias("share"))

@@ -1,5 +1,6 @@
 """What to expect of a ride: how long it takes, what it costs, and whether the tip is generous."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.columns import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE, ZONE_ID
 from meterlake.functions.clock import seconds_between
+from meterlake.functions.money import whole_cents
 from meterlake.functions.numbers import finite
 from meterlake.models.additive import AdditiveModel, logistic
 from meterlake.models.features import clipped, daily_rhythm, flag, hinges
@@ -23,6 +25,10 @@ def _log_miles() -> Column:
     return F.log(clipped("trip_distance", 0.01, MAX_MILES, missing=2))
 
 
+def _exp_within(low: float, high: float) -> Callable[[Column], Column]:
+    return lambda logarithm: F.least(F.greatest(F.exp(logarithm), F.lit(low)), F.lit(high))
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """Travel time from distance, time of departure and zones, learned on a logarithmic scale."""
@@ -40,20 +46,13 @@ class DurationModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "DurationModel":
         features = [*hinges(_log_miles(), range(-2, 3)), *daily_rhythm(PICKUP, 3)]
-        return cls(
-            AdditiveModel.fit_mean(
-                examples, F.log("actual_seconds"), features, [ROUTE], prior_rows=50
-            )
-        )
+        label = F.log("actual_seconds")
+        return cls(AdditiveModel.fit_mean(examples, label, features, [ROUTE], prior_rows=50))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add predicted_seconds."""
-        seconds = clipped(
-            F.exp("predicted_seconds"), SHORTEST_SECONDS, LONGEST_SECONDS, missing=LONGEST_SECONDS
-        )
-        return self.log_seconds.with_score(trips, "predicted_seconds").withColumn(
-            "predicted_seconds", seconds
-        )
+        seconds = _exp_within(SHORTEST_SECONDS, LONGEST_SECONDS)
+        return self.log_seconds.predict(trips, "predicted_seconds", seconds)
 
 
 @dataclass(frozen=True)
@@ -88,18 +87,15 @@ class FareModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add quoted_fare, in whole cents."""
-        scored = self.log_fare.with_score(_with_areas(trips, self.zones), "quoted_fare")
-        fare = clipped(F.exp("quoted_fare"), 0.01, MAX_FARE, missing=MAX_FARE)
-        return scored.withColumn("quoted_fare", F.rint(fare * 100) / 100).drop(
-            "pickup_area", "dropoff_area"
-        )
+        rows = _with_areas(trips, self.zones)
+        quoted = self.log_fare.predict(rows, "quote", _exp_within(0.01, MAX_FARE))
+        return quoted.select(*trips.columns, (whole_cents("quote") / 100).alias("quoted_fare"))
 
 
 def _with_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     areas = zones.select(ZONE_ID, F.xxhash64("borough", "service_zone"))
-    return with_label(
-        with_label(trips, PICKUP_ZONE, areas, "pickup_area"), DROPOFF_ZONE, areas, "dropoff_area"
-    )
+    with_start = with_label(trips, PICKUP_ZONE, areas, "pickup_area")
+    return with_label(with_start, DROPOFF_ZONE, areas, "dropoff_area")
 
 
 @dataclass(frozen=True)
@@ -113,9 +109,8 @@ class TipModel:
         """The plausible card trips, and whether each was `generous`. Cash tips go unrecorded."""
         fare, tip = finite("fare_amount"), finite("tip_amount")
         by_card = trips.where((F.col("payment_type") == CREDIT_CARD) & (fare > 0) & (tip >= 0))
-        return by_card.where(F.col("trip_distance").between(0, MAX_MILES)).withColumn(
-            "generous", tip * 5 >= fare
-        )
+        plausible = by_card.where(F.col("trip_distance").between(0, MAX_MILES))
+        return plausible.withColumn("generous", tip * 5 >= fare)
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TipModel":
@@ -132,6 +127,4 @@ class TipModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add the `probability` of a generous tip."""
-        return self.log_odds.with_score(trips, "probability").withColumn(
-            "probability", logistic(F.col("probability"))
-        )
+        return self.log_odds.predict(trips, "probability", logistic)

@@ -15,43 +15,36 @@ _MAX_STARTS = 20
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """For each zone with enough pickups, their share in each of the 24 hours, and its peak_hour."""
-    hourly = (
-        trips.dropna(subset=[PICKUP, PICKUP_ZONE])
-        .groupBy(PICKUP_ZONE, F.hour(PICKUP).alias("hour"))
-        .count()
-    )
-    hours = list(range(24))
-    counts = hourly.groupBy(PICKUP_ZONE).pivot("hour", hours).sum("count")
-    counts = counts.select(
-        PICKUP_ZONE, F.array(*(F.zeroifnull(str(hour)) for hour in hours)).alias("counts")
-    )
-    totalled = counts.withColumn(
-        TRIP_COUNT, F.reduce("counts", F.lit(0).cast("long"), lambda total, n: total + n)
-    )
-    return totalled.where(F.col(TRIP_COUNT) >= min_trips).select(
-        PICKUP_ZONE,
-        TRIP_COUNT,
-        (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("peak_hour"),
-        F.transform("counts", lambda count: count / F.col(TRIP_COUNT)).alias("profile"),
+    counts = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24)))
+    return (
+        trips.select(PICKUP_ZONE, F.hour(PICKUP).alias("hour"))
+        .dropna()
+        .groupBy(PICKUP_ZONE)
+        .agg(F.count("*").alias(TRIP_COUNT), counts.alias("counts"))
+        .where(F.col(TRIP_COUNT) >= min_trips)
+        .select(
+            PICKUP_ZONE,
+            TRIP_COUNT,
+            (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("peak_hour"),
+            F.transform("counts", lambda count: count / F.col(TRIP_COUNT)).alias("profile"),
+        )
     )
 
 
 def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30) -> DataFrame:
     """Each zone's cluster_id by k-means, and its squared_distance from the centre."""
     profiles = materialize(hourly_profiles(trips, min_trips))
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
-        return profiles.withColumns(
-            {"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)}
-        ).drop("profile")
+        all_alike = {"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)}
+        return profiles.drop("profile").withColumns(all_alike)
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = _best_of_several_starts(points, clusters)
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster_id")]
     squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
     distance = F.reduce(squares, F.lit(0.0), lambda total, square: total + square)
-    return (
-        model.transform(points).withColumn("squared_distance", distance).drop("profile", "features")
-    )
+    assigned = model.transform(points).withColumn("squared_distance", distance)
+    return assigned.drop("profile", "features")
 
 
 def _best_of_several_starts(points: DataFrame, clusters: int) -> KMeansModel:
@@ -60,11 +53,10 @@ def _best_of_several_starts(points: DataFrame, clusters: int) -> KMeansModel:
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return clusters - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
 
+    k_means = KMeans(k=clusters, tol=1e-12, maxIter=1000, predictionCol="cluster_id")
     tried = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(
-            k=clusters, seed=seed, tol=0, maxIter=1000, predictionCol="cluster_id"
-        ).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         tried.append((shortcomings(model), seed, model))
         (empty_clusters, _), _, best = min(tried)
         if len(tried) >= _STARTS and not empty_clusters:

@@ -43,13 +43,14 @@ def _match(
     offers = moments.select(key, moment_time.alias("_moment")).dropna()
     offers = offers.withColumn("_slot", floor_div("_moment", slot))
 
+    # First across slots: what is the latest moment before each slot that has rows?
     asked_slots = asks.select(key, "_slot").distinct()
     last_offers = offers.groupBy(key, "_slot").agg(F.max("_moment").alias("_moment"))
-    seeds = _answer(
-        unite([asked_slots, last_offers]), [key], ["_slot", F.asc_nulls_first("_moment")]
-    )
+    by_slot = ["_slot", F.asc_nulls_first("_moment")]
+    seeds = _answer(unite([asked_slots, last_offers]), [key], by_slot)
     seeds = seeds.dropna().withColumnRenamed("_answer", "_moment")
 
+    # Then within each slot, where a moment sorts ahead of the rows of the same time.
     in_time = [F.coalesce("_moment", "_at"), F.asc_nulls_last("_moment")]
     answered = _answer(unite([asks, offers.distinct(), seeds]), [key, "_slot"], in_time)
     return answered.drop("_at", "_slot").withColumnRenamed("_answer", name)

@@ -20,9 +20,8 @@ def busiest_spans(
     Times are whole numbers; events without a key or time are ignored. A span begins at an event,
     lasts `slots_per_span` times `slot`, and excludes its end. Of equal spans the earliest wins.
     """
-    events = events.select(
-        key, floor_div(time, slot).alias("slot"), F.pmod(time, F.lit(slot)).alias("offset")
-    ).dropna()
+    place = floor_div(time, slot).alias("slot"), F.pmod(time, F.lit(slot)).alias("offset")
+    events = events.select(key, *place).dropna()
     edges = materialize(_span_edges(events, key, slots_per_span))
 
     # As a span's start moves through its slot, events leave at its head and enter at its tail.
@@ -39,12 +38,11 @@ def busiest_spans(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     gained = F.coalesce(F.sum(F.col("entering") - F.col("leaving")).over(passed), F.lit(0))
-    spans = steps.withColumns(
-        {
-            "peak_start": F.col("start_slot") * slot + F.col("offset"),
-            "peak_count": F.col("whole_slots") + gained,
-        }
-    ).where(F.col("leaving") > 0)
+    spans = (
+        steps.withColumn("peak_start", F.col("start_slot") * slot + F.col("offset"))
+        .withColumn("peak_count", F.col("whole_slots") + gained)
+        .where(F.col("leaving") > 0)
+    )
     return spans.groupBy(key).agg(
         F.max_by("peak_start", F.struct("peak_count", -F.col("peak_start"))).alias("peak_start"),
         F.max("peak_count").alias("peak_count"),
@@ -68,9 +66,8 @@ def _span_edges(events: DataFrame, key: str, slots_per_span: int) -> DataFrame:
         )
     )
     # The span from a slot's first event holds at least whole_slots events.
-    candidates = bounds.withColumn("assured", F.max("whole_slots").over(of_key)).where(
-        F.col("at_most") >= F.col("assured")
-    )
+    bounds = bounds.withColumn("assured", F.max("whole_slots").over(of_key))
+    candidates = bounds.where(F.col("at_most") >= F.col("assured"))
     ends = candidates.withColumn("is_head", F.explode(F.array(F.lit(True), F.lit(False))))
     slot = F.col("start_slot") + F.when(F.col("is_head"), 0).otherwise(slots_per_span)
     return ends.select(

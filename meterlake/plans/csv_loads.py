@@ -32,9 +32,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     null. `fields` holds the same columns as text.
     """
     # Without the generator, Spark would split the line anew for each field that a filter names.
-    split = data_lines(lines).withColumn(
-        "fields", F.explode(F.array(split_fields("line_text", schema.names)))
-    )
+    fields = F.explode(F.array(split_fields("line_text", schema.names)))
+    split = data_lines(lines).withColumn("fields", fields)
     text = {name: F.col("fields")[name] for name in schema.names}
     typed = split.withColumns(
         {column.name: parse_as(text[column.name], column.dataType) for column in schema}
@@ -51,8 +50,8 @@ def load_typed_csv(
 ) -> None:
     """Replace the rows of a typed table by the CSV lines that fit, and of a quarantine by the rest.
 
-    The files are given as rows of file_name, line_no and line_text. A file with another header is
-    refused before anything is written.
+    The files are given as rows, as read_lines returns them. A file with another header is refused
+    before anything is written.
     """
     check_headers(lines, schema.names)
     fits = F.isnull("problem")

@@ -45,22 +45,19 @@ def plan_copies(
     path, source_date = F.col("file_path"), F.col("source_date")
     in_range, days_later = F.lit(True), 0
     if days is not None:
-        source_days = days.shift_in_step(year_offset)
-        in_range, days_later = (
-            source_days.covers(source_date), (days.first - source_days.first).days
-        )
+        in_range = days.shift_in_step(year_offset).covers(source_date)
+        days_later = _days_shifted(days, year_offset)
     status = (
         F.when(source_date.isNull(), "bad_folder")
         .when(~in_range, "out_of_range")
         .when(~path.endswith(".parquet"), "not_parquet")
         .otherwise("wanted")
     )
+    load_date = F.when(F.col("status") == "wanted", F.date_add(source_date, days_later))
     return (
         listing.withColumn("source_date", upstream_day(path))
         .withColumn("status", status)
-        .withColumn(
-            LOAD_DATE, F.when(F.col("status") == "wanted", F.date_add(source_date, days_later))
-        )
+        .withColumn(LOAD_DATE, load_date)
         .withColumn("object_key", bronze_key(LOAD_DATE, path))
     )
 
@@ -70,9 +67,7 @@ def copy_planned(
 ) -> DataFrame:
     """The wanted files of a plan with the status copied or failed. Computing it copies them."""
     outcomes = copy_files(_shared_out(_wanted(plan), source, tasks), source, bronze.store)
-    return outcomes.withColumn(
-        "status", F.when(F.col("error").isNull(), "copied").otherwise("failed")
-    )
+    return outcomes.withColumn("status", F.when(F.isnull("error"), "copied").otherwise("failed"))
 
 
 def mirror_files(
@@ -134,7 +129,6 @@ def land_day(upstream: Upstream, bronze: Bronze, day: date | str) -> DataFrame:
 
 def copy_report(statuses: DataFrame, days: DayRange, year_offset: int = 0) -> DataFrame:
     """Count the outcomes per requested day, absent ones too, and in a total row without dates."""
-    days_earlier = (days.first - days.shift_in_step(year_offset).first).days
     requested = day_spine(statuses.sparkSession, days).select(
         F.col("day").alias(LOAD_DATE), F.lit("requested").alias("status")
     )
@@ -149,7 +143,7 @@ def copy_report(statuses: DataFrame, days: DayRange, year_offset: int = 0) -> Da
             sum_where(status == "copied", "bytes_copied").alias("bytes_copied"),
         )
     )
-    source_date = F.date_sub(LOAD_DATE, days_earlier).alias("source_date")
+    source_date = F.date_sub(LOAD_DATE, _days_shifted(days, year_offset)).alias("source_date")
     return counts.select(LOAD_DATE, source_date, *counts.columns[1:])
 
 
@@ -163,27 +157,12 @@ def resume_mirror(
     actions are settled before the first copy, so a retried task cannot change them.
     """
     planned = _wanted(plan_copies(listing, days, year_offset)).select("object_key", source.column)
-    offered = with_source_digest(
-        _shared_out(planned, source), source
-    ).withColumn("planned", F.lit(True))
-    stored = read_back(bronze.objects(), bronze)
-    action = (
-        F.when(F.col("planned").isNull(), "extra")
-        .when(F.col("source_sha256").isNull(), "failed")
-        .when(F.col("sha256").isNull(), "copied")
-        .when(F.col("sha256") == F.col("source_sha256"), "kept")
-        .otherwise("replaced")
-    )
-    compared = offered.join(stored, "object_key", "full").withColumn("action", action)
-    actions = materialize(compared.select("object_key", "action", "stored_bytes", "sha256"))
-
+    actions = materialize(_compare_with_stored(planned, source, bronze))
     needs_copy = F.col("action").isin("copied", "replaced")
     pending = planned.join(actions.where(needs_copy).select("object_key", "action"), "object_key")
     outcomes = materialize(copy_files(_shared_out(pending, source), source, bronze.store))
-    done = outcomes.select(
-        "object_key",
-        F.when(F.col("error").isNull(), F.col("action")).otherwise("failed").alias("action"),
-    )
+    action = F.when(F.isnull("error"), F.col("action")).otherwise("failed")
+    done = outcomes.select("object_key", action.alias("action"))
     return actions.where(~needs_copy).unionByName(read_back(done, bronze))
 
 
@@ -192,6 +171,27 @@ def read_back(statuses: DataFrame, bronze: Bronze) -> DataFrame:
     return with_stored_digest(spread(statuses, "object_key"), bronze.store)
 
 
+def _compare_with_stored(planned: DataFrame, source: FileSource, bronze: Bronze) -> DataFrame:
+    """The action for each key, decided by digests, so that no file's content is shuffled."""
+    offered = with_source_digest(_shared_out(planned, source), source)
+    action = (
+        F.when(F.isnull("planned"), "extra")
+        .when(F.isnull("source_sha256"), "failed")
+        .when(F.isnull("sha256"), "copied")
+        .when(F.col("sha256") == F.col("source_sha256"), "kept")
+        .otherwise("replaced")
+    )
+    return (
+        offered.withColumn("planned", F.lit(True))
+        .join(read_back(bronze.objects(), bronze), "object_key", "full")
+        .select("object_key", action.alias("action"), "stored_bytes", "sha256")
+    )
+
+
+def _days_shifted(days: DayRange, year_offset: int) -> int:
+    return (days.first - days.shift_in_step(year_offset).first).days
+
+
 def _wanted(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("status") == "wanted")
 

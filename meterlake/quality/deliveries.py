@@ -14,9 +14,8 @@ from meterlake.scratch import materialize
 def lateness_by_day(trips: DataFrame) -> DataFrame:
     """Per day folder, how many of its rows were picked up on that day, before it or after it."""
     lag = F.col("lag")
-    by_lag = trips.groupBy(
-        "source_date", F.datediff("source_date", F.to_date(PICKUP)).alias("lag")
-    ).count()
+    days_late = F.datediff("source_date", F.to_date(PICKUP))
+    by_lag = trips.groupBy("source_date", days_late.alias("lag")).count()
     return by_lag.groupBy("source_date").agg(
         F.sum("count").alias("row_count"),
         sum_where(lag == 0, "count").alias("on_time"),

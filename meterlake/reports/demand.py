@@ -8,7 +8,7 @@ from meterlake.days import DayRange
 from meterlake.functions import clock
 from meterlake.functions.dates import iso_year, week_start
 from meterlake.functions.measures import TRIP_COUNT
-from meterlake.functions.numbers import floor_div, sum_where
+from meterlake.functions.numbers import each_below, floor_div, sum_where
 from meterlake.operators.asof import with_next_moment
 from meterlake.operators.peaks import busiest_spans
 from meterlake.operators.running import with_running_total
@@ -23,10 +23,9 @@ def weekly_growth(trips: DataFrame) -> DataFrame:
         .groupBy(PICKUP_ZONE, week_start(PICKUP).alias("week_start"))
         .agg(F.count("*").alias(TRIP_COUNT))
     )
-    week_before = (
-        Window.partitionBy(PICKUP_ZONE).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    )
-    previous = F.sum(TRIP_COUNT).over(week_before)
+    in_time = Window.partitionBy(PICKUP_ZONE).orderBy(F.unix_date("week_start"))
+    previous = F.sum(TRIP_COUNT).over(in_time.rangeBetween(-7, -7))
+    busiest_first = Window.partitionBy("week_start").orderBy(F.desc(TRIP_COUNT))
     return weekly.select(
         PICKUP_ZONE,
         "week_start",
@@ -35,9 +34,7 @@ def weekly_growth(trips: DataFrame) -> DataFrame:
         TRIP_COUNT,
         F.coalesce(previous, F.lit(0)).alias("previous_count"),
         ((F.col(TRIP_COUNT) - previous) / previous).alias("growth"),
-        F.rank()
-        .over(Window.partitionBy("week_start").orderBy(F.desc(TRIP_COUNT)))
-        .alias("week_rank"),
+        F.rank().over(busiest_first).alias("week_rank"),
     )
 
 
@@ -48,18 +45,30 @@ def trips_under_way(trips: DataFrame, days: DayRange) -> DataFrame:
     number under way. All events before the first day are gathered in minute -1.
     """
     opening = clock.midnight(F.lit(days.first))
-    minutes = len(days) * clock.MINUTES_PER_DAY
+    timed = trips.where(F.col(DROPOFF) > F.col(PICKUP))
+    per_minute = materialize(_ends_per_minute(timed, opening, len(days) * clock.MINUTES_PER_DAY))
+    net, day = F.col("started") - F.col("ended"), floor_div("minute", clock.MINUTES_PER_DAY)
+    running = with_running_total(per_minute, "at_end", net, order="minute", segment=day)
+    return running.where(F.col("minute") >= 0).select(
+        clock.minute_key(clock.add_minutes(opening, "minute")).alias("timeid"),
+        (F.col("at_end") - net + F.col("on_the_minute")).alias("in_progress"),
+        "started",
+        "ended",
+    )
+
+
+def _ends_per_minute(trips: DataFrame, opening: Column, minutes: int) -> DataFrame:
+    """For each minute from the opening: trips started, ended, and the net of its first instant."""
     step, elapsed = F.col("step"), F.col("elapsed")
-    events = (
-        trips.where(F.col(DROPOFF) > F.col(PICKUP))
-        .select(F.stack(F.lit(2), F.lit(1), PICKUP, F.lit(-1), DROPOFF).alias("step", "time"))
-        .select(step, clock.micros_between(opening, "time").alias("elapsed"))
+    events = _trip_ends(trips).select(
+        F.when(F.col("is_arrival"), -1).otherwise(1).alias("step"),
+        clock.micros_between(opening, "time").alias("elapsed"),
     )
-    quiet = trips.sparkSession.range(minutes).select(
-        F.lit(0), F.col("id") * clock.MICROS_PER_MINUTE
+    every_minute = trips.sparkSession.range(minutes).select(
+        F.lit(0).alias("step"), (F.col("id") * clock.MICROS_PER_MINUTE).alias("elapsed")
     )
-    per_minute = materialize(
-        events.union(quiet)
+    return (
+        events.unionByName(every_minute)
         .groupBy(F.greatest(floor_div(elapsed, clock.MICROS_PER_MINUTE), F.lit(-1)).alias("minute"))
         .agg(
             F.count_if(step > 0).alias("started"),
@@ -68,16 +77,6 @@ def trips_under_way(trips: DataFrame, days: DayRange) -> DataFrame:
         )
         .where(F.col("minute") < minutes)
     )
-    net = F.col("started") - F.col("ended")
-    running = with_running_total(
-        per_minute, "at_end", net, "minute", floor_div("minute", clock.MINUTES_PER_DAY)
-    )
-    return running.where(F.col("minute") >= 0).select(
-        clock.minute_key(clock.add_minutes(opening, "minute")).alias("timeid"),
-        (F.col("at_end") - net + F.col("on_the_minute")).alias("in_progress"),
-        "started",
-        "ended",
-    )
 
 
 def weekly_heatmap(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
@@ -96,16 +95,16 @@ def weekly_heatmap(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFr
         .agg(F.sum("count").alias("trips"))
     )
     fewest = F.when(F.count("*") == weeks, F.min("trips")).otherwise(0)
-    cells = hours.groupBy("borough", (F.weekday("day") * 24 + F.col("hour")).alias("cell")).agg(
-        F.struct(
-            F.sum("trips").alias("total"), F.max("trips").alias("most"), fewest.alias("fewest")
-        ).alias("trips")
+    figures = F.struct(
+        F.sum("trips").alias("total"), F.max("trips").alias("most"), fewest.alias("fewest")
     )
     # A borough has at most 168 cells, so they fit one map, in which every hour is then looked up.
     grid = (
-        cells.groupBy("borough")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "trips"))).alias("cells"))
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(clock.HOURS_PER_WEEK - 1))))
+        hours.groupBy("borough", (F.weekday("day") * 24 + F.col("hour")).alias("cell"))
+        .agg(figures.alias("figures"))
+        .groupBy("borough")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "figures"))).alias("cells"))
+        .withColumn("cell", each_below(clock.HOURS_PER_WEEK))
     )
 
     def figure(name: str) -> Column:
@@ -124,10 +123,9 @@ def weekly_heatmap(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFr
 
 def hourly_net_flow(trips: DataFrame) -> DataFrame:
     """Arrivals minus departures per zone and hour, with a balance that restarts at midnight."""
-    ends = F.stack(F.lit(2), F.lit(False), PICKUP_ZONE, PICKUP, F.lit(True), DROPOFF_ZONE, DROPOFF)
     since_midnight = Window.partitionBy(ZONE_ID, F.to_date("hour_start")).orderBy("hour_start")
     return (
-        trips.select(ends.alias("is_arrival", ZONE_ID, "time"))
+        _trip_ends(trips)
         .dropna()
         .groupBy(ZONE_ID, clock.hour_start("time").alias("hour_start"))
         .agg(
@@ -173,3 +171,10 @@ def waits_for_next_fare(trips: DataFrame, patience_seconds: int = 3600) -> DataF
         F.try_divide(F.sum(wait * F.col("count")), served).alias("mean_wait_seconds"),
         F.max(wait).alias("max_wait_seconds"),
     )
+
+
+def _trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip, its departure and its arrival, each with a zone and a time."""
+    departure, arrival = (F.lit(False), PICKUP_ZONE, PICKUP), (F.lit(True), DROPOFF_ZONE, DROPOFF)
+    ends = F.stack(F.lit(2), *departure, *arrival)
+    return trips.select(ends.alias("is_arrival", ZONE_ID, "time"))

@@ -35,17 +35,16 @@ def fastest_paths(trips: DataFrame) -> DataFrame:
     medians = values_at(count_values(plausible, ROUTE, seconds), ROUTE, {"cost": fraction_up(1, 2)})
     legs = materialize(medians.select(*ROUTE, "cost").toDF("source", "target", "cost"))
     paths = shortest_paths(legs).toDF("from_zone", "to_zone", "best_seconds", "legs")
-    return paths.join(
-        legs.toDF("from_zone", "to_zone", "direct_seconds"), ["from_zone", "to_zone"], "left"
-    )
+    direct = legs.toDF("from_zone", "to_zone", "direct_seconds")
+    return paths.join(direct, ["from_zone", "to_zone"], "left")
 
 
 def flow_districts(trips: DataFrame) -> DataFrame:
     """Districts of zones that are linked, over any number of steps, by their main destinations."""
     # A zone in which trips only end has no outgoing flow to choose from, and so no target.
     ends = _flows(_between_zones(trips)).withColumn("node", F.explode(F.array("source", "target")))
-    preference = F.when(F.col("node") == F.col("source"), F.struct(-F.col("weight"), "target"))
-    links = materialize(ends.groupBy("node").agg(F.min_by("target", preference).alias("target")))
+    ranking = F.when(F.col("node") == F.col("source"), F.struct(-F.col("weight"), "target"))
+    links = materialize(ends.groupBy("node").agg(F.min_by("target", ranking).alias("target")))
     members = materialize(links.join(pointer_components(links), "node"))
     districts = members.groupBy("component").agg(
         F.min("node").alias("district_id"), F.count("*").alias("district_zones")
@@ -63,6 +62,5 @@ def _between_zones(trips: DataFrame) -> DataFrame:
 
 
 def _flows(trips: DataFrame) -> DataFrame:
-    return (
-        trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).count().toDF("source", "target", "weight")
-    )
+    routes = trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).count()
+    return routes.toDF("source", "target", "weight")

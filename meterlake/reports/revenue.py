@@ -53,9 +53,8 @@ def payment_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     a real null.
     """
     attributes = ("borough", "payment_type", "ratecodeid")
-    finest = trips.groupBy(
-        *ROUTE, "payment_type", whole_code("ratecodeid").alias("ratecodeid")
-    ).agg(*tally())
+    coded = trips.withColumn("ratecodeid", whole_code("ratecodeid"))
+    finest = coded.groupBy(*ROUTE, "payment_type", "ratecodeid").agg(*tally())
     return (
         with_borough(finest, zones)
         .cube(*attributes)
@@ -140,14 +139,15 @@ def revenue_as_of(trips: DataFrame, zone_history: DataFrame) -> DataFrame:
     The time of a pickup matters only on a day when its zone changed. All other trips are first
     summed per zone and day, which leaves few rows to match with their version.
     """
-    versions = zone_history.withColumnRenamed(ZONE_ID, PICKUP_ZONE).withColumn(
-        "since", to_micros("valid_from")
-    )
-    change_days = materialize(
-        versions.select(
-            PICKUP_ZONE, F.to_date("valid_from").alias("day"), F.lit(True).alias("changed")
-        ).distinct()
+    versions = zone_history.select(
+        F.col(ZONE_ID).alias(PICKUP_ZONE),
+        to_micros("valid_from").alias("since"),
+        F.to_date("valid_from").alias("day"),
+        "borough",
+        "service_zone",
     )
+    changed = F.lit(True).alias("changed")
+    change_days = materialize(versions.select(PICKUP_ZONE, "day", changed).distinct())
     moment = F.when(F.col("changed"), F.col(PICKUP)).otherwise(midnight("day"))
     sums = materialize(
         trips.withColumn("day", F.to_date(PICKUP))
@@ -158,6 +158,7 @@ def revenue_as_of(trips: DataFrame, zone_history: DataFrame) -> DataFrame:
     )
     changes = versions.withColumnRenamed("since", "at")
     dated = with_latest_moment(sums, changes, PICKUP_ZONE, "at", "since", MICROS_PER_MINUTE)
+    # Sums from before any change have a null `since`, as has the version that was always valid.
     return (
         join_groups(dated, versions, [PICKUP_ZONE, "since"], "left")
         .groupBy(F.trunc("moment", "month").alias("pickup_month"), "borough", "service_zone")

@@ -76,7 +76,7 @@ TEXTS = [
     "back\\slash\\",
     "NULL",
     "é",
-    "é",
+    "e\N{COMBINING ACUTE ACCENT}",
     "😀" * 255,
 ]
 

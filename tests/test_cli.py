@@ -104,6 +104,13 @@ def test_database_tables_are_filled_exported_and_queried(spark, star, database,
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("Atlas", 4)]
 
 
+def test_a_typed_load_lists_its_misfits(spark, star, tmp_path):
+    (tmp_path / "ages.csv").write_text("age\n41\nforty\n", encoding="utf-8-sig")
+    command = f"load-typed-csv {star} --table ages --csv {tmp_path}/ages.csv"
+    run(command, "--schema", "age INT", "--output", f"{tmp_path}/misfits")
+    assert tuples(spark.read.parquet(f"{tmp_path}/misfits"), "line_no", "problem") == [(3, "age")]
+
+
 def test_listed_files_are_downloaded(spark, root, tmp_path):
     listed = [("year=2024/month=1/day=8/a.parquet", (root / "zones.csv").as_uri())]
     listing = write_parquet(

@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from meterlake.operators.text_types import infer_types
 from meterlake.plans.csv_loads import load_typed_csv, replace_table_from_csv
-from meterlake.sources.delimited import read_csv, read_csv_inferred, write_csv
+from meterlake.session import session_setting
+from meterlake.sources.delimited import read_csv, read_csv_inferred, read_lines, write_csv
 from tests.awkward_data import TEXTS
 from tests.rows import day, frame, tuples
 
@@ -94,6 +95,16 @@ def test_only_an_earlier_export_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_lines_are_numbered_across_the_pieces_of_their_file(spark, tmp_path):
+    for name, count in (("a", 500), ("b", 3)):
+        texts = (f"{name},{number}" if number % 7 else "" for number in range(1, count + 1))
+        (tmp_path / f"{name}.csv").write_text("\r\n".join(texts))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        lines = tuples(read_lines(spark, str(tmp_path)))
+    assert [number for _, number, _ in lines] == [*range(1, 501), 1, 2, 3]
+    assert all(text in ("", f"{file[-5]},{number}") for file, number, text in lines)
+
+
 def test_lines_that_do_not_fit_are_quarantined_with_their_text(spark, warehouse):
     lines = as_lines(spark, "age,name", '"41","a,b"', "+41,a", "", "41", ",")
     load_typed_csv(
