@@ -1,13 +1,18 @@
 """The jobs as commands, for a scheduler or spark-submit. Try: python -m meterlake --help"""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from meterlake.cli.commands import COMMANDS
 from meterlake.cli.options import CONF
 from meterlake.days import DayRange
+from meterlake.plans.ingest import LandingError
 from meterlake.session import build_session
+from meterlake.streaming.job import LateRowsError
+
+# Errors whose message tells the operator all there is to know.
+_REFUSALS = (ValueError, FileNotFoundError, FileExistsError, LandingError, LateRowsError)
 
 
 def build_parser() -> ArgumentParser:
@@ -25,14 +30,17 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(arguments)
-    if "start" in args:
-        try:
-            args.days = DayRange(args.start, args.end or args.start)
-        except ValueError as error:
-            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
+    try:
+        _run(args)
+    except _REFUSALS as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
+
+def _run(args: Namespace) -> None:
+    if "start" in args:
+        args.days = DayRange(args.start, args.end or args.start)
     rows = args.run(build_session(f"meterlake {args.run.__name__}", dict(args.conf)), args)
     if rows is None:
         return

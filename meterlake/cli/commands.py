@@ -310,9 +310,10 @@ def insert_names(spark: SparkSession, args: Namespace) -> DataFrame:
     *RESULT,
 )
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a query over the star's tables and any database tables."""
-    fact = options.fact(spark, args)
-    tables = {fact.name: fact.read(), **dimensions.read_dimensions(fact.warehouse)}
+    """Run a query over the tables of the namespace and any database tables."""
+    if args.database_table and not args.jdbc_url:
+        raise ValueError("--database-table needs --jdbc-url")
+    tables = options.warehouse(spark, args).read_all()
     for table in args.database_table:
         tables[table.rpartition(".")[2]] = options.database(spark, args).read(table)
     return star.run_sql(spark, args.text, tables)

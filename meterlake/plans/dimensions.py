@@ -73,6 +73,13 @@ CREDIT_CARD = 1
 _CALENDAR_FIELDS = ("dayofmonth", "weekofyear", "month", "year", "hour", "minute")
 
 
+def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup with inferred types. Its names may be headed zone_name or just Zone."""
+    zones = read_csv_inferred(spark, path, line_breaks=True).withColumnRenamed("zone", "zone_name")
+    # The key is as wide as the fact's, however small the ids in this edition of the file are.
+    return zones.withColumn(ZONE_ID, F.col(ZONE_ID).cast("long"))
+
+
 def payment_dimension(spark: SparkSession) -> DataFrame:
     return _code_table(spark, PAYMENT_TYPES, "paymenttypeid", "paymenttype")
 
@@ -124,9 +131,7 @@ def load_dimensions(
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"the mode must be append or overwrite, not {mode!r}")
-    zones = read_csv_inferred(warehouse.spark, zone_file, line_breaks=True)
-    # The key is as wide as the fact's, however small the ids in this edition of the file are.
-    zones = zones.withColumn(ZONE_ID, F.col(ZONE_ID).cast("long"))
+    zones = read_zone_file(warehouse.spark, zone_file)
     for name, rows in build_dimensions(zones, days.shift_ends(year_offset), whole_last_day).items():
         if mode == "overwrite":
             warehouse.overwrite(name, rows)

@@ -43,7 +43,7 @@ def grouped_by(rows: DataFrame, column: str) -> DataFrame:
 
 
 class Warehouse:
-    """The tables of one namespace, which is created if it is absent.
+    """The tables of one namespace, which the first write creates if it is absent.
 
     The namespace is a bare name in the current catalog, or `catalog.name`. The provider is the
     format of new tables. Plain file tables have no transactions: give each day one writer at a
@@ -60,8 +60,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = ".".join(quoted(part) for part in namespace.split("."))
         self.provider = provider
-        located = f"LOCATION {sql_literal(location)}" if location else ""
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {located}")
+        self._location = location
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "silver") -> "Warehouse":
@@ -82,6 +81,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table of the namespace, by name."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").where("NOT isTemporary")
+        return {table.tableName: self.read(table.tableName) for table in listed.collect()}
+
     def refresh(self, name: str) -> None:
         """Make writes by a stream or another session visible to this one."""
         self.spark.catalog.refreshTable(self.qualified(name))
@@ -98,8 +102,15 @@ class Warehouse:
         days = partitions.select(F.substring_index("partition", "=", -1).try_cast("date"))
         return {row[0] for row in days.collect()}
 
+    def ensure_namespace(self) -> None:
+        located = f"LOCATION {sql_literal(self._location)}" if self._location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {located}")
+
     def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table unless there is one, whose schema then stays as it is."""
+        if self.exists(name):
+            return
+        self.ensure_namespace()
         partitioned = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toNullable().toDDL()}) "

@@ -27,6 +27,13 @@ def test_a_namespace_may_be_named_with_or_without_its_catalog(spark, tmp_path):
     assert (tmp_path / "it's here/numbers").is_dir()
 
 
+def test_only_a_write_creates_the_namespace(spark, warehouse):
+    assert not warehouse.exists("numbers")
+    assert not spark.catalog.databaseExists(warehouse.namespace)
+    warehouse.append("numbers", spark.range(3))
+    assert list(warehouse.read_all()) == ["numbers"]
+
+
 def test_a_table_is_created_once_and_keeps_its_schema(spark, warehouse):
     for schema in (SCHEMA, "other INT"):
         warehouse.ensure_table("notes", frame(spark, schema, []).schema)

@@ -14,7 +14,7 @@ CLOCKS_GO_BACK = DayRange.of("2024-11-03", "2024-11-03")
 def zone_file(tmp_path) -> str:
     file = tmp_path / "zones.txt"
     file.write_text(
-        '"LocationID",borough,zone_name,service_zone\n1,North," Quay, ""old""",\n2,,Field,n/a\n'
+        '"LocationID",Borough,Zone,service_zone\n1,North," Quay, ""old""",\n2,,Field,n/a\n'
     )
     return str(file)
 
