@@ -24,6 +24,7 @@ _AMOUNT_STEPS = {
     "airport_fee": 1.0,
 }
 _STEPPED = [f"{name}_steps" for name in _AMOUNT_STEPS]
+_CASE = (*ROUTE, *_STEPPED, "known_code")
 
 
 def with_known_code(trips: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ class RateCodeModel:
         They are read once. Trips with equal inputs become one weighted case, and the passes that
         the tree needs go over those cases.
         """
-        cases = materialize(_with_steps(examples).groupBy(*ROUTE, *_STEPPED, "known_code").count())
+        cases = materialize(_with_steps(examples).groupBy(*_CASE).count())
         shares = (
             sum_where(F.col("known_code") == code, "count") / (F.sum("count") + 1)
             for code in RATE_CODES
@@ -61,6 +62,9 @@ class RateCodeModel:
             F.lit(_STANDARD_RATE).alias("known_code"), F.lit(1).alias("count")
         )
         rows = _with_features(cases.unionByName(default, allowMissingColumns=True), zone_shares)
+        # The tree draws its thresholds from a seeded sample, which repeats only in a fixed order.
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(tasks, *_CASE).sortWithinPartitions(*_CASE, "count")
         estimator = DecisionTreeClassifier(
             labelCol="known_code",
             weightCol="count",

@@ -1,5 +1,8 @@
 """The streaming jobs across restarts, and when a batch is delivered a second time."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from math import nan
 from pathlib import Path
 
@@ -217,6 +220,26 @@ def test_a_late_trip_unites_two_busy_periods_across_midnight(job, deliver, stop_
     assert periods() == [(at(before), at(after), 3, 30.0), (at(apart), at(apart), 1, 10.0)]
 
 
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, job, bronze, tmp_path):
+    running, stream = replace(job, interval="0 seconds"), bronze.stream(TRIP_SCHEMA)
+    with ThreadPoolExecutor() as pool:
+        outcome = pool.submit(loads.load_arriving_trips, running, stream)
+        while not (spark.streams.active or outcome.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for count, name in enumerate(("a", "b"), start=1):
+                body = write_parquet(tmp_path / name, [trip()]).read_bytes()
+                bronze.store.put(f"2024/01/10/{name}.parquet", [body])
+                # The first wait may end with a look at the folders that preceded the file.
+                for _ in range(2):
+                    query.processAllAvailable()
+                assert job.warehouse.read("facttrip").count() == count
+        finally:
+            query.stop()
+        outcome.result()
+
+
 def test_a_run_of_many_batches_keeps_only_its_last_journal_entry(job, bronze, tmp_path):
     for minute in range(3):
         write_parquet(
