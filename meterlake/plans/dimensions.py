@@ -17,6 +17,7 @@ from meterlake.columns import (
 )
 from meterlake.days import DayRange
 from meterlake.functions.clock import minute_key
+from meterlake.operators.layouts import unite
 from meterlake.operators.spines import minute_spine, minutes_of_days
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import Warehouse
@@ -115,6 +116,18 @@ def read_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(name) for name in DIMENSION_KEYS}
 
 
+def list_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all dimensions in one list: dimension, id, label and any further attributes."""
+    labels = dict.fromkeys(("zone_name", "paymenttype", "ratedescription"), "label")
+    renamed = {
+        name: rows.withColumnsRenamed({DIMENSION_KEYS[name]: "id", **labels})
+        for name, rows in dimensions.items()
+    }
+    members = unite(rows.withColumn("dimension", F.lit(name)) for name, rows in renamed.items())
+    leading = ("dimension", "id", "label")
+    return members.select(*leading, *members.drop(*leading).columns)
+
+
 def load_dimensions(
     warehouse: Warehouse,
     zone_file: str,

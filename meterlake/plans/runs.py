@@ -19,22 +19,6 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     """
     is_ingest = F.col("job_name") == "ingest"
     start, end, offset = F.col("requested_start"), F.col("requested_end"), F.col("years_back")
-
-    def requested(name: str) -> Column:
-        yesterday = F.when(~is_ingest, F.date_sub("run_date", 1))
-        return F.when(_given(name).isNull(), yesterday).otherwise(strict_date(name))
-
-    offset_text = F.coalesce(_given("year_offset"), F.lit(str(SCHEDULED_YEAR_OFFSET)))
-    parsed = runs.withColumns(
-        {
-            "run_mode": F.coalesce(_given("run_mode"), F.lit("daily")),
-            "write_mode": F.coalesce(_given("write_mode"), F.lit("append")),
-            "requested_start": requested("start_date"),
-            "requested_end": requested("end_date"),
-            "years_back": F.when(offset_text.rlike(r"\A[0-9]{1,2}\z"), offset_text.try_cast("int")),
-        }
-    )
-
     is_daily_ingest = is_ingest & (F.col("run_mode") == "daily")
     mode_is_known = F.when(is_ingest, F.col("run_mode") == "batch").otherwise(
         F.col("write_mode").isin("append", "overwrite")
@@ -57,7 +41,8 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     )
     is_ok = F.col("status") == "ok"
     return (
-        parsed.withColumn("status", status)
+        _with_parsed_parameters(runs)
+        .withColumn("status", status)
         .withColumn("first_day", F.when(is_ok, first_day))
         .withColumn("last_day", F.when(is_ok, last_day))
     )
@@ -94,6 +79,25 @@ def days_loaded_on_schedule(runs: DataFrame) -> DataFrame:
     )
 
 
+def _with_parsed_parameters(runs: DataFrame) -> DataFrame:
+    """Fill in the defaults and parse the text. What is malformed, or has no default, is null."""
+    default_date = F.when(F.col("job_name") != "ingest", F.date_sub("run_date", 1))
+
+    def requested(name: str) -> Column:
+        return F.when(_given(name).isNull(), default_date).otherwise(strict_date(name))
+
+    offset = F.coalesce(_given("year_offset"), F.lit(str(SCHEDULED_YEAR_OFFSET)))
+    return runs.withColumns(
+        {
+            "run_mode": F.coalesce(_given("run_mode"), F.lit("daily")),
+            "write_mode": F.coalesce(_given("write_mode"), F.lit("append")),
+            "requested_start": requested("start_date"),
+            "requested_end": requested("end_date"),
+            "years_back": F.when(offset.rlike(r"\A[0-9]{1,2}\z"), offset.try_cast("int")),
+        }
+    )
+
+
 def _given(parameter: str) -> Column:
     """The text of a parameter, null if it was left empty."""
     return F.nullif(parameter, F.lit(""))

@@ -45,28 +45,26 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def day_totals(facts: DataFrame) -> DataFrame:
+    """The row_count and revenue of each source_date, which no maintenance job may change."""
+    days = facts.groupBy("source_date").agg(*tally())
+    return days.select("source_date", F.col(TRIP_COUNT).alias("row_count"), revenue())
+
+
 def loaded_days(facts: DataFrame) -> DataFrame:
-    """Per source_date of the fact: its rows, its revenue, and its ids that no other row shares.
+    """The day totals, with the number of each day's ids that no other row of the fact shares.
 
     In a sound table distinct_tripids equals row_count.
     """
-    ids = (
+    unshared = (
         facts.dropna(subset=TRIP_ID)
         .groupBy(TRIP_ID)
         .agg(F.count("*").alias("uses"), F.min("source_date").alias("source_date"))
+        .groupBy("source_date")
+        .agg(F.count_if(F.col("uses") == 1).alias("distinct_tripids"))
     )
-    unique = ids.groupBy("source_date").agg(
-        F.count_if(F.col("uses") == 1).alias("distinct_tripids")
-    )
-    days = (
-        facts.groupBy("source_date")
-        .agg(*tally())
-        .join(unique, "source_date", "left")
-        .fillna(0, "distinct_tripids")
-    )
-    return days.select(
-        "source_date", F.col(TRIP_COUNT).alias("row_count"), "distinct_tripids", revenue()
-    )
+    days = day_totals(facts).join(unshared, "source_date", "left").fillna(0, "distinct_tripids")
+    return days.select("source_date", "row_count", "distinct_tripids", "revenue")
 
 
 def audit_load_history(runs: DataFrame, trips: DataFrame) -> DataFrame:
