@@ -32,5 +32,6 @@ def whole_cents(amount: ColumnOrName) -> Column:
 
 def from_cents(cents: ColumnOrName) -> Column:
     """A sum of cents in currency units, to the cent with halves away from zero; 0 if null."""
-    without_noise = F.round(F.coalesce(as_column(cents), F.lit(0.0)), 6)
+    # Amounts are read to a millionth of a unit. Anything finer is noise from adding fractions.
+    without_noise = F.round(F.coalesce(as_column(cents), F.lit(0.0)), 4)
     return F.round(without_noise) / 100

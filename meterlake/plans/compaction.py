@@ -50,6 +50,7 @@ def compact(fact: FactTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     if file_counts:
         folder = f"{warehouse.location(fact.name)}/_compacted/{uuid.uuid4().hex}"
         _write_copy(fact.read(file_counts), file_counts, folder)
+        warehouse.refresh(fact.name)
         _check_copy(fact.read(file_counts), folder)
         for day in file_counts:
             warehouse.relocate_day(fact.name, LOAD_DATE, day, f"{folder}/{LOAD_DATE}={day}")

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from meterlake.columns import LOAD_DATE
 from meterlake.days import DayRange
+from meterlake.plans import compaction
 from meterlake.plans.compaction import compact, storage_by_day
 from meterlake.plans.facts import FactTable, as_delivery, load_days
 from meterlake.session import session_setting
@@ -53,6 +54,19 @@ def test_a_stop_between_two_days_loses_no_rows(fact, monkeypatch):
     assert tuples(fact.read()) == before
 
 
+def test_rows_that_were_appended_meanwhile_are_not_compacted_away(bronze, fact, monkeypatch):
+    write_copy = compaction._write_copy
+
+    def write_copy_and_append(*arguments):
+        write_copy(*arguments)
+        load_days(bronze, fact, [FIRST])
+
+    monkeypatch.setattr(compaction, "_write_copy", write_copy_and_append)
+    with pytest.raises(RuntimeError, match="differs"):
+        compact(fact)
+    assert fact.read().count() == 6
+
+
 @pytest.mark.parametrize(("mode", "rows"), [("append", 6), ("replace_days", 4), ("overwrite", 1)])
 def test_retired_files_never_come_back_in_later_loads(bronze, fact, mode, rows):
     compact(fact)

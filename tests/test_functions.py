@@ -110,6 +110,11 @@ def test_sums_of_money_skip_bad_numbers_but_not_absurd_ones(spark, amounts, tota
     assert rows.agg(from_cents(F.sum(to_cents("amount")))).first()[0] == pytest.approx(total)
 
 
+def test_half_a_cent_survives_next_to_a_refunded_billion(spark):
+    rows = frame(spark, "amount DOUBLE", [(1e9,), (0.001,), (-1e9,), (-0.001,), (-0.005,)])
+    assert rows.coalesce(1).agg(from_cents(F.sum(to_cents("amount")))).first()[0] == -0.01
+
+
 def test_a_week_can_belong_to_another_year(spark):
     days = [day("2008-12-31"), day("2023-01-01")]
     assert apply(spark, week_start("x"), "DATE", days) == [day("2008-12-29"), day("2022-12-26")]

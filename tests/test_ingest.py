@@ -1,7 +1,9 @@
 import json
 from hashlib import sha256
+from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
@@ -204,6 +206,13 @@ def test_only_a_missing_page_means_an_absent_day(spark, monkeypatch):
     assert "secret" not in repr(upstream)
 
 
+def test_a_download_that_ends_early_is_a_failure(monkeypatch):
+    cut_short = addinfourl(BytesIO(b"half"), {"Content-Length": "8"}, "")
+    monkeypatch.setattr(stores, "urlopen", lambda request, timeout: cut_short)
+    with pytest.raises(OSError, match="4 bytes early"):
+        list(Downloads().chunks("https://files.invalid/a.parquet"))
+
+
 def test_a_store_takes_its_object_storage_settings_from_the_session(spark, tmp_path):
     with session_setting(spark, "spark.hadoop.fs.s3a.endpoint", "http://storage.invalid"):
         assert open_store(spark, str(tmp_path)).s3_options == {
