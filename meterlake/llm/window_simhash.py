@@ -12,9 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Odd, so that no vote is tied. More or longer windows would make the generated loop too large for
-# the JVM to compile.
-WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 39, 47, 55)
+# Odd, so that no vote is tied. A text beyond the largest size is covered by several windows.
+WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 39, 47, 55, 63)
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
