@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.decontamination import mark_contaminated
 from meterlake.llm.expressions import word_count
+from meterlake.llm.license_scan import scan_licenses
 from meterlake.llm.mixing import cycling_weights, plan_mix
+from meterlake.llm.near_duplicates import near_duplicate_groups
+from meterlake.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
+from meterlake.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from meterlake.llm.randomness import fit_randomness_model, samples_from_corpus
 from meterlake.llm.secret_scan import PATTERN_KINDS, find_secrets
+from meterlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from meterlake.llm.url_filter import judge_urls
 from meterlake.scratch import materialize
 from meterlake.sources.datasets import read_dataset, read_datasets
 
+MIN_QUALITY_SCORE = 0.7
+
 # The crawl's list of hosts and paths to allow or block.
 URL_RULES = """
     VALUES ('com', '/', 'allow'),
@@ -28,6 +35,35 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the smallest id of its near copies."""
+    groups = near_duplicate_groups(read_dataset(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity from 0 (clean) to 2 (severe), and whether it is toxic."""
+    docs, labels = read_datasets(spark, data_dir, "documents", "labels")
+    model = fit_toxicity_model(docs, labels.select("doc_id", "toxic"), split_top_grade=True)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", "toxic", "severity", "toxic_probability", "grade_probabilities")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, and where."""
+    scanned = scan_licenses(read_dataset(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_matches")
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measurements and failed rules, under the base and the current policy."""
+    ledger = apply_policy(build_ledger(read_dataset(spark, data_dir, "documents")))
+    base_failed = ~BASE_POLICY.keeps(F.col("failure_bits"))
+    measured = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = (base_failed.alias("base_failed"), "kept", "failure_bits", "policy_version")
+    return ledger.select("doc_id", *measured, *verdicts)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, which ones, and how closely."""
     marked = mark_contaminated(*read_datasets(spark, data_dir, "documents", "benchmark"))
@@ -61,3 +97,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out of the fit."""
+    docs = read_dataset(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A model fitted on three quarters of the labels.
+
+    Its only metadata is the recorded length, so that no language or source is judged as such.
+    """
+    docs, labels = read_datasets(spark, data_dir, "documents", "labels")
+    training = labels.where(~_held_out()).select("doc_id", "quality")
+    return fit_quality_model(docs, training, metadata=["n_chars"])
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
