@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-1. Each item gets the window size nearest below its length, and is fingerprinted at the offsets
-   where that window fits. Documents are fingerprinted at every word, in all sizes that items have.
+1. Each item is fingerprinted in windows of the size nearest below its length, and of half that, of
+   which an edit leaves one whole. Documents are fingerprinted at every word, in all those sizes.
 2. A multi-index over the items' fingerprints yields every pair within the Hamming radius.
 3. The item is laid over the document at that place, and the weight of its word shingles that the
    document has there decides.
@@ -27,6 +27,8 @@ from meterlake.llm.window_simhash import (
 )
 from meterlake.scratch import materialize, materialized
 
+_MIN_HALF_WORDS = 9
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -92,23 +94,24 @@ def _find_leaks(
         distinct = named.select("item", "words").distinct()
         candidates = _candidates(texts, distinct, settings)
         scored = _similarities(texts, candidates, distinct, settings.shingle_words)
-        best = F.max(F.struct("similarity", (-F.col("origin")).alias("earliness")))
+        best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
         verified = scored.where(F.col("similarity") >= settings.min_similarity)
         leaks = verified.groupBy("key", "item").agg(best.alias("best"))
-        first_word = F.greatest(-F.col("best.earliness"), F.lit(0)).alias("first_word")
+        first_word = (-F.col("best.earliness")).alias("first_word")
         leaks = leaks.join(broadcast_if_small(named.select("item", "item_id")), "item")
         return materialize(leaks.select("key", "item_id", "best.similarity", first_word))
 
 
 def _candidates(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each document `key`, `item` with its `length`, and word `origin` where the item may begin."""
-    used = items.select(fitting_size(F.size("words"))).distinct().collect()
+    used = items.select(F.explode(F.array(*_item_sizes(F.size("words"))))).distinct().collect()
     sizes = sorted(size for (size,) in used) or [1]
-    own = window_fingerprints(items.withColumnRenamed("item", "key"), sizes)
     # Documents are tried at every word, so an item's windows need only overlap, not be all there.
-    spaced = F.col("start") % F.ceil(F.col("size") / 16) == 0
-    last = F.col("start") + F.col("size") == F.col("n_words")
-    own = own.where((F.col("size") == fitting_size(F.col("n_words"))) & (spaced | last))
+    (whole, half), size, start = _item_sizes(F.col("n_words")), F.col("size"), F.col("start")
+    spacing = F.ceil(size / F.when(size == whole, 8).otherwise(2))
+    own = window_fingerprints(items.withColumnRenamed("item", "key"), sizes).where(
+        size.isin(whole, half) & ((start % spacing == 0) | (start + size == F.col("n_words")))
+    )
     entries = with_neighbour_keys(own, settings.radius).select(
         "block_key",
         F.col("key").alias("item"),
@@ -118,7 +121,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> D
     )
     probes = with_block_keys(window_fingerprints(texts.select("key", _words("text")), sizes))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
-    origin = (F.col("start") - F.col("offset")).alias("origin")
+    origin = (start - F.col("offset")).alias("origin")
 
     def search(part: DataFrame) -> DataFrame:
         near = probes.join(F.broadcast(part), "block_key").where(distance <= settings.radius)
@@ -130,10 +133,15 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> D
         return reduce(DataFrame.union, [search(index.where(part_of == n)) for n in range(parts)])
 
 
+def _item_sizes(n_words: Column) -> tuple[Column, Column]:
+    half = F.greatest((n_words - 1) / 2, F.least(n_words, F.lit(_MIN_HALF_WORDS)))
+    return fitting_size(n_words), fitting_size(half)
+
+
 def _similarities(
     texts: DataFrame, candidates: DataFrame, items: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The exact weighted share of each candidate item's shingles that its place holds."""
+    """The exact weighted share of each candidate item's shingles at its place, and the first one."""
     places = candidates.groupBy("key").agg(
         F.collect_set(F.struct("item", "length", "origin")).alias("places")
     )
@@ -143,14 +151,19 @@ def _similarities(
     margin = F.floor(F.col("length") / 4).cast("int")
     first = F.greatest(F.col("origin") - margin, F.lit(0))
     passage = F.slice("words", first + 1, F.col("origin") + F.col("length") + margin - first)
-    passages = worded.select("key", "words", F.inline("places")).withColumn("words", passage)
-    width = F.least("length", F.lit(shingle_words))
-    present = materialize(passages).select(
-        "key", "item", "origin", F.explode(F.array_distinct(_shingles(width))).alias("shingle")
-    )
+    passages = worded.select("key", "words", F.inline("places"))
+    passages = materialize(passages.withColumns({"words": passage, "first": first}))
+    shingles = F.posexplode(_shingles(F.least("length", F.lit(shingle_words))))
+    place = ("key", "item", "origin")
+    present = passages.select(*place, "first", shingles.alias("offset", "shingle"))
     weights = broadcast_if_small(materialize(_shingle_weights(items, shingle_words)))
-    shared = present.join(weights, ["item", "shingle"]).groupBy("key", "item", "origin")
-    return shared.agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
+    shared = (
+        present.join(weights, ["item", "shingle"])
+        .groupBy(*place, "shingle", "weight", "item_weight")
+        .agg(F.min(F.col("first") + F.col("offset")).alias("word"))
+    )
+    similarity = (F.sum("weight") / F.max("item_weight")).alias("similarity")
+    return shared.groupBy(*place).agg(similarity, F.min("word").alias("first_word"))
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:

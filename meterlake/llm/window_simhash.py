@@ -1,9 +1,10 @@
 """SimHash fingerprints of all word windows of a text, and a Hamming index over them.
 
-A fingerprint bit is the majority vote of that bit over the hashes of a window's words. The 64 vote
-counts are kept as bit planes (plane k holds bit k of every count), so a word is added to all of
-them in a few bitwise operations, and a longer window continues from the counts of a shorter one.
-All of it is plain arithmetic inside one generated loop over the word positions.
+A window's features are its first word and its pairs of neighbouring words; single words would let
+the frequent ones make unrelated windows look alike. A fingerprint bit is the majority vote of that
+bit over the features' hashes. The 64 vote counts are kept as bit planes (plane k holds bit k of
+every count), so a feature is added to all of them in a few bitwise operations, and a longer window
+continues from the counts of a shorter one. All of it is one generated loop over the word positions.
 """
 
 from collections.abc import Sequence
@@ -29,17 +30,16 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
     `sizes` are some of WINDOW_SIZES, in ascending order. Rows also carry the text's `n_words`.
     """
-    hashed = texts.select("key", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    pairs = F.transform("words", lambda word, i: F.xxhash64(F.get("words", i - 1), word))
     # Unlike the plain form, the outer one makes Spark derive no filter that splits the text again.
-    rows = hashed.select("key", "hashes", F.posexplode_outer("hashes").alias("start", "first"))
-    rows = rows.select("key", "hashes", F.coalesce("start", F.lit(0)).alias("start"))
+    rows = texts.select("key", "words", pairs.alias("pairs")).select(
+        "key", "pairs", F.posexplode_outer("words").alias("start", "word")
+    )
+    rows = rows.withColumn("start", F.coalesce("start", F.lit(0)))
     planes: list[str] = []
     counted = 0
     for size in (size for size in WINDOW_SIZES if size <= sizes[-1]):
-        votes = [
-            F.coalesce(F.get("hashes", F.col("start") + i), F.lit(0).cast("long"))
-            for i in range(counted, size)
-        ]
+        votes = [_feature(position) for position in range(counted, size)]
         sums = _add_votes([F.col(plane) for plane in planes], votes, size.bit_length())
         planes, counted = [f"plane_{size}_{bit}" for bit in range(len(sums))], size
         rows = rows.withColumns(dict(zip(planes, sums)))
@@ -47,7 +47,7 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     windows = rows.select(
         "key",
         "start",
-        F.size("hashes").alias("n_words"),
+        F.size("pairs").alias("n_words"),
         F.posexplode(F.array(*(f"majority_{size}" for size in sizes))).alias("rank", "fingerprint"),
     )
     sized = windows.withColumn("size", F.lit(list(sizes))[F.col("rank")]).drop("rank")
@@ -78,6 +78,12 @@ def with_neighbour_keys(windows: DataFrame, radius: int) -> DataFrame:
     return entries.withColumn("block_key", F.col("block_key").bitwiseXOR(F.col("flip"))).drop("flip")
 
 
+def _feature(position: int) -> Column:
+    if position == 0:
+        return F.xxhash64("word")
+    return F.coalesce(F.get("pairs", F.col("start") + position), F.lit(0).cast("long"))
+
+
 def _add_votes(planes: list[Column], votes: list[Column], width: int) -> list[Column]:
     """Add one-bit votes to counts held as bit planes, with full and half adders."""
     sums = []
