@@ -8,11 +8,11 @@ from meterlake.cli.commands import COMMANDS
 from meterlake.cli.options import CONF
 from meterlake.days import DayRange
 from meterlake.plans.ingest import LandingError
+from meterlake.scratch import scratch_removed_afterwards
 from meterlake.session import build_session
-from meterlake.streaming.job import LateRowsError
 
 # Errors whose message tells the operator all there is to know.
-_REFUSALS = (ValueError, FileNotFoundError, FileExistsError, LandingError, LateRowsError)
+_REFUSALS = (ValueError, FileNotFoundError, FileExistsError, LandingError)
 
 
 def build_parser() -> ArgumentParser:
@@ -33,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     try:
-        _run(args)
+        with scratch_removed_afterwards():
+            _run(args)
     except _REFUSALS as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 

@@ -3,6 +3,7 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,14 +11,13 @@ from pyspark.sql.types import StructType
 from meterlake.cli import options
 from meterlake.cli.options import (
     BRONZE,
+    COPYING,
     DATABASE_TABLE,
     DAYS,
     FACT,
     JDBC_URL,
     LAKEHOUSE,
-    MIXED_LAYOUTS,
     RESULT,
-    TASKS,
     UPSTREAM,
     WAREHOUSE,
     ZONES,
@@ -26,8 +26,8 @@ from meterlake.cli.options import (
 from meterlake.columns import LOAD_DATE, TRIP_SCHEMA
 from meterlake.days import SCHEDULED_YEAR_OFFSET, parse_day
 from meterlake.models import queries as model_queries
+from meterlake.operators.layouts import unite
 from meterlake.operators.preview import smoke_rows
-from meterlake.operators.row_ids import with_origin
 from meterlake.plans import (
     compaction,
     csv_loads,
@@ -35,6 +35,10 @@ from meterlake.plans import (
     dimensions,
     facts,
     ingest,
+    ledger,
+    mart,
+    refiling,
+    repair,
     snapshots,
     validation,
     zones,
@@ -131,11 +135,13 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     options.lakehouse(spark, args).run_daily(args.run_date, args.year_offset)
 
 
-@command(UPSTREAM, BRONZE, *DAYS, TASKS, *RESULT)
+@command(UPSTREAM, BRONZE, *DAYS, *COPYING, *RESULT)
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the Parquet files of upstream days into bronze."""
     upstream, bronze = options.upstream(spark, args), Bronze(spark, args.bronze)
-    statuses = ingest.land_range(upstream, bronze, args.days, args.year_offset, args.tasks)
+    statuses = ingest.land_range(
+        upstream, bronze, args.days, args.year_offset, **options.copying(args)
+    )
     return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
 
 
@@ -143,14 +149,14 @@ def land(spark: SparkSession, args: Namespace) -> DataFrame:
     Option("--listing", required=True, help="Parquet files with file_path and download_url"),
     BRONZE,
     *DAYS,
-    TASKS,
+    *COPYING,
     *RESULT,
 )
 def download(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the files of a listing from their URLs into bronze."""
     listing, bronze = spark.read.parquet(args.listing), Bronze(spark, args.bronze)
     statuses = ingest.mirror_files(
-        listing, Downloads(), bronze, args.days, args.year_offset, args.tasks
+        listing, Downloads(), bronze, args.days, args.year_offset, **options.copying(args)
     )
     ingest.require_all_copied(statuses)
     return ingest.copy_report(statuses, args.days, args.year_offset).orderBy(LOAD_DATE)
@@ -161,7 +167,15 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Finish an interrupted landing, copying only what is missing or differs."""
     upstream, bronze = options.upstream(spark, args), Bronze(spark, args.bronze)
     listing = ingest.list_upstream(spark, upstream, args.days.shift_in_step(args.year_offset))
-    return ingest.resume_mirror(listing, upstream, bronze, args.days, args.year_offset)
+    return ingest.resume_mirror(
+        listing, upstream, bronze, args.days, args.year_offset, whole_zone=False
+    )
+
+
+@command(BRONZE, *DAYS, *RESULT)
+def refile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """File what a shifted backfill stored under its requested days under their source days."""
+    return refiling.refile_shifted(Bronze(spark, args.bronze), args.days, args.year_offset)
 
 
 @command(
@@ -177,7 +191,6 @@ def load_dimensions(spark: SparkSession, args: Namespace) -> None:
     BRONZE,
     *FACT,
     *DAYS,
-    MIXED_LAYOUTS,
     Option("--mode", choices=[mode.value for mode in facts.LoadMode], default="replace_days"),
     Option("--skip-absent", action="store_true", help="pass over days that bronze lacks"),
 )
@@ -190,7 +203,6 @@ def load_facts(spark: SparkSession, args: Namespace) -> None:
         args.year_offset,
         args.mode,
         skip_absent=args.skip_absent,
-        mixed_layouts=args.mixed_layouts,
     )
 
 
@@ -198,15 +210,47 @@ def load_facts(spark: SparkSession, args: Namespace) -> None:
 def load_validated(spark: SparkSession, args: Namespace) -> None:
     """Load bronze days into the fact, quarantining the trips that do not fit the star."""
     fact, days = options.fact(spark, args), args.days.shift_ends(args.year_offset)
-    delivered = with_origin(Bronze(spark, args.bronze).read(days))
-    validation.load_validated(delivered, fact.warehouse.read(dimensions.DIM_LOCATION), fact, days)
+    bronze, known = Bronze(spark, args.bronze), fact.warehouse.read(dimensions.DIM_LOCATION)
+    if scans := bronze.open(bronze.present(days)).scans:
+        validation.load_validated(unite(scans), known, fact, days)
+
+
+@command(
+    BRONZE,
+    *FACT,
+    *DAYS,
+    Option("--set-aside-unreadable", action="store_true", help="list damaged files and go on"),
+    *RESULT,
+)
+def load_with_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the bronze days that are there, and account for every one of their files."""
+    bronze, days = Bronze(spark, args.bronze), args.days.shift_ends(args.year_offset)
+    present = bronze.present(days, skip_absent=True)
+    return ledger.load_with_ledger(
+        bronze, options.fact(spark, args), present, args.set_aside_unreadable
+    )
+
+
+@command(*FACT)
+def repair_star(spark: SparkSession, args: Namespace) -> None:
+    """Remove doubled loads and dimension rows, and replace colliding trip ids."""
+    repair.repair_star(options.fact(spark, args))
+
+
+@command(
+    *FACT,
+    Option("--reloaded", type=parse_day, action="append", default=[], help="a day to publish anew"),
+)
+def publish_mart(spark: SparkSession, args: Namespace) -> None:
+    """Add the newly loaded days to the flat table that dashboards read."""
+    mart.publish_mart(options.fact(spark, args), args.reloaded)
 
 
-@command(BRONZE, *FACT, MIXED_LAYOUTS)
+@command(BRONZE, *FACT)
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the bronze days that the fact lacks."""
     bronze, fact = Bronze(spark, args.bronze), options.fact(spark, args)
-    facts.load_missing_days(bronze, fact, mixed_layouts=args.mixed_layouts)
+    facts.load_missing_days(bronze, fact)
 
 
 @command(*FACT)
@@ -264,7 +308,7 @@ def load_typed_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     DATABASE_TABLE,
     Option("--raw", required=True, help="the root of the raw zone"),
     Option("--database", required=True, help="the database's folder in the raw zone"),
-    Option("--key", help="a whole-number column by which to read in parallel"),
+    Option("--key", help="a whole-number column to read in parallel by (default: the primary key)"),
     Option("--single-file", action="store_true", help="write just TABLE.csv"),
     *RESULT,
 )
@@ -316,7 +360,8 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     tables = options.warehouse(spark, args).read_all()
     for table in args.database_table:
         tables[table.rpartition(".")[2]] = options.database(spark, args).read(table)
-    return star.run_sql(spark, args.text, tables)
+    max_rows = None if args.output else star.DASHBOARD_ROWS
+    return star.run_sql(spark, args.text, tables, max_rows=max_rows)
 
 
 @command(
@@ -356,11 +401,14 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     Option("--checkpoint", required=True, help="the shared folder for the stream's progress"),
     Option("--interval", help="keep running, with a batch every '1 minute', say"),
     Option("--files-per-batch", type=int, help="default: all that have arrived"),
+    Option("--schema", default=TRIP_SCHEMA, help="the files' columns (default: a trip record's)"),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that arrive in bronze."""
-    job = StreamJob(options.warehouse(spark, args), args.checkpoint, args.interval)
-    arriving = with_file_key(Bronze(spark, args.bronze).stream(TRIP_SCHEMA, args.files_per_batch))
+    bronze, copies = Bronze(spark, args.bronze), f"{args.checkpoint}/visible"
+    upkeep = partial(bronze.reveal_hidden, copies) if args.interval else None
+    job = StreamJob(options.warehouse(spark, args), args.checkpoint, args.interval, upkeep)
+    arriving = with_file_key(bronze.stream(args.schema, args.files_per_batch, copies))
     lookups = [job.warehouse.read(dimensions.DIM_LOCATION)] if args.name == "daily-summary" else []
     STREAMS[args.name](job, arriving, *lookups)
 

@@ -11,6 +11,7 @@ from meterlake.plans.lakehouse import Lakehouse
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.catalog import Warehouse
 from meterlake.sources.database import Database
+from meterlake.sources.objects import Retry
 from meterlake.sources.stores import Upstream, open_upstream
 
 # Credentials are read from the environment, where a process list does not show them.
@@ -51,8 +52,17 @@ UPSTREAM = Option(
 TASKS = Option("--tasks", type=int, help="how many files to copy at once (default: one per core)")
 BRONZE = Option("--bronze", required=True, help="the root of the bronze zone")
 ZONES = Option("--zones", required=True, help="the zone lookup, a headered CSV file")
-MIXED_LAYOUTS = Option(
-    "--mixed-layouts", action="store_true", help="the files may differ in columns or types"
+RETRY = (
+    Option("--retries", type=int, default=Retry.retries, help="per file (default: %(default)s)"),
+    Option(
+        "--retry-wait",
+        type=float,
+        default=Retry.first_wait_seconds,
+        help="seconds before the first retry, doubling from there (default: %(default)s)",
+    ),
+)
+SKIP_LANDED = Option(
+    "--skip-landed", action="store_true", help="restart: leave out files that bronze already holds"
 )
 
 WAREHOUSE = (
@@ -61,7 +71,8 @@ WAREHOUSE = (
     Option("--provider", default="parquet", help="the table format (default: %(default)s)"),
 )
 FACT = (*WAREHOUSE, Option("--fact-table", default=FACT_TRIP, help="default: %(default)s"))
-LAKEHOUSE = (UPSTREAM, BRONZE, ZONES, MIXED_LAYOUTS, *FACT)
+LAKEHOUSE = (UPSTREAM, BRONZE, ZONES, *FACT)
+COPYING = (TASKS, *RETRY, SKIP_LANDED)
 
 JDBC_URL = Option(
     "--jdbc-url", required=True, help=f"credentials go in {' and '.join(JDBC_VARIABLES.values())}"
@@ -82,13 +93,14 @@ def fact(spark: SparkSession, args: Namespace) -> FactTable:
 
 
 def lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
-    return Lakehouse(
-        upstream(spark, args),
-        args.zones,
-        Bronze(spark, args.bronze),
-        fact(spark, args),
-        mixed_layouts=args.mixed_layouts,
-    )
+    bronze = Bronze(spark, args.bronze)
+    return Lakehouse(upstream(spark, args), args.zones, bronze, fact(spark, args))
+
+
+def copying(args: Namespace) -> dict:
+    """The options of mirror_files."""
+    retry = Retry(args.retries, args.retry_wait)
+    return {"tasks": args.tasks, "retry": retry, "skip_landed": args.skip_landed}
 
 
 def database(spark: SparkSession, args: Namespace) -> Database:

@@ -26,6 +26,14 @@ def minute_key(time: ColumnOrName) -> Column:
     return day * 10_000 + F.hour(time) * 100 + F.minute(time)
 
 
+def minute_key_fields(key: ColumnOrName) -> dict[str, Column]:
+    """The year, month, dayofmonth, hour and minute that a minute key spells."""
+    fields, rest = {}, as_column(key)
+    for name in ("minute", "hour", "dayofmonth", "month"):
+        fields[name], rest = F.pmod(rest, F.lit(100)).cast("int"), F.floor(rest / 100)
+    return {"year": rest.cast("int"), **dict(reversed(fields.items()))}
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The wall-clock microseconds from start to end."""
     return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))

@@ -17,45 +17,65 @@ ORIGIN_ROW = "origin_row"
 # An id reads as the days since 1970 followed by thirteen digits, which lasts until the year 4495.
 IDS_PER_DAY = 10**13
 
-# Blocks up to this size, those of about a million files, are sent to every executor, so that the
-# rows stay where they are. Beyond it the rows are shuffled to their blocks.
-MAX_BROADCAST_BYTES = 192 * 1024 * 1024
+# Blocks up to this size, those of two million files, are sent to every executor, so that the rows
+# stay where they are. Beyond it the rows are shuffled to their blocks.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_BLOCK_BYTES = 16
+_BLOCK_KEY = "origin_key"
 
 
-def with_origin(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
-    """Record each row's file and position. Apply it to a Parquet scan, ahead of any join."""
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Record each row's file and position, unless that is done. Apply it ahead of any join."""
+    if has_origin(scan):
+        return scan
     return scan.withColumns(
-        {ORIGIN_FILE: F.col(f"_metadata.{file_field}"), ORIGIN_ROW: F.col("_metadata.row_index")}
+        {ORIGIN_FILE: F.col("_metadata.file_path"), ORIGIN_ROW: F.col("_metadata.row_index")}
     )
 
 
+def without_origin(rows: DataFrame) -> DataFrame:
+    return rows.drop(ORIGIN_FILE, ORIGIN_ROW)
+
+
 def has_origin(rows: DataFrame) -> bool:
     return ORIGIN_FILE in rows.columns
 
 
 def plan_id_blocks(rows: DataFrame, day: str, highest_ids: DataFrame | None = None) -> DataFrame:
-    """One row per day and file, with the id_offset that turns a position in the file into an id.
-
-    `highest_ids` holds the highest_id that each day has already used, where there is one.
-    """
+    """Like number_files, for rows whose files have to be found and measured by reading them."""
     files = rows.groupBy(day, ORIGIN_FILE).agg(
         F.min(ORIGIN_ROW).alias("first_row"),
-        (F.max(ORIGIN_ROW) - F.min(ORIGIN_ROW) + 1).alias("block_size"),
+        (F.max(ORIGIN_ROW) - F.min(ORIGIN_ROW) + 1).alias("row_count"),
     )
+    id_offset = (F.col("id_offset") - F.col("first_row")).alias("id_offset")
+    return number_files(files, day, highest_ids).select(day, ORIGIN_FILE, id_offset)
+
+
+def number_files(files: DataFrame, day: str, highest_ids: DataFrame | None = None) -> DataFrame:
+    """For files with a day and a row_count, add the id_offset that turns a position into an id.
+
+    `highest_ids` holds the highest_id that each day has already used, where there is one.
+    """
     first_free = F.unix_date(day).cast("long") * IDS_PER_DAY
     if highest_ids is not None:
         files = files.join(highest_ids, day, "left")
-        first_free = F.coalesce(F.col("highest_id") + 1, first_free)
+        first_free = F.greatest(F.col("highest_id") + 1, first_free)
     in_path_order = Window.partitionBy(day).orderBy(ORIGIN_FILE)
-    block_start = first_free + F.sum("block_size").over(in_path_order) - F.col("block_size")
-    return files.select(day, ORIGIN_FILE, (block_start - F.col("first_row")).alias("id_offset"))
+    id_offset = first_free + F.sum("row_count").over(in_path_order) - F.col("row_count")
+    return files.withColumn("id_offset", id_offset).drop("highest_id")
 
 
 def assign_ids(rows: DataFrame, blocks: DataFrame, day: str, name: str) -> DataFrame:
-    """Replace the origin of each row by its id. The blocks are read twice, so pass written ones."""
-    block_bytes = blocks.agg(F.sum(F.octet_length(ORIGIN_FILE) + 32)).first()[0] or 0
-    if block_bytes <= MAX_BROADCAST_BYTES:
+    """Replace the origin of each row by its id. The blocks are read twice, so pass written ones.
+
+    Rows find their block by a 64-bit hash of day and file, or by both if two blocks share a hash.
+    """
+    key = F.xxhash64(day, ORIGIN_FILE)
+    count, keys = blocks.agg(F.count("*"), F.count_distinct(key)).first()
+    key = key if keys == count else F.struct(day, ORIGIN_FILE)
+    blocks = blocks.select(key.alias(_BLOCK_KEY), "id_offset")
+    if keys == count and count * _BLOCK_BYTES <= MAX_BROADCAST_BYTES:
         blocks = F.broadcast(blocks)
-    kept = map(quoted, rows.drop(ORIGIN_FILE, ORIGIN_ROW).columns)
-    row_id = F.col("id_offset") + F.col(ORIGIN_ROW)
-    return rows.join(blocks, [day, ORIGIN_FILE], "left").select(*kept, row_id.alias(name))
+    kept = map(quoted, without_origin(rows).columns)
+    row_id = (F.col("id_offset") + F.col(ORIGIN_ROW)).alias(name)
+    return rows.withColumn(_BLOCK_KEY, key).join(blocks, _BLOCK_KEY, "left").select(*kept, row_id)

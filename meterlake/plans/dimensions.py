@@ -17,7 +17,8 @@ from meterlake.columns import (
 )
 from meterlake.days import DayRange
 from meterlake.functions.clock import minute_key
-from meterlake.operators.layouts import unite
+from meterlake.operators.joins import upsert
+from meterlake.operators.layouts import conform, unite
 from meterlake.operators.spines import minute_spine, minutes_of_days
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import Warehouse
@@ -27,6 +28,7 @@ DIM_LOCATION = "dimlocation"
 DIM_PAYMENT = "dimpayment"
 DIM_RATECODE = "dimratecode"
 DIM_TIME = "dimtime"
+LAST_ZONE_LOOKUP = "last_zone_lookup"
 
 DIMENSION_KEYS = {
     DIM_LOCATION: ZONE_ID,
@@ -71,7 +73,7 @@ RATE_CODES = {
 }
 CREDIT_CARD = 1
 
-_CALENDAR_FIELDS = ("dayofmonth", "weekofyear", "month", "year", "hour", "minute")
+CALENDAR_FIELDS = ("dayofmonth", "weekofyear", "month", "year", "hour", "minute")
 
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +96,7 @@ def calendar_rows(minutes: DataFrame) -> DataFrame:
 
     weekofyear is the ISO week but year the calendar year, so the two do not identify a week.
     """
-    fields = (F.call_function(name, "date").alias(name) for name in _CALENDAR_FIELDS)
+    fields = (F.call_function(name, "date").alias(name) for name in CALENDAR_FIELDS)
     return minutes.select(minute_key("date").alias("timeid"), "date", *fields)
 
 
@@ -138,9 +140,9 @@ def load_dimensions(
 ) -> None:
     """Write the four dimensions, with the zones of a headered CSV file and a calendar of the days.
 
-    `append` adds only the keys that a table lacks, because a key held twice would count its trips
-    twice. `overwrite` replaces all rows. Without `whole_last_day` the calendar ends at that day's
-    00:00.
+    `append` adds the keys that a table lacks, because a key held twice would count its trips twice,
+    and corrects the zones whose line in the file has changed. `overwrite` replaces all rows.
+    Without `whole_last_day` the calendar ends at that day's 00:00.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"the mode must be append or overwrite, not {mode!r}")
@@ -150,6 +152,7 @@ def load_dimensions(
             warehouse.overwrite(name, rows)
         else:
             _add_missing(warehouse, name, rows)
+    _apply_lookup_changes(warehouse, zones)
 
 
 def extend_calendar(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -167,6 +170,18 @@ def _add_missing(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     warehouse.append(name, rows)
 
 
+def _apply_lookup_changes(warehouse: Warehouse, zones: DataFrame) -> None:
+    """The file is compared with its last edition, not the dimension, so merged revisions stay."""
+    stored = warehouse.read(DIM_LOCATION)
+    zones = conform(zones, stored.schema)
+    if warehouse.exists(LAST_ZONE_LOOKUP):
+        changed = zones.subtract(warehouse.read(LAST_ZONE_LOOKUP))
+        if changed.isEmpty():
+            return
+        warehouse.overwrite(DIM_LOCATION, upsert(stored, changed, [ZONE_ID]))
+    warehouse.overwrite(LAST_ZONE_LOOKUP, zones)
+
+
 def _code_table(spark: SparkSession, labels: Mapping[int, str], key: str, label: str) -> DataFrame:
     entries = (
         F.struct(F.lit(code).cast("long").alias(key), F.lit(text).alias(label))

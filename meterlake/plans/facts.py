@@ -6,6 +6,7 @@ write with no shuffle of the trips, and it never reads or touches other days.
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import ExitStack
 from datetime import date
 from enum import StrEnum
 
@@ -23,15 +24,21 @@ from meterlake.operators.row_ids import (
     ORIGIN_ROW,
     assign_ids,
     has_origin,
+    number_files,
     plan_id_blocks,
     with_origin,
+    without_origin,
 )
-from meterlake.scratch import materialize, materialized
-from meterlake.sources.bronze import Bronze
+from meterlake.scratch import materialized
+from meterlake.sources.bronze import Bronze, Delivery
 from meterlake.sources.catalog import Warehouse, distinct_days, grouped_by, on_days
 
 FACT_TRIP = "facttrip"
 
+# What a repair adds to the fact: a row's former id, and how often it was stored.
+REPAIR_COLUMNS = {"old_tripid": "BIGINT", "copies": "BIGINT"}
+_ADDED_COLUMNS = (TRIP_ID, PICKUP_MINUTE, DROPOFF_MINUTE)
+
 log = logging.getLogger(__name__)
 
 
@@ -40,16 +47,13 @@ class LoadMode(StrEnum):
     """Add all rows. Loading a day again holds it twice, under new ids."""
 
     OVERWRITE = "overwrite"
-    """Replace every row of the table, also of other days, and keep its schema.
-
-    A plain file table is emptied first, so a load that fails in this mode has to be run again.
-    """
+    """Replace every row of the table, also of other days, and keep its schema."""
 
     REPLACE_DAYS = "replace_days"
     """Replace the loaded days only. Safe to repeat."""
 
     REBUILD = "rebuild"
-    """Drop the table and create it with every column that any delivery has."""
+    """Replace the table by one with every column that any delivery has."""
 
 
 def with_whole_rate_code(trips: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ class FactTable:
 
     def ensure(self, trips: DataFrame) -> None:
         """Create the table for trips of this layout, unless there is one."""
-        facts = with_star_keys(trips.withColumn(TRIP_ID, F.lit(0).cast("long")))
+        facts = with_star_keys(without_origin(trips).withColumn(TRIP_ID, F.lit(0).cast("long")))
         self.warehouse.ensure_table(self.name, facts.schema, [LOAD_DATE])
 
     def load(
@@ -103,25 +107,33 @@ class FactTable:
         deliveries: Sequence[DataFrame],
         mode: LoadMode | str = LoadMode.APPEND,
         days: Collection[date] | None = None,
+        files: DataFrame | None = None,
     ) -> list[LayoutDrift]:
         """Write trips that have a load_date, and report how each delivery differs from the table.
 
         Deliveries may differ in layout. `days` names the day folders that they were read from.
         Without it the rows are taken to be in no order, and are gathered by day before the write.
+        `files` has the row_count of each origin_file, if known, which saves a pass over the trips.
+        A delivery that does not record its origin is written once, which gives it one.
         """
         mode = LoadMode(mode)
-        trips, drift = self.fit(deliveries, widen=mode is LoadMode.REBUILD)
-        highest_ids = None
-        if mode is LoadMode.APPEND and self.exists():
-            touched = distinct_days(trips, LOAD_DATE) if days is None else days
-            highest_ids = self.highest_ids(touched)
         write = {
             LoadMode.APPEND: self.warehouse.append,
             LoadMode.OVERWRITE: self.warehouse.overwrite,
             LoadMode.REPLACE_DAYS: self.warehouse.replace_partitions,
             LoadMode.REBUILD: self.warehouse.replace,
         }[mode]
-        with materialized(plan_id_blocks(trips, LOAD_DATE, highest_ids)) as id_blocks:
+        with ExitStack() as copies:
+            located = [
+                rows if has_origin(rows) else with_origin(copies.enter_context(materialized(rows)))
+                for rows in deliveries
+            ]
+            trips, drift = self.fit(located, widen=mode is LoadMode.REBUILD)
+            taken = None
+            if mode is LoadMode.APPEND and self.exists():
+                taken = self.highest_ids(distinct_days(trips, LOAD_DATE) if days is None else days)
+            plan, measured = (plan_id_blocks, trips) if files is None else (number_files, files)
+            id_blocks = copies.enter_context(materialized(plan(measured, LOAD_DATE, taken)))
             facts = to_facts(trips, id_blocks)
             write(self.name, grouped_by(facts, LOAD_DATE) if days is None else facts, [LOAD_DATE])
             if mode is LoadMode.REPLACE_DAYS and days:
@@ -129,22 +141,28 @@ class FactTable:
                 self.warehouse.clear_days(self.name, LOAD_DATE, emptied)
         return drift
 
+    def load_delivery(
+        self, delivery: Delivery, mode: LoadMode | str, days: Collection[date]
+    ) -> list[LayoutDrift]:
+        """Load the readable files of some bronze days. If there are none, that is a load of no rows."""
+        scans = delivery.scans
+        if not scans and self.exists():
+            origin = {ORIGIN_FILE: F.lit(""), ORIGIN_ROW: F.lit(0).cast("long")}
+            scans = [self.read([]).drop(*_ADDED_COLUMNS).withColumns(origin)]
+        files = delivery.files.where("row_count > 0").withColumnRenamed("object_key", ORIGIN_FILE)
+        return self.load(scans, mode, days, files) if scans else []
+
     def fit(
         self, deliveries: Sequence[DataFrame], widen: bool = False
     ) -> tuple[DataFrame, list[LayoutDrift]]:
-        """Unite deliveries in the table's layout or, for a new table, with all their columns.
-
-        A delivery that does not record its origin is written once, which gives it one.
-        """
-        located = (
-            rows if has_origin(rows) else with_origin(materialize(rows)) for rows in deliveries
-        )
-        parts = [with_whole_rate_code(rows) for rows in located]
+        """Unite deliveries with an origin in the table's layout or, if it is new, with all columns."""
+        parts = [with_whole_rate_code(rows) for rows in deliveries]
         if widen or not self.exists():
             return unite(parts), []
-        stored = self.read().drop(TRIP_ID, PICKUP_MINUTE, DROPOFF_MINUTE).schema
+        stored = self.read().drop(*_ADDED_COLUMNS).schema
         layout = StructType([*stored, *parts[0].select(ORIGIN_FILE, ORIGIN_ROW).schema])
-        drift = [found for rows in parts if (found := compare_layouts(rows.schema, layout))]
+        expected = StructType([column for column in layout if column.name not in REPAIR_COLUMNS])
+        drift = [found for rows in parts if (found := compare_layouts(rows.schema, expected))]
         for found in drift:
             log.warning("a delivery differs from the layout of %s: %s", self.name, found)
         return unite(conform(rows, layout) for rows in parts), drift
@@ -162,22 +180,18 @@ def load_days(
     *,
     skip_absent: bool = False,
     schema: StructType | str | None = None,
-    mixed_layouts: bool = False,
 ) -> list[LayoutDrift]:
     """Load bronze day folders into the fact, and report layouts that differ from the table's.
 
-    An absent day fails the load before anything is written, unless it may be skipped; if all are
-    absent, no row is touched. Set `mixed_layouts` if the files may differ from each other.
+    An absent day fails the load before anything is written, unless it may be skipped, and so does a
+    damaged file. Without a schema, each file is read in the layout that its footer states.
     """
-    mode = LoadMode(mode)
     present = bronze.present(days, skip_absent)
     log.info("loading %d days into %s in mode %s", len(present), fact.name, mode)
-    if not present:
-        if schema:
-            fact.ensure(bronze.read([], schema=schema))
+    replaces_all = LoadMode(mode) in (LoadMode.OVERWRITE, LoadMode.REBUILD)
+    if not present and not replaces_all and fact.exists():
         return []
-    scans = bronze.read_layouts(present) if mixed_layouts else [bronze.read(present, schema=schema)]
-    return fact.load([with_origin(scan) for scan in scans], mode, present)
+    return fact.load_delivery(bronze.open(present, schema), mode, present)
 
 
 def load_range(

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from meterlake.columns import LOAD_DATE
 from meterlake.days import DayRange
 from meterlake.functions.numbers import sum_where
-from meterlake.functions.paths import bronze_key, upstream_day, upstream_folder
+from meterlake.functions.paths import bronze_day, bronze_folder, bronze_key, upstream_day, upstream_folder
 from meterlake.operators.spines import day_spine
 from meterlake.scratch import materialize
 from meterlake.sources.bronze import Bronze
+from meterlake.sources.catalog import Warehouse
 from meterlake.sources.objects import (
+    Retry,
     copy_files,
     list_files,
     spread,
@@ -26,6 +28,8 @@ from meterlake.sources.objects import (
 )
 from meterlake.sources.stores import FileSource, InlineBodies, Upstream
 
+TRANSFER_LOG = "transfer_log"
+
 log = logging.getLogger(__name__)
 
 
@@ -63,10 +67,14 @@ def plan_copies(
 
 
 def copy_planned(
-    plan: DataFrame, source: FileSource, bronze: Bronze, tasks: int | None = None
+    plan: DataFrame,
+    source: FileSource,
+    bronze: Bronze,
+    tasks: int | None = None,
+    retry: Retry = Retry(),
 ) -> DataFrame:
     """The wanted files of a plan with the status copied or failed. Computing it copies them."""
-    outcomes = copy_files(_shared_out(_wanted(plan), source, tasks), source, bronze.store)
+    outcomes = copy_files(_shared_out(_wanted(plan), source, tasks), source, bronze.store, retry)
     return outcomes.withColumn("status", F.when(F.isnull("error"), "copied").otherwise("failed"))
 
 
@@ -74,16 +82,45 @@ def mirror_files(
     listing: DataFrame,
     source: FileSource,
     bronze: Bronze,
-    days: DayRange,
+    days: DayRange | None = None,
     year_offset: int = 0,
     tasks: int | None = None,
+    retry: Retry = Retry(),
+    skip_landed: bool = False,
 ) -> DataFrame:
     """Copy the wanted files of a listing now, and return one status per file.
 
     A file that fails leaves any earlier object in place and does not stop the others. `tasks`
-    limits how many files are fetched at once.
+    limits how many files are fetched at once. `skip_landed` is for restarts: it leaves out the
+    files that bronze already holds in their listed size, or in any size if none is listed.
     """
-    return materialize(copy_planned(plan_copies(listing, days, year_offset), source, bronze, tasks))
+    plan = plan_copies(listing, days, year_offset)
+    plan = _not_landed(plan, bronze) if skip_landed else plan
+    return materialize(copy_planned(plan, source, bronze, tasks, retry))
+
+
+def run_transfers(
+    listing: DataFrame, source: FileSource, bronze: Bronze, warehouse: Warehouse, **options
+) -> None:
+    """Copy the files that have not landed yet, and log their outcomes under the next run number.
+
+    Raises LandingError afterwards if any is still missing. See mirror_files for the options.
+    """
+    statuses = mirror_files(listing, source, bronze, skip_landed=True, **options)
+    last_run = 0
+    if warehouse.exists(TRANSFER_LOG):
+        last_run = warehouse.read(TRANSFER_LOG).agg(F.max("run")).first()[0] or 0
+    outcomes = statuses.select("file_path", "object_key", "status", "attempts", "error")
+    warehouse.append(TRANSFER_LOG, outcomes.withColumn("run", F.lit(last_run + 1)))
+    require_all_copied(statuses)
+
+
+def transfer_history(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
+    """Per logged file: its attempts in all runs, the run that landed it, and what bronze holds."""
+    landed_in_run = F.max(F.when(F.col("status") == "copied", F.col("run")))
+    files = warehouse.read(TRANSFER_LOG).groupBy("file_path", "object_key")
+    attempts = F.sum("attempts").cast("int").alias("attempts")
+    return read_back(files.agg(attempts, landed_in_run.alias("landed_in_run")), bronze)
 
 
 def list_upstream(
@@ -100,14 +137,15 @@ def land_range(
     days: DayRange,
     year_offset: int = 0,
     tasks: int | None = None,
+    **options,
 ) -> DataFrame:
     """Land the Parquet files of a range of upstream days, skipping absent days.
 
     Returns one status per file, or raises LandingError if any failed, so that no load starts on an
-    incomplete day.
+    incomplete day. See mirror_files for the options.
     """
     listing = list_upstream(bronze.spark, upstream, days.shift_in_step(year_offset), tasks)
-    statuses = mirror_files(listing, upstream, bronze, days, year_offset, tasks)
+    statuses = mirror_files(listing, upstream, bronze, days, year_offset, tasks, **options)
     require_all_copied(statuses)
     return statuses
 
@@ -148,16 +186,23 @@ def copy_report(statuses: DataFrame, days: DayRange, year_offset: int = 0) -> Da
 
 
 def resume_mirror(
-    listing: DataFrame, source: FileSource, bronze: Bronze, days: DayRange, year_offset: int = 0
+    listing: DataFrame,
+    source: FileSource,
+    bronze: Bronze,
+    days: DayRange,
+    year_offset: int = 0,
+    whole_zone: bool = True,
 ) -> DataFrame:
     """Finish an interrupted copy, writing only the objects that are missing or differ.
 
     Returns one row per key that is planned or exists: the action (extra, failed, copied, kept or
     replaced), and the stored_bytes and sha256 of the object afterwards. Nothing is deleted. The
-    actions are settled before the first copy, so a retried task cannot change them.
+    actions are settled before the first copy, so a retried task cannot change them. Without
+    `whole_zone`, objects outside the folders of the days are neither read nor listed.
     """
     planned = _wanted(plan_copies(listing, days, year_offset)).select("object_key", source.column)
-    actions = materialize(_compare_with_stored(planned, source, bronze))
+    stored = bronze.objects().where(F.lit(whole_zone) | days.covers(bronze_day("object_key")))
+    actions = materialize(_compare_with_stored(planned, source, read_back(stored, bronze)))
     needs_copy = F.col("action").isin("copied", "replaced")
     pending = planned.join(actions.where(needs_copy).select("object_key", "action"), "object_key")
     outcomes = materialize(copy_files(_shared_out(pending, source), source, bronze.store))
@@ -171,7 +216,7 @@ def read_back(statuses: DataFrame, bronze: Bronze) -> DataFrame:
     return with_stored_digest(spread(statuses, "object_key"), bronze.store)
 
 
-def _compare_with_stored(planned: DataFrame, source: FileSource, bronze: Bronze) -> DataFrame:
+def _compare_with_stored(planned: DataFrame, source: FileSource, stored: DataFrame) -> DataFrame:
     """The action for each key, decided by digests, so that no file's content is shuffled."""
     offered = with_source_digest(_shared_out(planned, source), source)
     action = (
@@ -183,11 +228,21 @@ def _compare_with_stored(planned: DataFrame, source: FileSource, bronze: Bronze)
     )
     return (
         offered.withColumn("planned", F.lit(True))
-        .join(read_back(bronze.objects(), bronze), "object_key", "full")
+        .join(stored, "object_key", "full")
         .select("object_key", action.alias("action"), "stored_bytes", "sha256")
     )
 
 
+def _not_landed(plan: DataFrame, bronze: Bronze) -> DataFrame:
+    folders = _wanted(plan).select(bronze_folder(LOAD_DATE).alias("folder")).distinct()
+    listed = list_files(folders, bronze.store).select("file_path", "size_bytes")
+    landed = materialize(listed.toDF("landed_key", "landed_bytes"))
+    same = F.col("object_key") == F.col("landed_key")
+    if "size_bytes" in plan.columns:
+        same &= F.coalesce("size_bytes", "landed_bytes") == F.col("landed_bytes")
+    return plan.join(landed, same, "left_anti")
+
+
 def _days_shifted(days: DayRange, year_offset: int) -> int:
     return (days.first - days.shift_in_step(year_offset).first).days
 

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql.types import StructType
 
 from meterlake.days import SCHEDULED_YEAR_OFFSET, DayRange, scheduled_day
-from meterlake.plans.dimensions import load_dimensions
-from meterlake.plans.facts import FactTable, LoadMode, load_days
+from meterlake.operators.layouts import unite
+from meterlake.plans.dimensions import extend_calendar, load_dimensions
+from meterlake.plans.facts import FactTable, LoadMode
 from meterlake.plans.ingest import land_range
 from meterlake.sources.bronze import Bronze
 from meterlake.sources.stores import Upstream
@@ -25,27 +26,23 @@ class Lakehouse:
     bronze: Bronze
     fact: FactTable
     schema: StructType | str | None = None
-    """The layout of the trip files, if it is not to be taken from one of them."""
+    """The layout of all trip files, if it is not to be taken from each one's footer."""
 
-    mixed_layouts: bool = False
-    """Whether the files of one run may differ in layout, which costs a look at each footer."""
+    def load(self, days: DayRange, cover_all_trips: bool = False) -> None:
+        """Land the days, then load the dimensions, then the fact. Absent days add no facts.
 
-    def load(self, days: DayRange) -> None:
-        """Land the days, then load the dimensions, then the fact. Absent days add no facts."""
+        The calendar gets those days, and with `cover_all_trips` any on which a trip begins or ends.
+        """
         land_range(self.upstream, self.bronze, days)
         load_dimensions(self.fact.warehouse, self.zone_file, days)
-        load_days(
-            self.bronze,
-            self.fact,
-            days,
-            LoadMode.REPLACE_DAYS,
-            skip_absent=True,
-            schema=self.schema,
-            mixed_layouts=self.mixed_layouts,
-        )
+        present = self.bronze.present(days, skip_absent=True)
+        delivery = self.bronze.open(present, self.schema)
+        if cover_all_trips and delivery.scans:
+            extend_calendar(self.fact.warehouse, unite(delivery.scans))
+        self.fact.load_delivery(delivery, LoadMode.REPLACE_DAYS, present)
 
     def run_daily(self, run_date: date | str, year_offset: int = SCHEDULED_YEAR_OFFSET) -> date:
         """Load the one day that a scheduled run stands for, and return that day."""
         day = scheduled_day(run_date, year_offset)
-        self.load(DayRange(day, day))
+        self.load(DayRange(day, day), cover_all_trips=True)
         return day

@@ -114,12 +114,11 @@ def load_facts_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact and its quarantine, and list every trip as delivered with its reject_reason."""
     trips, lookup = read_datasets(spark, data_dir, "trips", "zone_lookup")
     fact = FactTable(Warehouse.scratch(spark))
-    # The fact truncates the rate code, so a copy passes through to be listed in its place.
-    delivery = as_delivery(trips).withColumn("delivered_ratecodeid", trips.ratecodeid)
-    validation.load_validated(delivery, lookup, fact)
-    written = unite([fact.read(), fact.warehouse.read(validation.QUARANTINE)])
-    restored = written.withColumn("ratecodeid", written.delivered_ratecodeid)
-    return restored.select(*trips.columns, validation.REJECT_REASON)
+    validation.load_validated(as_delivery(trips), lookup, fact, keep_delivered_code=True)
+    accepted = fact.read().drop("ratecodeid")
+    accepted = accepted.withColumnRenamed(validation.DELIVERED_CODE, "ratecodeid")
+    written = unite([accepted, fact.warehouse.read(validation.QUARANTINE)])
+    return written.select(*trips.columns, validation.REJECT_REASON)
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +138,5 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, resends = read_datasets(spark, data_dir, "trips", "trip_resends")
     warehouse = Warehouse.scratch(spark)
     summaries.build_summary(warehouse, trips)
-    summaries.refresh_summary(warehouse, trips, Resends(resends))
-    return warehouse.read(summaries.ZONE_DAY_SUMMARY).select(
-        summaries.summarize_zone_days(trips).columns
-    )
+    summaries.refresh_summary(warehouse, Resends(resends))
+    return warehouse.read(summaries.ZONE_DAY_SUMMARY).select(*summaries.SUMMARY_COLUMNS)

@@ -1,49 +1,68 @@
-"""A summary table by pickup day and zone that stays right when source files are sent again."""
+"""A summary table by pickup day and zone that stays right when source files are sent again.
+
+A second table keeps each file's part of the summary. A refresh swaps the parts of the resent files
+and adds up the days that they touch, so it reads no trips other than the resent ones.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.columns import PICKUP, PICKUP_ZONE
-from meterlake.functions.measures import TRIP_COUNT, revenue, tally
+from meterlake.columns import FILE_KEY, PICKUP, PICKUP_ZONE
+from meterlake.functions.measures import TRIP_COUNT, retally, revenue, tally
 from meterlake.functions.numbers import finite
-from meterlake.operators.editions import Resends
+from meterlake.operators.editions import PUBLISHED_AT, Resends
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import Warehouse, distinct_days, grouped_by, on_days
 
 ZONE_DAY_SUMMARY = "zone_day_summary"
 _DAY = "pickup_day"
+SUMMARY_COLUMNS = (_DAY, PICKUP_ZONE, TRIP_COUNT, "revenue", "max_total")
 
 
-def summarize_zone_days(trips: DataFrame) -> DataFrame:
-    """Trips, revenue and the largest total per pickup day and zone."""
-    return (
-        trips.groupBy(F.to_date(PICKUP).alias(_DAY), PICKUP_ZONE)
-        .agg(*tally(), F.max(finite("total_amount")).alias("max_total"))
-        .select(_DAY, PICKUP_ZONE, TRIP_COUNT, revenue(), "max_total")
-    )
+def parts_table(table: str) -> str:
+    """The name of the table that holds each source file's part of a summary."""
+    return f"{table}_parts"
 
 
 def build_summary(warehouse: Warehouse, trips: DataFrame, table: str = ZONE_DAY_SUMMARY) -> None:
-    """Write the summary from scratch, partitioned by pickup day."""
-    warehouse.overwrite(table, grouped_by(summarize_zone_days(trips), _DAY), [_DAY])
+    """Write trips, revenue and the largest total from scratch, partitioned by pickup day."""
+    first_editions = trips.withColumn(PUBLISHED_AT, F.lit(None).cast("timestamp_ntz"))
+    with materialized(_parts(first_editions)) as parts:
+        for name, rows in _tables(table, parts):
+            warehouse.overwrite(name, grouped_by(rows, _DAY), [_DAY])
 
 
 def refresh_summary(
-    warehouse: Warehouse, first_delivery: DataFrame, resends: Resends, table: str = ZONE_DAY_SUMMARY
+    warehouse: Warehouse, resends: Resends, table: str = ZONE_DAY_SUMMARY
 ) -> set[date | None]:
-    """Recompute the pickup days that any edition of a resent file touches, and return them.
+    """Recompute the pickup days that old or new rows of the resent files touch, and return them.
 
-    Those days are summed anew from all current rows instead of being adjusted by differences:
-    a maximum cannot be taken back, and a refresh that is repeated must change nothing.
+    An edition older than the stored one is ignored. Days are summed anew from their parts, since a
+    maximum cannot be taken back. The parts change last, so a stopped refresh can be run again.
     """
-    old_and_new = (
-        resends.superseded(first_delivery).select(PICKUP).union(resends.rows.select(PICKUP))
-    )
-    touched = distinct_days(old_and_new, PICKUP)
-    current = summarize_zone_days(resends.applied_to(first_delivery))
-    with materialized(current.where(on_days(_DAY, touched))) as fresh:
-        warehouse.replace_partitions(table, grouped_by(fresh, _DAY), [_DAY])
-        warehouse.clear_days(table, _DAY, touched - distinct_days(fresh, _DAY))
+    file, stored = list(FILE_KEY), warehouse.read(parts_table(table))
+    offered = resends.files.withColumnRenamed(PUBLISHED_AT, "offered_at")
+    outdated = stored.join(offered, file).where(F.col(PUBLISHED_AT) > F.col("offered_at"))
+    with materialized(_parts(resends.latest()).join(outdated, file, "left_anti")) as new:
+        replaced = new.select(*file).distinct()
+        touched = distinct_days(stored.join(replaced, file, "left_semi").unionByName(new), _DAY)
+        kept = stored.where(on_days(_DAY, touched)).join(replaced, file, "left_anti")
+        with materialized(kept.unionByName(new)) as parts:
+            emptied = touched - distinct_days(parts, _DAY)
+            for name, rows in _tables(table, parts):
+                warehouse.replace_partitions(name, grouped_by(rows, _DAY), [_DAY])
+                warehouse.clear_days(name, _DAY, emptied)
     return touched
+
+
+def _parts(trips: DataFrame) -> DataFrame:
+    groups = trips.groupBy(*FILE_KEY, PUBLISHED_AT, F.to_date(PICKUP).alias(_DAY), PICKUP_ZONE)
+    return groups.agg(*tally(), F.max(finite("total_amount")).alias("max_total"))
+
+
+def _tables(table: str, parts: DataFrame) -> list[tuple[str, DataFrame]]:
+    totals = parts.groupBy(_DAY, PICKUP_ZONE).agg(*retally(), F.max("max_total").alias("max_total"))
+    summary = totals.select("*", revenue()).select(*SUMMARY_COLUMNS)
+    return [(table, summary), (parts_table(table), parts)]

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from meterlake.columns import DROPOFF, DROPOFF_ZONE, LOAD_DATE, PICKUP, PICKUP_ZONE, ZONE_ID
 from meterlake.functions.numbers import is_finite, whole_code
 from meterlake.operators.joins import with_label
-from meterlake.operators.row_ids import ORIGIN_FILE, ORIGIN_ROW
+from meterlake.operators.row_ids import without_origin
 from meterlake.plans.dimensions import PAYMENT_TYPES, RATE_CODES
 from meterlake.plans.facts import FactTable, LoadMode
 from meterlake.sources.catalog import grouped_by, on_days
 
 QUARANTINE = "trip_quarantine"
 REJECT_REASON = "reject_reason"
+DELIVERED_CODE = "delivered_ratecodeid"
 
 log = logging.getLogger(__name__)
 
@@ -38,21 +39,29 @@ def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def load_validated(
-    trips: DataFrame, zones: DataFrame, fact: FactTable, days: Collection[date] | None = None
+    trips: DataFrame,
+    zones: DataFrame,
+    fact: FactTable,
+    days: Collection[date] | None = None,
+    keep_delivered_code: bool = False,
 ) -> None:
     """Put every trip in either the fact or the quarantine table, and check that none is lost.
 
     The trips need a load_date; `days` names the day folders that they were read from, if they were.
     Their days are replaced in both tables, so a load can be repeated, for instance once a missing
-    zone has been added.
+    zone has been added. Rejected trips are stored unchanged. The fact truncates the rate code, and
+    with `keep_delivered_code` it holds the original too, as delivered_ratecodeid.
     """
     warehouse = fact.warehouse
     judged, fits = with_reject_reason(trips, zones), F.isnull(REJECT_REASON)
     counts = (F.count_if(fits).alias("accepted"), F.count_if(~fits).alias("rejected"))
     tallies = {day[LOAD_DATE]: day for day in judged.groupBy(LOAD_DATE).agg(*counts).collect()}
 
-    fact.load([judged.where(fits).drop(REJECT_REASON)], LoadMode.REPLACE_DAYS, days)
-    rejected = judged.where(~fits).drop(ORIGIN_FILE, ORIGIN_ROW)
+    accepted = judged.where(fits).drop(REJECT_REASON)
+    if keep_delivered_code:
+        accepted = accepted.withColumn(DELIVERED_CODE, F.col("ratecodeid"))
+    fact.load([accepted], LoadMode.REPLACE_DAYS, days)
+    rejected = without_origin(judged.where(~fits))
     warehouse.replace_partitions(QUARANTINE, grouped_by(rejected, LOAD_DATE), [LOAD_DATE])
 
     for table, verdict in ((fact.name, "accepted"), (QUARANTINE, "rejected")):

@@ -16,15 +16,18 @@ from meterlake.sources.catalog import Warehouse
 DIM_LOCATION_HISTORY = "dimlocation_history"
 
 
+def revised_zones(zones: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every zone that either table knows, with its newest revision if it has any."""
+    newest = latest_per_key(revisions, [ZONE_ID], ["revised_at", "revision_id"])
+    return upsert(zones, newest.select(ZONE_ID, *ZONE_ATTRIBUTES), [ZONE_ID])
+
+
 def merge_zone_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     """Give each zone of the location dimension its newest revision, inserting unknown zones.
 
     Returns every zone with its current values and its change: inserted, updated or unchanged.
     """
-    newest = latest_per_key(revisions, [ZONE_ID], ["revised_at", "revision_id"])
-    merged = upsert(
-        warehouse.read(DIM_LOCATION), newest.select(ZONE_ID, *ZONE_ATTRIBUTES), [ZONE_ID]
-    )
+    merged = revised_zones(warehouse.read(DIM_LOCATION), revisions)
     return sync_table(warehouse, DIM_LOCATION, merged, ZONE_ID).select(
         ZONE_ID, *ZONE_ATTRIBUTES, "change"
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from meterlake.columns import TRIP_ID
 from meterlake.functions.dates import each_day
 from meterlake.functions.measures import TRIP_COUNT, revenue, tally
-from meterlake.operators.joins import with_label
 from meterlake.plans.dimensions import DIMENSION_KEYS, ROLES
+from meterlake.plans.lookups import with_attributes
 from meterlake.plans.runs import resolve_runs, successful_fact_loads
 
 
@@ -20,15 +20,10 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
 
     All roles are looked up in one pass, and only the facts that fail somewhere are counted.
     """
-    lookups = []
-    for name, (fact_key, dimension) in ROLES.items():
-        facts = with_label(
-            facts,
-            fact_key,
-            dimensions[dimension].select(DIMENSION_KEYS[dimension], F.lit(True)),
-            name,
-        )
-        lookups += [F.lit(name), F.col(fact_key).cast("long"), F.isnull(name)]
+    keys = {name: (name, DIMENSION_KEYS[role.dimension]) for name, role in ROLES.items()}
+    facts, lookups = with_attributes(facts, dimensions, keys), []
+    for name, role in ROLES.items():
+        lookups += [F.lit(name), F.col(role.fact_key).cast("long"), F.isnull(name)]
     return (
         facts.where(reduce(or_, map(F.isnull, ROLES)))
         .select(

@@ -9,7 +9,9 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,8 @@ from meterlake.sources.folders import WorkingFolder, escape_glob
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_job_cleanup: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may leave it unset."""
@@ -25,12 +29,25 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="meterlake-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _own_folder()
+
+
+@contextmanager
+def scratch_removed_afterwards() -> Iterator[None]:
+    """Run a whole job, and then remove the working folders that it made in this thread."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_job_cleanup.reset, _job_cleanup.set(cleanup))
+        yield
+
+
+def working_folder(spark: SparkSession, label: str) -> WorkingFolder:
+    """A new folder in the shared one, for files that the current job alone needs."""
+    folder = WorkingFolder(spark, _scratch_root(spark), label)
+    if cleanup := _job_cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,7 +56,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and read them back. The files stay, as a checkpoint's do."""
+    """Compute the rows now, once, and read them back. See scratch_removed_afterwards."""
     return RollingCopy(rows.sparkSession).write(rows)
 
 
@@ -61,12 +78,12 @@ class RollingCopy:
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._parent = parent or _scratch_root(spark)
+        self._parent = parent
         self._folder: WorkingFolder | None = None
 
     def write(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Write the rows to a new folder, remove this object's previous one, and read them back."""
-        previous, self._folder = self._folder, WorkingFolder(self._spark, self._parent, label)
+        previous, self._folder = self._folder, self._new_folder(label)
         rows.write.option(_SUCCESS_MARKER_OPTION, True).parquet(self._folder.location)
         if previous:
             previous.remove()
@@ -76,6 +93,18 @@ class RollingCopy:
         if self._folder:
             self._folder.remove()
 
+    def _new_folder(self, label: str) -> WorkingFolder:
+        if self._parent:
+            return WorkingFolder(self._spark, self._parent, label)
+        return working_folder(self._spark, label)
+
+
+@cache
+def _own_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="meterlake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
 
 def _scratch_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/meterlake"

@@ -1,9 +1,10 @@
 """Creating a Spark session, and changing its settings for the length of one step."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,3 +31,18 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+@contextmanager
+def in_own_session(rows: DataFrame, key: str, value: str) -> Iterator[DataFrame]:
+    """The same rows in a session with one SQL option changed, which no other thread can see."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, setting in (spark.conf.getAll | {key: value}).items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, setting)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

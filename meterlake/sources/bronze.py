@@ -1,26 +1,57 @@
-"""The bronze zone: raw Parquet files in one folder per day, ROOT/yyyy/MM/dd."""
+"""The bronze zone: raw Parquet files in one folder per day, ROOT/yyyy/MM/dd.
 
-import uuid
+Spark's readers pass over files and folders whose names begin with _ or . without a word. Publishers
+do use such names, so those files are read from byte copies under visible names in the shared folder.
+"""
+
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.columns import FILE_KEY, LOAD_DATE
 from meterlake.functions.paths import bronze_day, bronze_folder
-from meterlake.scratch import materialized
-from meterlake.sources.catalog import grouped_by, sql_literal
+from meterlake.operators.layouts import unite
+from meterlake.operators.row_ids import ORIGIN_FILE, ORIGIN_ROW, has_origin, without_origin
+from meterlake.scratch import materialize, materialized, shared_root, working_folder
 from meterlake.sources.folders import Folder, escape_glob
-from meterlake.sources.objects import named_folders, spread, walk_files, with_parquet_layout
-from meterlake.sources.stores import open_store
+from meterlake.sources.objects import (
+    copy_all,
+    list_files,
+    named_folders,
+    spread,
+    walk_files,
+    with_parquet_footer,
+)
+from meterlake.sources.stores import ObjectStore, open_store
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[01][0-9]/[0-3][0-9]"
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
-_PARTITIONS_PER_STATEMENT = 1000
+# Spark's rule: a leading dot, or a leading underscore in a name without an equals sign.
+_HIDDEN = r"/(\.|_[^/=]*(/|\z))"
+# Every name below the day folder of a visible copy begins with this letter.
+_MARK = "v"
+_MAX_NAME_BYTES = 240
+
+
+class UnreadableFileError(ValueError):
+    """A bronze file is not whole Parquet."""
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """What some day folders hold."""
+
+    files: DataFrame
+    """Each file's object_key and load_date, with its layout and row_count or else its damage."""
+
+    scans: list[DataFrame]
+    """The rows of the readable files, one frame per layout, with load_date and origin."""
 
 
 def day_folder(day: date) -> str:
@@ -29,11 +60,11 @@ def day_folder(day: date) -> str:
 
 def with_file_key(scan: DataFrame) -> DataFrame:
     """Take the source_date and source_file of records that state none from where they lie."""
-    stored = dict(zip(FILE_KEY, (LOAD_DATE, "_metadata.file_name")))
+    file = F.substring_index(ORIGIN_FILE if has_origin(scan) else "_metadata.file_name", "/", -1)
     return scan.withColumns(
         {
-            name: F.coalesce(name, fallback) if name in scan.columns else F.col(fallback)
-            for name, fallback in stored.items()
+            name: F.coalesce(name, fallback) if name in scan.columns else fallback
+            for name, fallback in zip(FILE_KEY, (F.col(LOAD_DATE), file))
         }
     )
 
@@ -67,93 +98,178 @@ class Bronze:
     ) -> DataFrame:
         """The rows of some days (by default all), subfolders included, with their load_date.
 
-        All files are read with one schema: the given one, or else that of one of the files.
+        Without a schema the result has every column that any of the files has.
         """
         days = self.days() if days is None else self.present(days, skip_absent)
-        return self._scan(map(day_folder, days), schema)
+        if schema is None:
+            return unite(self.read_layouts(days))
+        listed = self._parquet_files(days).withColumn("layout", F.lit(""))
+        return without_origin(unite(self._scans(listed, schema)))
 
     def read_layouts(self, days: Iterable[date], skip_absent: bool = False) -> list[DataFrame]:
-        """Like read, for files that differ in columns or types: one frame per layout.
+        """Like read, with one frame for each set of columns and types that the files have."""
+        scans = self.open(self.present(days, skip_absent)).scans
+        if not scans:
+            raise FileNotFoundError(f"{self._folder.location} holds no files for those days")
+        return list(map(without_origin, scans))
 
-        The footers are compared on the cluster. Only the paths to scan come back, which is one per
-        day unless a day mixes layouts.
+    def open(
+        self,
+        days: Iterable[date],
+        schema: StructType | str | None = None,
+        set_aside_unreadable: bool = False,
+    ) -> Delivery:
+        """Read the footer of every file of some days on the cluster, and plan the scans by them.
+
+        A given schema is taken for all files. A damaged file is an error unless it may be set aside.
         """
-        folders = named_folders(self.spark, map(day_folder, self.present(days, skip_absent)))
-        listed = walk_files(folders, self.store)
-        path = F.col("file_path")
-        visible = listed.where(path.endswith(".parquet") & ~path.rlike("/[._]"))
-        footers = with_parquet_layout(spread(visible, "file_path"), self.store)
-        paths = defaultdict(list)
-        with materialized(footers.withColumn("folder", F.substring_index(path, "/", 3))) as files:
-            mixed = files.groupBy("folder").agg((F.min("layout") != F.max("layout")).alias("mixed"))
-            to_scan = F.when(F.col("mixed"), path).otherwise(F.col("folder"))
-            scans = files.join(mixed, "folder").select("layout", to_scan).distinct()
-            for layout, scan in scans.toLocalIterator():
-                paths[layout].append(scan)
-        if not paths:
-            raise FileNotFoundError(f"{self._folder.location} holds no files for those days")
-        return [self._scan(group, None) for group in sorted(paths.values(), key=min)]
+        listed = spread(self._parquet_files(days), "object_key")
+        footers = with_parquet_footer(listed, self.store)
+        files = materialize(footers.withColumn(LOAD_DATE, bronze_day("object_key")))
+        if not set_aside_unreadable and (first := files.dropna(subset="damage").first()):
+            raise UnreadableFileError(f"{first.object_key} cannot be read: {first.damage}")
+        layout = F.when(F.isnull("damage"), "") if schema else F.col("layout")
+        return Delivery(files, self._scans(files.withColumn("layout", layout), schema))
 
-    def stream(self, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of each file as it arrives, in whichever day, with their load_date."""
+    def stream(
+        self, schema: StructType | str, files_per_batch: int | None = None, copies: str | None = None
+    ) -> DataFrame:
+        """The rows of each file as it arrives, in whichever day, with their load_date and origin.
+
+        Files with hidden names are taken as far as they have arrived now. A job that keeps running
+        gets later ones by calling reveal_hidden, with the same folder for the `copies`.
+        """
         reader = self.spark.readStream.schema(schema).options(**_SCAN_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file whose modification time is a week behind the newest.
         reader = reader.option("maxFileAge", "36500d")
-        return self._with_load_date(reader.parquet(self._pattern(_DAY_FOLDERS)))
+        return unite(
+            self._located(reader.parquet(f"{escape_glob(root.location)}/{_DAY_FOLDERS}"), root)
+            for root in (self._folder, self.reveal_hidden(copies))
+        )
+
+    def reveal_hidden(self, copies: str | None = None) -> Folder:
+        """Give each file with a hidden name a visible copy, unless it has one, for streams to read.
+
+        The folder must stay the same for the life of a stream. By default it is in the shared one.
+        """
+        zone = hashlib.sha256(self._folder.location.encode()).hexdigest()[:32]
+        folder = Folder(self.spark, copies or f"{shared_root(self.spark)}/meterlake/visible-{zone}")
+        days, key = self.days(), F.col("object_key")
+        with materialized(self._parquet_files(days).where(key.rlike(_HIDDEN))) as hidden:
+            if not hidden.isEmpty():
+                done = Bronze(self.spark, folder.location)._parquet_files(days)
+                copied = done.select(_unmarked(key).alias("object_key"))
+                self._copy_visibly(hidden.join(copied, "object_key", "left_anti"), folder)
+        return folder
 
     def objects(self) -> DataFrame:
         """The object_key of every stored file. Years, months and days are listed in parallel."""
         files = walk_files(named_folders(self.spark, [""]), self.store, fan_out_levels=3)
         return files.select(F.col("file_path").alias("object_key"))
 
-    def put_files(self, rows: DataFrame) -> None:
+    def put_files(self, rows: DataFrame, name_column: str | None = None) -> None:
         """Store rows as the files that their source_date and source_file name.
 
-        A file replaces its namesake, and the other files of its day stay. Each is stored as a
-        folder of parts, so that a very large one is written by many tasks. Spark can only write
-        such folders as the partitions of a table; an external one is declared for this write.
+        A file replaces its namesake in one step, as a landed one does, and the other files of its
+        day stay. Spark writes them to a staging folder, and tasks then put each in its place. A
+        `name_column` names the files instead, and is not stored.
         """
-        day, name = map(F.col, FILE_KEY)
-        unusable = name.rlike(r"\A(\z|[._%])|[/:]")
-        name = F.when(unusable, F.concat(F.lit("%"), F.url_encode(name))).otherwise(name)
-        folder = F.concat(bronze_folder(day), F.lit("/"), name)
-        table = f"spark_catalog.default.bronze_{uuid.uuid4().hex}"
-        self.spark.sql(
-            f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}, _folder STRING) "
-            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (_folder) "
-            f"LOCATION {sql_literal(self._folder.location)}"
-        )
+        day, name = FILE_KEY
+        key = F.concat_ws("/", bronze_folder(day), _storable(F.col(name_column or name)))
+        staging = working_folder(self.spark, "files")
         try:
-            folders = rows.select(*FILE_KEY).distinct().select(folder).toLocalIterator()
-            while batch := list(islice(folders, _PARTITIONS_PER_STATEMENT)):
-                clauses = " ".join(self._partition_clause(row[0]) for row in batch)
-                self.spark.sql(f"ALTER TABLE {table} ADD {clauses}")
-            routed = grouped_by(rows.withColumn("_folder", folder), "_folder")
-            routed.write.insertInto(table, overwrite=True)
+            routed = rows.withColumn("file_digest", F.md5(key)).repartition("file_digest")
+            writer = (routed.drop(name_column) if name_column else routed).write
+            writer.option("maxRecordsPerFile", 0).parquet(staging.location, None, "file_digest")
+            keys = rows.select(key.alias("object_key")).distinct()
+            folders = materialize(
+                keys.withColumn("folder", F.concat(F.lit("file_digest="), F.md5("object_key")))
+            )
+            staged, path = open_store(self.spark, staging.location), F.col("file_path")
+            parts = list_files(folders, staged).where(path.endswith(".parquet"))
+            parts = parts.withColumn("folder", F.substring_index(path, "/", 1))
+            copy_all(spread(parts.join(folders, "folder"), "object_key"), staged, self.store)
         finally:
-            self.spark.sql(f"DROP TABLE {table}")
+            staging.remove()
+
+    def _parquet_files(self, days: Iterable[date]) -> DataFrame:
+        listed = walk_files(named_folders(self.spark, map(day_folder, days)), self.store)
+        keys = listed.select(F.col("file_path").alias("object_key"))
+        return keys.where(F.col("object_key").endswith(".parquet"))
 
-    def _partition_clause(self, folder: str) -> str:
-        location = f"{self._folder.location}/{folder}"
-        return f"PARTITION (_folder = {sql_literal(folder)}) LOCATION {sql_literal(location)}"
+    def _scans(self, files: DataFrame, schema: StructType | str | None) -> list[DataFrame]:
+        """One frame per layout, of the files that have one.
 
-    def _pattern(self, relative: str) -> str:
-        return f"{escape_glob(self._folder.location)}/{relative}"
+        Only the paths to scan come back from the cluster: one per day, unless its files differ.
+        """
+        key = F.col("object_key")
+        files = files.withColumns(
+            {"folder": F.substring_index(key, "/", 3), "hidden": key.rlike(_HIDDEN)}
+        )
+        layouts = F.collect_set(F.struct("layout")).getField("layout")
+        groups = files.groupBy("folder", "hidden").agg(layouts).collect()
+        mixed = {folder for folder, _, found in groups if len(found) > 1}
+        scans = [(found[0], hidden, f) for f, hidden, found in groups if f not in mixed]
+        if mixed:
+            scans += files.where(F.col("folder").isin(mixed)).select("layout", "hidden", key).collect()
+        paths = defaultdict(lambda: defaultdict(list))
+        for layout, hidden, path in sorted(scans, key=lambda scan: (scan[2], scan[1])):
+            if layout is not None:
+                paths[layout][hidden].append(path)
 
-    def _scan(self, relative_paths: Iterable[str], schema: StructType | str | None) -> DataFrame:
-        paths = [self._pattern(escape_glob(path)) for path in relative_paths]
-        if not paths and schema is None:
-            raise FileNotFoundError(f"{self._folder.location} holds none of the requested days")
+        roots = {False: self._folder}
+        if any(True in by_root for by_root in paths.values()):
+            roots[True] = working_folder(self.spark, "visible")
+            self._copy_visibly(files.where("hidden AND layout IS NOT NULL"), roots[True])
+        if schema and not paths:
+            return [self._scan(self._folder, [], schema)]
+        return [
+            unite(self._scan(roots[hidden], keys, schema) for hidden, keys in by_root.items())
+            for by_root in paths.values()
+        ]
+
+    def _copy_visibly(self, objects: DataFrame, folder: Folder) -> None:
+        key = F.col("object_key")
+        below = F.replace(F.substr(key, F.lit(11)), F.lit("/"), F.lit(f"/{_MARK}"))
+        marked = F.concat(F.left(key, F.lit(10)), below)
+        renamed = objects.select(key.alias("file_path"), marked.alias("object_key"))
+        copy_all(spread(renamed, "object_key"), self.store, open_store(self.spark, folder.location))
+
+    def _scan(self, root: Folder, keys: Sequence[str], schema: StructType | str | None) -> DataFrame:
+        if root is not self._folder:
+            keys = [key[:10] + key[10:].replace("/", f"/{_MARK}") for key in keys]
         reader = self.spark.read.options(**_SCAN_OPTIONS)
-        return self._with_load_date((reader.schema(schema) if schema else reader).parquet(*paths))
+        paths = (escape_glob(f"{root.location}/{key}") for key in keys)
+        return self._located((reader.schema(schema) if schema else reader).parquet(*paths), root)
 
-    def _with_load_date(self, scan: DataFrame) -> DataFrame:
-        root, path = f"{self._folder.encoded_location}/", F.col("_metadata.file_path")
+    def _located(self, scan: DataFrame, root: Folder) -> DataFrame:
+        """Add each row's load_date, and as its origin the object key and its position there."""
+        prefix, path = f"{root.encoded_location}/", F.col("_metadata.file_path")
         # This runs for every row, and cutting bytes is much faster than counting characters.
-        key = F.substr(path.cast("binary"), F.instr(path, root) + len(root.encode())).cast("string")
-        return scan.withColumn(LOAD_DATE, bronze_day(key))
+        start = F.instr(path, prefix) + len(prefix.encode())
+        scan = scan.withColumn(ORIGIN_FILE, F.substr(path.cast("binary"), start).cast("string"))
+        key = F.col(ORIGIN_FILE)
+        decoded = F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
+        plain = F.when(key.contains("%"), decoded).otherwise(key)
+        return scan.withColumns(
+            {
+                LOAD_DATE: bronze_day(key),
+                ORIGIN_FILE: plain if root is self._folder else _unmarked(plain),
+                ORIGIN_ROW: F.col("_metadata.row_index"),
+            }
+        )
+
+
+def _unmarked(copy_key: Column) -> Column:
+    return F.replace(copy_key, F.lit(f"/{_MARK}"), F.lit("/"))
+
+
+def _storable(name: Column) -> Column:
+    """The name itself if a landed file could have it, and otherwise one that stands for it."""
+    usable = name.rlike(r"\A[^/:\p{Cntrl}]*\.parquet\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    return F.when(usable, name).otherwise(F.concat(F.sha2(name, 256), F.lit(".parquet")))
 
 
 def _folder_day(folder: str) -> date | None:

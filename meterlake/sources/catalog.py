@@ -1,9 +1,10 @@
 """Catalog tables of one namespace: create if absent, append, overwrite, replace."""
 
-import threading
+import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions import quoted
 from meterlake.scratch import scratch_path
-from meterlake.session import session_setting
+from meterlake.session import in_own_session
+from meterlake.sources.folders import Folder, WorkingFolder, escape_glob
 
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
-_OVERWRITE_LOCK = threading.Lock()
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_literal(value: str | date | None) -> str:
@@ -46,8 +48,9 @@ class Warehouse:
     """The tables of one namespace, which the first write creates if it is absent.
 
     The namespace is a bare name in the current catalog, or `catalog.name`. The provider is the
-    format of new tables. Plain file tables have no transactions: give each day one writer at a
-    time, and recover from a failed write by running the job again.
+    format of new tables. No write touches the old rows before all new ones are stored, so one that
+    fails midway leaves the table as it was. Plain file tables have no transactions beyond that:
+    give each day one writer at a time, and finish a job that stopped by running it again.
     """
 
     def __init__(
@@ -121,31 +124,93 @@ class Warehouse:
         """Add all rows, including any that the table already holds."""
         self._aligned(name, rows, partition_by).write.insertInto(self.qualified(name))
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace every row of the table, in all partitions, and keep its schema."""
-        self._insert_overwrite(name, self._aligned(name, rows, partition_by), "static")
+    def overwrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        within: Mapping[str, int | date] | None = None,
+    ) -> None:
+        """Replace every row of the table, in all partitions, and keep its schema.
+
+        `within` narrows that to the partitions with the given values, which the rows must have too.
+        """
+        within = within or {}
+        if not self.exists(name):
+            self.append(name, rows, partition_by)
+        elif not self.keeps_plain_files:
+            tests = [f"{quoted(column)} = {sql_literal(value)}" for column, value in within.items()]
+            writer = self._aligned(name, rows).writeTo(self.qualified(name))
+            writer.overwrite(F.expr(" AND ".join(["true", *tests])))
+        elif columns := self._partition_columns(name):
+            as_stored = (F.nullif(F.col(quoted(c)).cast("string"), F.lit("")) for c in columns)
+            written = set(map(tuple, rows.select(*as_stored).distinct().collect()))
+            self.replace_partitions(name, rows, columns)
+            stale = [
+                folder
+                for folder, values in self._partitions(name).items()
+                if tuple(values.values()) not in written
+                and all(values[column] == str(value) for column, value in within.items())
+            ]
+            self._drop_partitions(name, stale)
+        else:
+            self._overwrite_by_detour(name, self._aligned(name, rows))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that the rows fall in, and leave all others untouched."""
-        self._insert_overwrite(name, self._aligned(name, rows, partition_by), "dynamic")
+        rows = self._aligned(name, rows, partition_by)
+        if not self.keeps_plain_files:
+            rows.writeTo(self.qualified(name)).overwritePartitions()
+            return
+        # An insert obeys only the session's mode, not the writer option.
+        with in_own_session(rows, OVERWRITE_MODE_SETTING, "dynamic") as isolated:
+            isolated.write.insertInto(self.qualified(name), overwrite=True)
+        self.refresh(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Drop the table and create it anew from rows, which must come from somewhere else."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.append(name, rows, partition_by)
+        """Put a new table of these rows, which must come from somewhere else, in the old one's place."""
+        if not self.exists(name):
+            self.append(name, rows, partition_by)
+            return
+        table, successor = self.qualified(name), f"{name}_{uuid.uuid4().hex[:12]}"
+        try:
+            self.append(successor, rows, partition_by)
+        except BaseException:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(successor)}")
+            raise
+        self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(successor)} RENAME TO {self._in_catalog(name)}")
+        if partition_by and self.keeps_plain_files:
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+    def add_columns(self, name: str, types: Mapping[str, str]) -> None:
+        """Add those of the columns that the table lacks. They are null in its present rows."""
+        present = {column.lower() for column in self.read(name).columns}
+        added = [f"{quoted(c)} {kind}" for c, kind in types.items() if c.lower() not in present]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({', '.join(added)})")
+
+    def rewrite_days(self, name: str, column: str, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace stored days by rows that derive from them, so that no stop can lose any.
+
+        The rows are written beside the old files, which stay, and each day is then pointed at them.
+        """
+        folder = WorkingFolder(self.spark, f"{self.location(name)}/_rewritten", "days").location
+        self._aligned(name, rows).write.partitionBy(column).parquet(folder)
+        for day in days:
+            self.relocate_day(name, column, day, f"{folder}/{column}={day}")
 
     def clear_days(self, name: str, column: str, days: Iterable[date | None]) -> None:
-        """Empty some partitions of a table that is partitioned by one date column."""
-        table, days = self.qualified(name), set(days)
-        if not days:
+        """Take some days out of a table that is partitioned by one date column."""
+        cleared = {day and str(day) for day in days}
+        if cleared and self.keeps_plain_files:
+            stored = self._partitions(name).items()
+            self._drop_partitions(name, [f for f, values in stored if values[column] in cleared])
             return
-        for day in map(sql_literal, days & self.days(name, column)):
-            if self.keeps_plain_files:
-                self.spark.sql(f"TRUNCATE TABLE {table} PARTITION ({quoted(column)} = {day})")
-            else:
-                self.spark.sql(
-                    f"DELETE FROM {table} WHERE {quoted(column)} <=> CAST({day} AS DATE)"
-                )
+        for day in map(sql_literal, cleared):
+            self.spark.sql(
+                f"DELETE FROM {self.qualified(name)} WHERE {quoted(column)} <=> CAST({day} AS DATE)"
+            )
 
     def register_days(self, name: str, column: str, days: Iterable[date]) -> None:
         """Make partitions visible whose files a write committed before it was stopped."""
@@ -160,7 +225,7 @@ class Warehouse:
             f"SET LOCATION {sql_literal(location)}"
         )
 
-    def _aligned(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    def _aligned(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create the table if needed and order the columns like it: inserts go by position."""
         self.ensure_table(name, rows.schema, partition_by)
         columns = self.read(name).columns
@@ -170,7 +235,55 @@ class Warehouse:
             )
         return rows.select(*map(quoted, columns))
 
-    def _insert_overwrite(self, name: str, rows: DataFrame, scope: str) -> None:
-        # An insert obeys only the session, not the writer option, so threads must take turns.
-        with _OVERWRITE_LOCK, session_setting(rows.sparkSession, OVERWRITE_MODE_SETTING, scope):
-            rows.write.insertInto(self.qualified(name), overwrite=True)
+    def _in_catalog(self, name: str) -> str:
+        """The table's name without its catalog, as the target of a renaming must be."""
+        return f"{self.namespace.rpartition('.')[2]}.{quoted(name)}"
+
+    def _overwrite_by_detour(self, name: str, rows: DataFrame) -> None:
+        """Spark empties an unpartitioned table first, so point it at a full copy for that time."""
+        home = self.location(name)
+        detour = WorkingFolder(self.spark, posixpath.dirname(home), name)
+        try:
+            rows.to(self.read(name).schema).write.parquet(detour.location)
+        except BaseException:
+            detour.remove()
+            raise
+        relocate = f"ALTER TABLE {self.qualified(name)} SET LOCATION "
+        self.spark.sql(relocate + sql_literal(detour.location))
+        self.read(name).write.parquet(home, mode="overwrite")
+        self.spark.sql(relocate + sql_literal(home))
+        detour.remove()
+
+    def _partition_columns(self, name: str) -> list[str]:
+        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified(name)}").collect()
+        names = [row.col_name for row in described]
+        return names[names.index("# col_name") + 1 :] if "# col_name" in names else []
+
+    def _partitions(self, name: str) -> dict[str, dict[str, str | None]]:
+        """The values of each partition, by the name of its usual folder."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return {folder: _partition_values(folder) for (folder,) in listed}
+
+    def _drop_partitions(self, name: str, folders: Sequence[str]) -> None:
+        if not folders:
+            return
+        table, home = self.qualified(name), Folder(self.spark, self.location(name))
+        self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(_partition_clause, folders))}")
+        # A partition that was relocated, or one of an external table, leaves files in its usual
+        # folder. They would come back with the next append, so they are overwritten with nothing.
+        for folder in folders:
+            if home.glob(f"{escape_glob(folder)}/[!._]*"):
+                width = len(self.read(name).columns) - len(_partition_values(folder))
+                clause, nulls = _partition_clause(folder), ", ".join(["NULL"] * width)
+                self.spark.sql(f"INSERT OVERWRITE {table} {clause} SELECT {nulls} WHERE false")
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clause}")
+
+
+def _partition_values(folder: str) -> dict[str, str | None]:
+    pairs = (map(unquote, level.split("=", 1)) for level in folder.split("/"))
+    return {column: None if value == _NULL_PARTITION else value for column, value in pairs}
+
+
+def _partition_clause(folder: str) -> str:
+    values = _partition_values(folder).items()
+    return f"PARTITION ({', '.join(f'{quoted(c)} = {sql_literal(value)}' for c, value in values)})"

@@ -2,10 +2,15 @@
 
 import hashlib
 import sys
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
 from typing import Any
+from urllib.error import HTTPError
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +35,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRY_SCHEMA = "file_path STRING, is_file BOOLEAN, size_bytes BIGINT, download_url STRING"
 _TRANSFER_ERRORS = (OSError, ValueError, HTTPException)
+_LASTING_ERRORS = (FileNotFoundError, IsADirectoryError, PermissionError, ValueError)
+_PASSING_REFUSALS = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+
+
+@dataclass(frozen=True)
+class Retry:
+    """How often a file is tried again after a passing error. Each wait is twice the one before."""
+
+    retries: int = 3
+    first_wait_seconds: float = 1
+    max_wait_seconds: float = 60
+
+    def wait_after(self, attempt: int) -> float:
+        return min(self.first_wait_seconds * 2 ** (attempt - 1), self.max_wait_seconds)
 
 
 def spread(files: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
@@ -55,20 +74,31 @@ def named_folders(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
 
 
-def copy_files(files: DataFrame, source: FileSource, target: ObjectStore) -> DataFrame:
-    """Copy each file to its `object_key`, adding bytes_copied or, if it failed, the error.
+def copy_files(
+    files: DataFrame, source: FileSource, target: ObjectStore, retry: Retry = Retry()
+) -> DataFrame:
+    """Copy each file to its `object_key`, adding the attempts, and bytes_copied or the last error.
 
     The copies are made when the result is computed. Making one again does no harm.
     """
 
-    def copy(value: Any, key: str) -> tuple[int | None, str | None]:
-        try:
-            return target.put(key, source.chunks(value)), None
-        except _TRANSFER_ERRORS as error:
-            return None, f"{type(error).__name__}: {error}"
+    def copy(value: Any, key: str) -> tuple[int | None, str | None, int]:
+        for attempt in count(1):
+            try:
+                return target.put(key, source.chunks(value)), None, attempt
+            except _TRANSFER_ERRORS as error:
+                if attempt > retry.retries or not _may_pass(error):
+                    return None, _describe(error), attempt
+            time.sleep(retry.wait_after(attempt))
 
     inputs = [source.column, "object_key"]
-    return _per_file(files, copy, inputs, "bytes_copied BIGINT, error STRING")
+    return _per_file(files, copy, inputs, "bytes_copied BIGINT, error STRING, attempts INT")
+
+
+def copy_all(files: DataFrame, source: FileSource, target: ObjectStore) -> None:
+    """Copy each file to its `object_key` now, and raise OSError if any fails."""
+    if error := copy_files(files, source, target).agg(F.min("error")).first()[0]:
+        raise OSError(error)
 
 
 def with_stored_digest(objects: DataFrame, store: ObjectStore) -> DataFrame:
@@ -97,11 +127,32 @@ def with_source_digest(files: DataFrame, source: FileSource) -> DataFrame:
     return _per_file(files, describe, [source.column], "source_sha256 STRING")
 
 
-def with_parquet_layout(files: DataFrame, store: ObjectStore) -> DataFrame:
-    """Read the footer of each `file_path`, adding a layout that is equal for equal schemas."""
-    return _per_file(
-        files, lambda key: (store.parquet_layout(key),), ["file_path"], "layout STRING"
-    )
+def with_parquet_footer(objects: DataFrame, store: ObjectStore) -> DataFrame:
+    """Add each `object_key`'s row_count and a layout that is equal for equal schemas, or its damage.
+
+    An error of the store says nothing about the file, so it fails the task, which Spark retries.
+    """
+
+    def describe(key: str) -> tuple[str | None, int | None, str | None]:
+        try:
+            return *store.parquet_footer(key), None
+        except (pa.ArrowInvalid, OSError) as error:
+            if isinstance(error, OSError) and "thrift" not in str(error):
+                raise
+            return None, None, _describe(error)
+
+    outputs = "layout STRING, row_count BIGINT, damage STRING"
+    return _per_file(objects, describe, ["object_key"], outputs)
+
+
+def _may_pass(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code >= HTTPStatus.INTERNAL_SERVER_ERROR or error.code in _PASSING_REFUSALS
+    return not any(isinstance(e, _LASTING_ERRORS) for e in (error, getattr(error, "reason", None)))
+
+
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
 
 
 def _as_entries(folders: DataFrame) -> DataFrame:

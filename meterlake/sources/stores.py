@@ -41,6 +41,7 @@ _S3_SETTINGS = {
     "endpoint_override": "spark.hadoop.fs.s3a.endpoint",
     "region": "spark.hadoop.fs.s3a.endpoint.region",
 }
+_S3_ENCRYPTION_SETTING = "spark.hadoop.fs.s3a.connection.ssl.enabled"
 
 
 class Entry(NamedTuple):
@@ -167,17 +168,19 @@ class ObjectStore:
             raise
         return size
 
-    def parquet_layout(self, key: str) -> str:
-        """A fingerprint of the column names and types in a Parquet file's footer."""
-        schema = pyarrow.parquet.read_schema(key, filesystem=self._files)
-        columns = sorted((column.name, str(column.type)) for column in schema)
-        return hashlib.sha256(repr(columns).encode()).hexdigest()
+    def parquet_footer(self, key: str) -> tuple[str, int]:
+        """A fingerprint of a Parquet file's column names and types, and its number of rows."""
+        footer = pyarrow.parquet.read_metadata(key, filesystem=self._files)
+        columns = sorted((c.name, str(c.type)) for c in footer.schema.to_arrow_schema())
+        return hashlib.sha256(repr(columns).encode()).hexdigest()[:16], footer.num_rows
 
 
 def open_store(spark: SparkSession, root: str) -> ObjectStore:
     """The store at a path, resolved and authenticated as the session would do it."""
     settings = {option: spark.conf.get(key, None) for option, key in _S3_SETTINGS.items()}
     given = {option: value for option, value in settings.items() if value}
+    if spark.conf.get(_S3_ENCRYPTION_SETTING, "true").strip().lower() == "false":
+        given["scheme"] = "http"
     return ObjectStore(Folder(spark, root).location, given)
 
 

@@ -7,11 +7,12 @@ that note, whatever state the first attempt left the table in.
 
 import posixpath
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import upsert
+from meterlake.operators.joins import join_groups, upsert
 from meterlake.scratch import RollingCopy, materialized
 from meterlake.sources.catalog import distinct_days, grouped_by, on_days
 from meterlake.sources.folders import Folder, escape_glob
@@ -42,29 +43,37 @@ class Journal:
         return self._notes.write(rows, label=str(batch_id)) if noted is None else noted
 
 
-def append_by_batch(job: StreamJob, table: str, rows: DataFrame) -> Sink:
-    """Add the rows of each batch as a partition of their own, which a second attempt replaces."""
-    warehouse = job.warehouse
+def append_unseen(job: StreamJob, table: str, rows: DataFrame, day: str) -> Sink:
+    """Add each distinct row once, comparing a batch only with the stored rows of its own days.
+
+    A batch has a partition of its own within each `day`, which a second attempt replaces.
+    """
+    warehouse, partition_by = job.warehouse, [day, BATCH_ID]
 
     def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(table, numbered(batch, batch_id), [BATCH_ID])
+        with materialized(batch.distinct(), reader=warehouse.spark) as offered:
+            earlier = on_days(day, distinct_days(offered, day)) & (F.col(BATCH_ID) < batch_id)
+            seen = warehouse.read(table).where(earlier).drop(BATCH_ID)
+            unseen = numbered(join_groups(offered, seen, offered.columns, "left_anti"), batch_id)
+            warehouse.replace_partitions(table, grouped_by(unseen, day), partition_by)
 
-    warehouse.ensure_table(table, numbered(rows, 0).schema, [BATCH_ID])
+    warehouse.ensure_table(table, numbered(rows, 0).schema, partition_by)
     return Sink(table, rows, write)
 
 
-def upsert_by_day(
+def merge_by_day(
     job: StreamJob,
     table: str,
-    changes: DataFrame,
+    rows: DataFrame,
     day: str,
-    keys: Sequence[str],
+    condense: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
     then: Callable[[DataFrame], None] | None = None,
 ) -> Sink:
-    """Keep a table equal to the running result of an aggregation.
+    """Condense each batch to the table's layout, and merge the stored rows of its days with it.
 
     The table is partitioned by `day`, and a batch rewrites only the days that it changes. `then` is
     given all rows of those days, for a table that is derived from this one.
@@ -72,15 +81,29 @@ def upsert_by_day(
     warehouse, journal = job.warehouse, Journal(job, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, reader=warehouse.spark) as changed:
+        with materialized(condense(batch), reader=warehouse.spark) as changed:
             days = distinct_days(changed, day)
             if not days:
                 return
             stored = warehouse.read(table).where(on_days(day, days))
-            merged = journal.settle(batch_id, upsert(stored, changed, keys))
+            merged = journal.settle(batch_id, merge(stored, changed))
         warehouse.replace_partitions(table, grouped_by(merged, day), [day])
         if then:
             then(merged)
 
-    warehouse.ensure_table(table, changes.schema, [day])
-    return Sink(table, changes, write)
+    warehouse.ensure_table(table, condense(rows).schema, [day])
+    return Sink(table, rows, write)
+
+
+def upsert_by_day(
+    job: StreamJob,
+    table: str,
+    changes: DataFrame,
+    day: str,
+    keys: Sequence[str],
+    then: Callable[[DataFrame], None] | None = None,
+) -> Sink:
+    """Keep a table equal to the running result of an aggregation. See merge_by_day."""
+    return merge_by_day(
+        job, table, changes, day, lambda batch: batch, partial(upsert, keys=keys), then
+    )

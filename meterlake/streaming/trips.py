@@ -1,8 +1,9 @@
 """Live tables over the stream of trips.
 
-Jobs that forget old state need the deliveries in source_date order, and take only timely rows:
-those picked up on their delivery day or in the week before it. A meter clock that is decades ahead
-would otherwise push the watermark past every real trip. The other rows go to a side table.
+No job uses a watermark, which would drop the rows of a day that a backfill delivers after later
+ones. Each merges a batch into the stored days that it touches, so deliveries may come in any order.
+To keep those days few, most jobs take only timely rows: those picked up on their delivery day or in
+the week before it. The other rows go to a side table.
 """
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from meterlake.columns import FILE_KEY, LOAD_DATE, PICKUP, PICKUP_ZONE
 from meterlake.functions.clock import MICROS_PER_MINUTE, from_micros, to_micros
-from meterlake.functions.measures import TRIP_COUNT, retally, revenue, tally
+from meterlake.functions.measures import REVENUE_CENTS, TRIP_COUNT, retally, revenue, tally
 from meterlake.functions.numbers import floor_div
 from meterlake.operators.periods import unite_spans
+from meterlake.operators.row_ids import without_origin
 from meterlake.reports.labels import with_borough
 from meterlake.scratch import materialized
 from meterlake.sources.catalog import distinct_days, grouped_by
 from meterlake.streaming.job import Sink, StreamJob
-from meterlake.streaming.sinks import Journal, append_by_batch, upsert_by_day
+from meterlake.streaming.sinks import Journal, append_unseen, merge_by_day, upsert_by_day
 
 DAILY_SUMMARY = "daily_summary"
 ZONE_WINDOWS = "zone_windows"
@@ -51,39 +53,31 @@ def keep_zone_windows(
     job: StreamJob, trips: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
 ) -> None:
     """Keep pickups and revenue per zone and sliding window. Open windows are in the table too."""
+    keys = ("window_start", "window_end", PICKUP_ZONE)
+    window = F.window(F.timestamp_micros(to_micros(PICKUP)), length, slide)
+    edges = [from_micros(F.unix_micros(f"window.{edge}")) for edge in ("start", "end")]
+
+    def finished(totals: DataFrame) -> DataFrame:
+        day = F.to_date("window_start").alias("window_day")
+        return totals.select(*keys, TRIP_COUNT, revenue(), REVENUE_CENTS, day)
+
+    def count(batch: DataFrame) -> DataFrame:
+        totals = batch.groupBy(window, PICKUP_ZONE).agg(*tally())
+        return finished(totals.withColumns(dict(zip(keys, edges))))
+
+    def add(stored: DataFrame, counted: DataFrame) -> DataFrame:
+        return finished(stored.unionByName(counted).groupBy(*keys).agg(*retally()))
+
     timely, set_aside = _split_timely(trips, ZONE_WINDOWS)
-    edges = (
-        from_micros(F.unix_micros(f"window.{edge}")).alias(f"window_{edge}")
-        for edge in ("start", "end")
-    )
-    windows = (
-        _watermarked(timely)
-        .groupBy(F.window("event_time", length, slide), PICKUP_ZONE)
-        .agg(*tally())
-        .select(*edges, PICKUP_ZONE, TRIP_COUNT, revenue())
-        .withColumn("window_day", F.to_date("window_start"))
-    )
-    keys = ("window_start", PICKUP_ZONE)
-    job.run(set_aside, upsert_by_day(job, ZONE_WINDOWS, windows, "window_day", keys))
+    pickups = timely.select(PICKUP_ZONE, PICKUP, "total_amount")
+    job.run(set_aside, merge_by_day(job, ZONE_WINDOWS, pickups, "window_day", count, add))
 
 
 def keep_unique_trips(job: StreamJob, trips: DataFrame) -> None:
-    """Append each record the first time that it is delivered, and drop its later copies.
-
-    Spark's streaming dropDuplicates would send every copy of a record to one task. An aggregation
-    combines them where they are read; a record is new if all of its copies came in the same batch.
-    The state holds eight days of records, so configure the RocksDB state store on a cluster.
-    """
+    """Append each record the first time that it is delivered, and drop its later copies."""
     timely, set_aside = _split_timely(trips, UNIQUE_TRIPS)
-    records = _watermarked(timely.drop(*FILE_KEY, LOAD_DATE))
-    new_records = (
-        records.withColumn("batch_time", F.current_timestamp())
-        .groupBy(records.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new", "event_time")
-    )
-    job.run(set_aside, append_by_batch(job, UNIQUE_TRIPS, new_records))
+    records = timely.drop(*FILE_KEY, LOAD_DATE).withColumn("pickup_day", F.to_date(PICKUP))
+    job.run(set_aside, append_unseen(job, UNIQUE_TRIPS, records, "pickup_day"))
 
 
 def keep_busy_periods(job: StreamJob, trips: DataFrame, max_gap_minutes: int = 10) -> None:
@@ -132,12 +126,7 @@ def _periods(spans: DataFrame, gap: int) -> DataFrame:
 
 def _split_timely(trips: DataFrame, table: str) -> tuple[DataFrame, Sink]:
     """The timely rows, and a sink that puts all others in the table's side table."""
+    trips = without_origin(trips)
     days_late = F.datediff("source_date", F.to_date(PICKUP))
     is_timely = days_late.isNotNull() & days_late.between(0, MAX_DAYS_LATE)
     return trips.where(is_timely), Sink(untimely_table(table), trips.where(~is_timely))
-
-
-def _watermarked(timely: DataFrame) -> DataFrame:
-    """Add event_time. A watermark needs an instant, so the wall-clock pickup is read as UTC."""
-    timed = timely.withColumn("event_time", F.timestamp_micros(to_micros(PICKUP)))
-    return timed.withWatermark("event_time", f"{MAX_DAYS_LATE + 1} days")

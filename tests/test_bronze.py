@@ -2,9 +2,11 @@ import pytest
 
 from meterlake.columns import TRIP_SCHEMA
 from meterlake.days import DayRange
+from meterlake.plans.ingest import land_day
 from meterlake.sources.bronze import Bronze, with_file_key
+from meterlake.sources.stores import open_upstream
 from tests.awkward_data import FILE_NAMES
-from tests.rows import day, trip, trips_frame, tuples, values, write_parquet
+from tests.rows import day, files_under, trip, trips_frame, tuples, values, write_parquet
 
 
 def test_the_folder_decides_the_day_also_below_an_awkward_root(spark, tmp_path):
@@ -71,3 +73,22 @@ def test_records_without_a_file_key_get_that_of_their_file(bronze, tmp_path, sch
     write_parquet(tmp_path / "bronze/2024/03/07/a.parquet", [(1,)], "vendorid BIGINT")
     rows = with_file_key(bronze.read(schema=schema))
     assert tuples(rows, "source_date", "source_file") == [(day("2024-03-07"), "a.parquet")]
+
+
+def test_a_read_without_a_schema_has_the_rows_and_columns_of_every_file(bronze, tmp_path):
+    write_parquet(tmp_path / "bronze/2024/03/07/a.parquet", [(1,)], "code BIGINT")
+    write_parquet(tmp_path / "bronze/2024/03/08/_b.parquet", [(2, "x")], "code BIGINT, fee STRING")
+    assert tuples(bronze.read(), "code", "fee") == [(1, None), (2, "x")]
+
+
+def test_landed_and_resent_files_replace_each_other(spark, bronze, tmp_path):
+    names = ["_b.parquet", "a.parquet"]
+    for name in names:
+        write_parquet(tmp_path / f"upstream/year=2024/month=1/day=10/{name}", [trip(vendorid=1)])
+    upstream = open_upstream(spark, str(tmp_path / "upstream"))
+    land_day(upstream, bronze, "2024-01-10")
+    bronze.put_files(trips_frame(spark, [trip(source_file=name, vendorid=2) for name in names]))
+    assert values(bronze.read(schema=TRIP_SCHEMA), "vendorid") == [2, 2]
+    land_day(upstream, bronze, "2024-01-10")
+    assert values(bronze.read(schema=TRIP_SCHEMA), "vendorid") == [1, 1]
+    assert sorted(files_under(tmp_path / "bronze")) == [f"2024/01/10/{name}" for name in names]

@@ -132,3 +132,17 @@ def test_bad_dates_end_the_command_before_it_writes(root, tmp_path, days):
     with pytest.raises(SystemExit):
         run(f"land --upstream {root}/upstream --bronze {tmp_path}/bronze {days}")
     assert not (tmp_path / "bronze").exists()
+
+
+def test_a_query_that_is_written_to_a_folder_is_not_cut_short(spark, star, tmp_path):
+    run(f"sql {star} --output {tmp_path}/answer", "SELECT * FROM range(6000)")
+    assert spark.read.parquet(f"{tmp_path}/answer").count() == 6000
+
+
+def test_a_ledger_load_can_be_repaired_and_published(spark, root, star, tmp_path):
+    fact = f"{star} --fact-table audited"
+    run(f"load-with-ledger --bronze {root}/bronze {fact} {WEEK} --output {tmp_path}/ledger")
+    assert values(spark.read.parquet(f"{tmp_path}/ledger"), "fact_rows") == [1] * 4
+    run(f"repair-star {fact}")
+    run(f"publish-mart {fact}")
+    assert values(Warehouse(spark, star.split()[1]).read("trip_mart"), "pickup_zone") == ["Quay"] * 4

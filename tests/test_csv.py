@@ -128,3 +128,17 @@ def test_a_wrong_header_is_refused_before_anything_is_written(spark, warehouse,
             StructType.fromDDL("age INT, name STRING"),
         )
     assert not warehouse.exists("people")
+
+
+def test_a_line_of_just_a_tab_is_a_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,name\n1,a\n\t\n  \n\n \t \ncode,name\n")
+    expected = [("\t", None), (" \t ", None), ("1", "a"), ("code", "name")]
+    assert tuples(read_csv(spark, str(tmp_path))) == expected
+    assert tuples(read_csv_inferred(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_an_export_of_one_column_keeps_its_null_and_blank_rows(spark, tmp_path, line_breaks):
+    write_csv(frame(spark, "name STRING", zip([None, "", " ", "a"])), str(tmp_path))
+    exported = read_csv(spark, str(tmp_path), line_breaks=line_breaks)
+    assert tuples(exported) == [(None,), (None,), (" ",), ("a",)]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from meterlake.days import DayRange
@@ -113,3 +115,12 @@ def test_revisions_are_merged_into_the_stored_zones_once(spark, warehouse, zone_
         (2, None, "Field", "n/a"),
         (2**40, "new", None, None),
     ]
+
+
+def test_a_changed_lookup_line_is_applied_without_undoing_revisions(spark, warehouse, zone_file):
+    dimensions.load_dimensions(warehouse, zone_file, CLOCKS_GO_BACK)
+    revised = [(1, 1, at("2024-01-01"), "North", "New Quay", None)]
+    merge_zone_revisions(warehouse, frame(spark, SCHEMAS["zone_revisions"], revised))
+    Path(zone_file).write_text(Path(zone_file).read_text().replace("Field", "Meadow"))
+    dimensions.load_dimensions(warehouse, zone_file, CLOCKS_GO_BACK)
+    assert values(warehouse.read(DIM_LOCATION), "zone_name") == ["Meadow", "New Quay"]

@@ -14,7 +14,7 @@ from meterlake.plans.validation import QUARANTINE, load_validated
 from meterlake.quality.integrity import loaded_days
 from meterlake.session import session_setting
 from tests.awkward_data import NEWER_TRIP_SCHEMA
-from tests.rows import at, day, frame, trip, trips_frame, tuples, values, write_parquet
+from tests.rows import at, day, files_under, frame, trip, trips_frame, tuples, values, write_parquet
 
 FEBRUARY_28, LEAP_DAY, MARCH_1 = DAYS = DayRange.of("2024-02-28", "2024-03-01")
 
@@ -109,16 +109,48 @@ def test_ids_do_not_depend_on_how_the_files_are_split(spark, data_root):
     assert checksums[0] == checksums[1] and checksums[0][0] == checksums[0][1]
 
 
-def test_a_failed_overwrite_is_repaired_by_running_it_again(bronze, fact, tmp_path):
+@pytest.mark.parametrize("mode", [LoadMode.OVERWRITE, LoadMode.REBUILD])
+def test_a_failed_overwrite_keeps_the_old_rows_until_it_is_run_again(bronze, fact, tmp_path, mode):
     facts.load_days(bronze, fact, DAYS)
+    before = tuples(fact.read())
     unreadable = write_parquet(
         tmp_path / "bronze/2024/03/01/c.parquet", [("ten",)], "fare_amount STRING"
     )
     with pytest.raises(Exception, match="c.parquet"):
-        facts.load_days(bronze, fact, [MARCH_1], LoadMode.OVERWRITE, schema=TRIP_SCHEMA)
+        facts.load_days(bronze, fact, [MARCH_1], mode, schema=TRIP_SCHEMA)
+    fact.warehouse.refresh(fact.name)
+    assert tuples(fact.read()) == before and list(fact.warehouse.read_all()) == [fact.name]
     write_parquet(unreadable, [trip()])
-    facts.load_days(bronze, fact, [MARCH_1], LoadMode.OVERWRITE)
-    assert rows_per_day(fact) == {MARCH_1: 5}
+    facts.load_days(bronze, fact, [MARCH_1], mode)
+    assert rows_per_day(fact) == {MARCH_1: 5} and fact.days() == {MARCH_1}
+
+
+def test_overwriting_with_absent_days_empties_the_fact(bronze, fact):
+    facts.load_days(bronze, fact, DAYS)
+    schema = fact.read().schema
+    facts.load_days(bronze, fact, [day("2024-06-01")], LoadMode.OVERWRITE, skip_absent=True)
+    assert fact.read().isEmpty() and fact.read().schema == schema
+
+
+@pytest.mark.parametrize("schema", [None, TRIP_SCHEMA])
+def test_files_with_hidden_or_awkward_names_are_loaded_under_stable_ids(
+    bronze, warehouse, tmp_path, schema
+):
+    names = [".c", "_b", "_old/v d+%41é", "_x=1", "a b+%41é"]
+    for name in names:
+        write_parquet(tmp_path / f"bronze/2024/03/01/{name}.parquet", [trip(source_file=name)])
+    fact, stored = FactTable(warehouse), files_under(tmp_path / "bronze")
+    for _ in range(2):
+        facts.load_days(bronze, fact, [MARCH_1], LoadMode.REPLACE_DAYS, schema=schema)
+        assert tuples(fact.read(), F.col(TRIP_ID) % 1000, "source_file") == list(enumerate(names))
+    assert files_under(tmp_path / "bronze") == stored
+
+
+def test_a_day_that_was_emptied_and_delivered_again_is_caught_up(bronze, fact):
+    facts.load_days(bronze, fact, DAYS)
+    fact.warehouse.clear_days(fact.name, LOAD_DATE, [LEAP_DAY])
+    assert facts.load_missing_days(bronze, fact) == [LEAP_DAY]
+    assert rows_per_day(fact) == dict.fromkeys(DAYS, 4)
 
 
 def test_an_append_or_a_replacement_that_fails_midway_changes_nothing(bronze, fact, tmp_path):
@@ -165,7 +197,7 @@ def test_a_drifted_layout_is_fitted_and_reported_until_a_rebuild_widens_the_tabl
     )
     write_parquet(tmp_path / "bronze/2024/03/01/newer.parquet", [newer], NEWER_TRIP_SCHEMA)
 
-    drift = facts.load_days(bronze, fact, [MARCH_1], mixed_layouts=True)
+    drift = facts.load_days(bronze, fact, [MARCH_1])
     assert drift == [
         LayoutDrift(
             ["airport_fee"],
@@ -179,7 +211,7 @@ def test_a_drifted_layout_is_fitted_and_reported_until_a_rebuild_widens_the_tabl
         == [(1.0, 1)] * 4 + [(3.0, None)]
     )
 
-    facts.load_days(bronze, fact, DAYS, LoadMode.REBUILD, mixed_layouts=True)
+    facts.load_days(bronze, fact, DAYS, LoadMode.REBUILD)
     assert rows_per_day(fact) == {FEBRUARY_28: 4, LEAP_DAY: 4, MARCH_1: 5}
     widened = fact.read().dropna(how="all", subset=["zone_fee", "toll_gates", "meter"])
     assert tuples(widened, "zone_fee", "toll_gates", "meter") == [
@@ -193,7 +225,9 @@ def test_a_validated_load_can_be_repeated_when_the_zones_change(spark, warehouse
         trips_frame(spark, rows).withColumn(LOAD_DATE, F.col("source_date")), FactTable(warehouse)
     )
     for known, unknown in ((2, 3), (3, 2)):
-        load_validated(trips, frame(spark, "locationid BIGINT", [(1,), (known,)]), fact)
+        zones = frame(spark, "locationid BIGINT", [(1,), (known,)])
+        load_validated(trips, zones, fact, keep_delivered_code=True)
+        assert set(warehouse.read(QUARANTINE).columns) == {*trips.columns, "reject_reason"}
         assert tuples(fact.read(), "dolocationid", PICKUP_MINUTE) == [(known, 202401100800)]
         assert tuples(warehouse.read(QUARANTINE), "dolocationid", "reject_reason") == [
             (unknown, "unknown_zone")

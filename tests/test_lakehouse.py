@@ -7,10 +7,11 @@ from meterlake.plans.dimensions import DIM_TIME, read_dimensions
 from meterlake.plans.facts import FactTable
 from meterlake.plans.ingest import LandingError
 from meterlake.plans.lakehouse import Lakehouse
+from meterlake.quality.integrity import orphan_keys
 from meterlake.reports.star import hourly_revenue, slice_star
 from meterlake.sources.catalog import Warehouse
 from meterlake.sources.stores import open_upstream
-from tests.rows import at, day, trip, tuples, write_parquet
+from tests.rows import at, day, trip, tuples, values, write_parquet
 
 DAYS = DayRange.of("2024-01-10", "2024-01-12")
 
@@ -47,7 +48,7 @@ def test_daily_runs_with_a_retry_equal_one_load_of_their_days(spark, lakehouse):
     for run_date in ("2026-01-11", "2026-01-12", "2026-01-13", "2026-01-11"):
         lakehouse.run_daily(run_date)
     at_once = replace(lakehouse, fact=FactTable(Warehouse.scratch(spark)))
-    at_once.load(DAYS)
+    at_once.load(DAYS, cover_all_trips=True)
     assert tuples(lakehouse.fact.read()) == tuples(at_once.fact.read())
     for name, rows in read_dimensions(lakehouse.fact.warehouse).items():
         assert tuples(rows) == tuples(at_once.fact.warehouse.read(name))
@@ -58,3 +59,9 @@ def test_nothing_is_loaded_from_a_day_that_did_not_land_whole(lakehouse, tmp_pat
     with pytest.raises(LandingError):
         lakehouse.load(DAYS)
     assert not lakehouse.fact.exists()
+
+
+def test_a_daily_run_gives_every_minute_key_of_its_trips_a_calendar_row(lakehouse):
+    lakehouse.run_daily("2026-01-13")
+    orphans = orphan_keys(lakehouse.fact.read(), read_dimensions(lakehouse.fact.warehouse))
+    assert values(orphans, "role") == ["dropoff_zone"]

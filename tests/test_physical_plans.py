@@ -5,17 +5,22 @@ import re
 
 import pytest
 
-from meterlake.columns import LOAD_DATE, TRIP_ID
+from meterlake.columns import DROPOFF, LOAD_DATE, PICKUP, TRIP_ID
+from meterlake.days import DayRange
 from meterlake.operators import row_ids
 from meterlake.plans import queries as plans
-from meterlake.plans.facts import FactTable, load_days, to_facts
+from meterlake.plans.dimensions import CALENDAR_FIELDS, build_dimensions
+from meterlake.plans.facts import FactTable, load_days, to_facts, with_star_keys
 from meterlake.quality import queries as quality
+from meterlake.quality.integrity import orphan_keys
 from meterlake.reports import queries as reports
+from meterlake.reports.star import slice_star
 from meterlake.scratch import materialize
 from meterlake.session import session_setting
+from meterlake.sources.datasets import SCHEMAS
 from meterlake.sql_files import sql_for
 from tests.comparison import assert_matches_sql
-from tests.rows import day, trip, values, write_parquet
+from tests.rows import at, day, frame, trip, trips_frame, tuples, values, write_parquet
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -57,6 +62,20 @@ def test_the_star_is_joined_without_shuffling_the_facts(spark, data_root, plan_o
     assert "tip_amount" not in plan
 
 
+def test_a_calendar_of_ten_years_shuffles_no_facts_and_may_end_within_a_day(spark, plan_of):
+    zones = frame(spark, SCHEMAS["zone_lookup"], [(1, "North", "Quay", None)])
+    star = build_dimensions(zones, DayRange.of("2014-12-30", "2024-12-30"), whole_last_day=False)
+    times = {PICKUP: at("2024-12-30 00:00:59"), DROPOFF: at("2024-12-30 00:01")}
+    facts = with_star_keys(trips_frame(spark, [trip(**times)]))
+    fields = ("date", *CALENDAR_FIELDS)
+    by = {field: ("pickup_time", field) for field in fields} | {"end": ("dropoff_time", "hour")}
+    sliced, orphans = slice_star(facts, star, by), orphan_keys(facts, star)
+    for plan in map(plan_of, (sliced, orphans)):
+        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert tuples(sliced, *by) == [(at("2024-12-30"), 30, 1, 12, 2024, 0, 0, None)]
+    assert values(orphans, "role") == ["dropoff_time", "dropoff_zone"]
+
+
 def test_filters_reach_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(reports.tip_rate_by_distance(spark, awkward_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(payment_type,1\)", plan)

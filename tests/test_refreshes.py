@@ -51,10 +51,10 @@ def test_a_refresh_rewrites_touched_days_only_and_lets_empty_ones_go(spark, ware
     untouched = summary("_metadata.file_path")[1]
 
     editions = [ride("b", "2024-01-05", 5.0) | {"published_at": at("2024-02-01")}]
-    refresh_summary(warehouse, first, Resends(frame(spark, SCHEMAS["trip_resends"], editions)))
+    refresh_summary(warehouse, Resends(frame(spark, SCHEMAS["trip_resends"], editions)))
     editions.append(ride("b", "2024-01-09", 3.0) | {"published_at": at("2024-02-02")})
-    for _ in range(2):
-        refresh_summary(warehouse, first, Resends(frame(spark, SCHEMAS["trip_resends"], editions)))
+    for offered in (editions, editions, editions[:1]):
+        refresh_summary(warehouse, Resends(frame(spark, SCHEMAS["trip_resends"], offered)))
         assert summary("revenue", "max_total") == [
             (day("2024-01-08"), 1.0, 1.0),
             (day("2024-01-09"), 5.0, 3.0),

@@ -5,7 +5,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.scratch import SHARED_FOLDER_SETTING, materialize, materialized, shared_root
+from meterlake.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialized,
+    scratch_removed_afterwards,
+    shared_root,
+)
 from tests.rows import tuples
 
 
@@ -22,7 +28,15 @@ def test_a_temporary_copy_is_removed_even_after_a_failure(spark):
     assert files and not any(file.exists() for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_job_removes_its_own_copies_when_it_ends(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_removed_afterwards():
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(5)).inputFiles()]
+    assert files and not any(file.exists() for file in files) and tuples(earlier) == [(0,)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))

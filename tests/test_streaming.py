@@ -13,7 +13,7 @@ from meterlake.columns import LOAD_DATE, TRIP_ID, TRIP_SCHEMA
 from meterlake.sources.datasets import SCHEMAS
 from meterlake.sources.stores import InlineBodies
 from meterlake.streaming import loads, trips
-from meterlake.streaming.job import LateRowsError, StreamJob
+from meterlake.streaming.job import StreamJob
 from tests.rows import at, day, files_under, frame, trip, tuples, values, write_parquet
 
 
@@ -65,11 +65,11 @@ def test_each_arriving_file_reaches_the_fact_once(job, bronze, tmp_path, stop_on
     arrive("10/a")
     first = tuples(job.warehouse.read("facttrip"))
     with stop_once_after("append"):
-        arrive("10/deeper/b", "11/a")
+        arrive("10/deeper/b", "11/_a")
     arrive("10/c")
 
     facts = job.warehouse.read("facttrip")
-    assert values(facts, "source_file") == sorted(["10/a", "10/deeper/b", "10/c", "11/a"] * 2)
+    assert values(facts, "source_file") == sorted(["10/a", "10/deeper/b", "10/c", "11/_a"] * 2)
     assert values(facts, LOAD_DATE) == [day("2024-01-10")] * 6 + [day("2024-01-11")] * 2
     assert len(set(values(facts, TRIP_ID))) == 8 and set(first) <= set(tuples(facts))
 
@@ -177,11 +177,22 @@ def test_windows_take_trips_a_week_late_and_set_wrong_clocks_aside(job, deliver)
     ]
 
 
-def test_deliveries_out_of_order_are_not_dropped_in_silence(deliver):
-    deliver([pickup("2024-03-20 08:00")], trips.keep_zone_windows)
-    deliver([pickup("2024-03-21 08:00")], trips.keep_zone_windows)
-    with pytest.raises(LateRowsError):
-        deliver([pickup("2024-01-10 08:00")], trips.keep_zone_windows)
+@pytest.mark.parametrize(
+    ("run", "table", "total", "expected"),
+    [
+        (trips.keep_zone_windows, trips.ZONE_WINDOWS, "sum(trip_count)", 5 * 4),
+        (trips.keep_unique_trips, trips.UNIQUE_TRIPS, "count(*)", 4),
+    ],
+)
+def test_a_day_that_a_backfill_delivers_months_late_is_counted_once(
+    job, deliver, stop_once_after, run, table, total, expected
+):
+    deliver([pickup("2024-01-10 08:00"), pickup("2024-03-20 08:00")], run)
+    deliver([pickup("2024-03-21 08:00")], run)
+    with stop_once_after("replace_partitions"):
+        deliver([pickup("2024-01-10 08:00"), pickup("2024-01-10 08:01")], run)
+    deliver([], run)
+    assert tuples(job.warehouse.read(table).selectExpr(total)) == [(expected,)]
 
 
 def test_repeats_are_recognized_days_later_and_after_a_restart(job, deliver):
