@@ -25,9 +25,12 @@ def fraction_up(numerator: int, denominator: int) -> Position:
     return lambda size: floor_div(size * numerator + (denominator - 1), denominator)
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """The input of the functions below: per group and distinct `value`, its `frequency`."""
-    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("frequency"))
+def count_values(rows: DataFrame, keys: Sequence[str], value: Column, *sums: Column) -> DataFrame:
+    """The input of the functions below: per group and distinct `value`, its `frequency`.
+
+    Any named `sums` ride along, and come out of those functions as totals of the group.
+    """
+    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("frequency"), *sums)
 
 
 def values_at(
@@ -38,6 +41,7 @@ def values_at(
     Values must be finite numbers and not null.
     """
     value, size = F.col("value"), F.col("group_size")
+    sums = counts.drop(*keys, "value", "frequency").columns
     magnitude = F.floor(F.log2(F.abs(value.cast("double")) + 1) * _BANDS_PER_DOUBLING)
     counts = counts.withColumn("band", F.when(value < 0, -magnitude).otherwise(magnitude))
     band_keys = [*keys, "band"]
@@ -45,7 +49,8 @@ def values_at(
     group = Window.partitionBy(*keys)
     bands = (
         counts.groupBy(*band_keys)
-        .agg(F.sum("frequency").alias("in_band"))
+        .agg(F.sum("frequency").alias("in_band"), *(F.sum(name).alias(name) for name in sums))
+        .withColumns({name: F.sum(name).over(group) for name in sums})
         .withColumn("group_size", F.sum("in_band").over(group))
         .withColumn("below", F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"))
     )
@@ -53,14 +58,15 @@ def values_at(
     bands = bands.where(F.exists(wanted, lambda at: _holds(at, F.col("below"), F.col("in_band"))))
 
     through = F.sum("frequency").over(Window.partitionBy(*band_keys).orderBy("value"))
-    ranked = join_groups(counts, bands, band_keys).withColumn(
+    ranked = join_groups(counts.drop(*sums), bands, band_keys).withColumn(
         "below", F.col("below") + through - F.col("frequency")
     )
     found = (
         F.max(F.when(_holds(position(size), F.col("below"), F.col("frequency")), value)).alias(name)
         for name, position in positions.items()
     )
-    return ranked.groupBy(*keys, "group_size").agg(*found)
+    totals = (F.max(name).alias(name) for name in sums)
+    return ranked.groupBy(*keys, "group_size").agg(*found, *totals)
 
 
 def percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
@@ -72,7 +78,7 @@ def percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, i
         low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
         share = (F.col("group_size") - 1) * percent % 100 / 100
         results.append((low + (high - low) * share).alias(name))
-    return values_at(counts, keys, positions).select(*keys, "group_size", *results)
+    return values_at(counts, keys, positions).select("*", *results).drop(*positions)
 
 
 def _percent_position(percent: int, slack: int) -> Position:

@@ -1,21 +1,28 @@
 """Records that were delivered more than once. They have no id, so they compare on all values."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import quoted
+from meterlake.operators.joins import broadcast_if_small, join_groups
+from meterlake.scratch import materialize
 
 
-def first_deliveries(rows: DataFrame, delivery: Sequence[str]) -> DataFrame:
-    """One row per record, with the smallest values of the delivery columns and its `copies`.
+def first_deliveries(rows: DataFrame, day: str, file: str) -> DataFrame:
+    """One row per record, with the day and file of its first delivery and its number of `copies`.
 
     All other columns make up the record; null equals null and NaN equals NaN. Copies are counted
-    within each task first, so a record that is repeated very often is shuffled once per task.
+    within each task first, so a record that is repeated very often is shuffled once per task. Files
+    are numbered in their order, because only the minimum of a number needs no sort of the records.
     """
-    record = [quoted(name) for name in rows.columns if name not in delivery]
-    grouped = rows.groupBy(*record).agg(
-        F.min(F.struct(*delivery)).alias("first_delivery"), F.count("*").alias("copies")
+    first_of_day = F.shiftleft(F.coalesce(F.unix_date(day), F.lit(-(2**31))).cast("long"), 32)
+    number = first_of_day + F.row_number().over(Window.partitionBy(day).orderBy(file))
+    numbered = rows.select(day, file).distinct().withColumn("_delivery", number)
+    files = broadcast_if_small(materialize(numbered))
+    record = map(quoted, rows.drop(day, file).columns)
+    firsts = (
+        join_groups(rows, files, [day, file])
+        .groupBy(*record)
+        .agg(F.min("_delivery").alias("_delivery"), F.count("*").alias("copies"))
     )
-    return grouped.select("*", "first_delivery.*").select(*map(quoted, rows.columns), "copies")
+    return firsts.join(files, "_delivery").select(*map(quoted, rows.columns), "copies")

@@ -105,8 +105,8 @@ def books_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table rewritten with only the first delivery of each record."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.overwrite("trips", first_deliveries(read_dataset(spark, data_dir, "trips"), FILE_KEY))
+    warehouse, trips = Warehouse.scratch(spark), read_dataset(spark, data_dir, "trips")
+    warehouse.overwrite("trips", first_deliveries(trips, *FILE_KEY))
     return warehouse.read("trips")
 
 

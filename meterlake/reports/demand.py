@@ -153,10 +153,16 @@ def peak_hours(trips: DataFrame) -> DataFrame:
 
 def waits_for_next_fare(trips: DataFrame, patience_seconds: int = 3600) -> DataFrame:
     """Per dropoff zone and hour of day, how many arrivals see a pickup in time, and how soon."""
-    arrivals = trips.dropna(subset=[DROPOFF_ZONE, DROPOFF]).groupBy(DROPOFF_ZONE, DROPOFF).count()
+    ends = F.stack(F.lit(2), DROPOFF_ZONE, DROPOFF, F.lit(1), PICKUP_ZONE, PICKUP, F.lit(0))
+    events = trips.select(ends.alias(DROPOFF_ZONE, "time", "is_arrival")).dropna()
+    moments = materialize(
+        events.groupBy(DROPOFF_ZONE, "time").agg(
+            F.sum("is_arrival").alias("count"), (F.min("is_arrival") == 0).alias("has_pickup")
+        )
+    ).withColumn("at", clock.to_micros("time"))
     matched = with_next_moment(
-        arrivals.withColumn("at", clock.to_micros(DROPOFF)),
-        trips.select(F.col(PICKUP_ZONE).alias(DROPOFF_ZONE), clock.to_micros(PICKUP).alias("at")),
+        moments.where("count > 0").drop("has_pickup"),
+        moments.where("has_pickup"),
         key=DROPOFF_ZONE,
         time="at",
         name="next_pickup",
@@ -165,7 +171,7 @@ def waits_for_next_fare(trips: DataFrame, patience_seconds: int = 3600) -> DataF
     seconds = (F.col("next_pickup") - F.col("at")) / clock.MICROS_PER_SECOND
     wait = F.when(seconds <= patience_seconds, seconds)
     served = sum_where(wait.isNotNull(), "count")
-    return matched.groupBy(DROPOFF_ZONE, F.hour(DROPOFF).alias("dropoff_hour")).agg(
+    return matched.groupBy(DROPOFF_ZONE, F.hour("time").alias("dropoff_hour")).agg(
         F.sum("count").alias("arrivals"),
         served.alias("served"),
         F.try_divide(F.sum(wait * F.col("count")), served).alias("mean_wait_seconds"),

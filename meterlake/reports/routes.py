@@ -40,14 +40,16 @@ def travel_times(trips: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) ->
     timed = trips.dropna(subset=list(ROUTE)).where(F.col(DROPOFF) > F.col(PICKUP))
     duration, miles = micros_between(PICKUP, DROPOFF), finite("trip_distance")
     names = {f"p{percent}_seconds": percent for percent in percents}
-    durations = percentiles(count_values(timed, ROUTE, duration), ROUTE, names)
-    mph = F.sum(miles) / F.sum(duration / MICROS_PER_HOUR)
-    speeds = timed.where(miles > 0).groupBy(*ROUTE).agg(mph.alias("mean_mph"))
-    return durations.join(speeds, list(ROUTE), "left").select(
+    sums = (
+        F.sum(F.when(miles > 0, amount)).alias(name)
+        for name, amount in (("miles", miles), ("hours", duration / MICROS_PER_HOUR))
+    )
+    counts = materialize(count_values(timed, ROUTE, duration, *sums))
+    return percentiles(counts, ROUTE, names).select(
         *ROUTE,
         F.col("group_size").alias(TRIP_COUNT),
         *((F.col(name) / MICROS_PER_SECOND).alias(name) for name in names),
-        "mean_mph",
+        (F.col("miles") / F.col("hours")).alias("mean_mph"),
     )
 
 
