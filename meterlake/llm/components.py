@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.frames import in_few_files
 from meterlake.scratch import RollingCopy
 
 LINK_SCHEMA = "node BIGINT, parent BIGINT"
@@ -23,7 +24,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     saved = RollingCopy(links.sparkSession)
     while True:
         gathered = links.repartition("node").sortWithinPartitions("node")
-        links = saved.write(gathered.mapInArrow(_contract, LINK_SCHEMA))
+        links = saved.write(in_few_files(gathered.mapInArrow(_contract, LINK_SCHEMA)))
         if _are_stars(links):
             return links
         onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few numbers each: about 50 MB as a hash table.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of the rows has."""
@@ -29,15 +26,21 @@ def document_key(id_column: str, text: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
 
 
-def broadcast_if_small(written: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a written table of narrow rows and broadcast it if it is small. Else joins shuffle."""
-    return F.broadcast(written) if written.count() <= max_rows else written
+def in_few_files(narrow: DataFrame) -> DataFrame:
+    """Prepare a small working table for writing, as a file per core instead of one per partition.
+
+    The number of shuffle partitions is chosen for the texts, and is far too high for their keys.
+    """
+    spark = narrow.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > 4 * cores
+    return narrow.repartition(cores) if too_many else narrow
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows to fit a model on, chosen by the hash of a key.
+    """At most `max_rows` distinct rows to fit a model on, chosen by the hash of a key.
 
     A filter thins the rows first, so the final selection sees about twice the bound at any size.
     """
     draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
-    return rows.where(draw < 2 * max_rows).orderBy(draw, key).limit(max_rows)
+    return rows.where(draw < 2 * max_rows).distinct().orderBy(draw, key).limit(max_rows)

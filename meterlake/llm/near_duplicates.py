@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterlake.llm.components import smallest_reachable
-from meterlake.llm.frames import broadcast_if_small, document_key, spare_name
+from meterlake.llm.frames import document_key, in_few_files, spare_name
 from meterlake.llm.pivot_search import link_fingerprints
 from meterlake.llm.words import map_texts
+from meterlake.operators.joins import broadcast_if_small
 from meterlake.scratch import materialize, materialized
 
 _HASH_SEED = 42
@@ -75,13 +76,16 @@ def drop_near_duplicates(
     """
     key = spare_name(docs, "key")
     grouped = _members(docs, settings, id_column, text).where(F.col("root").isNotNull())
-    with materialized(grouped.groupBy("key", "root", "component_id").count()) as members:
+    counted = grouped.groupBy("key", "root", "component_id").count()
+    with materialized(in_few_files(counted)) as members:
         firsts = members.where(F.col("key.id").eqNullSafe(F.col("component_id")))
         best = firsts.groupBy("root").agg(F.min(F.struct("key", "count")).alias("best"))
-        with materialized(best.select("best.*")) as winners:
-            contested = members.join(winners.where("count = 1"), "key", "left_anti")
-            contested = materialize(contested.select(F.col("key").alias(key)))
-            repeated = materialize(winners.where("count > 1").select(F.col("key").alias(key)))
+        winners = best.select("best.*")
+        contested = members.join(winners.where("count = 1"), "key", "left_anti")
+        contested, repeated = (
+            materialize(in_few_files(keys.select(F.col("key").alias(key))))
+            for keys in (contested, winners.where("count > 1"))
+        )
     keyed = docs.withColumn(key, document_key(id_column, text))
     kept = keyed.join(broadcast_if_small(contested), key, "left_anti")
     if not repeated.isEmpty():
@@ -101,21 +105,24 @@ def _members(docs: DataFrame, settings: SimHashSettings, id_column: str, text: s
     merged = rows.groupBy("fingerprint").agg(
         F.min("key.id").alias("first_id"), F.count("*").alias("copies")
     )
-    with materialized(merged) as distinct:
-        links = link_fingerprints(
-            distinct.select("fingerprint"), settings.radius, settings.n_pivots, settings.max_cell_size
-        )
-        roots = smallest_reachable(links).toDF("fingerprint", "root")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-        with materialized(rooted) as nodes:
-            totals = nodes.groupBy("root").agg(
-                F.min("first_id").alias("component_id"), F.sum("copies").alias("size")
-            )
-            with materialized(totals.where("size > 1")) as groups:
-                labels = materialize(
-                    nodes.join(groups, "root").select("fingerprint", "root", "component_id")
-                )
+    with materialized(in_few_files(merged)) as distinct:
+        labels = _label_groups(distinct, settings)
     labelled = rows.join(broadcast_if_small(labels), "fingerprint", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "key.id"))
+
+
+def _label_groups(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """A written table of the root and component_id of each fingerprint with a link or with copies.
+
+    Both sides of a join are written tables, so that Spark can split the rows of a very large group.
+    """
+    search = (settings.radius, settings.n_pivots, settings.max_cell_size)
+    stars = smallest_reachable(link_fingerprints(distinct.select("fingerprint"), *search))
+    roots = stars.union(stars.select("parent", "parent").distinct()).toDF("fingerprint", "root")
+    shared = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
+    rooted = shared.withColumn("root", F.coalesce("root", "fingerprint"))
+    with materialized(in_few_files(rooted)) as nodes:
+        smallest = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        with materialized(in_few_files(smallest)) as groups:
+            labels = nodes.join(groups, "root").select("fingerprint", "root", "component_id")
+            return materialize(in_few_files(labels))
