@@ -46,11 +46,14 @@ class ChatTemplate:
     position, so any stretch of a conversation can be rendered on its own.
 
     Message content cannot forge any of the `control_strings`: their first character is written as
-    a reference, as in &#60;/s>, which unescape turns back. The template's own text is never escaped.
+    a reference, as in &#60;/s>, which unescape turns back. The template's own text is not escaped.
     """
 
     def __init__(
-        self, source: str, control_strings: Sequence[str], constants: Mapping[str, Any] | None = None
+        self,
+        source: str,
+        control_strings: Sequence[str],
+        constants: Mapping[str, Any] | None = None,
     ):
         self._needs_escape = _escape_pattern(control_strings)
         self.tree = parse_template(source, constants or {})
@@ -79,9 +82,6 @@ class ChatTemplate:
             self._closing({}, page)
         return "".join(page.pieces), page.loss_spans
 
-    def escape(self, text: str) -> str:
-        return _escape(self._needs_escape, text)
-
     def _compile(self, nodes: Iterable[Node]) -> Callable[[_Turn, _Page], None]:
         return _compile_block(nodes, self._needs_escape, generating=False)
 
@@ -131,7 +131,8 @@ def _compile_node(
             return lambda turn, page: page.write(_escape(needs_escape, str(value(turn))))
         case Branch(condition, then, otherwise):
             test = _compile_expression(condition)
-            one, other = (_compile_block(arm, needs_escape, generating) for arm in (then, otherwise))
+            one = _compile_block(then, needs_escape, generating)
+            other = _compile_block(otherwise, needs_escape, generating)
             return lambda turn, page: (one if test(turn) else other)(turn, page)
         case Generation(nodes) if not generating:
             body = _compile_block(nodes, needs_escape, generating=True)
@@ -142,7 +143,7 @@ def _compile_node(
                 page.loss_spans.append((start, page.length))
 
             return marked
-    raise TemplateError("neither the loop nor a generation block may be nested or the loop repeated")
+    raise TemplateError("there is a second loop, or a generation block inside another")
 
 
 def _compile_expression(expression: Expression) -> Callable[[_Turn], Any]:

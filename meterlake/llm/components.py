@@ -34,7 +34,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def as_stars(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    """Links that connect the same nodes as the given pairs, each to the smallest that it reaches."""
+    """Links that connect the same nodes as the given pairs, each to the smallest in its reach."""
     nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:

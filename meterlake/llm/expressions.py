@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\x20\x09-\x0D"
-_SCAN_BLOCK = 256
+_BLOCK = 256
 
 
 def text_or_empty(text: str) -> Column:
@@ -49,13 +49,13 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
         )
 
     def cut(array: Column) -> Column:
-        count = F.ceil(F.size(array) / _SCAN_BLOCK).cast("int")
-        return F.transform(indices(count), lambda i: F.slice(array, i * _SCAN_BLOCK + 1, _SCAN_BLOCK))
+        count = F.ceil(F.size(array) / _BLOCK).cast("int")
+        return F.transform(indices(count), lambda i: F.slice(array, i * _BLOCK + 1, _BLOCK))
 
     def join(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
         starts = F.slice(running(totals, F.lit(0)), 1, F.size(blocks))
-        parts = F.zip_with(blocks, starts, lambda b, start: F.slice(running(b, start), 2, _SCAN_BLOCK))
+        parts = F.zip_with(blocks, starts, lambda b, start: F.slice(running(b, start), 2, _BLOCK))
         return F.array_prepend(F.flatten(parts), 0)
 
     return let(let(values, cut), join)

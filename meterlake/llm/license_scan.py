@@ -47,8 +47,8 @@ class BandTable:
         shared = containment * smallest
         band_chance = (shared / (2 * stride + smallest - shared)) ** _ROWS_PER_BAND
         self.n_bands = math.ceil(math.log(miss) / math.log1p(-band_chance))
-        shape = (2, self.n_bands * _ROWS_PER_BAND)
-        self._factors, self._offsets = np.random.default_rng(0).integers(2**64, None, shape, "u8") | 1
+        random, shape = np.random.default_rng(0), (2, self.n_bands * _ROWS_PER_BAND)
+        self._factors, self._offsets = random.integers(2**64, size=shape, dtype=np.uint64) | 1
         keys = np.concatenate([self._band_keys(template.hashes) for template in templates])
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], order // self.n_bands

@@ -83,7 +83,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add `score`, the chance from 0 to 1 that a document is good.
 
-    A null text scores as an empty one, which has statistics but no words. Null metadata is left out.
+    A null text scores as an empty one, which has statistics but no words. Null metadata is unused.
     """
     return docs.withColumn("score", _score(docs, model, text))
 
@@ -139,5 +139,6 @@ def _statistics(text: str, hashes: np.ndarray, word_counts: np.ndarray) -> list[
 
 def _standardised(row: SparseRow, centre: np.ndarray, spread: np.ndarray) -> SparseRow:
     positions, values = row
-    deviations = np.clip((values[:_N_STATISTICS] - centre) / spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-    return positions, np.concatenate([deviations, values[_N_STATISTICS:]])
+    statistics, others = np.split(values, [_N_STATISTICS])
+    deviations = np.clip((statistics - centre) / spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    return positions, np.concatenate([deviations, others])

@@ -50,7 +50,7 @@ def rule_mask(*rules: str) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document that fails any `fatal` rule, or more than `tolerated` of the `warnings`."""
+    """Rejects a document that fails any `fatal` rule, or more `warnings` than `tolerated`."""
 
     version: int
     fatal: tuple[str, ...]

@@ -27,7 +27,10 @@ _LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}"
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, text: str = "text", min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    text: str = "text",
+    min_log_ratio: float = MIN_LOG_RATIO,
 ) -> DataFrame:
     """Add `secrets`: the kind, start and end of each find, by start and then in the order of KINDS.
 
@@ -63,11 +66,14 @@ def _secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) ->
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
 
+    def looks_random(match: Column) -> Column:
+        return model.score(match) >= min_log_ratio
+
     found = F.concat(
         _match_spans(text, "assign", _ASSIGNMENT, has_long_value),
         _match_spans(text, "access", _ACCESS_KEY, lambda match: F.lit(True)),
         _match_spans(text, "hex", _HEX_KEY, lambda match: F.lit(True)),
-        _match_spans(text, "random", _LONG_TOKEN, lambda match: model.score(match) >= min_log_ratio),
+        _match_spans(text, "random", _LONG_TOKEN, looks_random),
     )
     return F.transform(
         F.sort_array(found),

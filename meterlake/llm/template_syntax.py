@@ -99,7 +99,7 @@ def parse_template(source: str, constants: Mapping[str, Any]) -> list[Node]:
 
 
 def _tokens(source: str) -> Iterator[tuple[str, str]]:
-    """Pairs of a kind and its content: plain text, {{, or a statement's keyword; at last nothing."""
+    """Each piece's kind (plain text, {{ or a keyword) and content. An empty kind marks the end."""
     pieces = _TAG.split(source)
     for position, piece in enumerate(pieces):
         if position % 2 == 0:
@@ -162,7 +162,7 @@ def _branch(test: Expression, then: list[Node], otherwise: list[Node]) -> list[N
 
 
 def _output(value: Expression) -> list[Node]:
-    """Separate the template's own strings from message content, of which only the latter is escaped."""
+    """Separate the template's own strings from message content, which alone is escaped."""
     match value:
         case Constant(constant):
             return [Literal(str(constant))]

@@ -75,7 +75,8 @@ def with_neighbour_keys(windows: DataFrame, radius: int) -> DataFrame:
         for bits in combinations(range(_BLOCK_BITS), count)
     ]
     entries = with_block_keys(windows).withColumn("flip", F.explode(F.lit(flips)))
-    return entries.withColumn("block_key", F.col("block_key").bitwiseXOR(F.col("flip"))).drop("flip")
+    flipped = F.col("block_key").bitwiseXOR(F.col("flip"))
+    return entries.withColumn("block_key", flipped).drop("flip")
 
 
 def _feature(position: int) -> Column:

@@ -10,7 +10,7 @@ from meterlake.llm.template_syntax import Field, Literal, Loop, Output, Template
 from tests.llm.texts import documents, prose
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-PIECES = ["</s>", "<s>", "[INST]", "[/INST]", "[ANSWER]", "[/ROLE]", "[", "<", "&", "#", "60;", " \n😀"]
+PIECES = ["</s>", "<s>", "[INST]", "[/INST]", "[ANSWER]", "[/ROLE]", *"[<&#", "60;", " \n😀"]
 forged = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
@@ -42,7 +42,8 @@ def test_constants_are_folded_and_dead_branches_dropped():
 def test_expressions_see_the_message_and_its_position():
     body = "{{ loop.index }}/{{ loop.length }}={{ length(trim(m.text)) + loop.index0 % 2 }}"
     assert render(body + "{{ '.' if loop.last else ',' }}", " ab ", "") == "1/2=2,2/2=1."
-    assert render("{{ m.text or 'nothing' }}{% if not loop.first %}!{% endif %}", "", "a") == "nothinga!"
+    body = "{{ m.text or 'nothing' }}{% if not loop.first %}!{% endif %}"
+    assert render(body, "", "a") == "nothinga!"
 
 
 def test_content_cannot_forge_a_control_string_even_in_parts():
@@ -73,8 +74,8 @@ def test_anything_outside_the_language_is_refused_at_compile_time(body):
 
 
 def test_a_generation_prompt_opens_the_next_answer():
-    rendered = instruct_template(add_generation_prompt=True).render([{"role": "user", "text": "Hi"}])
-    assert rendered == ("<s>[INST]Hi[/INST][ANSWER]", [])
+    template = instruct_template(add_generation_prompt=True)
+    assert template.render([{"role": "user", "text": "Hi"}]) == ("<s>[INST]Hi[/INST][ANSWER]", [])
 
 
 @pytest.mark.parametrize("max_turns", [1024, 3])
@@ -88,12 +89,12 @@ def test_odd_turns_are_ordered_and_long_conversations_come_in_parts(spark, max_t
         (1, None, "assistant", prose(30_000)),
         (None, 0, "system", ""),
     ]
-    turns = documents(spark, reversed(ordered), TURNS)
-    parts = format_conversations(turns, instruct_template(True), max_turns).orderBy("part").collect()
+    turns, template = documents(spark, reversed(ordered), TURNS), instruct_template(True)
+    parts = format_conversations(turns, template, max_turns).orderBy("part").collect()
     assert max(part.n_turns for part in parts) <= max_turns
     for conv_id in (1, None):
         said = [{"role": r or "", "text": t or ""} for c, _, r, t in ordered if c == conv_id]
-        text, spans = instruct_template(True).render(said)
+        text, spans = template.render(said)
         own = [part for part in parts if part.conv_id == conv_id]
         assert "".join(part.text for part in own) == text
         masked = [part.text[start:end] for part in own for start, end in part.loss_spans]

@@ -15,7 +15,7 @@ from meterlake.sql_files import sql_for
 from tests.comparison import assert_matches_sql
 from tests.llm.test_near_duplicates import plain_simhash, smallest_linked, within
 from tests.llm.test_quality_classifier import document, is_good
-from tests.llm.test_secret_scan import HEX, pattern_spans
+from tests.llm.test_secret_scan import ACCESS, HEX, pattern_spans
 from tests.llm.texts import ODD_TEXTS, collect, documents, prose, split_words
 from tests.rows import write_parquet
 
@@ -38,9 +38,9 @@ def write_corpus(folder, docs, labels, items, urls) -> str:
 
 @pytest.fixture(scope="module")
 def made_up(tmp_path_factory) -> str:
-    texts = [document(n)[1] for n in range(120)] + ODD_TEXTS
+    texts = [document(n)[1] for n in range(120)] + [*ODD_TEXTS, f"é {ACCESS} secret: {HEX}"]
     labels = [(n, int(is_good(n)), None) for n in range(120)]
-    urls = [None, "", "com/", "http://COM/", "http://x.www.example.com/en/?a", "ftp://é.net/fr/#/es/"]
+    urls = [None, "", "com/", "http://COM/", "http://x.www.example.com/en/?a", "ftp://é.net/fr/#/"]
     docs = [row(*numbered) for numbered in enumerate(texts)]
     return write_corpus(tmp_path_factory.mktemp("corpus"), docs, labels, [ITEM], urls)
 
@@ -96,9 +96,9 @@ def test_the_mix_meets_every_target(spark, typical, capsys):
     assert not re.search(PYTHON_NODES, capsys.readouterr().out)
 
 
-def test_secret_digests_equal_those_of_a_plain_search(spark, typical, capsys):
-    scanned = queries.secret_spans(spark, typical)
-    found = with_documents(scanned, typical)
+def test_secret_digests_equal_those_of_a_plain_search(spark, made_up, capsys):
+    scanned = queries.secret_spans(spark, made_up)
+    found = with_documents(scanned, made_up)
     assert found.n_assign.any()
     for each in found.itertuples():
         spans = [f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(each.text)]

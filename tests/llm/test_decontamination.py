@@ -69,7 +69,8 @@ def test_items_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark)
     marked = collect(mark_contaminated(docs, frame(spark, ITEMS, items)))
     assert len(marked) == 3 * len(expected)
     for row in marked:
-        assert [(leak["item_id"], leak["first_word"]) for leak in row["leaks"]] == expected[row["text"]]
+        found = [(leak["item_id"], leak["first_word"]) for leak in row["leaks"]]
+        assert found == expected[row["text"]]
         assert row["contaminated"] == bool(row["leaks"])
 
 

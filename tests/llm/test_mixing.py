@@ -22,7 +22,8 @@ def planned(spark, rows, weights, **settings) -> list[dict]:
 def test_what_a_source_cannot_supply_is_shared_again_until_all_can(spark):
     sizes = {"tiny": 10, "small": 110, "large": 700, None: 130, "empty": None, "unweighted": 50}
     weights = [("tiny", 3.0), ("small", 3.0), ("large", 2.0), ("large", 1.0), (None, 2.0)]
-    weights += [("empty", 1.0), ("absent", 9.0), *(("unweighted", w) for w in (nan, inf, -1.0, None))]
+    weights += [("empty", 1.0), ("absent", 9.0)]
+    weights += [("unweighted", weight) for weight in (nan, inf, -1.0, None)]
     plan = planned(spark, [(None, *row) for row in sizes.items()], weights)
     assert {row["source"]: (row["target"], row["taken"]) for row in plan} == {
         "tiny": (30, 30),
@@ -68,4 +69,5 @@ def test_the_mix_repeats_documents_and_ends_at_the_budget(spark):
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     sources = frame(spark, "source STRING", zip([None, "a", "a", "B", "😀", "\uffff"]))
-    assert tuples(cycling_weights(sources)) == [(None, 2), ("B", 1), ("a", 2), ("\uffff", 3), ("😀", 1)]
+    dealt = tuples(cycling_weights(sources))
+    assert dealt == [(None, 2), ("B", 1), ("a", 2), ("\uffff", 3), ("😀", 1)]

@@ -40,8 +40,8 @@ def within(radius: int, fingerprints: list[int]) -> list[tuple[int, int]]:
 def cluster(size: int, flips: int, seed: int) -> list[int]:
     draw = random.Random(seed)
     centre = draw.getrandbits(64)
-    noise = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, flips))) for _ in range(size))
-    return sorted({(centre ^ bits) - 2**63 for bits in noise})
+    noise = (draw.sample(range(64), draw.randint(0, flips)) for _ in range(size))
+    return sorted({(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in noise})
 
 
 @pytest.mark.parametrize("text", ODD_TEXTS, ids=range(len(ODD_TEXTS)))
@@ -53,7 +53,8 @@ def test_the_fingerprint_is_the_majority_of_the_shingle_hashes(text):
 def test_pivots_discard_no_close_pair(radius):
     values = cluster(400, 6, seed=1) + cluster(400, 32, seed=2)
     pivots = np.random.default_rng(1).integers(2**64, size=32, dtype=np.uint64)
-    found = close_pairs(np.array(values).view(np.uint64), np.zeros(len(values), int), pivots, radius)
+    one_cell = np.zeros(len(values), int)
+    found = close_pairs(np.array(values).view(np.uint64), one_cell, pivots, radius)
     assert sorted(tuple(sorted(pair)) for pair in found.T) == within(radius, values)
 
 
@@ -71,12 +72,14 @@ def test_a_chain_that_spans_many_tasks_becomes_one_component(spark):
     links = frame(spark, "node BIGINT, parent BIGINT", [(max(pair), min(pair)) for pair in chains])
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         found = tuples(smallest_reachable(links))
-    assert found == sorted(link for link in smallest_linked(nodes, chains).items() if len({*link}) > 1)
+    roots = smallest_linked(nodes, chains)
+    assert found == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def test_batches_are_recut_between_groups():
     batches = (pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 3, 4]))
-    assert [t["key"].to_pylist() for t in whole_groups(batches, ["key"])] == [[1], [2, 2, 2, 3], [4]]
+    tables = whole_groups(batches, ["key"])
+    assert [table["key"].to_pylist() for table in tables] == [[1], [2, 2, 2, 3], [4]]
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
@@ -92,7 +95,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    kept = [(1, prose(3000, 1)), (2, prose(50, 2)), (2, prose(50, 3)), (None, prose(50, 4)), (5, None)]
+    kept = [(1, prose(3000, 1)), (2, prose(50, 2)), (2, prose(50, 3)), (None, prose(50, 4))]
+    kept.append((5, None))
     copies = [(7, kept[0][1].upper() + " end"), (None, kept[0][1]), kept[1], kept[3], (6, " ")]
     found = collect(drop_near_duplicates(documents(spark, copies + kept)))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(kept)

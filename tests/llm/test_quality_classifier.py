@@ -26,7 +26,8 @@ def document(number: int) -> tuple:
 
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
-    table, positions, values = random.normal(0, 0.3, (9, 5)), np.array([0, 3, 4, 8]), random.normal(size=4)
+    table = random.normal(0, 0.3, (9, 5))
+    positions, values = np.array([0, 3, 4, 8]), random.normal(size=4)
     pairs = combinations(zip(positions, values), 2)
     margin = 0.2 + table[positions, 0] @ values
     margin += sum(table[i, 1:] @ table[j, 1:] * x * y for (i, x), (j, y) in pairs)
@@ -43,7 +44,8 @@ def test_the_machine_learns_what_only_a_pair_of_features_tells():
 def test_held_out_documents_are_judged_right_however_the_input_is_split(spark):
     odd = [(None, text, None, None) for text in ODD_TEXTS]
     docs = documents(spark, [*map(document, [0, *range(400)]), *odd], DOCUMENTS)
-    labels = frame(spark, LABELS, [*((n, int(is_good(n))) for n in range(200)), (None, 1), (300, None)])
+    known = [(n, int(is_good(n))) for n in range(200)]
+    labels = frame(spark, LABELS, [*known, (None, 1), (300, None)])
     model, again = (
         fit_quality_model(rows, labels, ["n_chars", "kind"], max_examples=120, n_buckets=2**10)
         for rows in (docs, docs.repartition(3))

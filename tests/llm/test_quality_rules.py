@@ -24,8 +24,8 @@ def test_texts_are_measured(spark):
         "É\u00a0😀 A1#\n\nx\nx\r\nx": [5, 9, 1, 4, 1, 0, 1, 2],
         "go " * 200_000: [200_000, 400_000, 0, 1, 0, 200_000, 0, 0],
     }
-    docs = documents(spark, [(None, text) for text in expected] * 2).withColumn("n_words", F.lit(""))
-    ledger = collect(build_ledger(docs))
+    docs = documents(spark, [(None, text) for text in expected] * 2)
+    ledger = collect(build_ledger(docs.withColumn("n_words", F.lit(""))))
     assert len(ledger) == 2 * len(expected)
     assert all([row[name] for name in MEASUREMENTS] == expected[row["text"]] for row in ledger)
 
@@ -55,7 +55,8 @@ def test_policies_and_ablations_need_only_the_stored_bits(spark):
     stored = [(0, 1), (lines, 2), (lines | letters, 4), (loud, 8), (loud, 16), (short | loud, 32)]
     ledger = frame(spark, LEDGER, stored)
     assert values(apply_policy(ledger, BASE_POLICY).where("kept"), "n_words") == [1, 2, 4, 8, 16]
-    assert tuples(apply_policy(ledger).where("kept"), "n_words", "policy_version") == [(1, 2), (2, 2)]
+    kept = apply_policy(ledger).where("kept")
+    assert tuples(kept, "n_words", "policy_version") == [(1, 2), (2, 2)]
     assert tuples(ablate(ledger)) == [
         ("duplicate_lines", 2, 1, 4, 0, letters),
         ("few_letters", 1, 1, 4, lines, lines),

@@ -12,7 +12,7 @@ from meterlake.llm.expressions import scan
 from meterlake.llm.randomness import fit_randomness_model, samples_from_corpus
 from meterlake.llm.secret_scan import MIN_LOG_RATIO, find_secrets, redact_secrets
 from tests.llm.texts import ODD_TEXTS, collect, documents, prose
-from tests.rows import frame
+from tests.rows import frame, values
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP0" * 2
@@ -43,12 +43,12 @@ def model(spark):
 
 def test_held_out_keys_are_told_from_identifiers(spark, model):
     draw = random.Random(0)
-    alphabets = [string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
+    alphabets = [HEX, string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
     keys = ["".join(draw.choices(alphabets[n % 3], k=draw.randint(24, 48))) for n in range(300)]
     names = [glue.join(prose(5, 1000 + n).split()) for n in range(100) for glue in "_-/"]
-    names += ["getElementsByTagName", "MAX_CONNECTION_RETRIES", "4111111111111111", "2024-01-15-report"]
+    names += ["getElementsByTagName", "MAX_CONNECTION_RETRIES", "4" + "1" * 15, "2024-01-15-report"]
     tokens = frame(spark, "token STRING", zip(keys + names))
-    flagged = {row.token for row in tokens.where(model.score(F.col("token")) >= MIN_LOG_RATIO).collect()}
+    flagged = set(values(tokens.where(model.score(F.col("token")) >= MIN_LOG_RATIO), "token"))
     assert len(flagged & set(keys)) >= 0.97 * len(keys) and not flagged & set(names)
 
 
@@ -74,7 +74,8 @@ def test_redaction_replaces_each_covered_stretch_once_and_nothing_else(spark, mo
         **{text: text for text in ODD_TEXTS},
     }
     redacted = redact_secrets(documents(spark, enumerate(expected)), model, placeholder="#")
-    assert {row["doc_id"]: row["text"] for row in collect(redacted)} == dict(enumerate(expected.values()))
+    found = {row["doc_id"]: row["text"] for row in collect(redacted)}
+    assert found == dict(enumerate(expected.values()))
 
 
 def test_without_samples_only_the_patterns_count(spark):
@@ -85,5 +86,6 @@ def test_without_samples_only_the_patterns_count(spark):
 
 def test_running_totals_carry_over_from_block_to_block(spark):
     arrays = frame(spark, "numbers ARRAY<INT>", [(list(range(n)),) for n in (0, 1, 256, 257, 700)])
-    for numbers, totals in arrays.withColumn("t", scan(F.col("numbers"), lambda a, b: a + b)).collect():
+    summed = arrays.withColumn("totals", scan(F.col("numbers"), lambda a, b: a + b))
+    for numbers, totals in summed.collect():
         assert totals == list(accumulate(numbers, initial=0))

@@ -32,7 +32,8 @@ def test_held_out_documents_get_their_grade_and_odd_texts_are_clean(spark):
     buried = f"{prose(20_000)} {INSULTS[1].upper()}"
     odd = [(None, text) for text in ODD_TEXTS * 2]
     docs = documents(spark, [*((n, graded_text(n)) for n in [0, *range(300)]), (301, buried), *odd])
-    labels = frame(spark, LABELS, [*((n, n % 3) for n in range(200)), (None, 2), (201, None), (2, 0)])
+    known = [(n, n % 3) for n in range(200)]
+    labels = frame(spark, LABELS, [*known, (None, 2), (201, None), (2, 0)])
     scored = collect(score_toxicity(docs, fit_toxicity_model(docs, labels, max_examples=150)))
     assert len(scored) == 302 + len(odd)
     for row in scored:

@@ -69,9 +69,10 @@ def test_the_sweep_equals_trying_every_rule(spark):
 
 
 def test_the_stack_holds_the_open_prefixes_from_the_outside_in(spark):
-    prefixes = frame(spark, "prefix STRING, entry INT", [("a", 1), ("ab", 2), ("abc", 3), ("ad", 4)])
-    keys = frame(spark, "key STRING, name STRING", [(key, key) for key in ("abcd", "ac", "ad", "b")])
-    assert tuples(sweep_prefixes(keys, prefixes)) == [("abcd", [1, 2, 3]), ("ac", [1]), ("ad", [1, 4])]
+    prefixes = frame(spark, "entry INT, prefix STRING", enumerate(["a", "ab", "abc", "ad"]))
+    keys = frame(spark, "key STRING", zip(["abcd", "ac", "ad", "b"]))
+    stacks = sweep_prefixes(keys.withColumn("name", F.col("key")), prefixes)
+    assert tuples(stacks) == [("abcd", [0, 1, 2]), ("ac", [0]), ("ad", [0, 3])]
 
 
 @pytest.mark.parametrize(("pages", "rules"), [([], [("com", "/", "block")]), ([(1, "a://b")], [])])
