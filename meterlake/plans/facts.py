@@ -144,7 +144,7 @@ class FactTable:
     def load_delivery(
         self, delivery: Delivery, mode: LoadMode | str, days: Collection[date]
     ) -> list[LayoutDrift]:
-        """Load the readable files of some bronze days. If there are none, that is a load of no rows."""
+        """Load the readable files of some bronze days. Without any, this loads no rows."""
         scans = delivery.scans
         if not scans and self.exists():
             origin = {ORIGIN_FILE: F.lit(""), ORIGIN_ROW: F.lit(0).cast("long")}
@@ -155,7 +155,7 @@ class FactTable:
     def fit(
         self, deliveries: Sequence[DataFrame], widen: bool = False
     ) -> tuple[DataFrame, list[LayoutDrift]]:
-        """Unite deliveries with an origin in the table's layout or, if it is new, with all columns."""
+        """Unite deliveries in the table's layout or, for a new table, with all their columns."""
         parts = [with_whole_rate_code(rows) for rows in deliveries]
         if widen or not self.exists():
             return unite(parts), []

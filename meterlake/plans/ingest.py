@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from meterlake.columns import LOAD_DATE
 from meterlake.days import DayRange
 from meterlake.functions.numbers import sum_where
-from meterlake.functions.paths import bronze_day, bronze_folder, bronze_key, upstream_day, upstream_folder
+from meterlake.functions.paths import (
+    bronze_day,
+    bronze_folder,
+    bronze_key,
+    upstream_day,
+    upstream_folder,
+)
 from meterlake.operators.spines import day_spine
 from meterlake.scratch import materialize
 from meterlake.sources.bronze import Bronze

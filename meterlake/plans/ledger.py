@@ -82,7 +82,7 @@ def with_file_totals(ledger: DataFrame, fact: FactTable) -> DataFrame:
 
 
 def _facts(fact: FactTable, days: Collection[date]) -> DataFrame:
-    """Some days' facts. A load without a readable file makes no table, and old files have no fee."""
+    """Some days' facts. Without a readable file there is no table, and old files have no fee."""
     needed = f"{TRIP_ID} BIGINT, total_amount DOUBLE, zone_fee DECIMAL(9,2)"
     nothing = fact.warehouse.spark.createDataFrame([], needed).limit(0)
     return fact.read(days).unionByName(nothing, True) if fact.exists() else nothing

@@ -19,13 +19,13 @@ def refile_shifted(bronze: Bronze, requested: DayRange, year_offset: int) -> Dat
     """Put each object of the requested days under its source day, never over another one.
 
     Returns every object_key with its action: untouched (outside those days), moved (the target was
-    free), merged (it had the same bytes) or conflict (it has others). final_key is where the content
-    now belongs, and stored_bytes and sha256 are read back from there. `removable` marks a misfiled
-    object whose target was found to hold the same bytes. A stopped run can simply be repeated.
+    free), merged (it had the same bytes) or conflict (it has others). final_key is where the
+    content now belongs, and stored_bytes and sha256 are read back from there. `removable` marks a
+    misfiled object whose target was found to hold the same bytes. A stopped run can be repeated.
     """
     source_days = requested.shift_in_step(year_offset)
     if source_days.first <= requested.last and requested.first <= source_days.last:
-        raise ValueError("the requested days overlap their source days, so misfiling cannot be told")
+        raise ValueError("the requested days overlap their source days")
     key, day = F.col("object_key"), bronze_day("object_key")
     misfiled = requested.covers(day) & key.startswith(F.concat(bronze_folder(day), F.lit("/")))
     source_day = F.date_sub(day, (requested.first - source_days.first).days)
@@ -38,8 +38,8 @@ def refile_shifted(bronze: Bronze, requested: DayRange, year_offset: int) -> Dat
     )
     with materialized(read_back(bronze.objects(), bronze)) as stored:
         targets = stored.select(key.alias("target"), F.col("sha256").alias("held"))
-        paired = stored.withColumn("target", F.coalesce(target, key)).join(targets, "target", "left")
-        plan = materialize(paired.withColumn("action", action))
+        aimed = stored.withColumn("target", F.coalesce(target, key))
+        plan = materialize(aimed.join(targets, "target", "left").withColumn("action", action))
 
     refiled = F.col("action").isin("moved", "merged")
     moves = plan.where(refiled).select(

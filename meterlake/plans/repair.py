@@ -29,7 +29,7 @@ _COUNTER_BITS = 33
 
 
 def reload_star(fact: FactTable, zone_revisions: DataFrame, trips: DataFrame) -> None:
-    """Overwrite the locations with their revised rows, then the fact with trips that have a load_date.
+    """Overwrite the locations with their revised rows, then the fact with trips and load_dates.
 
     A write that fails leaves its table as it was, and a rerun completes the reload.
     """
@@ -41,7 +41,7 @@ def reload_star(fact: FactTable, zone_revisions: DataFrame, trips: DataFrame) ->
 def repair_star(fact: FactTable) -> list[date]:
     """Leave one row per dimension key and per day and trip id, under ids that are unique.
 
-    Returns the days that were rewritten. Their facts gain old_tripid and the number of copies found.
+    Returns the days that were rewritten. Their facts gain old_tripid and their number of copies.
     """
     for name, key in DIMENSION_KEYS.items():
         if fact.warehouse.exists(name):
@@ -72,7 +72,8 @@ def _repair_days(fact: FactTable, days: list[date]) -> None:
     )
     if not facts.where(trip_id.isNull()).isEmpty():
         raise ValueError(f"{fact.name} has rows without a {TRIP_ID}, whose copies cannot be told")
-    taken = facts.where(_id_is_its_days()).groupBy(LOAD_DATE).agg(F.max(trip_id).alias("highest_id"))
+    settled, stray = facts.where(_id_is_its_days()), facts.where(~_id_is_its_days())
+    taken = settled.groupBy(LOAD_DATE).agg(F.max(trip_id).alias("highest_id"))
     same_fact = Window.partitionBy(LOAD_DATE, TRIP_ID)
     counted = facts.withColumns(
         {
@@ -81,7 +82,7 @@ def _repair_days(fact: FactTable, days: list[date]) -> None:
             "copy_number": F.row_number().over(same_fact.orderBy(TRIP_ID)),
         }
     )
-    with materialized(plan_id_blocks(facts.where(~_id_is_its_days()), LOAD_DATE, taken)) as blocks:
+    with materialized(plan_id_blocks(stray, LOAD_DATE, taken)) as blocks:
         single = assign_ids(counted.where("copy_number = 1"), blocks, LOAD_DATE, "moved_id")
         new_id = F.when(_id_is_its_days(), trip_id).otherwise(F.col("moved_id"))
         repaired = single.withColumn(TRIP_ID, new_id).drop("copy_number", "moved_id")

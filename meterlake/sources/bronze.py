@@ -1,7 +1,7 @@
 """The bronze zone: raw Parquet files in one folder per day, ROOT/yyyy/MM/dd.
 
 Spark's readers pass over files and folders whose names begin with _ or . without a word. Publishers
-do use such names, so those files are read from byte copies under visible names in the shared folder.
+do use such names, so those files are read from visibly named copies in the shared folder.
 """
 
 import hashlib
@@ -28,7 +28,7 @@ from meterlake.sources.objects import (
     walk_files,
     with_parquet_footer,
 )
-from meterlake.sources.stores import ObjectStore, open_store
+from meterlake.sources.stores import open_store
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[01][0-9]/[0-3][0-9]"
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
@@ -121,7 +121,7 @@ class Bronze:
     ) -> Delivery:
         """Read the footer of every file of some days on the cluster, and plan the scans by them.
 
-        A given schema is taken for all files. A damaged file is an error unless it may be set aside.
+        A given schema is taken for all files. A damaged file is an error unless it is set aside.
         """
         listed = spread(self._parquet_files(days), "object_key")
         footers = with_parquet_footer(listed, self.store)
@@ -132,7 +132,10 @@ class Bronze:
         return Delivery(files, self._scans(files.withColumn("layout", layout), schema))
 
     def stream(
-        self, schema: StructType | str, files_per_batch: int | None = None, copies: str | None = None
+        self,
+        schema: StructType | str,
+        files_per_batch: int | None = None,
+        copies: str | None = None,
     ) -> DataFrame:
         """The rows of each file as it arrives, in whichever day, with their load_date and origin.
 
@@ -213,7 +216,8 @@ class Bronze:
         mixed = {folder for folder, _, found in groups if len(found) > 1}
         scans = [(found[0], hidden, f) for f, hidden, found in groups if f not in mixed]
         if mixed:
-            scans += files.where(F.col("folder").isin(mixed)).select("layout", "hidden", key).collect()
+            singly = files.where(F.col("folder").isin(mixed))
+            scans += singly.select("layout", "hidden", key).collect()
         paths = defaultdict(lambda: defaultdict(list))
         for layout, hidden, path in sorted(scans, key=lambda scan: (scan[2], scan[1])):
             if layout is not None:
@@ -237,7 +241,9 @@ class Bronze:
         renamed = objects.select(key.alias("file_path"), marked.alias("object_key"))
         copy_all(spread(renamed, "object_key"), self.store, open_store(self.spark, folder.location))
 
-    def _scan(self, root: Folder, keys: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    def _scan(
+        self, root: Folder, keys: Sequence[str], schema: StructType | str | None
+    ) -> DataFrame:
         if root is not self._folder:
             keys = [key[:10] + key[10:].replace("/", f"/{_MARK}") for key in keys]
         reader = self.spark.read.options(**_SCAN_OPTIONS)

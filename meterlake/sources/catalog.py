@@ -168,7 +168,7 @@ class Warehouse:
         self.refresh(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Put a new table of these rows, which must come from somewhere else, in the old one's place."""
+        """Write rows from somewhere else to a new table, and put that in the old one's place."""
         if not self.exists(name):
             self.append(name, rows, partition_by)
             return
@@ -179,7 +179,9 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(successor)}")
             raise
         self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(successor)} RENAME TO {self._in_catalog(name)}")
+        # The target of a renaming is named without its catalog.
+        target = f"{self.namespace.rpartition('.')[2]}.{quoted(name)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(successor)} RENAME TO {target}")
         if partition_by and self.keeps_plain_files:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
@@ -235,10 +237,6 @@ class Warehouse:
             )
         return rows.select(*map(quoted, columns))
 
-    def _in_catalog(self, name: str) -> str:
-        """The table's name without its catalog, as the target of a renaming must be."""
-        return f"{self.namespace.rpartition('.')[2]}.{quoted(name)}"
-
     def _overwrite_by_detour(self, name: str, rows: DataFrame) -> None:
         """Spark empties an unpartitioned table first, so point it at a full copy for that time."""
         home = self.location(name)

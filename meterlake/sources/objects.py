@@ -128,7 +128,7 @@ def with_source_digest(files: DataFrame, source: FileSource) -> DataFrame:
 
 
 def with_parquet_footer(objects: DataFrame, store: ObjectStore) -> DataFrame:
-    """Add each `object_key`'s row_count and a layout that is equal for equal schemas, or its damage.
+    """Add each `object_key`'s row_count and layout (equal for equal schemas), or its damage.
 
     An error of the store says nothing about the file, so it fails the task, which Spark retries.
     """

@@ -82,12 +82,13 @@ def test_days_can_be_emptied_the_null_day_included(notes):
 def test_a_table_can_be_overwritten_from_itself_and_survives_a_failed_attempt(spark, tmp_path):
     warehouse = Warehouse(spark, f"silver_{uuid.uuid4().hex}", str(tmp_path / "50% it's"))
     warehouse.append("numbers", spark.range(100))
+    numbers = warehouse.read("numbers")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        warehouse.overwrite("numbers", warehouse.read("numbers").selectExpr("1 div (id - 99) AS id"))
+        warehouse.overwrite("numbers", numbers.selectExpr("1 div (id - 99) AS id"))
     assert values(warehouse.read("numbers"), "id") == list(range(100))
-    warehouse.overwrite("numbers", warehouse.read("numbers").where("id < 2").selectExpr("int(id) id"))
+    warehouse.overwrite("numbers", numbers.where("id < 2").selectExpr("int(id) id"))
     assert tuples(warehouse.read("numbers")) == [(0,), (1,)]
     assert warehouse.read("numbers").dtypes == [("id", "bigint")]
-    assert [str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")] == ["50% it's/numbers"]
+    assert list(tmp_path.glob("*/*")) == [tmp_path / "50% it's/numbers"]
     warehouse.replace("numbers", frame(spark, SCHEMA, [(MONDAY, "a")]), ["day"])
     assert tuples(warehouse.read("numbers")) == [("a", MONDAY)]

@@ -145,4 +145,5 @@ def test_a_ledger_load_can_be_repaired_and_published(spark, root, star, tmp_path
     assert values(spark.read.parquet(f"{tmp_path}/ledger"), "fact_rows") == [1] * 4
     run(f"repair-star {fact}")
     run(f"publish-mart {fact}")
-    assert values(Warehouse(spark, star.split()[1]).read("trip_mart"), "pickup_zone") == ["Quay"] * 4
+    mart = Warehouse(spark, star.split()[1]).read("trip_mart")
+    assert values(mart, "pickup_zone") == ["Quay"] * 4

@@ -28,7 +28,8 @@ def test_query_matches_its_statement(spark, data_dir, query):
 
 
 def test_every_statement_is_used_by_some_test():
-    tests = "".join(file.read_text(encoding="utf-8") for file in Path(__file__).parent.rglob("*.py"))
+    files = Path(__file__).parent.rglob("*.py")
+    tests = "".join(file.read_text(encoding="utf-8") for file in files)
     statements = {file.stem for file in Path(meterlake.__file__).parent.rglob("*.sql")}
     partial = statements - {query.__name__ for query in QUERIES}
     assert [name for name in partial if f'"{name}"' not in tests] == []

@@ -46,7 +46,7 @@ class RefusingUpstream(InlineBodies):
 def fact(spark, warehouse) -> FactTable:
     """A fact that does not exist yet, beside its dimensions."""
     zones = frame(spark, SCHEMAS["zone_lookup"], [(1, "North", "Quay", None)])
-    for name, rows in build_dimensions(zones, DayRange(MONDAY, MONDAY), whole_last_day=False).items():
+    for name, rows in build_dimensions(zones, DAYS).items():
         warehouse.append(name, rows)
     return FactTable(warehouse)
 
@@ -155,7 +155,11 @@ def test_the_mart_files_late_trips_by_pickup_and_doubles_nothing(fact, monkeypat
         patch.setattr(fact.warehouse, "append", stop)
         mart.publish_mart(fact)
     assert [mart.publish_mart(fact) for _ in range(2)] == [[TUESDAY], []]
-    assert published() == [(None, TUESDAY, "Quay"), (MONDAY, MONDAY, "Quay"), (MONDAY, TUESDAY, "Quay")]
+    assert published() == [
+        (None, TUESDAY, "Quay"),
+        (MONDAY, MONDAY, "Quay"),
+        (MONDAY, TUESDAY, "Quay"),
+    ]
     assert set(first_files) < set(fact.warehouse.read(mart.TRIP_MART).inputFiles())
 
     load(fact, [ride(TUESDAY, "2024-01-09")], LoadMode.REPLACE_DAYS)
@@ -176,7 +180,8 @@ def test_refiling_fills_free_targets_and_overwrites_none(bronze, tmp_path):
         bronze.store.put(key, [body])
     for first_action in ("moved", "merged"):
         outcome = refile_shifted(bronze, DayRange.of("2026-01-01", "2026-03-31"), year_offset=2)
-        assert tuples(outcome.where("action != 'untouched'"), "final_key", "action", "removable") == [
+        misfiled = outcome.where("action != 'untouched'")
+        assert tuples(misfiled, "final_key", "action", "removable") == [
             ("2024/02/29/deep/free", first_action, True),
             ("2024/02/29/same", "merged", True),
             ("2026/03/01/other", "conflict", False),

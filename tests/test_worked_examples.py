@@ -120,7 +120,8 @@ def test_a_days_volume_is_held_against_the_median_of_two_weeks(answer):
 
 def test_a_profile_describes_the_finite_values(answer):
     trips = [trip(extra=value) for value in (None, nan, -inf, 0.0, -0.0, -3.0)]
-    found = {name: rest for _, name, *rest in tuples(answer(quality.trip_column_profile, trips=trips))}
+    profile = answer(quality.trip_column_profile, trips=trips)
+    found = {name: rest for _, name, *rest in tuples(profile)}
     assert len(found) == 16
     assert found["extra"] == [6, 1, 2, 2, -3.0, 0.0, -1.0]
     assert found["mta_tax"] == [6, 6, 0, 0, None, None, None]
@@ -195,7 +196,8 @@ def test_a_backfills_days_advance_in_step(answer):
         run(4, "ingest", "2026-02-28/2026-03-01"),
     ]
     leap_day = day("2024-02-29")
-    assert tuples(answer(plans.day_spine, load_runs=runs, trips=[trip(source_date=leap_day)] * 2)) == [
+    trips = [trip(source_date=leap_day)] * 2
+    assert tuples(answer(plans.day_spine, load_runs=runs, trips=trips)) == [
         (1, day("2026-02-28"), day("2024-02-28"), 0),
         (1, day("2026-03-01"), leap_day, 2),
         (2, leap_day, leap_day, 2),
@@ -230,8 +232,8 @@ def test_a_repeated_record_keeps_its_earliest_day_and_then_its_smallest_file(ans
 
 def test_undated_trips_are_a_period_of_their_own_at_every_grain(answer):
     trips = [picked_up("2024-03-10 02:30"), picked_up("2024-03-11", total_amount=inf)]
-    found = answer(reports.revenue_calendar_rollup, trips=[*trips, picked_up(None, total_amount=0.005)])
-    assert tuples(found) == [
+    trips.append(picked_up(None, total_amount=0.005))
+    assert tuples(answer(reports.revenue_calendar_rollup, trips=trips)) == [
         ("day", None, None, None, 1, 0.01),
         ("day", 2024, 3, 10, 1, 10.0),
         ("day", 2024, 3, 11, 1, 0.0),
@@ -284,7 +286,8 @@ def test_the_week_rolls_across_months_while_the_month_starts_anew(answer):
     found = answer(reports.zone_rolling_revenue, trips=map(picked_up, times))
     by_day = {(zone, str(each)): rest for zone, each, *rest in tuples(found)}
     assert len(by_day) == 3 * 91
-    assert [by_day[1, f"2024-{each}"] for each in ("01-01", "01-31", "02-01", "02-06", "02-07")] == [
+    days = ("01-01", "01-31", "02-01", "02-06", "02-07")
+    assert [by_day[1, f"2024-{each}"] for each in days] == [
         [0, 0.0, 0.0, 0.0],
         [1, 10.0, 10.0, 10.0],
         [0, 0.0, 10.0, 0.0],
