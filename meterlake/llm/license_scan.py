@@ -133,6 +133,8 @@ def scan_licenses(
     A match has a license, a containment, and a start and an exclusive end in code points. Where
     similar notices match the same words, the most complete wins, then the longest, then the first
     by name. Both lists are empty for a null or empty text.
+
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     matches = map_texts((index or LicenseIndex()).scan, _MATCH_LAYOUT, text)
     licenses = F.sort_array(F.array_distinct("license_matches.license"))

@@ -84,6 +84,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     """Add `score`, the chance from 0 to 1 that a document is good.
 
     A null text scores as an empty one, which has statistics but no words. Null metadata is unused.
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     return docs.withColumn("score", _score(docs, model, text))
 

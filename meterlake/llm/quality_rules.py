@@ -77,6 +77,8 @@ def build_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are split at ASCII white space, and word_chars counts their code points. Only lines with a
     word count, and a duplicate equals an earlier line. n_repeat_words counts the words that lie in
     a three-word window which occurs twice or more. Capitals and non-letters are those of ASCII.
+
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     layout = ", ".join(f"{name} BIGINT" for name in MEASUREMENTS)
     bits = sum(F.expr(test).cast("long") * rule_mask(rule) for rule, test in RULES.items())

@@ -41,6 +41,8 @@ def find_secrets(
 
     Positions count code points from 0, and the end is exclusive. Spans of different kinds may
     overlap. A null or empty text has an empty list.
+
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     return docs.withColumn("secrets", _secret_spans(text_or_empty(text), model, min_log_ratio))
 
