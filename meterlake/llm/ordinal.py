@@ -8,6 +8,9 @@ import numpy as np
 
 from meterlake.llm.factorisation_machine import sigmoid
 
+# The example, the feature and the value of each non-zero.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _STEPS = 1000
 _STEP_SIZE = 1.5
 _MIN_GAP = 0.05
@@ -19,15 +22,12 @@ def grade_chances(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    entries: tuple[np.ndarray, np.ndarray, np.ndarray],
-    grades: np.ndarray,
-    n_features: int,
-    penalty: float,
+    entries: Entries, grades: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of most likelihood, less `penalty` nats per unit of weight.
 
-    `entries` are the example, feature and value of each non-zero. Grades are 0, 1, 2 and so on,
-    with none left out. Proximal Adagrad sets the weights that earn less than they cost to zero.
+    Grades are 0, 1, 2 and so on, with none left out. Proximal Adagrad sets the weights that earn
+    less than they cost to zero.
     """
     examples, features, values = entries
     weights, thresholds = np.zeros(n_features), np.arange(grades.max(initial=0), dtype=float)

@@ -1,8 +1,9 @@
 """Predicting how toxic a document is, on a scale of ordered severity grades.
 
-The features are hashed words with damped counts. They are not divided by the length of the text,
-so one abusive passage weighs as much in a book as in a comment. Spark picks the telling words of a
-bounded labelled sample; the fitted model is a short list of them, and scoring needs no shuffle.
+The features are hashed words and their stems, with damped counts. They are not divided by the
+length of the text, so one abusive passage weighs as much in a book as in a comment. Spark picks the
+telling terms of a bounded labelled sample; the model is a short list of them, and scoring needs no
+shuffle.
 """
 
 from dataclasses import dataclass
@@ -11,19 +12,26 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.frames import with_fields
+from meterlake.llm.frames import in_few_files, with_fields
 from meterlake.llm.labelled import labelled_examples
-from meterlake.llm.ordinal import fit_ordinal, grade_chances
+from meterlake.llm.ordinal import Entries, fit_ordinal, grade_chances
 from meterlake.llm.words import folded_words, hash_words, map_texts
 from meterlake.scratch import materialized
 
-_FEATURE_LAYOUT = "term ARRAY<BIGINT>, value ARRAY<FLOAT>"
+_FEATURE_LAYOUT = "term ARRAY<INT>, value ARRAY<FLOAT>"
 _RESULT_LAYOUT = "severity DOUBLE, toxic_probability DOUBLE, grade_probabilities ARRAY<DOUBLE>"
 
+# A stem is the first few letters of a word, which carries an insult over to its unseen forms.
+_STEM_LENGTHS = np.array([3, 5, 7])
+_LETTER_FACTORS = np.random.default_rng(0).integers(2**64, size=_STEM_LENGTHS[-1], dtype=np.uint64)
+# Texts that agree in this many of their smallest term hashes are taken for copies.
+_SKETCH_TERMS = 8
+_TYPICAL_SHARE = 0.8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted word hashes with their shared weights, and the thresholds between the grades."""
+    """Sorted term hashes with their shared weights, and the thresholds between the grades."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -42,37 +50,35 @@ def fit_toxicity_model(
     labels: DataFrame,
     split_top_grade: bool = False,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
     penalty: float = 0.5,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Fit on at most `max_examples` documents that `labels` (id, grade) grades, 0 being clean.
 
-    The `max_terms` words that go most clearly with high grades are offered to the regression, and
-    `penalty` thins them out. Labels that only say 0 or 1 have no degrees: `split_top_grade` then
-    moves the half of the top grade that a first fit scores highest up by one, and fits again.
+    The `max_terms` terms that go most clearly with high grades are offered to the regression, and
+    `penalty` thins them out. Copies count once, lest all words of a much copied text look telling.
+    Labels that only say 0 or 1 have no degrees: `split_top_grade` then moves those documents
+    of the top grade up by one that have more of its typical terms than is usual in it.
 
     With a single grade in the sample every text gets that grade, and with no sample grade 0.
     """
     features = map_texts(_features, _FEATURE_LAYOUT, text)
-    with materialized(labelled_examples(docs, labels, features, max_examples, id_column)) as sample:
+    examples = labelled_examples(docs, labels, features, max_examples, id_column)
+    with materialized(in_few_files(examples)) as drawn:
+        sample = _without_copies(drawn)
         known = sample.select("example", "label").toArrow().sort_by("example")
         found = _telling_entries(sample, known["label"].to_numpy(), max_terms).toArrow()
     found = found.sort_by([("example", "ascending"), ("term", "ascending")])
     terms, columns = np.unique(found["term"].to_numpy(), return_inverse=True)
     rows = np.searchsorted(known["example"].to_numpy(), found["example"].to_numpy())
-    values = found["value"].to_numpy()
-
-    def fit(graded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        grades, ranks = np.unique(graded, return_inverse=True)
-        return *fit_ordinal((rows, columns, values), ranks, len(terms), penalty), grades
-
+    entries = (rows, columns, found["value"].to_numpy())
     given = known["label"].to_numpy() if len(known) else np.zeros(1, int)
-    weights, thresholds, grades = fit(given)
-    if split_top_grade and len(grades) > 1:
-        scores, top = np.bincount(rows, weights[columns] * values, len(given)), given == grades[-1]
-        weights, thresholds, grades = fit(given + (top & (scores > np.median(scores[top]))))
+    if split_top_grade and given.min() < given.max():
+        given = given + _above_their_grade(entries, given == given.max())
+    grades, ranks = np.unique(given, return_inverse=True)
+    weights, thresholds = fit_ordinal(entries, ranks, len(terms), penalty)
     return ToxicityModel(terms[weights != 0], weights[weights != 0], thresholds, grades)
 
 
@@ -82,14 +88,30 @@ def score_toxicity(
     """Add the expected `severity`, `grade_probabilities`, `toxic_probability` and `toxic`.
 
     A document is toxic if a grade above 0 has `min_probability` or more. Null and empty texts score
-    as any other without a telling word.
+    as any other without a telling term.
+
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     scored = with_fields(docs, map_texts(model.predict, _RESULT_LAYOUT, text))
     return scored.withColumn("toxic", F.col("toxic_probability") >= min_probability)
 
 
+def _above_their_grade(entries: Entries, in_grade: np.ndarray) -> np.ndarray:
+    """The examples of a grade that are rich in the terms which other grades hardly have."""
+    examples, terms, values = entries
+    is_typical = np.bincount(terms, in_grade[examples]) >= _TYPICAL_SHARE * (np.bincount(terms) + 2)
+    intensity = np.log1p(np.bincount(examples, values * is_typical[terms], len(in_grade)))
+    return in_grade & ((intensity - intensity[in_grade].mean()).round(6) > 0)
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    groups = sample.groupBy("label", F.slice("features.term", 1, _SKETCH_TERMS))
+    firsts = groups.agg(F.min("example").alias("example")).select("example")
+    return sample.join(F.broadcast(firsts), "example", "left_semi")
+
+
 def _telling_entries(sample: DataFrame, grades: np.ndarray, max_terms: int) -> DataFrame:
-    """The example, term and value of the words whose documents are graded most above the mean."""
+    """The example, term and value of the terms whose documents are graded most above the mean."""
     entries = sample.select(
         "example", "label", F.inline(F.arrays_zip("features.term", "features.value"))
     )
@@ -103,5 +125,9 @@ def _telling_entries(sample: DataFrame, grades: np.ndarray, max_terms: int) -> D
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    terms, counts = np.unique(hash_words(folded_words(text)).view(np.int64), return_counts=True)
+    words, longest = folded_words(text), _STEM_LENGTHS[-1]
+    letters = np.array(words, f"U{longest}").view(np.uint32).reshape(-1, longest)
+    stems = (letters * _LETTER_FACTORS).cumsum(axis=1)[:, _STEM_LENGTHS - 1]
+    hashes = np.concatenate([hash_words(words), stems[letters[:, _STEM_LENGTHS - 1] != 0]])
+    terms, counts = np.unique((hashes >> 33).astype(np.int32), return_counts=True)
     return terms, (1 + np.log(counts)).astype(np.float32)

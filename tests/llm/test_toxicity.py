@@ -48,6 +48,14 @@ def test_yes_or_no_labels_can_be_split_into_mild_and_severe(spark):
     assert [round(model.predict(graded_text(n))[0]) for n in (300, 301, 302)] == [0, 1, 2]
 
 
+def test_unseen_forms_of_an_insult_are_caught_despite_a_much_copied_text(spark):
+    texts = [f"{prose(30, n)} {'grumble' * (n % 2)}{n}x" for n in range(200)]
+    texts += [f"{prose(600, seed=-1)} grumble"] * 200
+    labels = frame(spark, LABELS, [(n, int("grumble" in text)) for n, text in enumerate(texts)])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels, max_terms=50)
+    assert model.predict("what a grumbling")[1] > 0.5 > model.predict(prose(600, seed=-1))[1]
+
+
 def test_without_documents_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity_model(nothing, frame(spark, LABELS, [(1, 1)]), split_top_grade=True)
