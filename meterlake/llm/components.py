@@ -21,14 +21,16 @@ _LINKS_PER_CONTRACTION = 500_000
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """A written table that links each `node` but the smallest of its component to that `parent`."""
-    saved = RollingCopy(links.sparkSession)
+    saved, lookup = RollingCopy(links.sparkSession), RollingCopy(links.sparkSession)
     while True:
         gathered = links.repartition("node").sortWithinPartitions("node")
         links = saved.write(in_few_files(gathered.mapInArrow(_contract, LINK_SCHEMA)))
         if _are_stars(links):
+            lookup.discard()
             return links
         onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = links.join(onward, "parent", "left").select(
+        # Against a written table, unlike an aggregate, Spark can split the links of a busy parent.
+        links = links.join(lookup.write(in_few_files(onward)), "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
 

@@ -58,7 +58,8 @@ def near_duplicate_groups(
     """One row per input row: its id, `fingerprint`, and the smallest id in reach, `component_id`.
 
     Null and empty texts share fingerprint 0 and so one group. A row with a null id links like any
-    other, and a group of only such rows has a null component_id. Other columns are not read.
+    other, and a group of only such rows has a null component_id. Other columns are not read,
+    repeated rows are copies, and no rows give no rows.
     """
     members = _members(docs, settings, id_column, text)
     return members.select(F.col("key.id").alias(id_column), "fingerprint", "component_id")
