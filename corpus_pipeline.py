@@ -17,7 +17,7 @@ from meterlake.llm.quality_classifier import drop_low_quality
 from meterlake.llm.queries import MIN_QUALITY_SCORE, quality_model
 from meterlake.llm.randomness import fit_randomness_model, samples_from_corpus
 from meterlake.llm.secret_scan import redact_secrets
-from meterlake.scratch import RollingCopy
+from meterlake.scratch import RollingCopy, scratch_path, scratch_removed_afterwards
 from meterlake.sources.datasets import read_dataset
 
 
@@ -64,9 +64,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs, saved = read_dataset(spark, sf_dir, "documents"), RollingCopy(spark)
+    docs = read_dataset(spark, sf_dir, "documents")
+    saved = RollingCopy(spark, scratch_path(spark, "corpus"))
     for name, stage in STAGES:
-        docs = saved.write(stage(spark, docs, sf_dir), name)
+        with scratch_removed_afterwards():
+            docs = saved.write(stage(spark, docs, sf_dir), name)
     return docs
 
 
