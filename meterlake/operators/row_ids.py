@@ -19,8 +19,8 @@ IDS_PER_DAY = 10**13
 
 # Blocks up to this size, those of two million files, are sent to every executor, so that the rows
 # stay where they are. Beyond it the rows are shuffled to their blocks.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_BLOCK_BYTES = 16
+MAX_BROADCAST_BYTES = 48 * 1024 * 1024
+_BLOCK_BYTES = 24
 _BLOCK_KEY = "origin_key"
 
 
@@ -69,13 +69,19 @@ def assign_ids(rows: DataFrame, blocks: DataFrame, day: str, name: str) -> DataF
     """Replace the origin of each row by its id. The blocks are read twice, so pass written ones.
 
     Rows find their block by a 64-bit hash of day and file, or by both if two blocks share a hash.
+    Where blocks state a row_count, a row beyond it or of an unknown file fails the job.
     """
     key = F.xxhash64(day, ORIGIN_FILE)
     count, keys = blocks.agg(F.count("*"), F.count_distinct(key)).first()
     key = key if keys == count else F.struct(day, ORIGIN_FILE)
-    blocks = blocks.select(key.alias(_BLOCK_KEY), "id_offset")
+    row_id, block = F.col("id_offset") + F.col(ORIGIN_ROW), [key.alias(_BLOCK_KEY), "id_offset"]
+    if "row_count" in blocks.columns:
+        block.append(F.col("row_count").alias("origin_rows"))
+        changed = F.raise_error(F.concat(ORIGIN_FILE, F.lit(" changed after it was counted")))
+        row_id = F.when(F.col(ORIGIN_ROW) < F.col("origin_rows"), row_id).otherwise(changed)
+    blocks = blocks.select(*block)
     if keys == count and count * _BLOCK_BYTES <= MAX_BROADCAST_BYTES:
         blocks = F.broadcast(blocks)
     kept = map(quoted, without_origin(rows).columns)
-    row_id = (F.col("id_offset") + F.col(ORIGIN_ROW)).alias(name)
-    return rows.withColumn(_BLOCK_KEY, key).join(blocks, _BLOCK_KEY, "left").select(*kept, row_id)
+    matched = rows.withColumn(_BLOCK_KEY, key).join(blocks, _BLOCK_KEY, "left")
+    return matched.select(*kept, row_id.alias(name))

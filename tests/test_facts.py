@@ -1,3 +1,4 @@
+from dataclasses import replace
 from decimal import Decimal
 from math import nan
 
@@ -146,6 +147,15 @@ def test_files_with_hidden_or_awkward_names_are_loaded_under_stable_ids(
     assert files_under(tmp_path / "bronze") == stored
 
 
+def test_a_file_that_arrives_or_grows_during_a_load_fails_it(bronze, fact):
+    delivery = bronze.open([MARCH_1])
+    fewer_files = delivery.files.where("object_key LIKE '%a.parquet'")
+    for counted in (fewer_files, delivery.files.withColumn("row_count", F.lit(1))):
+        with pytest.raises(Exception, match="changed after it was counted"):
+            fact.load_delivery(replace(delivery, files=counted), LoadMode.APPEND, [MARCH_1])
+    assert fact.read().isEmpty()
+
+
 def test_a_day_that_was_emptied_and_delivered_again_is_caught_up(bronze, fact):
     facts.load_days(bronze, fact, DAYS)
     fact.warehouse.clear_days(fact.name, LOAD_DATE, [LEAP_DAY])
