@@ -8,11 +8,11 @@ range is sorted on its own. A source of any size is thus spread over thousands o
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.llm.expressions import first_words, word_count
-from meterlake.llm.frames import document_key, spare_name
+from meterlake.llm.frames import document_key, in_few_files, spare_name
 from meterlake.scratch import materialize, materialized
 
 
@@ -41,25 +41,27 @@ def plan_mix(
     """Add each row's `size`, `source_size`, source's `target`, `offset` and tokens `taken`.
 
     `weights` has two columns, a source and its weight; `key` identifies a row. The total is shared
-    by weight, and what a source cannot supply in `max_epochs` is shared among the others. A source's
-    taken tokens add up to its rounded target, so one of its documents may be taken in part.
+    by weight, and what a source cannot supply in `max_epochs` goes to the others. A source's taken
+    tokens add up to its rounded target, so one of its documents may be taken in part.
 
     Null is a source like any other, and a null or negative size counts as 0. A source without a
     finite positive weight gives nothing; of several weights the largest counts. Repeated rows are
-    separate documents that lie next to each other in the order.
+    separate documents next to each other in the order, other columns pass through, and no rows give
+    no rows.
     """
     place, share = spare_name(docs, "place"), spare_name(docs, "share")
     tokens, draw = spare_name(docs, "tokens"), spare_name(docs, "draw")
-    keyed = docs.withColumns(
-        {tokens: F.greatest(size.cast("long"), F.lit(0)), draw: F.xxhash64(F.lit(settings.seed), key)}
-    )
+    keyed = docs.withColumn(tokens, F.greatest(size.cast("long"), F.lit(0)))
+    keyed = keyed.withColumn(draw, F.xxhash64(F.lit(settings.seed), key))
     key_range = F.shiftright(draw, 64 - settings.range_bits)
     keyed = keyed.withColumn(place, F.struct(_boxed(source), key_range.alias("range")))
 
     totals = keyed.groupBy(F.col(place).alias("place")).agg(F.sum(tokens).alias("tokens"))
-    with materialized(totals) as ranges:
+    with materialized(in_few_files(totals)) as ranges:
         shares = _range_shares(ranges, weights, settings)
 
+    # With exactly the stored type the join needs no cast, and its shuffle serves the window too.
+    keyed = keyed.withColumn(place, F.col(place).cast(shares.schema["place"].dataType))
     order = Window.partitionBy(place).orderBy(draw, tokens)
     offset = F.col(share)["range_offset"] + _sum_before(tokens, order)
     placed = keyed.join(shares.toDF(place, share), place).withColumn("offset", offset)
@@ -131,14 +133,14 @@ def _range_shares(ranges: DataFrame, weights: DataFrame, settings: MixSettings)
     with materialized(sizes.join(usable, "source", "left").fillna(0.0, ["weight"])) as sources:
         supply = F.col("source_size") * settings.max_epochs
         level = _tokens_per_weight(sources, supply, settings.total_tokens)
+        in_key_order = Window.partitionBy("source").orderBy("place.range")
         share = F.struct(
             "source_size",
             F.least(supply, weight * level).alias("target"),
-            _sum_before("tokens", Window.partitionBy("source").orderBy("place.range")).alias(
-                "range_offset"
-            ),
+            _sum_before("tokens", in_key_order).alias("range_offset"),
         )
-        return materialize(ranges.join(sources, "source").select("place", share.alias("share")))
+        shares = ranges.join(sources, "source").select("place", share.alias("share"))
+        return materialize(in_few_files(shares))
 
 
 def _tokens_per_weight(sources: DataFrame, supply: Column, total: int | None) -> float:
@@ -164,5 +166,5 @@ def _boxed(source: str) -> Column:
     return F.struct(F.col(source).alias("name")).alias("source")
 
 
-def _sum_before(tokens: str, order) -> Column:
+def _sum_before(tokens: str, order: WindowSpec) -> Column:
     return F.sum(tokens).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(tokens)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm.mixing import MixSettings, cycling_weights, mix_documents, plan_mix
+from meterlake.session import session_setting
 from tests.llm.texts import ODD_TEXTS, collect, documents, split_words
 from tests.rows import frame, tuples
 
@@ -67,6 +68,14 @@ def test_the_mix_repeats_documents_and_ends_at_the_budget(spark):
     }
 
 
+def test_texts_are_shuffled_once_even_if_nothing_is_broadcast(spark, capsys):
+    docs = frame(spark, "doc_id BIGINT, text STRING, source STRING", [(1, "one", "a")])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        mix_documents(docs, cycling_weights(docs)).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     sources = frame(spark, "source STRING", zip([None, "a", "a", "B", "😀", "\uffff"]))
     dealt = tuples(cycling_weights(sources))
