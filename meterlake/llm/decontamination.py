@@ -17,15 +17,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.expressions import indices, text_or_empty
-from meterlake.llm.frames import document_key, spare_name
+from meterlake.llm.expressions import indices, let, text_or_empty
+from meterlake.llm.frames import document_key, in_few_files, spare_name
 from meterlake.llm.window_simhash import (
     fitting_size,
     window_fingerprints,
     with_block_keys,
     with_neighbour_keys,
 )
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from meterlake.scratch import materialize, materialized
 
 _MIN_HALF_WORDS = 9
@@ -37,7 +37,8 @@ class LeakSettings:
 
     `radius` is the largest Hamming distance of a candidate. An index of more than about
     `max_index_rows` is broadcast in parts, with one pass over the documents for each: their windows
-    are a hundred times their own size and must not be shuffled.
+    are a hundred times their own size and must not be shuffled. An item of 40 words takes about 500
+    rows, and with a radius below 4 about 30, which suits very large benchmarks.
     """
 
     shingle_words: int = 5
@@ -61,6 +62,8 @@ def mark_contaminated(
     An item shorter than a shingle must occur whole, and one without words matches nothing. Items
     with the same words are all listed, a repeated item once. Null and empty documents are clean.
     Ids may be null or repeated: each text is judged for itself.
+
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     leaks = _find_leaks(docs, items, settings, id_column, text)
@@ -91,7 +94,8 @@ def _find_leaks(
     """A written table of each document `key` and item_id, with similarity and first_word."""
     texts = docs.select(document_key(id_column, text).alias("key"), F.col(text).alias("text"))
     worded = items.select("item_id", _words("text")).where(F.size("words") > 0)
-    with materialized(worded.withColumn("item", F.xxhash64("words")).distinct()) as named:
+    hashed = worded.withColumn("item", F.xxhash64("words")).distinct()
+    with materialized(in_few_files(hashed)) as named:
         distinct = named.select("item", "words").distinct()
         candidates = _candidates(texts, distinct, settings)
         scored = _similarities(texts, candidates, distinct, settings.shingle_words)
@@ -100,7 +104,8 @@ def _find_leaks(
         leaks = verified.groupBy("key", "item").agg(best.alias("best"))
         first_word = (-F.col("best.earliness")).alias("first_word")
         leaks = leaks.join(broadcast_if_small(named.select("item", "item_id")), "item")
-        return materialize(leaks.select("key", "item_id", "best.similarity", first_word))
+        leaks = leaks.select("key", "item_id", "best.similarity", first_word)
+        return materialize(in_few_files(leaks))
 
 
 def _candidates(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -126,9 +131,9 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> D
 
     def search(part: DataFrame) -> DataFrame:
         near = probes.join(F.broadcast(part), "block_key").where(distance <= settings.radius)
-        return materialize(near.select("key", "item", "length", origin).distinct())
+        return materialize(in_few_files(near.select("key", "item", "length", origin).distinct()))
 
-    with materialized(entries) as index:
+    with materialized(in_few_files(entries)) as index:
         parts = max(1, math.ceil(index.count() / settings.max_index_rows))
         part_of = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
         return reduce(DataFrame.union, [search(index.where(part_of == n)) for n in range(parts)])
@@ -142,29 +147,39 @@ def _item_sizes(n_words: Column) -> tuple[Column, Column]:
 def _similarities(
     texts: DataFrame, candidates: DataFrame, items: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The exact weighted share of each candidate item's shingles at its place, and the first one."""
+    """The exact weighted share of each candidate item's shingles, and where the first one lies."""
     places = candidates.groupBy("key").agg(
         F.collect_set(F.struct("item", "length", "origin")).alias("places")
     )
-    suspects = texts.join(broadcast_if_small(candidates.select("key")), "key", "left_semi")
-    worded = suspects.distinct().join(places, "key").select("key", "places", _words("text"))
+    if candidates.count() <= MAX_BROADCAST_ROWS:
+        places = F.broadcast(places)
+    worded = texts.join(places, "key").select("key", "places", _words("text"))
     # The margin leaves room for words that were inserted into the item.
     margin = F.floor(F.col("length") / 4).cast("int")
     first = F.greatest(F.col("origin") - margin, F.lit(0))
     passage = F.slice("words", first + 1, F.col("origin") + F.col("length") + margin - first)
     passages = worded.select("key", "words", F.inline("places"))
-    passages = materialize(passages.withColumns({"words": passage, "first": first}))
-    shingles = F.posexplode(_shingles(F.least("length", F.lit(shingle_words))))
-    place = ("key", "item", "origin")
-    present = passages.select(*place, "first", shingles.alias("offset", "shingle"))
-    weights = broadcast_if_small(materialize(_shingle_weights(items, shingle_words)))
-    shared = (
-        present.join(weights, ["item", "shingle"])
-        .groupBy(*place, "shingle", "weight", "item_weight")
-        .agg(F.min(F.col("first") + F.col("offset")).alias("word"))
+    # Repeated rows give the same passages, whose weights must count once.
+    passages = passages.withColumns({"words": passage, "first": first}).distinct()
+    passages = materialize(in_few_files(passages))
+    shingles = let(_shingles(F.least("length", F.lit(shingle_words))), _first_occurrences)
+    present = passages.select("key", "item", "origin", "first", F.inline(shingles))
+    weights = broadcast_if_small(materialize(in_few_files(_shingle_weights(items, shingle_words))))
+    shared = present.join(weights, ["item", "shingle"]).groupBy("key", "item", "origin")
+    return shared.agg(
+        (F.sum("weight") / F.max("item_weight")).alias("similarity"),
+        F.min(F.col("first") + F.col("offset")).alias("first_word"),
     )
-    similarity = (F.sum("weight") / F.max("item_weight")).alias("similarity")
-    return shared.groupBy(*place).agg(similarity, F.min("word").alias("first_word"))
+
+
+def _first_occurrences(shingles: Column) -> Column:
+    """Each distinct `shingle` of an array, with the `offset` where it first occurs."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda s, i: ~s.shingle.eqNullSafe(F.get(ordered, i - 1).shingle))
+
+    placed = F.transform(shingles, lambda one, i: F.struct(one.alias("shingle"), i.alias("offset")))
+    return let(F.sort_array(placed), firsts)
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
