@@ -52,13 +52,14 @@ def read_instruct_turns(formatted: str) -> list[tuple[str, str]]:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, max_turns: int = 1024
 ) -> DataFrame:
-    """Render rows of conv_id, turn, role and text into conv_id, part, n_turns, text and loss_spans.
+    """Render rows of conv_id, turn, role and text into a `text` and its `loss_spans` per conv_id.
 
-    Spans count code points within their row. A conversation of more than `max_turns` turns comes
-    in parts 0, 1, 2 and so on, which different tasks render and which join to the whole text.
+    A conversation of more than `max_turns` turns comes in `n_parts` rows, with `part` from 0,
+    which different tasks render and which join to the whole text. Each row has its own `n_turns`,
+    and its spans count code points within it.
 
     Turns are ordered by number, null last, then by role and text; repeated rows are repeated turns.
-    A null role or text is empty, a null conv_id is one conversation, and other columns are not read.
+    A null role or text is empty, a null conv_id is one conversation, and other columns are unread.
     """
     message = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -81,8 +82,9 @@ def format_conversations(
 
     page = render("messages", F.col("part") * max_turns, "length").alias("page")
     n_turns = F.size("messages").cast("long").alias("n_turns")
-    rendered = parts.select("conversation.conv_id", "part", n_turns, page)
-    return rendered.select("conv_id", "part", "n_turns", "page.*")
+    n_parts = F.coalesce(F.ceil(F.col("length") / max_turns), F.lit(1)).alias("n_parts")
+    rendered = parts.select("conversation.conv_id", "part", n_parts, n_turns, page)
+    return rendered.select("conv_id", "part", "n_parts", "n_turns", "page.*")
 
 
 def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:

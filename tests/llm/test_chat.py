@@ -97,6 +97,7 @@ def test_odd_turns_are_ordered_and_long_conversations_come_in_parts(spark, max_t
         text, spans = template.render(said)
         own = [part for part in parts if part.conv_id == conv_id]
         assert "".join(part.text for part in own) == text
+        assert {part.n_parts for part in own} == {len(own)}
         masked = [part.text[start:end] for part in own for start, end in part.loss_spans]
         assert masked == [text[start:end] for start, end in spans]
 
