@@ -5,12 +5,12 @@ labelled samples; only the counts, at most two per pair of characters, reach the
 string's score is the log-likelihood ratio of the two models, a sum of lookups in one small table.
 """
 
-import json
 import math
 import string
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio in nats: positive if the string looks random, 0 if empty."""
-        table = F.split(F.lit(json.dumps(self.log_ratios)[1:-1]), ",").cast("array<double>")
+        table = F.lit(np.array(self.log_ratios))
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
