@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.expressions import text_or_empty
-from meterlake.llm.frames import bounded_sample, spare_name
+from meterlake.llm.frames import bounded_sample, in_few_files, spare_name
 from meterlake.scratch import materialize, materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,6 +35,8 @@ def judge_urls(
     The host follows the first :// and has A-Z lower-cased; the path ends before ? or #. Both are
     empty for a null URL or one without ://. A rule's null or empty host fits every host, and its
     null or empty path every path. Rules with any other verdict, null included, are ignored.
+
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}, not {default!r}")
@@ -42,7 +44,7 @@ def judge_urls(
         _lower_ascii(F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, 2).alias("path"),
     )
-    with materialized(pages.select(address.alias("address")).distinct()) as addresses:
+    with materialized(in_few_files(pages.select(address.alias("address")).distinct())) as addresses:
         winners = _winning_rules(addresses, rules)
     key, winner = spare_name(pages, "address"), spare_name(pages, "winner")
     judged = pages.withColumn(key, address).join(winners.toDF(key, winner), key, "left")
@@ -77,14 +79,14 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     by_path = covered.select("address", F.explode("stack").alias("domain")).select(
         "address", F.concat("domain", F.lit("/"), "address.path").alias("key")
     )
-    with materialized(by_path) as points:
+    with materialized(in_few_files(by_path)) as points:
         fitting = sweep_prefixes(points, paths)
-        innermost = F.element_at("stack", -1)
-        return materialize(fitting.groupBy("address").agg(F.max(innermost).alias("winner")))
+        winner = F.max(F.element_at("stack", -1)).alias("winner")
+        return materialize(in_few_files(fitting.groupBy("address").agg(winner)))
 
 
 def sweep_prefixes(points: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The points whose `key` starts with some `prefix`, with the `stack` of those prefixes' entries.
+    """The points whose `key` starts with some `prefix`, with the `stack` of their entries.
 
     `intervals` has one `entry` per prefix, and a stack lists them from the outermost inwards. The
     key space is cut into ranges with about equally many points, also inside a busy host. An
@@ -136,7 +138,8 @@ def _range_of(key: Column, cuts: Column) -> Column:
         further = below + F.call_function("shiftleft", F.lit(1), bit)
         return F.when(F.get(cuts, further - 1) <= key, further).otherwise(below)
 
-    return F.aggregate(F.sequence(F.ceil(F.log2(F.size(cuts))).cast("int"), F.lit(0)), F.lit(0), advance)
+    highest_bit = F.ceil(F.log2(F.size(cuts))).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
 
 
 def _reversed_host(host: Column) -> Column:
