@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.frames import in_few_files
+from meterlake.llm.lookups import look_up
+from meterlake.operators.joins import MAX_BROADCAST_ROWS
 from meterlake.scratch import RollingCopy
 
 LINK_SCHEMA = "node BIGINT, parent BIGINT"
 _LINKS_PER_CONTRACTION = 500_000
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A written table that links each `node` but the smallest of its component to that `parent`."""
     saved, lookup = RollingCopy(links.sparkSession), RollingCopy(links.sparkSession)
     while True:
@@ -29,8 +31,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             lookup.discard()
             return links
         onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        # Against a written table, unlike an aggregate, Spark can split the links of a busy parent.
-        links = links.join(lookup.write(in_few_files(onward)), "parent", "left").select(
+        onward = lookup.write(in_few_files(onward))
+        links = look_up(links, onward, "parent", "left", max_broadcast_rows).select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
 

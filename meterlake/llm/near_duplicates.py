@@ -15,9 +15,10 @@ from xxhash import xxh64_intdigest
 
 from meterlake.llm.components import smallest_reachable
 from meterlake.llm.frames import document_key, in_few_files, spare_name
+from meterlake.llm.lookups import look_up
 from meterlake.llm.pivot_search import link_fingerprints
 from meterlake.llm.words import map_texts
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import MAX_BROADCAST_ROWS
 from meterlake.scratch import materialize, materialized
 
 _HASH_SEED = 42
@@ -27,13 +28,14 @@ _HASH_SEED = 42
 class SimHashSettings:
     """Fingerprints of shingles of `shingle_words` words link at `radius` or fewer differing bits.
 
-    `n_pivots` and `max_cell_size` shape the search and have no effect on the result.
+    The other settings shape the search and its joins, and have no effect on the result.
     """
 
     shingle_words: int = 3
     radius: int = 3
     n_pivots: int = 32
     max_cell_size: int = 1024
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
 
 def simhash(text: str, shingle_words: int = 3) -> int:
@@ -88,9 +90,9 @@ def drop_near_duplicates(
             for keys in (contested, winners.where("count > 1"))
         )
     keyed = docs.withColumn(key, document_key(id_column, text))
-    kept = keyed.join(broadcast_if_small(contested), key, "left_anti")
+    kept = look_up(keyed, contested, key, "left_anti", settings.max_broadcast_rows)
     if not repeated.isEmpty():
-        repeats = keyed.join(broadcast_if_small(repeated), key, "left_semi")
+        repeats = look_up(keyed, repeated, key, "left_semi", settings.max_broadcast_rows)
         row = F.struct("*")
         one_each = repeats.groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
         kept = kept.union(one_each.select("row.*"))
@@ -108,22 +110,20 @@ def _members(docs: DataFrame, settings: SimHashSettings, id_column: str, text: s
     )
     with materialized(in_few_files(merged)) as distinct:
         labels = _label_groups(distinct, settings)
-    labelled = rows.join(broadcast_if_small(labels), "fingerprint", "left")
+    labelled = look_up(rows, labels, "fingerprint", "left", settings.max_broadcast_rows)
     return labelled.withColumn("component_id", F.coalesce("component_id", "key.id"))
 
 
 def _label_groups(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """A written table of the root and component_id of each fingerprint with a link or with copies.
-
-    Both sides of a join are written tables, so that Spark can split the rows of a very large group.
-    """
+    """A written table of the root and component_id of each fingerprint with a link or copies."""
     search = (settings.radius, settings.n_pivots, settings.max_cell_size)
-    stars = smallest_reachable(link_fingerprints(distinct.select("fingerprint"), *search))
+    links = link_fingerprints(distinct.select("fingerprint"), *search)
+    stars = smallest_reachable(links, settings.max_broadcast_rows)
     roots = stars.union(stars.select("parent", "parent").distinct()).toDF("fingerprint", "root")
     shared = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
     rooted = shared.withColumn("root", F.coalesce("root", "fingerprint"))
     with materialized(in_few_files(rooted)) as nodes:
         smallest = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
         with materialized(in_few_files(smallest)) as groups:
-            labels = nodes.join(groups, "root").select("fingerprint", "root", "component_id")
-            return materialize(in_few_files(labels))
+            labels = look_up(nodes, groups, "root", "inner", settings.max_broadcast_rows)
+            return materialize(in_few_files(labels.select("fingerprint", "root", "component_id")))

@@ -4,7 +4,7 @@ With its labels reversed, a host becomes a prefix of all its subdomains (com.exa
 com.example.www.), and the keys that share a prefix form one interval of the sort order. Such
 intervals nest. URLs and interval ends are therefore sorted together and swept once, with a stack of
 the intervals that are open. A first sweep finds the rule hosts above each URL, and a second the
-longest rule path under each of them. Nothing is broadcast, so the list may be of any length.
+longest rule path under each of them. Rules are not broadcast, so there may be any number.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.expressions import text_or_empty
 from meterlake.llm.frames import bounded_sample, in_few_files, spare_name
+from meterlake.llm.lookups import look_up
 from meterlake.scratch import materialize, materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -47,7 +48,8 @@ def judge_urls(
     with materialized(in_few_files(pages.select(address.alias("address")).distinct())) as addresses:
         winners = _winning_rules(addresses, rules)
     key, winner = spare_name(pages, "address"), spare_name(pages, "winner")
-    judged = pages.withColumn(key, address).join(winners.toDF(key, winner), key, "left")
+    addressed = pages.withColumn(key, address)
+    judged = look_up(addressed, winners.toDF(key, winner), key, max_broadcast_rows=0)
     results = {
         "host": F.col(key)["host"],
         "path": F.col(key)["path"],

@@ -8,7 +8,12 @@ import pytest
 import xxhash
 
 from meterlake.llm.components import smallest_reachable, whole_groups
-from meterlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, simhash
+from meterlake.llm.near_duplicates import (
+    SimHashSettings,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    simhash,
+)
 from meterlake.llm.pivot_search import close_pairs, link_fingerprints
 from meterlake.session import session_setting
 from tests.llm.texts import ODD_TEXTS, collect, documents, prose, split_words
@@ -94,9 +99,12 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert Counter((n, value % 2**64, first) for n, value, first in found) == Counter(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize(
+    "settings", [SimHashSettings(), SimHashSettings(max_broadcast_rows=0)], ids=["small", "salted"]
+)
+def test_exactly_one_row_of_each_group_stays(spark, settings):
     kept = [(1, prose(3000, 1)), (2, prose(50, 2)), (2, prose(50, 3)), (None, prose(50, 4))]
     kept.append((5, None))
     copies = [(7, kept[0][1].upper() + " end"), (None, kept[0][1]), kept[1], kept[3], (6, " ")]
-    found = collect(drop_near_duplicates(documents(spark, copies + kept)))
+    found = collect(drop_near_duplicates(documents(spark, copies + kept), settings))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(kept)

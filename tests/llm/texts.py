@@ -14,6 +14,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING"
 CLASHING = (
     *("key", "_key", "_record", "_found", "_place", "_share", "_tokens", "_id", "_label", "_copy"),
     *("_address", "_winner", "_digest", "words", "item", "count", "label", "weight", "odd.`name"),
+    *("_parts", "_salt", "digest", "parts", "mark", "start"),
 )
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
