@@ -14,11 +14,12 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.expressions import indices, let, text_or_empty
 from meterlake.llm.frames import document_key, in_few_files, spare_name
+from meterlake.llm.lookups import look_up
 from meterlake.llm.window_simhash import (
     fitting_size,
     window_fingerprints,
@@ -36,9 +37,10 @@ class LeakSettings:
     """A leak has `min_similarity` of the weight of an item's shingles of `shingle_words` words.
 
     `radius` is the largest Hamming distance of a candidate. An index of more than about
-    `max_index_rows` is broadcast in parts, with one pass over the documents for each: their windows
-    are a hundred times their own size and must not be shuffled. An item of 40 words takes about 500
-    rows, and with a radius below 4 about 30, which suits very large benchmarks.
+    `max_index_rows` is broadcast in parts: the documents' windows are a hundred times their own
+    size and must not be shuffled. An item of 40 words takes about 500 rows, and with a radius below
+    4 about 30. So that not every part costs a pass over the corpus, the documents that cannot reach
+    `min_similarity` with any item are then set aside first, which takes 8 rows for such an item.
     """
 
     shingle_words: int = 5
@@ -97,8 +99,14 @@ def _find_leaks(
     hashed = worded.withColumn("item", F.xxhash64("words")).distinct()
     with materialized(in_few_files(hashed)) as named:
         distinct = named.select("item", "words").distinct()
-        candidates = _candidates(texts, distinct, settings)
-        scored = _similarities(texts, candidates, distinct, settings.shingle_words)
+        weights = materialize(in_few_files(_shingle_weights(distinct, settings.shingle_words)))
+        sizes = _window_sizes(distinct)
+        with materialized(in_few_files(_index(distinct, sizes, settings.radius))) as index:
+            parts = _in_parts(index, F.xxhash64("item", "offset"), settings.max_index_rows)
+            if len(parts) > 1:
+                texts = _within_reach(texts, weights, settings)
+            candidates = _candidates(texts, parts, sizes, settings.radius)
+        scored = _similarities(texts, candidates, weights, settings.shingle_words)
         best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
         verified = scored.where(F.col("similarity") >= settings.min_similarity)
         leaks = verified.groupBy("key", "item").agg(best.alias("best"))
@@ -108,35 +116,72 @@ def _find_leaks(
         return materialize(in_few_files(leaks))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Each document `key`, `item` with its `length`, and word `origin` where the item may begin."""
+def _window_sizes(items: DataFrame) -> list[int]:
     used = items.select(F.explode(F.array(*_item_sizes(F.size("words"))))).distinct().collect()
-    sizes = sorted(size for (size,) in used) or [1]
+    return sorted(size for (size,) in used) or [1]
+
+
+def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+    """By `block_key`, each `item` and its `length`, with a `wanted` fingerprint and its offset."""
     # Documents are tried at every word, so an item's windows need only overlap, not be all there.
     (whole, half), size, start = _item_sizes(F.col("n_words")), F.col("size"), F.col("start")
     spacing = F.ceil(size / F.when(size == whole, 8).otherwise(2))
     own = window_fingerprints(items.withColumnRenamed("item", "key"), sizes).where(
         size.isin(whole, half) & ((start % spacing == 0) | (start + size == F.col("n_words")))
     )
-    entries = with_neighbour_keys(own, settings.radius).select(
+    return with_neighbour_keys(own, radius).select(
         "block_key",
         F.col("key").alias("item"),
         F.col("n_words").alias("length"),
         F.col("start").alias("offset"),
         F.col("fingerprint").alias("wanted"),
     )
+
+
+def _candidates(
+    texts: DataFrame, index_parts: list[DataFrame], sizes: list[int], radius: int
+) -> DataFrame:
+    """Each document `key`, `item` with its `length`, and word `origin` where the item may begin."""
     probes = with_block_keys(window_fingerprints(texts.select("key", _words("text")), sizes))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
-    origin = (start - F.col("offset")).alias("origin")
+    origin = (F.col("start") - F.col("offset")).alias("origin")
 
     def search(part: DataFrame) -> DataFrame:
-        near = probes.join(F.broadcast(part), "block_key").where(distance <= settings.radius)
+        near = probes.join(F.broadcast(part), "block_key").where(distance <= radius)
         return materialize(in_few_files(near.select("key", "item", "length", origin).distinct()))
 
-    with materialized(in_few_files(entries)) as index:
-        parts = max(1, math.ceil(index.count() / settings.max_index_rows))
-        part_of = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-        return reduce(DataFrame.union, [search(index.where(part_of == n)) for n in range(parts)])
+    return reduce(DataFrame.union, map(search, index_parts))
+
+
+def _in_parts(written: DataFrame, draw: Column, max_rows: int) -> list[DataFrame]:
+    """Deal a table by a hash into as few parts as give each at most about `max_rows`."""
+    count = max(1, math.ceil(written.count() / max_rows))
+    return [written.where(F.pmod(draw, F.lit(count)) == part) for part in range(count)]
+
+
+def _within_reach(texts: DataFrame, weights: DataFrame, settings: LeakSettings) -> DataFrame:
+    """A written table of the texts that have one of the heaviest shingles of some item.
+
+    So many are taken that an item's other shingles weigh too little for a leak. None is lost.
+    """
+    lightest_first = Window.partitionBy("item").orderBy("weight", "mark", "shingle")
+    reach = F.sum("weight").over(lightest_first) / F.col("item_weight")
+    words = F.split("shingle", " ")
+    marked = weights.withColumns({"mark": F.xxhash64(words), "width": F.size(words)})
+    heaviest = marked.withColumn("reach", reach).where(F.col("reach") >= settings.min_similarity)
+    with materialized(in_few_files(heaviest.select("mark", "width").distinct())) as marks:
+        widths = [row.width for row in marks.select("width").distinct().collect()] or [1]
+        places = texts.select("key", _words("text")).select(
+            "key", "words", F.posexplode_outer("words").alias("start", "word")
+        )
+        runs = (F.xxhash64(F.slice("words", F.col("start") + 1, width)) for width in widths)
+        probes = places.select("key", F.explode(F.array(*runs)).alias("mark"))
+        found = (
+            probes.join(F.broadcast(part), "mark").select("key").distinct()
+            for part in _in_parts(marks, F.col("mark"), settings.max_index_rows)
+        )
+        keys = reduce(DataFrame.union, (materialize(in_few_files(some)) for some in found))
+    return materialize(look_up(texts, keys, "key", "left_semi"))
 
 
 def _item_sizes(n_words: Column) -> tuple[Column, Column]:
@@ -145,7 +190,7 @@ def _item_sizes(n_words: Column) -> tuple[Column, Column]:
 
 
 def _similarities(
-    texts: DataFrame, candidates: DataFrame, items: DataFrame, shingle_words: int
+    texts: DataFrame, candidates: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The exact weighted share of each candidate item's shingles, and where the first one lies."""
     places = candidates.groupBy("key").agg(
@@ -164,9 +209,8 @@ def _similarities(
     passages = materialize(in_few_files(passages))
     shingles = let(_shingles(F.least("length", F.lit(shingle_words))), _first_occurrences)
     present = passages.select("key", "item", "origin", "first", F.inline(shingles))
-    weights = broadcast_if_small(materialize(in_few_files(_shingle_weights(items, shingle_words))))
-    shared = present.join(weights, ["item", "shingle"]).groupBy("key", "item", "origin")
-    return shared.agg(
+    shared = present.join(broadcast_if_small(weights), ["item", "shingle"])
+    return shared.groupBy("key", "item", "origin").agg(
         (F.sum("weight") / F.max("item_weight")).alias("similarity"),
         F.min(F.col("first") + F.col("offset")).alias("first_word"),
     )

@@ -93,5 +93,19 @@ def test_edited_items_are_dropped_as_by_brute_force_also_with_the_index_in_parts
     assert still_leaking[True] <= 0.02 * len(leaking)
 
 
+def test_setting_documents_aside_for_a_large_index_changes_no_result(spark):
+    item = prose(54, seed=1).split()
+    items = frame(spark, ITEMS, enumerate([" ".join(item), "Größe", "zyx wvu tsr"]))
+    # Cuts from either end leave from all of the item's 50 shingles to 38; 40 make a leak.
+    texts = [" ".join(item[cut : 54 - end]) for cut in range(13) for end in range(13 - cut)]
+    docs = documents(spark, enumerate([*texts, "die GRÖSSE", "a zyx wvu tsr", *ODD_TEXTS]))
+    whole, in_parts = (
+        tuples(mark_contaminated(docs, items, settings), "doc_id", "leaks")
+        for settings in (LeakSettings(), LeakSettings(max_index_rows=400))
+    )
+    assert in_parts == whole
+    assert sum(bool(leaks) for _, leaks in whole) == 66 + 2
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, "a")]), frame(spark, ITEMS, [])).count() == 1
