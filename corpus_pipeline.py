@@ -4,7 +4,8 @@ Every stage takes (spark, docs, sf_dir), where sf_dir is the data folder with th
 benchmark. Extra columns pass through, no rows give no rows, and a null text counts as empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from meterlake.llm.quality_classifier import drop_low_quality
 from meterlake.llm.queries import MIN_QUALITY_SCORE, quality_model
 from meterlake.llm.randomness import fit_randomness_model, samples_from_corpus
 from meterlake.llm.secret_scan import redact_secrets
+from meterlake.llm.stages import run_resumably, stage_yields
 from meterlake.scratch import RollingCopy, scratch_path, scratch_removed_afterwards
+from meterlake.session import build_session
 from meterlake.sources.datasets import read_dataset
 
 
@@ -72,6 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the mix under an output folder. The same command resumes a run that was stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder that keeps the result of every stage")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    locations = run_resumably(spark, STAGES, args.data, args.output)
+    stage_yields(spark, args.data, locations).orderBy("step").show(truncate=False)
+    for name, location in locations.items():
+        print(f"{name}: {location}")
+
+
 def _rewriting(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that may change texts, and bring n_chars up to date where it did."""
     before = spare_name(docs, "digest")
@@ -79,3 +95,7 @@ def _rewriting(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Da
     unchanged = F.xxhash64("text") == F.col(before)
     n_chars = F.when(unchanged, F.col("n_chars")).otherwise(F.length("text"))
     return rewritten.withColumn("n_chars", n_chars).drop(before)
+
+
+if __name__ == "__main__":
+    main()

@@ -140,6 +140,14 @@ def test_the_pipeline_runs_on_empty_tables(spark, empty):
     assert corpus_pipeline.run(spark, empty).collect() == []
 
 
+def test_the_command_keeps_every_result_and_reports_it(spark, made_up, tmp_path, capsys):
+    corpus_pipeline.main([made_up, str(tmp_path)])
+    printed = capsys.readouterr().out
+    assert all(f"{name}: " in printed for name, _ in corpus_pipeline.STAGES)
+    n_rows = spark.read.parquet(printed.split()[-1]).count()
+    assert n_rows and re.search(rf"source_mixing *\|{n_rows} ", printed)
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, made_up):
     clean, secret = prose(150, 5001), f'{prose(150, 5002)} token = "{HEX}"'
     planted = [
