@@ -1,8 +1,8 @@
 """Exact medians and percentiles of groups of any size.
 
-Spark's exact percentile gathers all values of a group in one task's memory. Here a coarse histogram
-first finds the narrow band of values that holds each wanted position. Only the distinct values of
-those bands are then sorted, each band on its own.
+Spark's exact percentile gathers all values of a group in one task's memory. Here only a group with
+a bounded number of distinct values is sorted whole. For a larger one, a coarse histogram first
+finds the narrow band of values that holds each wanted position, and each is sorted on its own.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import floor_div
-from meterlake.operators.joins import join_groups
+from meterlake.operators.joins import broadcast_if_small, join_groups
+from meterlake.scratch import materialize
+
+MAX_SORTED_VALUES = 100_000
 
 # Bands are 0.14% wide, so that whole numbers of any size fall in at most 32,256 of either sign.
 _BANDS_PER_DOUBLING = 512
@@ -34,42 +37,43 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: Column, *sums: Col
 
 
 def values_at(
-    counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]
+    counts: DataFrame,
+    keys: Sequence[str],
+    positions: Mapping[str, Position],
+    max_sorted_values: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """Per group its group_size and, under each name, the value at that position.
 
-    Values must be finite numbers and not null.
+    Values must be finite numbers and not null. The counts are computed now, and only once. A group
+    with more than `max_sorted_values` distinct values is taken in bands, with the same result.
     """
-    value, size = F.col("value"), F.col("group_size")
-    sums = counts.drop(*keys, "value", "frequency").columns
-    magnitude = F.floor(F.log2(F.abs(value.cast("double")) + 1) * _BANDS_PER_DOUBLING)
-    counts = counts.withColumn("band", F.when(value < 0, -magnitude).otherwise(magnitude))
-    band_keys = [*keys, "band"]
-
-    group = Window.partitionBy(*keys)
-    bands = (
-        counts.groupBy(*band_keys)
-        .agg(F.sum("frequency").alias("in_band"), *(F.sum(name).alias(name) for name in sums))
-        .withColumns({name: F.sum(name).over(group) for name in sums})
-        .withColumn("group_size", F.sum("in_band").over(group))
-        .withColumn("below", F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"))
-    )
-    wanted = F.array(*(position(size) for position in positions.values()))
-    bands = bands.where(F.exists(wanted, lambda at: _holds(at, F.col("below"), F.col("in_band"))))
-
-    through = F.sum("frequency").over(Window.partitionBy(*band_keys).orderBy("value"))
-    ranked = join_groups(counts.drop(*sums), bands, band_keys).withColumn(
-        "below", F.col("below") + through - F.col("frequency")
-    )
-    found = (
-        F.max(F.when(_holds(position(size), F.col("below"), F.col("frequency")), value)).alias(name)
-        for name, position in positions.items()
-    )
-    totals = (F.max(name).alias(name) for name in sums)
-    return ranked.groupBy(*keys, "group_size").agg(*found, *totals)
-
-
-def percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    counts, sums = materialize(counts), counts.drop(*keys, "value", "frequency").columns
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"))
+    large = materialize(sizes.where(F.col("n_values") > max_sorted_values))
+
+    def pick(ranked: DataFrame) -> DataFrame:
+        size, below, frequency = F.col("group_size"), F.col("below"), F.col("frequency")
+        found = (
+            F.max(F.when(_holds(position(size), below, frequency), F.col("value"))).alias(name)
+            for name, position in positions.items()
+        )
+        totals = (F.max(name).alias(name) for name in sums)
+        return ranked.groupBy(*keys, "group_size").agg(*found, *totals)
+
+    if large.isEmpty():
+        return pick(_rank_whole(counts, keys, sums))
+    large = broadcast_if_small(large)
+    whole = _rank_whole(join_groups(counts, large, keys, "left_anti"), keys, sums)
+    banded = _rank_in_bands(join_groups(counts, large, keys, "left_semi"), keys, sums, positions)
+    return pick(whole).unionByName(pick(banded))
+
+
+def percentiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    max_sorted_values: int = MAX_SORTED_VALUES,
+) -> DataFrame:
     """Per group its group_size and, under each name, that percentile by linear interpolation."""
     positions, results = {}, []
     for name, percent in percents.items():
@@ -78,7 +82,44 @@ def percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, i
         low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
         share = (F.col("group_size") - 1) * percent % 100 / 100
         results.append((low + (high - low) * share).alias(name))
-    return values_at(counts, keys, positions).select("*", *results).drop(*positions)
+    found = values_at(counts, keys, positions, max_sorted_values)
+    return found.select("*", *results).drop(*positions)
+
+
+def _rank_whole(counts: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Each value with the number of rows `below` it, its group_size and the group's totals."""
+    group = Window.partitionBy(*keys)
+    through = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {
+            "below": F.sum("frequency").over(through) - F.col("frequency"),
+            "group_size": F.sum("frequency").over(whole),
+            **{name: F.sum(name).over(whole) for name in sums},
+        }
+    )
+
+
+def _rank_in_bands(
+    counts: DataFrame, keys: Sequence[str], sums: Sequence[str], positions: Mapping[str, Position]
+) -> DataFrame:
+    """Like _rank_whole, for only the values of the bands that hold one of the positions."""
+    value, below, frequency = F.col("value"), F.col("below"), F.col("frequency")
+    magnitude = F.floor(F.log2(F.abs(value.cast("double")) + 1) * _BANDS_PER_DOUBLING)
+    counts = counts.withColumn("band", F.when(value < 0, -magnitude).otherwise(magnitude))
+    histogram = counts.groupBy(*keys, F.col("band").alias("value")).agg(
+        *(F.sum(name).alias(name) for name in ("frequency", *sums))
+    )
+    wanted = F.array(*(position(F.col("group_size")) for position in positions.values()))
+    bands = (
+        _rank_whole(histogram, keys, sums)
+        .where(F.exists(wanted, lambda at: _holds(at, below, frequency)))
+        .withColumnRenamed("value", "band")
+        .drop("frequency")
+    )
+    through = F.sum("frequency").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    in_bands = join_groups(counts.drop(*sums), bands, [*keys, "band"])
+    return in_bands.withColumn("below", below + through - frequency)
 
 
 def _percent_position(percent: int, slack: int) -> Position:

@@ -44,7 +44,7 @@ def travel_times(trips: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) ->
         F.sum(F.when(miles > 0, amount)).alias(name)
         for name, amount in (("miles", miles), ("hours", duration / MICROS_PER_HOUR))
     )
-    counts = materialize(count_values(timed, ROUTE, duration, *sums))
+    counts = count_values(timed, ROUTE, duration, *sums)
     return percentiles(counts, ROUTE, names).select(
         *ROUTE,
         F.col("group_size").alias(TRIP_COUNT),
