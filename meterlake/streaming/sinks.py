@@ -81,12 +81,16 @@ def merge_by_day(
     warehouse, journal = job.warehouse, Journal(job, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with materialized(condense(batch), reader=warehouse.spark) as changed:
+        # A cached block that is lost is computed again, so only the journal needs to be written.
+        changed = condense(batch).persist()
+        try:
             days = distinct_days(changed, day)
             if not days:
                 return
             stored = warehouse.read(table).where(on_days(day, days))
             merged = journal.settle(batch_id, merge(stored, changed))
+        finally:
+            changed.unpersist()
         warehouse.replace_partitions(table, grouped_by(merged, day), [day])
         if then:
             then(merged)
