@@ -1,6 +1,7 @@
 """The four dimensions of the star: location, payment type, rate code and a minute calendar."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from meterlake.columns import (
     PICKUP_ZONE,
     ZONE_ID,
 )
+from meterlake.concurrency import side_by_side
 from meterlake.days import DayRange
 from meterlake.functions.clock import minute_key
 from meterlake.operators.joins import upsert
@@ -147,11 +149,13 @@ def load_dimensions(
     if mode not in ("append", "overwrite"):
         raise ValueError(f"the mode must be append or overwrite, not {mode!r}")
     zones = read_zone_file(warehouse.spark, zone_file)
-    for name, rows in build_dimensions(zones, days.shift_ends(year_offset), whole_last_day).items():
-        if mode == "overwrite":
+    tables = build_dimensions(zones, days.shift_ends(year_offset), whole_last_day).items()
+    if mode == "overwrite":
+        for name, rows in tables:
             warehouse.overwrite(name, rows)
-        else:
-            _add_missing(warehouse, name, rows)
+    else:
+        warehouse.ensure_namespace()
+        side_by_side(warehouse.spark, *(partial(_add_missing, warehouse, *each) for each in tables))
     _apply_lookup_changes(warehouse, zones)
 
 

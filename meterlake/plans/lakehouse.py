@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql.types import StructType
 
+from meterlake.concurrency import side_by_side
 from meterlake.days import SCHEDULED_YEAR_OFFSET, DayRange, scheduled_day
 from meterlake.operators.layouts import unite
 from meterlake.plans.dimensions import extend_calendar, load_dimensions
@@ -34,9 +35,12 @@ class Lakehouse:
         The calendar gets those days, and with `cover_all_trips` any on which a trip begins or ends.
         """
         land_range(self.upstream, self.bronze, days)
-        load_dimensions(self.fact.warehouse, self.zone_file, days)
         present = self.bronze.present(days, skip_absent=True)
-        delivery = self.bronze.open(present, self.schema)
+        _, delivery = side_by_side(
+            self.bronze.spark,
+            lambda: load_dimensions(self.fact.warehouse, self.zone_file, days),
+            lambda: self.bronze.open(present, self.schema),
+        )
         if cover_all_trips and delivery.scans:
             extend_calendar(self.fact.warehouse, unite(delivery.scans))
         self.fact.load_delivery(delivery, LoadMode.REPLACE_DAYS, present)
