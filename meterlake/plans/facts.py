@@ -1,7 +1,7 @@
 """The trip fact table: one row per bronze row, with a row id, minute keys and a whole rate code.
 
 The table is partitioned by load_date, like bronze. A load from bronze is therefore a scan and a
-write with no shuffle of the trips, and it never reads or touches other days.
+write with no shuffle or sort of the trips, and it never reads or touches other days.
 """
 
 import logging
@@ -135,7 +135,11 @@ class FactTable:
             plan, measured = (plan_id_blocks, trips) if files is None else (number_files, files)
             id_blocks = copies.enter_context(materialized(plan(measured, LOAD_DATE, taken)))
             facts = to_facts(trips, id_blocks)
-            write(self.name, grouped_by(facts, LOAD_DATE) if days is None else facts, [LOAD_DATE])
+            if days is None:
+                write(self.name, grouped_by(facts, LOAD_DATE), [LOAD_DATE])
+            else:
+                with self.warehouse.without_sort(self.name, facts) as unsorted:
+                    write(self.name, unsorted, [LOAD_DATE])
             if mode is LoadMode.REPLACE_DAYS and days:
                 emptied = set(days) - distinct_days(id_blocks, LOAD_DATE)
                 self.warehouse.clear_days(self.name, LOAD_DATE, emptied)

@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
@@ -16,8 +17,12 @@ from meterlake.session import in_own_session
 from meterlake.sources.folders import Folder, WorkingFolder, escape_glob
 
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default Spark gives one task at most 32 files to read.
+MAX_OPEN_FILES = 40
+
 
 def sql_literal(value: str | date | None) -> str:
     """A value as a literal for the DDL statements that accept no parameters."""
@@ -120,6 +125,20 @@ class Warehouse:
             f"USING {self.provider} {partitioned if partition_by else ''}"
         )
 
+    @contextmanager
+    def without_sort(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Prepare rows of which each task has few partitions, for a write inside the block.
+
+        Spark otherwise sorts all rows of a task by partition, in many times the memory that their
+        files take. Here it keeps a file open per partition, and sorts only beyond MAX_OPEN_FILES.
+        """
+        if not self.keeps_plain_files:
+            yield rows
+            return
+        with in_own_session(rows, _OPEN_FILES_SETTING, str(MAX_OPEN_FILES)) as isolated:
+            yield isolated
+        self.refresh(name)
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add all rows, including any that the table already holds."""
         self._aligned(name, rows, partition_by).write.insertInto(self.qualified(name))

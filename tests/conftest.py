@@ -3,7 +3,9 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from meterlake.plans.facts import FACT_TRIP
 from meterlake.scratch import SHARED_FOLDER_SETTING
 from meterlake.session import build_session
 from meterlake.sources.bronze import Bronze
@@ -45,6 +47,22 @@ def bronze(spark, tmp_path) -> Bronze:
     return Bronze(spark, str(tmp_path / "bronze"))
 
 
+@pytest.fixture
+def fact_writes(monkeypatch) -> list[str]:
+    """The physical plan of each insert into a fact table, as the test goes on."""
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def explained(writer, table, overwrite=None):
+        if FACT_TRIP in table:
+            statement = f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}"
+            plans.append(writer._spark.sql(statement, rows=writer._df).first()[0])
+            assert "WriteFiles" in plans[-1]
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    return plans
+
+
 @pytest.fixture
 def database(spark) -> Database:
     """An empty in-memory database with the schema `public`."""

@@ -65,3 +65,9 @@ def test_a_daily_run_gives_every_minute_key_of_its_trips_a_calendar_row(lakehous
     lakehouse.run_daily("2026-01-13")
     orphans = orphan_keys(lakehouse.fact.read(), read_dimensions(lakehouse.fact.warehouse))
     assert values(orphans, "role") == ["dropoff_zone"]
+
+
+def test_a_first_load_writes_the_trips_without_sorting_them(lakehouse, fact_writes):
+    lakehouse.load(DAYS)
+    [plan] = fact_writes
+    assert "Sort [" not in plan and lakehouse.fact.read().count() == 3
