@@ -43,7 +43,8 @@ def load_arriving_trips(job: StreamJob, bronze_stream: DataFrame, table: str = F
             days = distinct_days(id_blocks, LOAD_DATE)
             job.warehouse.register_days(table, LOAD_DATE, days)
             facts = to_facts(trips, id_blocks).join(fact.read(days), TRIP_ID, "left_anti")
-        job.warehouse.append(table, facts, [LOAD_DATE])
+        with job.warehouse.without_sort(table, facts) as unsorted:
+            job.warehouse.append(table, unsorted, [LOAD_DATE])
         job.warehouse.refresh(table)
 
     job.run(Sink(table, with_origin(bronze_stream), write))

@@ -14,6 +14,7 @@ from meterlake.plans.facts import FactTable, LoadMode
 from meterlake.plans.validation import QUARANTINE, load_validated
 from meterlake.quality.integrity import loaded_days
 from meterlake.session import session_setting
+from meterlake.sources import catalog
 from tests.awkward_data import NEWER_TRIP_SCHEMA
 from tests.rows import at, day, files_under, frame, trip, trips_frame, tuples, values, write_parquet
 
@@ -250,3 +251,20 @@ def test_the_day_summary_exposes_shared_and_missing_ids(spark):
         frame(spark, "source_date DATE, tripid BIGINT, total_amount DOUBLE", rows)
     )
     assert tuples(summary) == [(LEAP_DAY, 2, 1, 1.0), (MARCH_1, 2, 0, 0.01)]
+
+
+@pytest.mark.parametrize("mode", LoadMode)
+def test_no_mode_sorts_the_trips_that_it_loads_from_bronze(bronze, fact, fact_writes, mode):
+    facts.load_days(bronze, fact, [LEAP_DAY])
+    assert rows_per_day(fact) == {LEAP_DAY: 4}
+    facts.load_range(bronze, fact, DAYS, mode=mode)
+    assert ["Sort [" in plan for plan in fact_writes] == [False, False]
+    on_leap_day = 8 if mode is LoadMode.APPEND else 4
+    assert rows_per_day(fact) == {FEBRUARY_28: 4, LEAP_DAY: on_leap_day, MARCH_1: 4}
+
+
+def test_a_task_may_load_more_days_than_it_keeps_files_open(spark, bronze, fact, monkeypatch):
+    monkeypatch.setattr(catalog, "MAX_OPEN_FILES", 2)
+    with session_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        facts.load_range(bronze, fact, DAYS)
+    assert rows_per_day(fact) == dict.fromkeys(DAYS, 4)

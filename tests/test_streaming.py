@@ -265,3 +265,11 @@ def test_a_run_of_many_batches_keeps_only_its_last_journal_entry(job, bronze, tm
         ]
         == ["2"]
     )
+
+
+def test_arriving_trips_are_written_without_a_sort(job, bronze, tmp_path, fact_writes):
+    for folder in ("2024/01/10", "2024/01/11"):
+        write_parquet(tmp_path / f"bronze/{folder}/a.parquet", [trip()])
+    loads.load_arriving_trips(job, bronze.stream(TRIP_SCHEMA))
+    [plan] = fact_writes
+    assert "Sort [" not in plan and job.warehouse.read("facttrip").count() == 2
