@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from meterlake.models.features import to_vector
 from meterlake.operators.joins import join_groups
+from meterlake.operators.task_sizes import in_bounded_tasks
 from meterlake.scratch import materialize
+from meterlake.session import in_own_session
 
 Grouping = Sequence[str]
 
@@ -97,7 +99,11 @@ class AdditiveModel:
     ) -> "AdditiveModel":
         """Logistic regression: the score is the log odds that the label is true."""
         estimator = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight")
-        linear = _fit_linear(estimator, rows, label, features)
+        # The estimator caches the features of each task as one block, and reads it in every step.
+        # It also plans its input several times, and an adaptive plan would shuffle each time.
+        dealt = in_bounded_tasks(rows, rows.count())
+        with in_own_session(dealt, "spark.sql.adaptive.enabled", "false") as examples:
+            linear = _fit_linear(estimator, examples, label, features)
         # The effects are one Newton step, in which a row weighs at most a quarter.
         chance = F.col("_chance")
         effects = GroupEffects.fit(
