@@ -10,7 +10,7 @@ from meterlake.days import DayRange
 from meterlake.operators import row_ids
 from meterlake.plans import queries as plans
 from meterlake.plans.dimensions import CALENDAR_FIELDS, build_dimensions
-from meterlake.plans.facts import FactTable, load_days, to_facts, with_star_keys
+from meterlake.plans.facts import FactTable, load_days, load_missing_days, to_facts, with_star_keys
 from meterlake.quality import queries as quality
 from meterlake.quality.integrity import orphan_keys
 from meterlake.reports import queries as reports
@@ -120,3 +120,12 @@ def test_reading_some_days_of_the_fact_prunes_the_others(warehouse, two_days, pl
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, query):
     with session_setting(spark, BROADCAST_THRESHOLD, "-1"):
         assert_matches_sql(query(spark, awkward_dir), sql_for(query), awkward_dir)
+
+
+def test_catching_up_neither_sorts_nor_shuffles_the_trips(warehouse, two_days, fact_writes):
+    fact = FactTable(warehouse)
+    load_days(two_days, fact, [day("2024-01-10")])
+    assert load_missing_days(two_days, fact) == [day("2024-01-11")]
+    assert load_missing_days(two_days, fact) == [] and fact.read().count() == 4
+    _, catching_up = fact_writes
+    assert not re.search(r"Sort \[|hashpartitioning", catching_up)
