@@ -1,28 +1,52 @@
 """Records that were delivered more than once. They have no id, so they compare on all values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import quoted
 from meterlake.operators.joins import broadcast_if_small, join_groups
+from meterlake.operators.task_sizes import in_bounded_tasks
 from meterlake.scratch import materialize
 
+# A record with about this many copies is frequent, and shows so often in the sample that finds it.
+FREQUENT_COPIES = 20_000
+_SAMPLED_COPIES = 20
+
 
 def first_deliveries(rows: DataFrame, day: str, file: str) -> DataFrame:
     """One row per record, with the day and file of its first delivery and its number of `copies`.
 
-    All other columns make up the record; null equals null and NaN equals NaN. Copies are counted
-    within each task first, so a record that is repeated very often is shuffled once per task. Files
-    are numbered in their order, because only the minimum of a number needs no sort of the records.
+    All other columns make up the record; null equals null and NaN equals NaN. Records are dealt out
+    to tasks of a bounded size before they are compared. Only frequent ones are counted where they
+    are read, and so shuffled once per task. Files are numbered in their order, because only the
+    minimum of a number needs no sort of the records.
     """
     first_of_day = F.shiftleft(F.coalesce(F.unix_date(day), F.lit(-(2**31))).cast("long"), 32)
     number = first_of_day + F.row_number().over(Window.partitionBy(day).orderBy(file))
     numbered = rows.select(day, file).distinct().withColumn("_delivery", number)
     files = broadcast_if_small(materialize(numbered))
-    record = map(quoted, rows.drop(day, file).columns)
-    firsts = (
-        join_groups(rows, files, [day, file])
-        .groupBy(*record)
-        .agg(F.min("_delivery").alias("_delivery"), F.count("*").alias("copies"))
-    )
+    records = rows.drop(day, file)
+    hashed = join_groups(rows, files, [day, file]).withColumn("_hash", _record_hash(records))
+    frequent = _frequent_hashes(records)
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy("_hash", *map(quoted, records.columns)).agg(
+            F.min("_delivery").alias("_delivery"), F.count("*").alias("copies")
+        )
+
+    rare = in_bounded_tasks(hashed.join(frequent, "_hash", "left_anti"), rows.count(), "_hash")
+    firsts = counted(rare).union(counted(hashed.join(frequent, "_hash", "left_semi")))
     return firsts.join(files, "_delivery").select(*map(quoted, rows.columns), "copies")
+
+
+def _record_hash(records: DataFrame) -> Column:
+    """A number that all copies of a record share. Spark cannot hash maps, so they are left out."""
+    return F.hash(F.lit(0), *(quoted(name) for name, kind in records.dtypes if "map<" not in kind))
+
+
+def _frequent_hashes(records: DataFrame) -> DataFrame:
+    """The hashes of frequent records, by a sample. They decide only where a record is counted."""
+    sample = records.sample(_SAMPLED_COPIES / FREQUENT_COPIES, seed=0)
+    seen = sample.groupBy(_record_hash(records).alias("_hash")).count()
+    frequent = seen.where(F.col("count") >= _SAMPLED_COPIES).select("_hash")
+    return broadcast_if_small(materialize(frequent))
