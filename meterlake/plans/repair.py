@@ -5,6 +5,7 @@ in every load. The repair needs the tables alone. It can stop anywhere without l
 running it again finishes it or changes nothing.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,10 +23,12 @@ from meterlake.plans.dimensions import DIM_LOCATION, DIMENSION_KEYS
 from meterlake.plans.facts import REPAIR_COLUMNS, FactTable, LoadMode
 from meterlake.plans.zones import revised_zones
 from meterlake.scratch import materialized
-from meterlake.sources.catalog import Warehouse, distinct_days, grouped_by
+from meterlake.sources.catalog import Warehouse
 
 # Spark's own increasing ids count up in this many low bits, and have the task's number above them.
 _COUNTER_BITS = 33
+# A day's ids that differ only in this many low bits go to one task, and so into one file.
+_RUN_BITS = 18
 
 
 def reload_star(fact: FactTable, zone_revisions: DataFrame, trips: DataFrame) -> None:
@@ -48,9 +51,11 @@ def repair_star(fact: FactTable) -> list[date]:
             _keep_one_row_per_key(fact.warehouse, name, key)
     fact.warehouse.add_columns(fact.name, REPAIR_COLUMNS)
     ids = fact.read().groupBy(LOAD_DATE, TRIP_ID).count()
-    days = sorted(distinct_days(ids.where((F.col("count") > 1) | ~_id_is_its_days()), LOAD_DATE))
+    damaged = ids.where((F.col("count") > 1) | ~_id_is_its_days())
+    most_copies = dict(damaged.groupBy(F.to_date(LOAD_DATE)).agg(F.max("count")).collect())
+    days = sorted(most_copies)
     if days:
-        _repair_days(fact, days)
+        _repair_days(fact, days, doubled={day for day in days if most_copies[day] > 1})
     return days
 
 
@@ -61,32 +66,49 @@ def _keep_one_row_per_key(warehouse: Warehouse, name: str, key: str) -> None:
         warehouse.overwrite(name, single)
 
 
-def _repair_days(fact: FactTable, days: list[date]) -> None:
-    """Stray ids move into their day's own range, behind the ids that are already there."""
-    trip_id = F.col(TRIP_ID)
-    facts = fact.read(days).withColumns(
-        {
-            ORIGIN_FILE: F.shiftright(trip_id, _COUNTER_BITS),
-            ORIGIN_ROW: trip_id.bitwiseAND(2**_COUNTER_BITS - 1),
-        }
-    )
+def _repair_days(fact: FactTable, days: list[date], doubled: Collection[date]) -> None:
+    """Stray ids move into their day's own range, behind the ids that are already there.
+
+    Only the `doubled` days hold copies. The rows of the others are rewritten where they are read.
+    """
+    trip_id, facts = F.col(TRIP_ID), _with_id_as_origin(fact.read(days))
     if not facts.where(trip_id.isNull()).isEmpty():
         raise ValueError(f"{fact.name} has rows without a {TRIP_ID}, whose copies cannot be told")
     settled, stray = facts.where(_id_is_its_days()), facts.where(~_id_is_its_days())
     taken = settled.groupBy(LOAD_DATE).agg(F.max(trip_id).alias("highest_id"))
-    same_fact = Window.partitionBy(LOAD_DATE, TRIP_ID)
-    counted = facts.withColumns(
+    single = fact.read(day for day in days if day not in doubled)
+    kept = single.unionByName(_without_copies(fact.read(doubled))).withColumns(
+        {"old_tripid": F.coalesce("old_tripid", trip_id), "copies": F.coalesce("copies", F.lit(1))}
+    )
+    with materialized(plan_id_blocks(stray, LOAD_DATE, taken)) as blocks:
+        moved = assign_ids(_with_id_as_origin(kept), blocks, LOAD_DATE, "moved_id")
+        new_id = F.when(_id_is_its_days(), trip_id).otherwise(F.col("moved_id"))
+        repaired = moved.withColumn(TRIP_ID, new_id).drop("moved_id")
+        with fact.warehouse.without_sort(fact.name, repaired) as unsorted:
+            fact.warehouse.rewrite_days(fact.name, LOAD_DATE, unsorted, days)
+
+
+def _without_copies(facts: DataFrame) -> DataFrame:
+    """One row per day and id, with its `copies`. The same shuffle gathers rows for the write."""
+    runs = facts.withColumn("id_run", F.shiftright(TRIP_ID, _RUN_BITS))
+    # All copies tie in this order, so the sum covers them all and one sort serves both columns.
+    same_fact = Window.partitionBy(LOAD_DATE, "id_run", TRIP_ID).orderBy(TRIP_ID)
+    counted = runs.repartition(LOAD_DATE, "id_run").withColumns(
         {
-            "old_tripid": F.coalesce("old_tripid", trip_id),
             "copies": F.sum(F.coalesce("copies", F.lit(1))).over(same_fact),
-            "copy_number": F.row_number().over(same_fact.orderBy(TRIP_ID)),
+            "copy_number": F.row_number().over(same_fact),
+        }
+    )
+    return counted.where("copy_number = 1").drop("id_run", "copy_number")
+
+
+def _with_id_as_origin(facts: DataFrame) -> DataFrame:
+    return facts.withColumns(
+        {
+            ORIGIN_FILE: F.shiftright(TRIP_ID, _COUNTER_BITS),
+            ORIGIN_ROW: F.col(TRIP_ID).bitwiseAND(2**_COUNTER_BITS - 1),
         }
     )
-    with materialized(plan_id_blocks(stray, LOAD_DATE, taken)) as blocks:
-        single = assign_ids(counted.where("copy_number = 1"), blocks, LOAD_DATE, "moved_id")
-        new_id = F.when(_id_is_its_days(), trip_id).otherwise(F.col("moved_id"))
-        repaired = single.withColumn(TRIP_ID, new_id).drop("copy_number", "moved_id")
-        fact.warehouse.rewrite_days(fact.name, LOAD_DATE, grouped_by(repaired, LOAD_DATE), days)
 
 
 def _id_is_its_days() -> Column:

@@ -189,3 +189,29 @@ def test_refiling_fills_free_targets_and_overwrites_none(bronze, tmp_path):
         assert files_under(tmp_path / "bronze") == before | {"2024/02/29/deep/free": b"1"}
     with pytest.raises(ValueError, match="overlap"):
         refile_shifted(bronze, DAYS, year_offset=0)
+
+
+def test_a_repair_shuffles_only_the_days_with_copies_and_those_once(
+    spark, fact, monkeypatch, capsys
+):
+    warehouse, rewrite, shuffles = fact.warehouse, fact.warehouse.rewrite_days, []
+
+    def explained(name, column, rows, days):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+        rewrite(name, column, rows, days)
+
+    monkeypatch.setattr(warehouse, "rewrite_days", explained)
+    schema = f"{TRIP_SCHEMA}, tripid BIGINT, old_tripid BIGINT, copies BIGINT, load_date DATE"
+    for loaded, ids in ((MONDAY, [0, 1]), (TUESDAY, [0, 0, 0, 1, 2**20, 2**20])):
+        damaged = frame(spark, schema, [trip(load_date=loaded, tripid=each) for each in ids])
+        warehouse.append(fact.name, with_star_keys(damaged), [LOAD_DATE])
+        assert repair_star(fact) == [loaded]
+    assert tuples(fact.read(), LOAD_DATE, "old_tripid", "copies") == [
+        (MONDAY, 0, 1),
+        (MONDAY, 1, 1),
+        (TUESDAY, 0, 3),
+        (TUESDAY, 1, 1),
+        (TUESDAY, 2**20, 2),
+    ]
+    assert shuffles == [0, 1]
