@@ -25,18 +25,33 @@ def first_deliveries(rows: DataFrame, day: str, file: str) -> DataFrame:
     number = first_of_day + F.row_number().over(Window.partitionBy(day).orderBy(file))
     numbered = rows.select(day, file).distinct().withColumn("_delivery", number)
     files = broadcast_if_small(materialize(numbered))
-    records = rows.drop(day, file)
-    hashed = join_groups(rows, files, [day, file]).withColumn("_hash", _record_hash(records))
+    firsts = _per_record(
+        join_groups(rows, files, [day, file]),
+        rows.drop(day, file),
+        F.min("_delivery").alias("_delivery"),
+        F.count("*").alias("copies"),
+    )
+    return firsts.join(files, "_delivery").select(*map(quoted, rows.columns), "copies")
+
+
+def per_value(rows: DataFrame, column: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a column whose values seldom repeat, with a bounded number of them in a task.
+
+    A plain groupBy first builds a table of every value in a scan's task, which here saves nothing.
+    """
+    return _per_record(rows, rows.select(quoted(column)), *aggregates)
+
+
+def _per_record(rows: DataFrame, records: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate rows by the columns of `records`, which holds the record of each of the rows."""
+    hashed = rows.withColumn("_hash", _record_hash(records))
     frequent = _frequent_hashes(records)
 
     def counted(part: DataFrame) -> DataFrame:
-        return part.groupBy("_hash", *map(quoted, records.columns)).agg(
-            F.min("_delivery").alias("_delivery"), F.count("*").alias("copies")
-        )
+        return part.groupBy("_hash", *map(quoted, records.columns)).agg(*aggregates).drop("_hash")
 
-    rare = in_bounded_tasks(hashed.join(frequent, "_hash", "left_anti"), rows.count(), "_hash")
-    firsts = counted(rare).union(counted(hashed.join(frequent, "_hash", "left_semi")))
-    return firsts.join(files, "_delivery").select(*map(quoted, rows.columns), "copies")
+    rare = in_bounded_tasks(hashed.join(frequent, "_hash", "left_anti"), records.count(), "_hash")
+    return counted(rare).union(counted(hashed.join(frequent, "_hash", "left_semi")))
 
 
 def _record_hash(records: DataFrame) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.columns import TRIP_ID
 from meterlake.functions.dates import each_day
 from meterlake.functions.measures import TRIP_COUNT, revenue, tally
+from meterlake.operators.repeats import per_value
 from meterlake.plans.dimensions import DIMENSION_KEYS, ROLES
 from meterlake.plans.lookups import with_attributes
 from meterlake.plans.runs import resolve_runs, successful_fact_loads
@@ -51,12 +52,14 @@ def loaded_days(facts: DataFrame) -> DataFrame:
 
     In a sound table distinct_tripids equals row_count.
     """
-    unshared = (
-        facts.dropna(subset=TRIP_ID)
-        .groupBy(TRIP_ID)
-        .agg(F.count("*").alias("uses"), F.min("source_date").alias("source_date"))
-        .groupBy("source_date")
-        .agg(F.count_if(F.col("uses") == 1).alias("distinct_tripids"))
+    ids = per_value(
+        facts.dropna(subset=TRIP_ID),
+        TRIP_ID,
+        F.count("*").alias("uses"),
+        F.min("source_date").alias("source_date"),
+    )
+    unshared = ids.groupBy("source_date").agg(
+        F.count_if(F.col("uses") == 1).alias("distinct_tripids")
     )
     days = day_totals(facts).join(unshared, "source_date", "left").fillna(0, "distinct_tripids")
     return days.select("source_date", "row_count", "distinct_tripids", "revenue")

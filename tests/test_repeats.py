@@ -1,12 +1,15 @@
+import re
 from math import nan
 
 import pytest
 
 from meterlake.operators import repeats, task_sizes
+from meterlake.quality.integrity import loaded_days
 from tests.rows import day, frame, tuples
 
 MONDAY, TUESDAY = day("2024-01-08"), day("2024-01-09")
 SCHEMA = "day DATE, file STRING, fare DOUBLE"
+FACT_SCHEMA = "source_date DATE, tripid BIGINT, total_amount DOUBLE"
 
 
 @pytest.fixture(autouse=True)
@@ -41,3 +44,26 @@ def test_records_that_share_a_hash_stay_apart(spark):
     rows = frame(spark, "day DATE, file STRING, tags MAP<STRING, INT>", tagged)
     firsts = repeats.first_deliveries(rows, "day", "file")
     assert tuples(firsts, "tags.gate", "copies") == [(0, 101), (1, 100)]
+
+
+@pytest.mark.parametrize("count", [20_000, 40_000])
+def test_the_day_summary_deals_ids_out_before_it_compares_them(spark, capsys, count):
+    facts = frame(spark, FACT_SCHEMA, [(MONDAY, number, 1.0) for number in range(count)])
+    loaded_days(facts).explain()
+    _, *dealt = re.split(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert dealt, "a task holds every id that it reads"
+    tasks, earlier_steps = dealt
+    assert int(tasks) * task_sizes.ROWS_PER_TASK >= count
+    assert "Aggregate" not in earlier_steps.partition("Scan")[0]
+
+
+def test_the_day_summary_finds_ids_that_two_rows_or_very_many_share(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT_COPIES", 100)
+    sunday = day("2024-01-07")
+    ids = {sunday: [0, 800], MONDAY: range(500), TUESDAY: [*range(498, 800), *[7] * 999, None]}
+    rows = [(each, number, 1.0) for each, numbers in ids.items() for number in numbers]
+    assert tuples(loaded_days(frame(spark, FACT_SCHEMA, rows))) == [
+        (sunday, 2, 1, 2.0),
+        (MONDAY, 500, 496, 500.0),
+        (TUESDAY, 1302, 300, 1302.0),
+    ]
