@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from urllib.parse import unquote
 
@@ -49,6 +49,11 @@ def grouped_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def keeping_files_open(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The rows for a write in which a task sorts only once it has MAX_OPEN_FILES files open."""
+    return in_own_session(rows, _OPEN_FILES_SETTING, str(MAX_OPEN_FILES))
+
+
 class Warehouse:
     """The tables of one namespace, which the first write creates if it is absent.
 
@@ -135,7 +140,7 @@ class Warehouse:
         if not self.keeps_plain_files:
             yield rows
             return
-        with in_own_session(rows, _OPEN_FILES_SETTING, str(MAX_OPEN_FILES)) as isolated:
+        with keeping_files_open(rows) as isolated:
             yield isolated
         self.refresh(name)
 
