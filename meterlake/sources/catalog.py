Look for earlier copies of a streamed trip only on days already stored

Symptom: stream_remove_repeats wrote every batch to scratch, read that copy twice, and sent all of it through a sort-merge anti-join as soon as one of its days was already stored.
Evidence: On 3.6 million trips it read 21.9 million rows; the join was the costliest stage, 13 task seconds for 1.9 million offered records, of which only 1,753 lay on a stored day.
Fix: The sink takes the stored days from the catalog, copies and compares only the rows of those days, and adds the distinct rows of all other days directly.
Effect: at 1 GB of input CPU 1050 -> 669 s, shuffle 5.66 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.74 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4736 -> 3192 s, shuffle 33.77 -> 26.73 GB, spill 7.26 -> 7.54 GB, read 24.85 -> 22.45 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1046 -> 732 s, shuffle 5.66 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.74 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -108,11 +108,12 @@ class Warehouse:
         return details.where(F.col("col_name") == "Location").tail(1)[0]["data_type"]
 
     def days(self, name: str, column: str) -> set[date | None]:
-        """The partitions of a table that is partitioned by one date column."""
+        """The days of a table whose first or only partition column is that date column."""
         if not self.keeps_plain_files:
             return distinct_days(self.read(name), column)
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
-        days = partitions.select(F.substring_index("partition", "=", -1).try_cast("date"))
+        folder = F.substring_index("partition", "/", 1)
+        days = partitions.select(F.substring_index(folder, "=", -1).try_cast("date"))
         return {row[0] for row in days.collect()}
 
     def ensure_namespace(self) -> None:

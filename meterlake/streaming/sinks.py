@@ -46,6 +46,7 @@ class Journal:
 def append_unseen(job: StreamJob, table: str, rows: DataFrame, day: str) -> Sink:
     """Add each distinct row once, comparing a batch only with the stored rows of its own days.
 
+    Rows of a day that the table lacks cannot have been seen, and are added without that comparison.
     A batch has a partition of its own within each `day`, which a second attempt replaces.
     """
     warehouse, partition_by = job.warehouse, [day, BATCH_ID]
@@ -53,12 +54,24 @@ def append_unseen(job: StreamJob, table: str, rows: DataFrame, day: str) -> Sink
     def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
 
+    def add(unseen: DataFrame, batch_id: int) -> None:
+        added = grouped_by(numbered(unseen, batch_id), day)
+        warehouse.replace_partitions(table, added, partition_by)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch.distinct(), reader=warehouse.spark) as offered:
+        if not warehouse.keeps_plain_files:
+            # The catalog does not list the days of such a table, and reading them costs more.
+            maybe_seen = F.lit(True)
+        elif stored_days := warehouse.days(table, day):
+            maybe_seen = F.coalesce(on_days(day, stored_days), F.lit(False))
+        else:
+            add(batch.distinct(), batch_id)
+            return
+        with materialized(batch.where(maybe_seen).distinct(), reader=warehouse.spark) as offered:
             earlier = on_days(day, distinct_days(offered, day)) & (F.col(BATCH_ID) < batch_id)
             seen = warehouse.read(table).where(earlier).drop(BATCH_ID)
-            unseen = numbered(join_groups(offered, seen, offered.columns, "left_anti"), batch_id)
-            warehouse.replace_partitions(table, grouped_by(unseen, day), partition_by)
+            unseen = join_groups(offered, seen, offered.columns, "left_anti")
+            add(unseen.unionByName(batch.where(~maybe_seen).distinct()), batch_id)
 
     warehouse.ensure_table(table, numbered(rows, 0).schema, partition_by)
     return Sink(table, rows, write)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from meterlake.columns import LOAD_DATE, TRIP_ID, TRIP_SCHEMA
 from meterlake.sources.datasets import SCHEMAS
 from meterlake.sources.stores import InlineBodies
-from meterlake.streaming import loads, trips
+from meterlake.streaming import loads, sinks, trips
 from meterlake.streaming.job import StreamJob
 from tests.rows import at, day, files_under, frame, trip, tuples, values, write_parquet
 
@@ -209,6 +209,46 @@ def test_repeats_are_recognized_days_later_and_after_a_restart(job, deliver):
     assert values(job.warehouse.read(trips.UNIQUE_TRIPS), "total_amount") == [-10.0, 1.0, 10.0]
 
 
+def test_only_records_of_stored_days_are_copied_and_compared(job, deliver, monkeypatch):
+    compared, join = [], sinks.join_groups
+
+    def recording(offered, seen, *arguments):
+        compared.append([values(rows, "vendorid") for rows in (offered, seen)])
+        return join(offered, seen, *arguments)
+
+    monkeypatch.setattr(sinks, "join_groups", recording)
+    stored, fresh = pickup("2024-01-10 08:00", vendorid=2), pickup("2024-01-11 08:00", vendorid=4)
+    late = pickup("2024-01-10 09:00", "2024-01-11", vendorid=3)
+    backfilled = pickup("2024-01-02 08:00", vendorid=5)
+    deliver([pickup("2024-01-09 08:00"), stored], trips.keep_unique_trips)
+    deliver([stored, late, fresh, fresh, backfilled], trips.keep_unique_trips)
+    assert compared == [[[2, 3], [2]]]
+    assert values(job.warehouse.read(trips.UNIQUE_TRIPS), "vendorid") == [1, 2, 3, 4, 5]
+
+
+def test_rows_without_a_day_or_a_text_are_added_once(job, deliver, stop_once_after):
+    def keep_notes(job, notes):
+        job.run(sinks.append_unseen(job, "notes", notes, "noted_on"))
+
+    def arrive(*rows: tuple):
+        deliver(rows * 2, keep_notes, schema="text STRING, noted_on DATE")
+
+    first, second = day("2024-01-10"), day("2024-01-11")
+    arrive()
+    arrive((None, first))
+    with stop_once_after("replace_partitions"):
+        arrive((None, first), (None, None), ("", second))
+    arrive((None, None), ("", None), ("", first), ("", second))
+    arrive()
+    assert tuples(job.warehouse.read("notes"), "text", "noted_on", sinks.BATCH_ID) == [
+        (None, None, 2),
+        (None, first, 1),
+        ("", None, 3),
+        ("", first, 3),
+        ("", second, 2),
+    ]
+
+
 def test_a_late_trip_unites_two_busy_periods_across_midnight(job, deliver, stop_once_after):
     def periods():
         return tuples(
