@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,7 +104,7 @@ class Bronze:
         if schema is None:
             return unite(self.read_layouts(days))
         listed = self._parquet_files(days).withColumn("layout", F.lit(""))
-        return without_origin(unite(self._scans(listed, schema)))
+        return without_origin(unite(self._scans(listed, _folder_groups(listed), schema)))
 
     def read_layouts(self, days: Iterable[date], skip_absent: bool = False) -> list[DataFrame]:
         """Like read, with one frame for each set of columns and types that the files have."""
@@ -126,10 +126,13 @@ class Bronze:
         listed = spread(self._parquet_files(days), "object_key")
         footers = with_parquet_footer(listed, self.store)
         files = materialize(footers.withColumn(LOAD_DATE, bronze_day("object_key")))
-        if not set_aside_unreadable and (first := files.dropna(subset="damage").first()):
-            raise UnreadableFileError(f"{first.object_key} cannot be read: {first.damage}")
         layout = F.when(F.isnull("damage"), "") if schema else F.col("layout")
-        return Delivery(files, self._scans(files.withColumn("layout", layout), schema))
+        laid_out = files.withColumn("layout", layout)
+        groups = _folder_groups(laid_out)
+        if not set_aside_unreadable and any(None in group.layouts for group in groups):
+            first = files.dropna(subset="damage").first()
+            raise UnreadableFileError(f"{first.object_key} cannot be read: {first.damage}")
+        return Delivery(files, self._scans(laid_out, groups, schema))
 
     def stream(
         self,
@@ -202,22 +205,19 @@ class Bronze:
         keys = listed.select(F.col("file_path").alias("object_key"))
         return keys.where(F.col("object_key").endswith(".parquet"))
 
-    def _scans(self, files: DataFrame, schema: StructType | str | None) -> list[DataFrame]:
+    def _scans(
+        self, files: DataFrame, groups: Sequence[Row], schema: StructType | str | None
+    ) -> list[DataFrame]:
         """One frame per layout, of the files that have one.
 
         Only the paths to scan come back from the cluster: one per day, unless its files differ.
         """
-        key = F.col("object_key")
-        files = files.withColumns(
-            {"folder": F.substring_index(key, "/", 3), "hidden": key.rlike(_HIDDEN)}
-        )
-        layouts = F.collect_set(F.struct("layout")).getField("layout")
-        groups = files.groupBy("folder", "hidden").agg(layouts).collect()
-        mixed = {folder for folder, _, found in groups if len(found) > 1}
-        scans = [(found[0], hidden, f) for f, hidden, found in groups if f not in mixed]
+        files = _with_folder(files)
+        mixed = {group.folder for group in groups if len(group.layouts) > 1}
+        scans = [(g.layouts[0], g.hidden, g.folder) for g in groups if g.folder not in mixed]
         if mixed:
             singly = files.where(F.col("folder").isin(mixed))
-            scans += singly.select("layout", "hidden", key).collect()
+            scans += singly.select("layout", "hidden", "object_key").collect()
         paths = defaultdict(lambda: defaultdict(list))
         for layout, hidden, path in sorted(scans, key=lambda scan: (scan[2], scan[1])):
             if layout is not None:
@@ -268,6 +268,19 @@ class Bronze:
         )
 
 
+def _with_folder(files: DataFrame) -> DataFrame:
+    key = F.col("object_key")
+    return files.withColumns(
+        {"folder": F.substring_index(key, "/", 3), "hidden": key.rlike(_HIDDEN)}
+    )
+
+
+def _folder_groups(files: DataFrame) -> list[Row]:
+    """The layouts of each day folder's visible and hidden files. A damaged file's is None."""
+    layouts = F.collect_set(F.struct("layout")).getField("layout").alias("layouts")
+    return _with_folder(files).groupBy("folder", "hidden").agg(layouts).collect()
+
+
 def _unmarked(copy_key: Column) -> Column:
     return F.replace(copy_key, F.lit(f"/{_MARK}"), F.lit("/"))
 

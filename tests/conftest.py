@@ -63,6 +63,21 @@ def fact_writes(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def collected_scans(spark, monkeypatch) -> list[set[str]]:
+    """The files behind each result that is fetched to the application, as the test goes on."""
+    frame = type(spark.range(0))
+    scans, collect = [], frame.collect
+
+    def noted(rows):
+        if files := rows.inputFiles():
+            scans.append(set(files))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", noted)
+    return scans
+
+
 @pytest.fixture
 def database(spark) -> Database:
     """An empty in-memory database with the schema `public`."""

@@ -3,7 +3,7 @@ import pytest
 from meterlake.columns import TRIP_SCHEMA
 from meterlake.days import DayRange
 from meterlake.plans.ingest import land_day
-from meterlake.sources.bronze import Bronze, with_file_key
+from meterlake.sources.bronze import Bronze, UnreadableFileError, with_file_key
 from meterlake.sources.stores import open_upstream
 from tests.awkward_data import FILE_NAMES
 from tests.rows import day, files_under, trip, trips_frame, tuples, values, write_parquet
@@ -92,3 +92,25 @@ def test_landed_and_resent_files_replace_each_other(spark, bronze, tmp_path):
     land_day(upstream, bronze, "2024-01-10")
     assert values(bronze.read(schema=TRIP_SCHEMA), "vendorid") == [1, 1]
     assert sorted(files_under(tmp_path / "bronze")) == [f"2024/01/10/{name}" for name in names]
+
+
+@pytest.mark.parametrize("schema", [None, TRIP_SCHEMA])
+def test_opening_sound_days_reads_their_file_list_once(bronze, tmp_path, collected_scans, schema):
+    for folder in ("2024/03/07", "2024/03/08"):
+        write_parquet(tmp_path / f"bronze/{folder}/a.parquet", [trip()])
+    delivery = bronze.open(bronze.days(), schema)
+    assert collected_scans == [set(delivery.files.inputFiles())]
+
+
+@pytest.mark.parametrize(("name", "schema"), [("07/b", TRIP_SCHEMA), ("08/_a", None)])
+def test_a_damaged_file_is_named_whether_it_lies_alone_or_among_others(
+    bronze, tmp_path, name, schema
+):
+    write_parquet(tmp_path / "bronze/2024/03/07/a.parquet", [{}, {}])
+    write_parquet(tmp_path / "bronze/2024/03/07/empty.parquet", [])
+    # The damage is made up for the test.
+    write_parquet(tmp_path / f"bronze/2024/03/{name}.parquet", []).write_bytes(b"cut short")
+    with pytest.raises(UnreadableFileError, match=f"2024/03/{name}.parquet cannot be read"):
+        bronze.open(bronze.days(), schema)
+    [readable] = bronze.open(bronze.days(), schema, set_aside_unreadable=True).scans
+    assert values(readable, "source_file") == [None, None]
