@@ -108,12 +108,14 @@ class FactTable:
         mode: LoadMode | str = LoadMode.APPEND,
         days: Collection[date] | None = None,
         files: DataFrame | None = None,
+        filled_days: set[date] | None = None,
     ) -> list[LayoutDrift]:
         """Write trips that have a load_date, and report how each delivery differs from the table.
 
         Deliveries may differ in layout. `days` names the day folders that they were read from.
         Without it the rows are taken to be in no order, and are gathered by day before the write.
         `files` has the row_count of each origin_file, if known, which saves a pass over the trips.
+        `filled_days` are the days that have rows, if known, which saves one over the list of files.
         A delivery that does not record its origin is written once, which gives it one.
         """
         mode = LoadMode(mode)
@@ -141,8 +143,9 @@ class FactTable:
                 with self.warehouse.without_sort(self.name, facts) as unsorted:
                     write(self.name, unsorted, [LOAD_DATE])
             if mode is LoadMode.REPLACE_DAYS and days:
-                emptied = set(days) - distinct_days(id_blocks, LOAD_DATE)
-                self.warehouse.clear_days(self.name, LOAD_DATE, emptied)
+                if filled_days is None:
+                    filled_days = distinct_days(id_blocks, LOAD_DATE)
+                self.warehouse.clear_days(self.name, LOAD_DATE, set(days) - filled_days)
         return drift
 
     def load_delivery(
@@ -154,7 +157,7 @@ class FactTable:
             origin = {ORIGIN_FILE: F.lit(""), ORIGIN_ROW: F.lit(0).cast("long")}
             scans = [self.read([]).drop(*_ADDED_COLUMNS).withColumns(origin)]
         files = delivery.files.where("row_count > 0").withColumnRenamed("object_key", ORIGIN_FILE)
-        return self.load(scans, mode, days, files) if scans else []
+        return self.load(scans, mode, days, files, delivery.filled_days) if scans else []
 
     def fit(
         self, deliveries: Sequence[DataFrame], widen: bool = False

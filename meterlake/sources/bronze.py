@@ -53,6 +53,9 @@ class Delivery:
     scans: list[DataFrame]
     """The rows of the readable files, one frame per layout, with load_date and origin."""
 
+    filled_days: set[date]
+    """The days whose readable files hold at least one row."""
+
 
 def day_folder(day: date) -> str:
     return day.isoformat().replace("-", "/")
@@ -128,11 +131,12 @@ class Bronze:
         files = materialize(footers.withColumn(LOAD_DATE, bronze_day("object_key")))
         layout = F.when(F.isnull("damage"), "") if schema else F.col("layout")
         laid_out = files.withColumn("layout", layout)
-        groups = _folder_groups(laid_out)
+        groups = _folder_groups(laid_out, F.sum("row_count").alias("row_count"))
         if not set_aside_unreadable and any(None in group.layouts for group in groups):
             first = files.dropna(subset="damage").first()
             raise UnreadableFileError(f"{first.object_key} cannot be read: {first.damage}")
-        return Delivery(files, self._scans(laid_out, groups, schema))
+        filled_days = {_folder_day(group.folder) for group in groups if group.row_count}
+        return Delivery(files, self._scans(laid_out, groups, schema), filled_days)
 
     def stream(
         self,
@@ -275,10 +279,10 @@ def _with_folder(files: DataFrame) -> DataFrame:
     )
 
 
-def _folder_groups(files: DataFrame) -> list[Row]:
+def _folder_groups(files: DataFrame, *aggregates: Column) -> list[Row]:
     """The layouts of each day folder's visible and hidden files. A damaged file's is None."""
     layouts = F.collect_set(F.struct("layout")).getField("layout").alias("layouts")
-    return _with_folder(files).groupBy("folder", "hidden").agg(layouts).collect()
+    return _with_folder(files).groupBy("folder", "hidden").agg(layouts, *aggregates).collect()
 
 
 def _unmarked(copy_key: Column) -> Column:

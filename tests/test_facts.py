@@ -187,6 +187,24 @@ def test_resent_days_are_replaced_even_by_nothing(spark, bronze, fact, tmp_path)
     assert tuples(fact.read([MARCH_1]).select("*", "_metadata.file_path")) == untouched
 
 
+def test_a_reload_fetches_from_no_table_twice(spark, bronze, fact, collected_scans):
+    resends = trips_frame(spark, [trip(source_date=LEAP_DAY)] * 2)
+    facts.reload_resent_days(bronze, fact, resends)
+    file_list, id_blocks = collected_scans
+    assert file_list != id_blocks and rows_per_day(fact) == {LEAP_DAY: 4}
+
+
+def test_only_days_without_a_readable_row_are_cleared(bronze, fact, tmp_path):
+    facts.load_days(bronze, fact, DAYS)
+    for path in list((tmp_path / "bronze").rglob("*.parquet")):
+        write_parquet(path, [])
+    write_parquet(tmp_path / "bronze/2024/02/28/_nulls.parquet", [{}, {}])
+    # The damage is made up for the test.
+    (tmp_path / "bronze/2024/02/29/_c.parquet").write_bytes(b"cut short")
+    fact.load_delivery(bronze.open(DAYS, set_aside_unreadable=True), LoadMode.REPLACE_DAYS, DAYS)
+    assert rows_per_day(fact) == {FEBRUARY_28: 2} and fact.days() == {FEBRUARY_28}
+
+
 def test_catching_up_loads_the_missing_days_once(bronze, fact):
     facts.load_days(bronze, fact, [FEBRUARY_28, MARCH_1])
     assert facts.load_missing_days(bronze, fact) == [LEAP_DAY]
